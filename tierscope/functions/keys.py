@@ -16,7 +16,7 @@ FOLDER_LEVEL = 2
 
 def segment_count(path: Column | str) -> Column:
     """The number of segments of a key, which for a prefix is its level."""
-    return F.size(F.split(path, "/"))
+    return F.octet_length(path) - F.octet_length(F.replace(path, F.lit("/"))) + 1
 
 
 def prefix_at(path: Column | str, level: Column) -> Column:

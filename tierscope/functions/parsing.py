@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tierscope.functions.times import EPOCH_SQL
 
 _YEAR = "(?!0000)[0-9]{4}"
-_MONTHS = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
+_MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 _ISO_TIME = (
     rf"^{_YEAR}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(?:\.[0-9]{{1,6}})?"
     r"(?:Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00))\z"
 )
 _REQUEST_TIME = rf"(?s)^[0-9][0-9]?/[A-Za-z]{{3}}/{_YEAR}:[0-9][0-9]?:[0-9][0-9]?:[0-9][0-9]?.{{6}}\z"
+_PADDED_REQUEST_TIME = rf"^\d\d/[A-Z][a-z][a-z]/{_YEAR}:\d\d:\d\d:\d\d .\d\d\d\d\z"
 _LOG_FILE_TIME = rf"({_YEAR}(?:-[0-9]{{2}}){{5}})-[A-Za-z0-9]+\z"
 
 # Text whose every percent sign starts a well-formed UTF-8 byte sequence (RFC 3629, section 4).
@@ -49,17 +50,35 @@ def modification_time(column: str = "lastmodifieddate") -> Column:
     return F.expr(f"IF({column} RLIKE r'{_ISO_TIME}', timestampadd(MICROSECOND, {micros}, {EPOCH_SQL}), NULL)")
 
 
+def _time_from_pieces(year: str, month_name: str, day: str, clock: str) -> str:
+    """SQL that puts the pieces of a time in ISO order for a cast, which is faster than a format pattern."""
+    numbers = ", ".join(f"'-{number}-'" for number in range(1, len(_MONTHS) + 1))
+    month = f"elt(find_in_set({month_name}, '{','.join(_MONTHS)}') + 1, NULL, {numbers})"
+    return f"try_cast(concat({year}, {month}, {day}, ' ', {clock}) AS TIMESTAMP_NTZ)"
+
+
 def request_time(column: str = "requestdatetime") -> Column:
     """A log time such as `14/Aug/2025:09:30:00 +0000`, taken as written: the offset is ignored.
 
-    The pieces are rearranged for a plain cast, which is a third faster than a format pattern.
+    This is the costliest step of a pass over the log. Nearly all times are padded like the example
+    and are cut at fixed positions, at little over half the cost of looking for the separators.
     """
-    day = f"substring_index({column}, '/', 1)"
-    month = f"find_in_set(upper(right(substring_index({column}, '/', 2), 3)), '{_MONTHS}')"
-    year = f"right(substring_index({column}, ':', 1), 4)"
-    clock = f"substr(left({column}, length({column}) - 6), instr({column}, ':') + 1)"
-    iso = f"concat({year}, '-', CAST({month} AS STRING), '-', {day}, ' ', {clock})"
-    return F.expr(f"IF({column} RLIKE r'{_REQUEST_TIME}', try_cast({iso} AS TIMESTAMP_NTZ), NULL)")
+    padded = _time_from_pieces(
+        year=f"substr({column}, 8, 4)",
+        month_name=f"substr({column}, 4, 3)",
+        day=f"substr({column}, 1, 2)",
+        clock=f"substr({column}, 13, 8)",
+    )
+    unpadded = _time_from_pieces(
+        year=f"right(substring_index({column}, ':', 1), 4)",
+        month_name=f"initcap(right(substring_index({column}, '/', 2), 3))",
+        day=f"substring_index({column}, '/', 1)",
+        clock=f"substr(left({column}, length({column}) - 6), instr({column}, ':') + 1)",
+    )
+    return F.expr(
+        f"CASE WHEN {column} RLIKE r'{_PADDED_REQUEST_TIME}' THEN {padded}"
+        f" WHEN {column} RLIKE r'{_REQUEST_TIME}' THEN {unpadded} END"
+    )
 
 
 def delivery_time(column: str = "log_file") -> Column:

@@ -14,6 +14,9 @@ READS_PER_PRICE = 10_000
 # Prefixes that cost less than this a month in the standard class are left out of the report.
 MIN_REPORTED_DOLLARS = 10.0
 
+# Dollars per GiB sent out of the network, whatever the class.
+OUTBOUND_PER_GIB = 0.09
+
 
 def gib(size: Column | str) -> Column:
     return (F.col(size) if isinstance(size, str) else size) / float(GIB)

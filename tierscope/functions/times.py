@@ -22,10 +22,7 @@ DAY_SECONDS = 86_400
 REPORTING_TIME = datetime(2025, 10, 1)
 
 EPOCH_SQL = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-
-
-def utc_now() -> datetime:
-    return in_utc(datetime.now(timezone.utc))
+_NOW_SQL = f"timestampadd(MICROSECOND, unix_micros(current_timestamp()), {EPOCH_SQL})"
 
 
 def in_utc(moment: datetime | date) -> datetime:
@@ -53,9 +50,12 @@ def at(moment: datetime | date) -> Column:
     return F.expr(moment_sql(moment))
 
 
-def within(column: str, as_of: datetime, days: int) -> Column:
-    """Whether a time lies in the look-back window of `days` days. The window has no upper end."""
-    return F.expr(f"{column} >= {moment_sql(days_before(as_of, days))}")
+def within(column: str, as_of: datetime | None, days: int) -> Column:
+    """Whether a time lies in the look-back window of `days` days. The window has no upper end.
+
+    Without `as_of` it looks back from the moment at which a query runs.
+    """
+    return F.expr(f"{column} >= {_NOW_SQL if as_of is None else moment_sql(as_of)} - INTERVAL '{days}' DAY")
 
 
 def interval_days(days: int) -> Column:

@@ -54,6 +54,9 @@ def salted_join(
     has the same keys and is cheaper to read.
     """
     hot, slices = _hot_keys(rows if skew_from is None else skew_from, on)
+    if how == "inner":
+        # Logs compress so well that Spark can take millions of their rows for a side small enough to broadcast.
+        rows = rows.hint("merge")
     if not hot:
         return rows.join(table, list(on), how)
     slice_count = F.when(F.xxhash64(*on).isin(hot), slices).otherwise(1)
@@ -62,13 +65,17 @@ def salted_join(
     return sliced.join(copied, [*on, "_slice"], how).drop("_slice")
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, max_rows: int | None = None
+) -> DataFrame:
     """Join `rows` to a table of narrow rows that is usually, but not always, small.
 
-    The table is counted. If it is small it is broadcast and `rows` stream past it unshuffled;
-    otherwise the join is a salted one.
+    The table is counted, unless the caller knows that it has at most `max_rows`. If it is small it
+    is broadcast and `rows` stream past it unshuffled; otherwise the join is a salted one.
     """
-    table = materialize(table)
-    if table.count() <= _setting(rows, BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS):
+    if max_rows is None:
+        table = materialize(table)
+        max_rows = table.count()
+    if max_rows <= _setting(rows, BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS):
         return rows.join(F.broadcast(table), list(on), how)
     return salted_join(materialize(rows), table, on, how)

@@ -19,7 +19,7 @@ from tierscope.operators.requests import reads, timed_reads
 from tierscope.operators.rollup import Measure, roll_up, total_of
 
 
-def window_counts(as_of: datetime, windows: Sequence[int] = WINDOW_DAYS) -> list[Column]:
+def window_counts(as_of: datetime | None, windows: Sequence[int] = WINDOW_DAYS) -> list[Column]:
     """Aggregates `op_count_<N>d` that count the reads of each look-back window."""
     return [F.count_if(within("request_ts", as_of, days)).alias(f"op_count_{days}d") for days in windows]
 
@@ -40,7 +40,7 @@ def window_columns(windows: Sequence[int] = WINDOW_DAYS) -> list[str]:
 def object_usage(
     inventory: DataFrame,
     log: DataFrame,
-    as_of: datetime,
+    as_of: datetime | None,
     windows: Sequence[int] = WINDOW_DAYS,
     *,
     by: Sequence[str] = (),

@@ -42,7 +42,7 @@ def _age_days(as_of: datetime) -> Column:
     return days - (F.col("lastmodified_ts") + interval_days(1) * days > at(as_of)).cast("int")
 
 
-def _matching_prefixes(objects: DataFrame, prefixes: DataFrame) -> DataFrame:
+def _matching_prefixes(objects: DataFrame, prefixes: DataFrame, rule_count: int) -> DataFrame:
     """Each object once per `key_prefix` that its key starts with.
 
     A prefix may end anywhere, but up to its last slash it equals one of the key's few directories.
@@ -56,15 +56,15 @@ def _matching_prefixes(objects: DataFrame, prefixes: DataFrame) -> DataFrame:
         "directory", F.when(depth == 0, "").otherwise(F.concat(prefix_at("key", depth), F.lit("/")))
     )
     candidates = (
-        lookup(directories.drop("depth"), lengths, ["directory"])
+        lookup(directories.drop("depth"), lengths, ["directory"], max_rows=rule_count)
         .withColumn("length", F.explode("lengths"))
         .where(F.col("length") <= F.length("key"))
         .select(*objects.columns, F.left("key", "length").alias("key_prefix"))
     )
-    return lookup(candidates, prefixes, ["key_prefix"], "left_semi")
+    return lookup(candidates, prefixes, ["key_prefix"], "left_semi", max_rows=rule_count)
 
 
-def _cohorts(inventory: DataFrame, rules: DataFrame, as_of: datetime) -> DataFrame:
+def _cohorts(inventory: DataFrame, rules: DataFrame, rule_count: int, as_of: datetime) -> DataFrame:
     """Objects counted by all that a rule can see of them: the prefixes they match, their age and size."""
     objects = sized_objects(inventory).select(
         "key",
@@ -72,7 +72,7 @@ def _cohorts(inventory: DataFrame, rules: DataFrame, as_of: datetime) -> DataFra
         _rounded_down(_age_days(as_of), rules, "min_age_days").alias("age_days"),
         _rounded_down(F.col("size"), rules, "min_size").alias("size"),
     )
-    matches = _matching_prefixes(objects, rules.select("key_prefix").distinct())
+    matches = _matching_prefixes(objects, rules.select("key_prefix").distinct(), rule_count)
     # The prefixes that a key matches are starts of one another, so there are no more than it has characters.
     lengths = F.sort_array(F.collect_set(F.length("key_prefix")), asc=False)
     per_object = matches.groupBy(*objects.columns).agg(lengths.alias("lengths"))
@@ -95,11 +95,12 @@ def lifecycle_rule_impact(inventory: DataFrame, rules: DataFrame, as_of: datetim
     # Rules that repeat a condition match alike, and only the best of them can win anything.
     conditions = active.groupBy(*_CONDITION).agg(F.min(F.struct("rate", "rule_id")).alias("best"))
 
-    cohorts = _cohorts(inventory, active, as_of).withColumn("length", F.explode("lengths"))
+    # No table that is looked up here has more rows than there are rules.
+    rule_count = active.count()
+    cohorts = _cohorts(inventory, active, rule_count, as_of).withColumn("length", F.explode("lengths"))
     reached = cohorts.select(*_COHORT, "objects", "bytes", F.left("longest_prefix", "length").alias("key_prefix"))
-    matches = materialize(
-        lookup(reached, conditions, ["key_prefix"]).where("age_days >= min_age_days AND size >= min_size")
-    )
+    tested = lookup(reached, conditions, ["key_prefix"], max_rows=rule_count)
+    matches = materialize(tested.where("age_days >= min_age_days AND size >= min_size"))
     matched = matches.groupBy(*_CONDITION).agg(F.sum("objects").alias("matched_objects"))
     won = (
         matches.groupBy(*_COHORT, "objects", "bytes")
@@ -108,7 +109,7 @@ def lifecycle_rule_impact(inventory: DataFrame, rules: DataFrame, as_of: datetim
         .agg(F.sum("objects").alias("won_objects"), F.sum("bytes").alias("won_bytes"))
     )
     return (
-        lookup(priced, matched, _CONDITION, "left")
+        lookup(priced, matched, _CONDITION, "left", max_rows=rule_count)
         .join(won, "rule_id", "left")
         .select(
             "rule_id",

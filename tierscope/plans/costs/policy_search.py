@@ -114,30 +114,38 @@ def _band_outlook(inventory: DataFrame, log: DataFrame, as_of: datetime) -> Data
     )
 
 
-def _best_schedules(outlook: DataFrame, classes: Sequence[StorageClass]) -> DataFrame:
-    """Per prefix that could repay a rule: its `standard_dollars`, and its best `schedule` with its `expected_dollars`."""
+def _band_prices(outlook: DataFrame, classes: Sequence[StorageClass]) -> DataFrame:
+    """Per prefix, its `standard_dollars`, and by band and class the year's cost of being `held` and `entered`."""
     held = ", ".join(
         f"gib_months * {c.storage_per_gib}D + read_gib * {c.retrieval_per_gib}D"
         f" + (read_count * {c.per_10k_reads}D + present * {c.transitions_per_10k}D) / {READS_PER_PRICE}"
         for c in classes
     )
     entered = ", ".join(f"entering * {c.transitions_per_10k}D / {READS_PER_PRICE}" for c in classes)
-    prefixes = (
-        outlook.groupBy("prefix")
-        .agg(
-            F.sum(F.col("gib_months") * STANDARD.storage_per_gib).alias("standard_dollars"),
-            F.expr(f"sort_array(collect_list(struct(band, array({held}) AS held, array({entered}) AS entered))) AS bands"),
-        )
-        .where(F.col("standard_dollars") > _RULE_PRICES[0])
+    prices = F.expr(f"struct(band, array({held}) AS held, array({entered}) AS entered)")
+    prefixes = outlook.groupBy("prefix").agg(
+        F.sum(F.col("gib_months") * STANDARD.storage_per_gib).alias("standard_dollars"),
+        F.sort_array(F.collect_list(prices)).alias("bands"),
     )
-    options = ", ".join(f"array{schedule}" for schedule in schedules(classes))
-    cost = "bands[0].held[0]" + "".join(
-        f" + bands[{band}].held[schedule[{band}]]"
-        f" + IF(schedule[{band}] = schedule[{band - 1}], 0, bands[{band}].entered[schedule[{band}]])"
+    return prefixes.select("prefix", "standard_dollars", "bands.held", "bands.entered")
+
+
+def _best_schedules(prices: DataFrame, classes: Sequence[StorageClass]) -> DataFrame:
+    """For each prefix that could repay a rule, its best `schedule` and that schedule's `expected_dollars`."""
+    options = F.expr(f"array({', '.join(f'array{schedule}' for schedule in schedules(classes))})")
+    cost = "held[0][0]" + "".join(
+        f" + held[{band}][schedule[{band}]]"
+        f" + IF(schedule[{band}] = schedule[{band - 1}], 0, entered[{band}][schedule[{band}]])"
         for band in range(1, len(BAND_STARTS))
     )
-    best = f"array_min(transform(array({options}), schedule -> struct({cost} AS expected_dollars, schedule))) AS best"
-    return prefixes.selectExpr("prefix", "standard_dollars", best).select("prefix", "standard_dollars", "best.*")
+    return (
+        prices.where(F.col("standard_dollars") > _RULE_PRICES[0])
+        .select("*", F.posexplode(options).alias("option", "schedule"))
+        .withColumn("dollars", F.expr(cost))
+        .groupBy("prefix", "standard_dollars")
+        .agg(F.min("dollars").alias("expected_dollars"), F.min_by("option", "dollars").alias("option"))
+        .withColumn("schedule", F.get(options, "option"))
+    )
 
 
 def _within_limit(candidates: DataFrame, max_rules: int) -> DataFrame:
@@ -167,7 +175,8 @@ def lifecycle_policy_search(
     `classes` runs from the standard class to the coldest allowed; pass `ONLINE_CLASSES` for data
     that must never wait for a restore.
     """
-    candidates = materialize(_best_schedules(_band_outlook(inventory, log, as_of), classes))
+    prices = _band_prices(_band_outlook(inventory, log, as_of), classes)
+    candidates = materialize(_best_schedules(prices, classes))
     bands = candidates.join(_within_limit(candidates, max_rules), "prefix").select(
         "*", F.posexplode("schedule").alias("band", "position")
     )

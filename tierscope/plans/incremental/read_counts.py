@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierscope.functions.times import day_of, week_of
-from tierscope.operators.joins import salted_join
+from tierscope.operators.joins import lookup
 from tierscope.operators.merge import merge_partitions
 from tierscope.operators.requests import timed_reads
 from tierscope.sources.store import Store, StoredTable
@@ -42,7 +42,8 @@ def merge_log_files(store: Store, log: DataFrame) -> None:
     """
     with store.commit() as change:
         new_files = change.append(MERGED_FILES, _unmerged_files(store, log))
-        single_reads = timed_reads(salted_join(log, new_files, ["log_file"], "left_semi")).select(
+        offered = timed_reads(log).select("log_file", "key", "request_ts")
+        single_reads = lookup(offered, new_files, ["log_file"], "left_semi", max_rows=new_files.count()).select(
             week_of("request_ts").alias("week"),
             "key",
             day_of("request_ts").alias("read_date"),
@@ -61,13 +62,14 @@ def merge_backlog(store: Store, log: DataFrame, batches: int = BACKLOG_BATCHES)
     """Merge every file that the store lacks, in several commits, and return the counts.
 
     Batches are ranges of file names, cut at a sample of them. Names begin with the delivery time,
-    so each batch skips the others' part of the log and touches few weeks.
+    so each batch skips the rest of the log, the part merged long ago too, and touches few weeks.
     """
-    sample = _unmerged_files(store, log).orderBy(F.xxhash64("log_file")).limit(_NAME_SAMPLE).collect()
-    names = sorted(row["log_file"] for row in sample)
+    unmerged = _unmerged_files(store, log)
+    sample = unmerged.orderBy(F.xxhash64("log_file")).limit(_NAME_SAMPLE).union(unmerged.orderBy("log_file").limit(1))
+    names = sorted(row["log_file"] for row in sample.collect())
     if names:
-        cuts = sorted({names[len(names) * part // batches] for part in range(1, batches)} - {names[0]})
-        for first, following in zip(["", *cuts], [*cuts, None]):
+        starts = sorted({names[len(names) * part // batches] for part in range(batches)})
+        for first, following in zip(starts, [*starts[1:], None]):
             batch = log.where(F.col("log_file") >= first)
             merge_log_files(store, batch if following is None else batch.where(F.col("log_file") < following))
     return read_daily_counts(store)

@@ -6,19 +6,19 @@ look only backwards from a `cutoff` date, so the same code serves training, test
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierscope.functions.keys import folder
 from tierscope.functions.numbers import or_zero
-from tierscope.functions.times import MONTH_DAYS, QUARTER_DAYS, at, day_of
-from tierscope.operators.joins import salted_join
+from tierscope.functions.times import MONTH_DAYS, QUARTER_DAYS, day_of
+from tierscope.operators.joins import lookup
 from tierscope.operators.requests import timed_reads
 from tierscope.sources.workspace import materialize
 
@@ -49,64 +49,74 @@ def daily_reads(log: DataFrame, since: date, before: date) -> DataFrame:
     return days.agg(F.count("*").alias("read_count"))
 
 
-def examples(objects: DataFrame, read_days: DataFrame, cutoff: date) -> DataFrame:
-    """The objects that existed at `cutoff`, their features then, and whether each `was_read` in the horizon."""
-    days_back = F.datediff(F.lit(cutoff), "read_date")
-    per_key = read_days.groupBy("key").agg(
-        *[F.count_if(days_back.between(1, span)).alias(f"days_read_{span}d") for span in _SPANS],
-        F.sum(F.when(days_back.between(1, QUARTER_DAYS), F.col("read_count"))).alias("reads_90d"),
-        F.min(F.when(days_back.between(1, QUARTER_DAYS), days_back)).alias("idle_days"),
-        F.bool_or(days_back.between(1 - HORIZON.days, 0)).alias("was_read"),
-    )
-    existing = objects.where(F.col("lastmodified_ts") < at(cutoff))
-    histories = materialize(
-        existing.join(per_key, "key", "left").select(
-            "key",
-            folder(),
-            "size",
-            F.datediff(F.lit(cutoff), day_of("lastmodified_ts")).alias("age_days"),
-            F.coalesce("idle_days", F.lit(2 * QUARTER_DAYS)).alias("idle_days"),
-            *[or_zero(name).alias(name) for name in ("reads_90d", *[f"days_read_{span}d" for span in _SPANS])],
-            F.coalesce("was_read", F.lit(False)).alias("was_read"),
+def _histories(objects: DataFrame, read_days: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+    """For each `cutoff`, the objects that existed then, with their reads before it and in its horizon."""
+    each_cutoff = F.explode(F.lit(list(cutoffs)))
+    days_back = F.datediff("cutoff", "read_date")
+    per_key = (
+        read_days.withColumn("cutoff", each_cutoff)
+        .groupBy("key", "cutoff")
+        .agg(
+            *[F.count_if(days_back.between(1, span)).alias(f"days_read_{span}d") for span in _SPANS],
+            F.sum(F.when(days_back.between(1, QUARTER_DAYS), F.col("read_count"))).alias("reads_90d"),
+            F.min(F.when(days_back.between(1, QUARTER_DAYS), days_back)).alias("idle_days"),
+            F.bool_or(days_back.between(1 - HORIZON.days, 0)).alias("was_read"),
         )
     )
-    folders = histories.groupBy("folder").agg(
+    aged = objects.withColumn("cutoff", each_cutoff).withColumn(
+        "age_days", F.datediff("cutoff", day_of("lastmodified_ts"))
+    )
+    return aged.where("age_days > 0").join(per_key, ["key", "cutoff"], "left").select(
+        "cutoff",
+        "key",
+        folder(),
+        "size",
+        "age_days",
+        F.coalesce("idle_days", F.lit(2 * QUARTER_DAYS)).alias("idle_days"),
+        *[or_zero(name).alias(name) for name in ("reads_90d", *[f"days_read_{span}d" for span in _SPANS])],
+        F.coalesce("was_read", F.lit(False)).alias("was_read"),
+    )
+
+
+def examples(objects: DataFrame, read_days: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+    """For each `cutoff`, the features of the objects that existed then, and whether each `was_read` in the horizon."""
+    histories = materialize(_histories(objects, read_days, cutoffs))
+    folders = histories.groupBy("cutoff", "folder").agg(
         F.count("*").alias("folder_objects"),
         F.sum("days_read_30d").alias("folder_days_read"),
         *[F.count_if(F.col(f"days_read_{span}d") > 0).alias(f"folder_read_{span}d") for span in _SPANS],
     )
     features = [f"{sql} AS {name}" for name, sql in FEATURES.items()]
-    return salted_join(histories, folders, ["folder"]).selectExpr("key", "was_read", *features)
+    return lookup(histories, folders, ["cutoff", "folder"]).selectExpr("cutoff", "key", "was_read", *features)
 
 
 def train(training: DataFrame) -> PipelineModel:
-    """Fit the model. One blank example of each outcome acts as a prior, so that any history will do."""
+    """Fit the model by reweighted least squares, which takes about six passes over the examples.
+
+    One blank example of each outcome acts as a prior, so that any history will do.
+    """
     labelled = training.select(*FEATURES, F.col("was_read").cast("double").alias("label"))
-    prior = training.sparkSession.range(2, numPartitions=1).selectExpr(*[f"0D AS {n}" for n in FEATURES], "double(id) AS label")
+    blanks = [f"0D AS {name}" for name in FEATURES]
+    prior = training.sparkSession.range(2, numPartitions=1).selectExpr(*blanks, "double(id) AS label")
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        LogisticRegression(regParam=0.02, maxIter=50, tol=1e-5),
+        GeneralizedLinearRegression(family="binomial", regParam=0.02, tol=1e-3, predictionCol="read_probability"),
     ]
-    return Pipeline(stages=stages).fit(materialize(labelled.unionByName(prior)))
-
-
-def score(model: PipelineModel, candidates: DataFrame) -> DataFrame:
-    """Each example's `read_probability`, beside `was_read`, which is false while the horizon is still ahead."""
-    probability = vector_to_array("probability")[1]
-    return model.transform(candidates).select("key", probability.alias("read_probability"), "was_read")
+    return Pipeline(stages=stages).fit(labelled.unionByName(prior))
 
 
 def predict_object_reads(objects: DataFrame, log: DataFrame, cutoff: date, model_path: str) -> DataFrame:
     """Train on the 30 days before `cutoff`, save the model to a new folder, and score the 30 days after."""
     training_cutoff = cutoff - HORIZON
-    objects = materialize(objects)
-    read_days = materialize(daily_reads(log, training_cutoff - timedelta(days=QUARTER_DAYS), cutoff + HORIZON))
-    model = train(examples(objects, read_days, training_cutoff))
+    read_days = daily_reads(log, training_cutoff - timedelta(days=QUARTER_DAYS), cutoff + HORIZON)
+    both_months = examples(objects, read_days, [training_cutoff, cutoff])
+    model = train(both_months.where(F.col("cutoff") == training_cutoff))
     model.save(model_path)
-    return score(model, examples(objects, read_days, cutoff))
+    return model.transform(both_months.where(F.col("cutoff") == cutoff)).select("key", "read_probability", "was_read")
 
 
 def score_listing(objects: DataFrame, log: DataFrame, cutoff: date, model_path: str) -> DataFrame:
     """The chance of a read in the 30 days from `cutoff` for a later listing's objects, from a saved model."""
     read_days = daily_reads(log, cutoff - timedelta(days=QUARTER_DAYS), cutoff)
-    return score(PipelineModel.load(model_path), examples(objects, read_days, cutoff)).drop("was_read")
+    scored = PipelineModel.load(model_path).transform(examples(objects, read_days, [cutoff]))
+    return scored.select("key", "read_probability")

@@ -25,7 +25,7 @@ from tierscope.functions.prices import (
     StorageClass,
     gib,
 )
-from tierscope.functions.times import WINDOW_DAYS, utc_now
+from tierscope.functions.times import WINDOW_DAYS
 from tierscope.operators.rollup import greatest_of, known_total_of, least_of, roll_up
 from tierscope.operators.usage import object_usage, window_columns, window_measures
 
@@ -41,19 +41,12 @@ _DATE_COLUMNS = {
 }
 
 
-def prefix_usage(
-    inventory: DataFrame,
-    log: DataFrame,
-    as_of: datetime,
-    *,
-    windows: Sequence[int] = WINDOW_DAYS,
-    max_level: int = MAX_LEVEL,
-    by: Sequence[str] = (),
-    strict: bool = False,
+def prefix_figures(
+    objects: DataFrame, *, windows: Sequence[int] = WINDOW_DAYS, max_level: int = MAX_LEVEL, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The report before prices: bytes, first and last times, and read windows of every prefix."""
+    """Bytes, first and last times, and read windows of every prefix, from objects with their reads."""
     usage = roll_up(
-        object_usage(inventory, log, as_of, windows, by=by, strict=strict),
+        objects,
         by=by,
         max_level=max_level,
         inv_total_bytes=known_total_of("size"),
@@ -66,6 +59,11 @@ def prefix_usage(
     return usage.withColumn("inv_total_gb", gib("inv_total_bytes"))
 
 
+def prefix_usage(inventory: DataFrame, log: DataFrame, as_of: datetime, *, by: Sequence[str] = ()) -> DataFrame:
+    """The report before prices and threshold."""
+    return prefix_figures(object_usage(inventory, log, as_of, by=by), by=by)
+
+
 def storage_price_columns(classes: Sequence[StorageClass] = REPORT_CLASSES) -> list[str]:
     """SQL for a month's storage of `inv_total_gb` in each class."""
     return [f"inv_total_gb * {c.storage_per_gib!r}D AS inv_total_dollar_{c.name}" for c in classes]
@@ -82,6 +80,26 @@ def _read_price_columns(days: int, option: StorageClass) -> list[str]:
     ]
 
 
+def priced(
+    figures: DataFrame,
+    min_dollars: float = MIN_REPORTED_DOLLARS,
+    windows: Sequence[int] = WINDOW_DAYS,
+    classes: Sequence[StorageClass] = REPORT_CLASSES,
+) -> DataFrame:
+    """The report's rows and columns, from the figures of every prefix."""
+    reported = figures.where(classes[0].storage_dollars("inv_total_bytes") >= min_dollars)
+    return reported.orderBy(F.desc("inv_total_bytes"), "prefix").selectExpr(
+        "prefix",
+        "prefix_level",
+        "inv_total_bytes",
+        "inv_total_gb",
+        *[f"CAST(CAST({time} AS DATE) AS STRING) AS {name}" for name, time in _DATE_COLUMNS.items()],
+        *storage_price_columns(classes),
+        *window_columns(windows),
+        *[sql for days in windows for option in classes[1:] for sql in _read_price_columns(days, option)],
+    )
+
+
 def prefix_cost_report(
     inventory: DataFrame,
     log: DataFrame,
@@ -100,24 +118,14 @@ def prefix_cost_report(
     `as_of`, by default the present. Rows of different levels overlap, so only one level adds up.
     Invalid sizes and times count as unknown; with `strict` they stop the report.
     """
-    usage = prefix_usage(inventory, log, as_of or utc_now(), windows=windows, max_level=max_level, strict=strict)
-    reported = usage.where(classes[0].storage_dollars("inv_total_bytes") >= min_dollars)
-    return reported.orderBy(F.desc("inv_total_bytes"), "prefix").selectExpr(
-        "prefix",
-        "prefix_level",
-        "inv_total_bytes",
-        "inv_total_gb",
-        *[f"CAST(CAST({time} AS DATE) AS STRING) AS {name}" for name, time in _DATE_COLUMNS.items()],
-        *storage_price_columns(classes),
-        *window_columns(windows),
-        *[sql for days in windows for option in classes[1:] for sql in _read_price_columns(days, option)],
-    )
+    objects = object_usage(inventory, log, as_of, windows, strict=strict)
+    return priced(prefix_figures(objects, windows=windows, max_level=max_level), min_dollars, windows, classes)
 
 
 def register_report(
     inventory: DataFrame, log: DataFrame, name: str = "prefix_cost_report", as_of: datetime | None = None, **options
 ) -> DataFrame:
-    """Offer the report to SQL as the view `name`. Register it again to move its windows forward."""
+    """Offer the report to SQL as the view `name`. Without `as_of`, its windows move with the clock."""
     report = prefix_cost_report(inventory, log, as_of, **options)
     report.createOrReplaceTempView(name)
     return report

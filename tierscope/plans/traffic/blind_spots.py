@@ -50,19 +50,20 @@ def encoded_key_reads(inventory: DataFrame, log: DataFrame) -> DataFrame:
 
     A logged key that is itself an object's key is never decoded. Decoding runs once per distinct key.
     """
-    objects = inventory.where(is_live() & F.col("key").isNotNull()).select("key").distinct()
-    per_key = log.where(is_read()).groupBy("key").count()
-    tagged = per_key.join(objects.withColumn("exact", F.lit(True)), "key", "left")
-    meant_key = F.when(F.col("exact"), F.col("key")).otherwise(percent_decoded("key"))
+    listed = inventory.where(is_live() & F.col("key").isNotNull()).selectExpr("key", "true AS is_object", "0 AS reads")
+    read = log.where(is_read()).selectExpr("key", "false AS is_object", "1 AS reads")
+    per_key = listed.unionByName(read).groupBy("key").agg(
+        F.bool_or("is_object").alias("is_object"), F.sum("reads").alias("reads")
+    )
+    meant_key = F.when(F.col("is_object"), F.col("key")).otherwise(percent_decoded("key"))
     return (
-        tagged.where("exact OR contains(key, '%')")
+        per_key.where("is_object OR contains(key, '%')")
         .groupBy(meant_key.alias("key"))
         .agg(
-            F.sum(F.expr("IF(exact, count, 0)")).alias("exact_reads"),
-            F.sum(F.expr("IF(exact, 0, count)")).alias("decoded_reads"),
+            F.expr("sum(IF(is_object, reads, NULL)) AS exact_reads"),
+            F.expr("sum(IF(is_object, 0, reads)) AS decoded_reads"),
         )
-        .where("decoded_reads > 0")
-        .join(objects, "key", "left_semi")
+        .where("exact_reads IS NOT NULL AND decoded_reads > 0")
     )
 
 

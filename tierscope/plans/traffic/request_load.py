@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierscope.functions.keys import segment_count
 from tierscope.functions.numbers import sum_or_zero
 from tierscope.functions.parsing import unsigned_number
 from tierscope.functions.times import DAY_SECONDS, day_of, epoch_seconds, floor_to, from_epoch_seconds
 from tierscope.operators.ordered import exact_percentiles
 from tierscope.operators.requests import NO_VALUE, key_requests, or_dash, status_in, timed
 from tierscope.operators.rollup import with_prefixes
+from tierscope.sources.workspace import materialize
 
 PEAK_SECONDS = 60
 
@@ -58,21 +60,21 @@ def prefix_peak_request_rate(log: DataFrame) -> DataFrame:
     day is also lent to the day before, so spans that cross midnight are seen whole.
     """
     requests = key_requests(log).select("key", "httpstatus", epoch_seconds("request_ts").alias("second"))
-    seconds = with_prefixes(requests).groupBy("prefix", "prefix_level", "second").agg(
+    seconds = with_prefixes(requests).groupBy("prefix", "second").agg(
         F.count("*").alias("requests"), F.count_if(F.col("httpstatus") == "503").alias("throttled")
     )
     own_day = floor_to(F.col("second"), DAY_SECONDS)
     earliest_day = floor_to(F.col("second") - (PEAK_SECONDS - 1), DAY_SECONDS)
     days = seconds.withColumn("day", F.explode(F.sequence(earliest_day, own_day, F.lit(DAY_SECONDS))))
 
-    def requests_up_to(seconds_ahead: int):
+    def requests_up_to(seconds_ahead: int) -> Column:
         by_time = Window.partitionBy("prefix", "day").orderBy("second")
         return F.sum("requests").over(by_time.rangeBetween(Window.unboundedPreceding, seconds_ahead))
 
     spans = days.withColumn("in_span", requests_up_to(PEAK_SECONDS - 1) - requests_up_to(0) + F.col("requests"))
     peaks = (
         spans.where(F.col("day") == own_day)
-        .groupBy("prefix", "prefix_level")
+        .groupBy("prefix")
         .agg(
             F.sum("requests").alias("request_count"),
             F.sum("throttled").alias("throttled_count"),
@@ -80,9 +82,15 @@ def prefix_peak_request_rate(log: DataFrame) -> DataFrame:
             F.expr("max(struct(in_span, -second AS earliness)) AS peak"),
         )
     )
-    return peaks.withColumns(
-        {"peak_per_minute": F.col("peak.in_span"), "peak_minute_start": from_epoch_seconds(-F.col("peak.earliness"))}
-    ).drop("peak")
+    return peaks.select(
+        "prefix",
+        segment_count("prefix").cast("bigint").alias("prefix_level"),
+        "request_count",
+        "throttled_count",
+        "peak_per_second",
+        F.col("peak.in_span").alias("peak_per_minute"),
+        from_epoch_seconds(-F.col("peak.earliness")).alias("peak_minute_start"),
+    )
 
 
 def request_latency_percentiles(log: DataFrame) -> DataFrame:
@@ -96,5 +104,5 @@ def request_latency_percentiles(log: DataFrame) -> DataFrame:
         .count()
         .where("millis IS NOT NULL")
     )
-    percentiles = exact_percentiles(histogram, ["operation", "size_band"], "millis", LATENCY_PERCENTS)
+    percentiles = exact_percentiles(materialize(histogram), ["operation", "size_band"], "millis", LATENCY_PERCENTS)
     return percentiles.withColumnRenamed("count", "request_count")

@@ -13,15 +13,16 @@ from tierscope.functions.prices import STANDARD
 from tierscope.functions.times import at, days_before
 from tierscope.operators.graphs import chain_origins
 from tierscope.operators.joins import salted_join
-from tierscope.operators.requests import has_value, timed
+from tierscope.operators.requests import has_value
+from tierscope.sources.workspace import materialize
 
 # An upload that has had no new piece for this long is taken to be abandoned.
 ABANDONED_AFTER_DAYS = 7
 
+_COPY_TARGET, _COPY_SOURCE = "REST.COPY.OBJECT", "REST.COPY.OBJECT_GET"
 
-def abandoned_multipart_uploads(
-    log: DataFrame, as_of: datetime, idle_days: int = ABANDONED_AFTER_DAYS
-) -> DataFrame:
+
+def abandoned_multipart_uploads(log: DataFrame, as_of: datetime, idle_days: int = ABANDONED_AFTER_DAYS) -> DataFrame:
     """Uploads with pieces that were neither finished nor aborted. No listing shows them, but they are billed."""
     is_piece = F.expr("operation = 'REST.PUT.PART' AND httpstatus = '200'")
     closes = F.expr("operation IN ('REST.POST.UPLOAD', 'REST.DELETE.UPLOAD') AND httpstatus IN ('200', '204')")
@@ -59,15 +60,18 @@ def _copy_parents(log: DataFrame) -> DataFrame:
     The two records of a copy share a request id, but ids may be reused. A target needs only the
     smallest source other than itself, so two sources per id are enough, however many there are.
     """
-    done = log.where((F.col("httpstatus") == "200") & has_value("requestid") & has_value("key"))
-    sources = done.where("operation = 'REST.COPY.OBJECT_GET'").select("requestid", "key")
+    operation = F.col("operation")
+    copies = log.where(operation.isin(_COPY_TARGET, _COPY_SOURCE) & (F.col("httpstatus") == "200"))
+    identified = copies.where(has_value("requestid") & has_value("key"))
+    records = materialize(identified.select("operation", "requestid", "key", request_time().alias("request_ts")))
+    sources = records.where(operation == _COPY_SOURCE).select("requestid", "key")
     smallest = sources.groupBy("requestid").agg(F.min("key").alias("smallest"))
     choices = (
         salted_join(sources, smallest, ["requestid"])
         .groupBy("requestid", "smallest")
         .agg(F.expr("min(IF(key > smallest, key, NULL)) AS runner_up"))
     )
-    targets = timed(done.where("operation = 'REST.COPY.OBJECT'")).select("requestid", "key", "request_ts")
+    targets = records.where((operation == _COPY_TARGET) & F.col("request_ts").isNotNull())
     return (
         salted_join(targets, choices, ["requestid"])
         .selectExpr("key AS node", "request_ts", "IF(smallest = key, runner_up, smallest) AS parent")

@@ -26,11 +26,15 @@ from tierscope.sources.files import Files
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table in a store, optionally divided by a date column that is never null."""
+    """A table in a store, optionally divided by a date column that is never null.
+
+    With `gather`, a write first shuffles each partition's rows together, so that it gets few files.
+    """
 
     name: str
     schema: str
     partition_by: str | None = None
+    gather: bool = True
 
     @property
     def columns(self) -> list[str]:
@@ -98,8 +102,10 @@ class Store:
         if table.partition_by is None:
             rows.write.parquet(path)
             return [folder]
-        # Rebalancing gives each partition few files, yet splits a large one over many tasks.
-        rows.hint("rebalance", table.partition_by).write.partitionBy(table.partition_by).parquet(path)
+        if table.gather:
+            # Unlike repartitioning, rebalancing splits a large partition over many tasks.
+            rows = rows.hint("rebalance", table.partition_by)
+        rows.write.partitionBy(table.partition_by).parquet(path)
         return [f"{folder}/{name}" for name in self._files.names(path)]
 
 
@@ -123,6 +129,7 @@ class Change:
         return self.store._load(table, written)
 
 
-def partitions_of(table: StoredTable, rows: DataFrame) -> list:
+def partitions_of(table: StoredTable, rows: DataFrame) -> list[str]:
     """The partitions that `rows` fall in: at most one per day that they span."""
-    return [row[0] for row in rows.select(table.partition_by).distinct().collect()]
+    days = rows.select(table.partition_by).distinct()
+    return [row[0] for row in days.select(days[0].cast("string")).collect()]

@@ -6,8 +6,6 @@ writes stored before, so every pair is counted once.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +14,7 @@ from tierscope.functions.numbers import or_zero
 from tierscope.functions.times import DAY_SECONDS, day_of, epoch_seconds, from_epoch_seconds, week_of
 from tierscope.operators.merge import merge_partitions
 from tierscope.operators.requests import WRITE_OPERATIONS, is_read, key_requests
-from tierscope.sources.store import Change, Store, StoredTable
+from tierscope.sources.store import Change, Store, StoredTable, partitions_of
 from tierscope.sources.workspace import materialize
 from tierscope.streaming.runner import keep_current
 
@@ -69,11 +67,12 @@ def _combine(writes: DataFrame) -> DataFrame:
 def _apply_requests(requests: DataFrame, change: Change) -> None:
     store = change.store
     seconds = materialize(
-        requests.groupBy("key", "request_ts").agg(F.count_if("is_read").alias("reads"), F.bool_or("is_write").alias("written"))
+        requests.groupBy("key", "request_ts").agg(
+            F.count_if("is_read").alias("reads"), F.bool_or("is_write").alias("written")
+        )
     )
-    days = [row[0] for row in seconds.select(day_of("request_ts")).distinct().collect()]
-    nearby = {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}
-    weeks = {day - timedelta(days=day.weekday()) for day in nearby}
+    nearby_weeks = F.array(*[week_of(F.date_add(day_of("request_ts"), shift)) for shift in (-1, 1)])
+    weeks = partitions_of(WRITES, seconds.select(F.explode(nearby_weeks).alias("week")))
 
     new_reads = seconds.where("reads > 0").select("key", "request_ts", "reads", week_of("request_ts").alias("week"))
     known_writes = store.read(WRITES, weeks)
