@@ -13,9 +13,11 @@ from tierscope.plans.costs import (
     idle_data,
     lifecycle_rules,
     monthly_bill,
+    payback,
     policy_search,
     stored_costs,
     tiering_plan,
+    transfer,
 )
 from tierscope.sources.tables import Tables
 from tierscope.sources.workspace import materialize, output_folder
@@ -49,6 +51,12 @@ def class_choice_backtest(spark: SparkSession, data_dir: str, as_of: datetime =
     return class_choice.class_choice_backtest(tables.inventory, tables.log, as_of)
 
 
+def transition_payback(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
+    """How soon moving each reported prefix to each cold class would repay its fee."""
+    tables = Tables(spark, data_dir)
+    return payback.transition_payback(tables.inventory, tables.log, as_of)
+
+
 def actual_class_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each prefix costs today, by the classes that its versions are really in."""
     return stored_costs.actual_class_costs(Tables(spark, data_dir).inventory)
@@ -94,6 +102,11 @@ def monthly_bill_estimate(spark: SparkSession, data_dir: str, as_of: datetime =
     return monthly_bill.monthly_bill_estimate(tables.inventory, tables.log, as_of)
 
 
+def outbound_transfer_by_site(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
+    """What each folder's bytes sent out of the network cost, by the web site that linked to them."""
+    return transfer.outbound_transfer_by_site(Tables(spark, data_dir).log, as_of)
+
+
 def lifecycle_rule_impact(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
     """What each proposed lifecycle rule would move and save, with overlaps resolved."""
     tables = Tables(spark, data_dir)

@@ -23,11 +23,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierscope.functions.numbers import or_zero, sum_or_zero
-from tierscope.functions.prices import READS_PER_PRICE, STANDARD, StorageClass, gib, per_class
+from tierscope.functions.prices import OUTBOUND_PER_GIB, READS_PER_PRICE, STANDARD, StorageClass, gib, per_class
 from tierscope.functions.times import DAY_SECONDS, MONTH_DAYS, at, day_of, days_before, midnight_of, seconds_between
 from tierscope.operators.objects import delivery_dates, keyed_rows, live_rows
 from tierscope.operators.requests import NO_VALUE, has_value, status_in, timed
 from tierscope.operators.rollup import roll_up, total_of
+from tierscope.plans.costs.transfer import INSIDE_ADDRESSES, is_outbound
 
 LINE_ITEMS = (
     "storage_dollars",
@@ -45,9 +46,11 @@ class Tariff:
 
     writes_and_lists_per_10k: float = 0.05
     standard_reads_per_10k: float = 0.004
-    outbound_per_gib: float = 0.09
-    # Bytes sent to these addresses, the private and loopback ranges, do not leave the network.
-    inside_addresses: str = r"(?i)^(10\.|127\.|192\.168\.|172\.(1[6-9]|2[0-9]|3[01])\.|f[cd][0-9a-f]{2}:|::1$)"
+    outbound_per_gib: float = OUTBOUND_PER_GIB
+    inside_addresses: str = INSIDE_ADDRESSES
+
+
+DEFAULT_TARIFF = Tariff()
 
 
 def _of_class(value: Callable[[StorageClass], float | int | bool]) -> Column:
@@ -59,7 +62,7 @@ def _days(start: Column, end: Column) -> Column:
 
 
 def _stays(inventory: DataFrame, deliveries: Sequence[date]) -> DataFrame:
-    """One row per version and unbroken stay in a class: `entered`, `left` (null if not yet), and whether `moved` in."""
+    """Each version's unbroken stays in a class: `entered`, `left` (null if not yet), and whether it `moved` in."""
     identity = ["bucket", "key", "versionid", "lastmodified_ts"]
     sightings = (
         keyed_rows(inventory.where("isdeletemarker = 'false'"))
@@ -107,7 +110,9 @@ def _storage_items(inventory: DataFrame, deliveries: Sequence[date], start: date
     )
 
 
-def _request_tallies(log: DataFrame, deliveries: Sequence[date], start: datetime, end: datetime, tariff: Tariff) -> DataFrame:
+def _request_tallies(
+    log: DataFrame, deliveries: Sequence[date], start: datetime, end: datetime, tariff: Tariff
+) -> DataFrame:
     """The month's billable requests per bucket, key and the delivery that was the last before them."""
     billable = timed(log.where(~F.coalesce(status_in(5), F.lit(False))), start, end).select(
         F.col("bucket_name").alias("bucket"),
@@ -122,17 +127,17 @@ def _request_tallies(log: DataFrame, deliveries: Sequence[date], start: datetime
     operation, succeeded = F.col("operation"), status_in(2)
     is_free = operation.rlike(r"\.DELETE\.|\.COPY\.OBJECT_GET$")
     is_write_or_list = operation.rlike(r"\.(PUT|POST|COPY)\.|\.GET\.BUCKET$")
-    is_outbound = has_value("remoteip") & ~F.col("remoteip").rlike(tariff.inside_addresses)
+    sent = F.col("bytessent")
     return (
         billable.distinct()
         .groupBy("bucket", "key", in_force.alias("delivery_date"))
         .agg(
             F.count_if(~is_free & is_write_or_list).alias("writes_and_lists"),
             F.count_if(~is_free & ~is_write_or_list).alias("other_requests"),
-            sum_or_zero(F.when(succeeded & operation.endswith(".GET.OBJECT"), F.col("bytessent"))).alias("fetched_bytes"),
+            sum_or_zero(F.when(succeeded & operation.endswith(".GET.OBJECT"), sent)).alias("fetched_bytes"),
             F.count_if(succeeded & operation.endswith(".COPY.OBJECT_GET")).alias("copies"),
             F.count_if(succeeded & operation.endswith(".POST.RESTORE")).alias("restores"),
-            sum_or_zero(F.when(is_outbound, F.col("bytessent"))).alias("outbound_bytes"),
+            sum_or_zero(F.when(is_outbound(tariff.inside_addresses), sent)).alias("outbound_bytes"),
         )
     )
 
@@ -161,7 +166,9 @@ def _request_items(tallies: DataFrame, inventory: DataFrame, tariff: Tariff) ->
     )
 
 
-def monthly_bill_estimate(inventory: DataFrame, log: DataFrame, as_of: datetime, tariff: Tariff = Tariff()) -> DataFrame:
+def monthly_bill_estimate(
+    inventory: DataFrame, log: DataFrame, as_of: datetime, tariff: Tariff = DEFAULT_TARIFF
+) -> DataFrame:
     """The line items and `total_dollars` of every prefix with a charge. Level 1 adds up to the whole bill."""
     start, deliveries = days_before(as_of, MONTH_DAYS), delivery_dates(inventory)
     items = _storage_items(inventory, deliveries, start, as_of).unionByName(

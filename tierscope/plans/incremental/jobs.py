@@ -5,9 +5,12 @@ Run a job again with the same `output_dir` and it does only what is new, or what
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tierscope.plans.incremental import object_table, read_counts, report_editions, state_history
+from tierscope.functions.times import REPORTING_TIME
+from tierscope.plans.incremental import object_table, read_counts, report_editions, state_history, stored_report
 from tierscope.sources.store import Store
 from tierscope.sources.tables import Tables
 from tierscope.sources.workspace import output_folder
@@ -38,6 +41,17 @@ def daily_read_counts_upsert(spark: SparkSession, data_dir: str, output_dir: str
     return read_counts.merge_backlog(store, Tables(spark, data_dir).log)
 
 
+def incremental_cost_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = REPORTING_TIME
+) -> DataFrame:
+    """The prefix cost report as of midnight, from stored `objects` and `reads` that it first brings up to date."""
+    tables = Tables(spark, data_dir)
+    folder = output_folder(spark, output_dir, "incremental_cost_report")
+    objects = object_table.merge_new_deliveries(Store(spark, f"{folder}/objects"), tables.inventory, together=True)
+    daily_counts = read_counts.merge_backlog(Store(spark, f"{folder}/reads"), tables.log, batches=1)
+    return stored_report.report_from_stored(objects, daily_counts, as_of.date())
+
+
 def prefix_report_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored editions of the report, one per delivery, after adding the missing ones."""
     tables = Tables(spark, data_dir)

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierscope.operators.objects import delivery, delivery_dates, latest_delivery_date, live_rows, newest_per_key, version
+from tierscope.operators.objects import (
+    delivery,
+    delivery_dates,
+    latest_delivery_date,
+    live_rows,
+    newest_per_key,
+    version,
+)
 from tierscope.operators.requests import DELETE_OPERATION, WRITE_OPERATIONS, timed
 from tierscope.sources.store import Store, StoredTable
 
@@ -21,13 +29,13 @@ def merged_deliveries(store: Store) -> list[date]:
     return [date.fromisoformat(day) for day in store.notes.get("deliveries", [])]
 
 
-def merge_delivery(store: Store, inventory: DataFrame, day: date) -> None:
-    """Merge the rows delivered on `day` into the object table, and record the day with them.
+def merge_deliveries(store: Store, inventory: DataFrame, days: Sequence[date]) -> None:
+    """Merge the rows delivered on `days` into the object table, and record the days with them.
 
     The merge takes maxima and minima only, so repeats and the order of deliveries do not matter.
     A delivery lists nearly every key, so the whole table is rewritten.
     """
-    arrived = live_rows(delivery(inventory, day)).selectExpr(
+    arrived = live_rows(inventory.where(F.col("delivery_date").isin(*days))).selectExpr(
         "key", "size", "lastmodified_ts", "delivery_date AS first_delivery", "delivery_date AS last_delivery"
     )
     merged = newest_per_key(
@@ -37,13 +45,18 @@ def merge_delivery(store: Store, inventory: DataFrame, day: date) -> None:
     )
     with store.commit() as change:
         change.replace(OBJECTS, merged)
-        change.notes["deliveries"] = sorted({str(day), *store.notes.get("deliveries", [])})
+        change.notes["deliveries"] = sorted({*map(str, days), *store.notes.get("deliveries", [])})
+
 
+def merge_new_deliveries(store: Store, inventory: DataFrame, *, together: bool = False) -> DataFrame:
+    """Merge the deliveries that the store has not recorded, and return the table.
 
-def merge_new_deliveries(store: Store, inventory: DataFrame) -> DataFrame:
-    """Merge, one at a time, the deliveries that the store has not recorded, and return the table."""
-    for day in sorted(set(delivery_dates(inventory)) - set(merged_deliveries(store))):
-        merge_delivery(store, inventory, day)
+    One at a time, a stop loses the least work; `together`, the table is rewritten only once.
+    """
+    missing = sorted(set(delivery_dates(inventory)) - set(merged_deliveries(store)))
+    commits = [missing] if together and missing else [[day] for day in missing]
+    for days in commits:
+        merge_deliveries(store, inventory, days)
     return store.read(OBJECTS)
 
 

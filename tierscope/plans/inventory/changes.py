@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tierscope.functions.keys import folder
 from tierscope.functions.numbers import sum_or_zero
 from tierscope.functions.prices import STANDARD
-from tierscope.functions.times import interval_days
+from tierscope.functions.times import day_of, interval_days
 from tierscope.operators.objects import (
     current_objects,
     delivery_dates,
@@ -93,6 +93,34 @@ def prefix_growth(inventory: DataFrame) -> DataFrame:
     )
 
 
+def observed_class_moves(inventory: DataFrame) -> DataFrame:
+    """Per folder, the versions that changed class between two listings of them, and at what age.
+
+    This shows which lifecycle rules are really at work. Ages run to the delivery that first shows
+    the new class, so they overstate the age at the move by up to the time between deliveries.
+    """
+    identity = ["bucket", "key", "versionid", "lastmodified_ts"]
+    sightings = (
+        keyed_rows(inventory.where("isdeletemarker = 'false' AND storageclass <> ''"))
+        .groupBy(*identity, "delivery_date")
+        .agg(F.min("storageclass").alias("to_class"), F.max("size").alias("size"))
+    )
+    # A version has one sighting per delivery.
+    from_class = F.lag("to_class").over(Window.partitionBy(*identity).orderBy("delivery_date"))
+    age = F.datediff("delivery_date", day_of("lastmodified_ts"))
+    return (
+        sightings.withColumn("from_class", from_class)
+        .where("from_class <> to_class AND lastmodified_ts IS NOT NULL")
+        .groupBy(folder(), "from_class", "to_class")
+        .agg(
+            F.count("*").alias("move_count"),
+            sum_or_zero("size").alias("moved_bytes"),
+            F.min(age).alias("min_age_days"),
+            F.max(age).alias("max_age_days"),
+        )
+    )
+
+
 def short_lived_versions(inventory: DataFrame, stays: Sequence[int] = MINIMUM_STAY_DAYS) -> DataFrame:
     """Per folder, the versions that were overwritten or deleted before each minimum stay was over."""
     events = version_events(inventory).groupBy("key", "lastmodified_ts").agg(F.max("data_size").alias("size"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tierscope.functions.keys import file_name, folder
 from tierscope.functions.prices import STANDARD
 from tierscope.operators.joins import lookup, salted_join
-from tierscope.operators.objects import sized_objects
+from tierscope.operators.objects import current_objects, latest_delivery, sized_objects
 from tierscope.sources.workspace import materialize
 
 MIN_SIMILARITY_PERCENT = 80
@@ -31,6 +31,23 @@ def duplicate_objects(inventory: DataFrame) -> DataFrame:
     )
 
 
+def replica_drift(inventory: DataFrame) -> DataFrame:
+    """The keys whose size differs between buckets in the newest delivery, with the smallest and largest copy.
+
+    Such a replica is no safe copy, and the report, which merges buckets, prices only one of the sizes.
+    """
+    listed = latest_delivery(inventory).where("bucket IS NOT NULL")
+    copies = current_objects(listed, by=["bucket"]).where("size IS NOT NULL")
+    per_key = copies.groupBy("key").agg(
+        F.count("*").alias("bucket_count"),
+        F.expr("min(struct(size AS min_size, bucket AS min_bucket)) AS smallest"),
+        F.expr("max(struct(size AS max_size, bucket AS max_bucket)) AS largest"),
+        F.max("lastmodified_ts").alias("lastmodified_ts"),
+    )
+    extremes = per_key.select("key", "bucket_count", "smallest.*", "largest.*", "lastmodified_ts")
+    return extremes.where("min_size < max_size")
+
+
 def _shared_batches(items: DataFrame) -> DataFrame:
     """Each `folder` with the batches it holds: sets of `weight` items that the same `holders` folders have.
 
@@ -100,7 +117,8 @@ def similar_folders(
     holdings = materialize(_shared_batches(items))
     pairs = materialize(_candidate_pairs(_probes(holdings, sizes, percent), percent))
     held_by_a = salted_join(holdings.selectExpr("folder AS folder_a", "batch", "weight"), pairs, ["folder_a"])
-    held_by_both = held_by_a.join(holdings.selectExpr("folder AS folder_b", "batch"), ["folder_b", "batch"], "left_semi")
+    held_by_b = holdings.selectExpr("folder AS folder_b", "batch")
+    held_by_both = held_by_a.join(held_by_b, ["folder_b", "batch"], "left_semi")
     overlaps = held_by_both.groupBy(*pairs.columns).agg(F.sum("weight").alias("shared"))
     either = F.expr("objects_a + objects_b - shared")
     return overlaps.where(F.col("shared") * 100 >= either * percent).select(

@@ -37,6 +37,11 @@ def prefix_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.prefix_growth(Tables(spark, data_dir).inventory)
 
 
+def observed_class_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moves between storage classes that the listings show, with the ages at which they happened."""
+    return changes.observed_class_moves(Tables(spark, data_dir).inventory)
+
+
 def short_lived_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each folder's data is replaced before a cold class's minimum stay is over."""
     return changes.short_lived_versions(Tables(spark, data_dir).inventory)
@@ -47,6 +52,11 @@ def duplicate_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.duplicate_objects(Tables(spark, data_dir).inventory)
 
 
+def replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys whose copies in different buckets differ in size."""
+    return copies.replica_drift(Tables(spark, data_dir).inventory)
+
+
 def similar_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of folders that are near copies of each other."""
     return copies.similar_folders(Tables(spark, data_dir).inventory)

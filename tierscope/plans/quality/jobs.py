@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tierscope.plans.quality import delivery_lag, validation
+from tierscope.functions.times import REPORTING_TIME
+from tierscope.plans.quality import delivery_lag, log_coverage, owner_register, validation
 from tierscope.sources.tables import Tables
 from tierscope.sources.workspace import output_folder
 
@@ -24,3 +27,15 @@ def access_log_validation(spark: SparkSession, data_dir: str, output_dir: str |
 def log_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each day's log records arrived."""
     return delivery_lag.log_delivery_lag(Tables(spark, data_dir).log)
+
+
+def unlogged_writes(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
+    """How complete each day's log is, judged by the listed writes that it lacks."""
+    tables = Tables(spark, data_dir)
+    return log_coverage.unlogged_writes(tables.inventory, tables.log, as_of)
+
+
+def owner_register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which entries of the register of prefix owners are in force, and what is wrong with the others."""
+    tables = Tables(spark, data_dir)
+    return owner_register.owner_register_audit(tables.inventory, tables.read("prefix_owners"))

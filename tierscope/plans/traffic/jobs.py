@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tierscope.functions.times import REPORTING_TIME
-from tierscope.plans.traffic import blind_spots, hot_data, read_history, readers, request_load, writes
+from tierscope.plans.traffic import blind_spots, hot_data, read_history, readers, request_load, restores, writes
 from tierscope.sources.tables import Tables
 
 
@@ -91,6 +91,11 @@ def reader_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return readers.reader_sessions(Tables(spark, data_dir).log)
 
 
+def repeated_downloads(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
+    """The downloads that a cache on the client would have spared, per folder and requester."""
+    return readers.repeated_downloads(Tables(spark, data_dir).log, as_of)
+
+
 def shared_reader_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of folders that common readers tie together, to be moved as one."""
     return readers.shared_reader_groups(Tables(spark, data_dir).log)
@@ -124,3 +129,8 @@ def abandoned_multipart_uploads(spark: SparkSession, data_dir: str, as_of: datet
 def copy_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every copied object traced back to the object it first came from."""
     return writes.copy_lineage(Tables(spark, data_dir).log)
+
+
+def archive_restore_usage(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
+    """Per folder, the reads refused because data was archived, and the restores that nobody used."""
+    return restores.archive_restore_usage(Tables(spark, data_dir).log, as_of)

@@ -11,7 +11,15 @@ from tierscope.functions.keys import folder
 from tierscope.functions.numbers import share, sum_or_zero
 from tierscope.functions.parsing import request_time
 from tierscope.functions.prices import STANDARD_IA
-from tierscope.functions.times import QUARTER_DAYS, days_before, epoch_seconds, floor_to, from_epoch_seconds
+from tierscope.functions.times import (
+    MONTH_DAYS,
+    QUARTER_DAYS,
+    day_of,
+    days_before,
+    epoch_seconds,
+    floor_to,
+    from_epoch_seconds,
+)
 from tierscope.operators.graphs import connected_components
 from tierscope.operators.joins import lookup, salted_join
 from tierscope.operators.objects import current_objects
@@ -91,6 +99,31 @@ def reader_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> D
     )
 
 
+def repeated_downloads(log: DataFrame, as_of: datetime) -> DataFrame:
+    """Per folder and requester, the last 30 days' downloads that a cache on the client would have spared.
+
+    A whole download is a repeat if the same client fetched the same key, at the same size, earlier
+    that day. A record that was merely delivered twice is none. Requesters without repeats are left out.
+    """
+    whole = log.where("operation = 'REST.GET.OBJECT' AND httpstatus = '200' AND bytessent > 0")
+    downloads = key_reads(whole, days_before(as_of, MONTH_DAYS), as_of).select(
+        "key", or_dash("requester"), or_dash("remoteip"), "bytessent", "request_ts", "requestid"
+    )
+    return (
+        downloads.distinct()
+        .groupBy("key", "requester", "remoteip", "bytessent", day_of("request_ts"))
+        .count()
+        .groupBy(folder(), "requester")
+        .agg(
+            F.expr("sum(count) AS download_count"),
+            F.expr("sum(count - 1) AS repeat_count"),
+            F.expr("sum(count * bytessent) AS sent_bytes"),
+            F.expr("sum((count - 1) * bytessent) AS repeated_bytes"),
+        )
+        .where("repeat_count > 0")
+    )
+
+
 def shared_reader_groups(log: DataFrame) -> DataFrame:
     """Folders grouped by the named requesters that download from them, directly or through other folders."""
     downloads = log.where("operation = 'REST.GET.OBJECT' AND httpstatus IN ('200', '206')")
@@ -117,13 +150,14 @@ def outdated_client_audit(log: DataFrame) -> DataFrame:
         "old_signature_count": F.col("sigv") == OLD_SIGNATURE,
     }
     outdated = faults["old_tls_count"] | faults["plain_count"] | faults["old_signature_count"]
+    outdated_address = F.when(outdated & (F.col("remoteip") != NO_VALUE), F.col("remoteip"))
     return (
         log.where("tlsversion IS NOT NULL")
         .groupBy(or_dash("requester"), or_dash("useragent"))
         .agg(
             F.count("*").alias("request_count"),
             *[F.count_if(fault).alias(name) for name, fault in faults.items()],
-            F.count_distinct(F.when(outdated & (F.col("remoteip") != NO_VALUE), F.col("remoteip"))).alias("address_count"),
+            F.count_distinct(outdated_address).alias("address_count"),
             F.max(F.when(outdated, request_time())).alias("last_outdated_ts"),
         )
         .where(f"{' + '.join(faults)} > 0")

@@ -22,4 +22,5 @@ def with_definitions(query: str) -> str:
 def specifications() -> dict[str, str]:
     """The statement of every job that has one, by the job's name."""
     files = sorted(path for path in _PACKAGE.rglob("*.sql") if path != _DEFINITIONS)
-    return {path.stem: with_definitions(path.read_text()) for path in files}
+    statements = {path.stem: with_definitions(path.read_text()) for path in files}
+    return statements | {"incremental_cost_report": statements["prefix_cost_report"]}
