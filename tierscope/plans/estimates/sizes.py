@@ -17,7 +17,9 @@ SAMPLE_THRESHOLD_BYTES = 2**36
 
 def approx_size_quantiles(inventory: DataFrame) -> DataFrame:
     """Per prefix, its exact smallest and largest object and the sizes of objects near given percentiles."""
-    sketch = Measure(F.kll_sketch_agg_bigint("size", SKETCH_SIZE), lambda name: F.kll_merge_agg_bigint(name, SKETCH_SIZE))
+    sketch = Measure(
+        F.kll_sketch_agg_bigint("size", SKETCH_SIZE), lambda name: F.kll_merge_agg_bigint(name, SKETCH_SIZE)
+    )
     prefixes = roll_up(
         sized_objects(inventory),
         object_count=count_of(),

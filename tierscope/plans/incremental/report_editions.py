@@ -31,10 +31,11 @@ def report_editions(inventory: DataFrame, log: DataFrame, dates: Sequence[date])
 
     Each key gets one column per date for its size and one for its reads, so a single join serves all.
     """
+    delivered = F.col("delivery_date")
     sizes = (
-        live_rows(inventory.where(F.col("delivery_date") <= F.lit(max(dates))))
+        live_rows(inventory.where(delivered <= max(dates)))
         .groupBy("key")
-        .agg(*[F.max(F.when(F.col("delivery_date") <= F.lit(day), version())).alias(f"at_{day:%Y%m%d}") for day in dates])
+        .agg(*[F.max(F.when(delivered <= day, version())).alias(f"at_{day:%Y%m%d}") for day in dates])
     )
     time = F.col("request_ts")
     counts = (

@@ -31,7 +31,8 @@ def cluster_folder_read_profiles(log: DataFrame, as_of: datetime, clusters: int
     if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*SHARES)))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6).fit(points)
+    # The default solver fails when there are fewer distinct profiles than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, solver="row").fit(points)
     recency = [center.sum() for center in model.clusterCenters()]
     order = sorted(range(len(recency)), key=recency.__getitem__)
     labels = F.lit([order.index(position) for position in range(len(order))])

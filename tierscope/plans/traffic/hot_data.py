@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierscope.functions.keys import deepest_prefix, segment_count
@@ -71,7 +71,8 @@ def read_concentration(
         .withColumn("needed", F.expr("(missing + read_count - 1) div read_count"))
     )
     # There is one last tier per target.
-    by_size = running_totals(histogram.join(F.broadcast(last_tiers), "read_count"), ["target_percent"], "size", ["count"])
+    in_last_tiers = histogram.join(F.broadcast(last_tiers), "read_count")
+    by_size = running_totals(in_last_tiers, ["target_percent"], "size", ["count"])
     return (
         by_size.where("count_before < needed")
         .groupBy(
@@ -110,14 +111,19 @@ def hierarchical_hot_prefixes(log: DataFrame, one_in: int = HOT_ONE_IN) -> DataF
     """The most specific prefixes that explain the traffic: those still hot without their hot descendants."""
     prefixes = materialize(roll_up(key_reads(log), total_reads=count_of()))
     all_reads = prefixes.where("prefix_level = 1").agg(sum_or_zero("total_reads")).first()[0]
+
+    def is_hot(reads: Column) -> Column:
+        return reads * one_in >= all_reads
+
+    def claimed(total: Column, claimed_below: Column) -> Column:
+        return F.when(is_hot(total - claimed_below), total).otherwise(claimed_below)
+
     # Only a prefix that is hot with all its reads can be so with fewer: at most `one_in` per level.
-    busy = prefixes.where(F.col("total_reads") * one_in >= all_reads).repartition(1)
-    settled = fold_up(
-        busy, "total_reads", lambda total, claimed: F.when((total - claimed) * one_in >= all_reads, total).otherwise(claimed)
-    )
-    return settled.select(
+    busy = prefixes.where(is_hot(F.col("total_reads"))).repartition(1)
+    settled = fold_up(busy, "total_reads", claimed).select(
         "prefix",
         segment_count("prefix").cast("bigint").alias("prefix_level"),
         F.expr("total_reads - below AS own_reads"),
         "total_reads",
-    ).where(F.col("own_reads") * one_in >= all_reads)
+    )
+    return settled.where(is_hot(F.col("own_reads")))

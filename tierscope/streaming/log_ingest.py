@@ -15,7 +15,9 @@ from tierscope.sources.text_files import stream_lines
 from tierscope.streaming.runner import keep_current
 
 REQUESTS = StoredTable(
-    "requests", f"{LOG_SCHEMA}, request_ts timestamp_ntz, log_file string, request_date date", partition_by="request_date"
+    "requests",
+    f"{LOG_SCHEMA}, request_ts timestamp_ntz, log_file string, request_date date",
+    partition_by="request_date",
 )
 QUARANTINE = StoredTable("quarantine", "file_name string, reason string, line string")
 

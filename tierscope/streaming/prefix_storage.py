@@ -17,7 +17,8 @@ OBJECT_CHANGES = StoredTable(
     "object_changes", "key string, size bigint, lastmodified_ts timestamp_ntz, is_new boolean, byte_change bigint"
 )
 PREFIX_STORAGE = StoredTable(
-    "prefix_storage", "prefix string, prefix_level bigint, object_count bigint, total_bytes bigint, standard_dollars double"
+    "prefix_storage",
+    "prefix string, prefix_level bigint, object_count bigint, total_bytes bigint, standard_dollars double",
 )
 
 
@@ -38,7 +39,9 @@ def _apply_versions(rows: DataFrame, change: Change) -> None:
         )
     )
     differences = roll_up(
-        change.append(OBJECT_CHANGES, changed), object_count=count_of(F.col("is_new")), total_bytes=total_of("byte_change")
+        change.append(OBJECT_CHANGES, changed),
+        object_count=count_of(F.col("is_new")),
+        total_bytes=total_of("byte_change"),
     )
     totals = (
         change.store.read(PREFIX_STORAGE)

@@ -20,7 +20,7 @@ IDLE_DAYS = 30
 
 # A batch appends the spans of its keys, which cover their earlier ones. Now and then all are rewritten.
 SPANS = StoredTable("spans", "key string, first_ts timestamp_ntz, last_ts timestamp_ntz")
-_APPENDS_BEFORE_REWRITE = 24
+APPENDS_BEFORE_REWRITE = 24
 
 WAKEUPS = StoredTable(
     "wakeups",
@@ -46,7 +46,8 @@ def _joined_spans(spans: DataFrame) -> DataFrame:
 
 
 def _gaps(spans: DataFrame) -> DataFrame:
-    gaps = spans.select("key", F.col("first_ts").alias("read_ts"), F.lag("last_ts").over(_in_order()).alias("previous_read_ts"))
+    previous_read = F.lag("last_ts").over(_in_order())
+    gaps = spans.select("key", F.col("first_ts").alias("read_ts"), previous_read.alias("previous_read_ts"))
     return gaps.where("previous_read_ts IS NOT NULL").withColumns(
         {"idle_days": whole_days_between(F.col("previous_read_ts"), F.col("read_ts")), "week": week_of("read_ts")}
     )
@@ -63,7 +64,7 @@ def _apply_reads(reads: DataFrame, change: Change) -> None:
     days = reads.groupBy("key", day_of("request_ts")).agg(
         F.min("request_ts").alias("first_ts"), F.max("request_ts").alias("last_ts")
     ).select(*SPANS.columns)
-    if len(store.folders(SPANS)) >= _APPENDS_BEFORE_REWRITE:
+    if len(store.folders(SPANS)) >= APPENDS_BEFORE_REWRITE:
         spans = change.replace(SPANS, _joined_spans(store.read(SPANS).unionByName(days)))
     else:
         spans = change.append(SPANS, _joined_spans(store.read(SPANS).join(days, "key", "left_semi").unionByName(days)))
