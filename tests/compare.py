@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -66,3 +68,9 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> int:
     assert dict(result.dtypes) == types
     assert_same_rows([[row[name] for name in types] for row in result.collect()], expected)
     return len(expected)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()

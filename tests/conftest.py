@@ -7,8 +7,10 @@ import os
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
+from tests.rows import add_file
 from tierscope.operators.joins import BROADCAST_ROWS_SETTING, ROWS_PER_TASK_SETTING
 from tierscope.session import build_session
+from tierscope.sources.schemas import TABLE_SCHEMAS
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -31,35 +33,15 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture
-def configure(spark):
-    """A function that changes session settings until the end of the test."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
-
-
-@pytest.fixture
-def as_if_large(configure):
-    """Send small inputs down the paths of huge ones: no broadcasts, many tasks, and hot keys split."""
-    configure(
-        {
-            ROWS_PER_TASK_SETTING: "20",
-            BROADCAST_ROWS_SETTING: "0",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+@pytest.fixture(scope="session")
+def spark_at_scale(spark):
+    """A session that sends small inputs down the paths of huge ones: no broadcasts, many tasks, hot keys split."""
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK_SETTING, 20)
+    session.conf.set(BROADCAST_ROWS_SETTING, 0)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
 
 
 @pytest.fixture(scope="session")
@@ -75,3 +57,11 @@ def large_sample_dir():
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for table in TABLE_SCHEMAS:
+        add_file(folder, table, [])
+    return str(folder)

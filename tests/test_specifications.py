@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_sql
@@ -11,11 +13,28 @@ from tierscope.specifications import specifications
 STATEMENTS = specifications()
 
 
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_sample_tables(spark, sample_dir, job):
-    assert assert_matches_sql(JOBS[job](spark, sample_dir), sample_dir, STATEMENTS[job]) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, spark_at_scale, sample_dir, awkward_dir, empty_dir):
+    """The selected comparisons, started side by side: jobs this small spend their time being planned."""
+    inputs = {"sample": (spark, sample_dir), "awkward": (spark_at_scale, awkward_dir), "empty": (spark, empty_dir)}
+
+    def compare(job: str, tables: str) -> int:
+        session, data_dir = inputs[tables]
+        return assert_matches_sql(JOBS[job](session, data_dir), data_dir, STATEMENTS[job])
 
+    selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {(case["job"], case["tables"]): pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_awkward_tables_planned_as_large_ones(spark, as_if_large, awkward_dir, job):
-    assert assert_matches_sql(JOBS[job](spark, awkward_dir), awkward_dir, STATEMENTS[job]) > 0
+def test_job_matches_its_statement(comparisons, job, tables):
+    row_count = comparisons[job, tables].result()
+    assert (row_count == 0) == (tables == "empty")
+
+
+@pytest.mark.parametrize("job", [job for job in JOBS if job not in STATEMENTS])
+def test_job_without_a_statement_accepts_empty_tables(spark, empty_dir, job):
+    assert JOBS[job](spark, empty_dir).collect() == []
