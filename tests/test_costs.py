@@ -9,13 +9,14 @@ from random import Random
 
 import pytest
 
-from tests.compare import assert_same_rows, sql_rows
-from tests.rows import GIB, NOW, ago, inventory_of, listed, log_of, logged
+from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
+from tests.rows import GIB, NOW, add_file, ago, inventory_of, listed, log_of, logged
 from tierscope.functions.prices import CLASSES, ONLINE_CLASSES
 from tierscope.plans.costs import jobs
 from tierscope.plans.costs.monthly_bill import LINE_ITEMS, monthly_bill_estimate
 from tierscope.plans.costs.policy_search import BAND_STARTS, lifecycle_policy_search
 from tierscope.plans.costs.tiering_plan import best_disjoint_prefixes
+from tierscope.specifications import specifications
 
 
 def nest(prefixes) -> bool:
@@ -61,6 +62,28 @@ def test_disjoint_prefixes_are_the_best_of_all_subsets(spark):
         assert sum(map(gain.get, answer)) == max(sum(map(gain.get, subset)) for subset in allowed)
 
 
+def test_many_different_rules_on_one_prefix(spark, tmp_path):
+    random = Random(5)
+    listing = [listed(f"a/{n}", random.randrange(200), ago(random.randrange(-20, 600) / 2)) for n in range(400)]
+    limits = [(random.randrange(-5, 300), random.randrange(200)) for _ in range(300)]
+    extremes = [(-(2**31), 190), (2**31 - 1, 0), (290, -(2**63)), (0, 2**63 - 1)]
+    rules = [
+        {
+            "rule_id": rule_id - 100,
+            "key_prefix": random.choice(["", "", "a/1"]),
+            "status": "Enabled",
+            "min_age_days": age,
+            "min_size": size,
+            "target_class": random.choice(CLASSES[1:]).name,
+        }
+        for rule_id, (age, size) in enumerate(limits + extremes)
+    ]
+    add_file(tmp_path, "object_inventory", listing)
+    add_file(tmp_path, "lifecycle_rules", rules)
+    impact = jobs.lifecycle_rule_impact(spark, str(tmp_path))
+    assert_matches_sql(impact, str(tmp_path), specifications()["lifecycle_rule_impact"])
+
+
 def test_every_line_of_a_bill(spark):
     first, second, third = date(2025, 8, 24), date(2025, 9, 11), date(2025, 9, 21)
     inventory = inventory_of(

@@ -25,9 +25,12 @@ def _block_of(value: Column) -> Column:
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BLOCKS_PER_LOG_UNIT)
 
 
-def running_totals(rows: DataFrame, group: Sequence[str], order: str, weights: Sequence[str]) -> DataFrame:
+def running_totals(
+    rows: DataFrame, group: Sequence[str], order: str, weights: Sequence[str], minima: Sequence[str] = ()
+) -> DataFrame:
     """Add `<weight>_before`, its sum over the group's rows with a smaller `order`, and `<weight>_total`.
 
+    For the columns in `minima`, `<name>_before` is the least value in those rows instead.
     `order` is a whole number, and neither it nor the group columns are null. Equal values share a
     task, so `rows` should already be reduced to a few rows per group and value.
     """
@@ -36,18 +39,20 @@ def running_totals(rows: DataFrame, group: Sequence[str], order: str, weights: S
     earlier_rows = Window.partitionBy(*block).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
     all_blocks = Window.partitionBy(*group)
     earlier_blocks = all_blocks.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    aggregates = {name: F.sum(name) for name in weights} | {name: F.min(name) for name in minima}
 
-    block_sums = blocked.groupBy(*block).agg(*[F.sum(weight).alias(weight) for weight in weights])
-    offsets = block_sums.select(
+    summaries = blocked.groupBy(*block).agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+    offsets = summaries.select(
         *block,
-        *[or_zero(F.sum(weight).over(earlier_blocks)).alias(f"_{weight}_offset") for weight in weights],
-        *[F.sum(weight).over(all_blocks).alias(f"{weight}_total") for weight in weights],
+        *[aggregate.over(earlier_blocks).alias(f"_{name}_offset") for name, aggregate in aggregates.items()],
+        *[F.sum(name).over(all_blocks).alias(f"{name}_total") for name in weights],
     )
-    inside = blocked.withColumns({f"_{w}_inside": or_zero(F.sum(w).over(earlier_rows)) for w in weights})
-    return inside.join(offsets, block).select(
+    inside = {f"_{name}_inside": aggregate.over(earlier_rows) for name, aggregate in aggregates.items()}
+    return blocked.withColumns(inside).join(offsets, block).select(
         *rows.columns,
-        *[(F.col(f"_{w}_offset") + F.col(f"_{w}_inside")).alias(f"{w}_before") for w in weights],
-        *[f"{weight}_total" for weight in weights],
+        *[(or_zero(f"_{name}_offset") + or_zero(f"_{name}_inside")).alias(f"{name}_before") for name in weights],
+        *[F.least(f"_{name}_offset", f"_{name}_inside").alias(f"{name}_before") for name in minima],
+        *[f"{name}_total" for name in weights],
     )
 
 

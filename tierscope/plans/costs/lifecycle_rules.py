@@ -1,8 +1,8 @@
 """The effect of proposed lifecycle rules, each of which moves old objects under a key prefix.
 
-Testing every object against every rule would be a cross join. Instead the rule prefixes that a key
-starts with are found by equality joins, and objects that no rule can tell apart are counted
-together before they meet the rules' conditions.
+Objects are never paired with rules, not even with those of their own prefixes. Equality joins find
+the rule prefixes that a key starts with, and under each prefix, objects and rules are then compared
+by running totals. The work grows with objects plus rules, however many rules share a prefix.
 """
 
 from __future__ import annotations
@@ -18,22 +18,24 @@ from tierscope.functions.prices import COLD_CLASSES, STANDARD, gib, per_class
 from tierscope.functions.times import at, interval_days, whole_days_between
 from tierscope.operators.joins import lookup
 from tierscope.operators.objects import sized_objects
+from tierscope.operators.ordered import running_totals
 from tierscope.sources.workspace import materialize
 
 # Ages and sizes are rounded to the rules' thresholds if there are at most this many, else kept exact.
-_MAX_THRESHOLDS = 1_000
+_MAX_THRESHOLDS = 50
+# Valid sizes have at most 18 digits.
+_ABOVE_ALL_SIZES = 10**18
 
-_CONDITION = ["key_prefix", "min_age_days", "min_size"]
-_COHORT = ["longest_prefix", "age_days", "size"]
+# Where an object stands under one of its prefixes, and likewise the least that a rule asks for.
+_POSITION = ["key_prefix", "age_days", "size"]
 
 
-def _rounded_down(value: Column, rules: DataFrame, threshold: str) -> Column:
-    """`value` lowered to the next threshold that some rule has; null if it is below them all."""
-    steps = [row[0] for row in rules.select(threshold).distinct().limit(_MAX_THRESHOLDS + 1).collect()]
+def _rounded_down(rules: DataFrame, column: str) -> Column:
+    """An object's value lowered to the next threshold of some rule, so that objects alike are counted together."""
+    steps = [row[0] for row in rules.select(column).distinct().limit(_MAX_THRESHOLDS + 1).collect()]
     if len(steps) > _MAX_THRESHOLDS:
-        return value
-    literal = F.expr(f"CAST(array({', '.join(map(str, steps))}) AS ARRAY<BIGINT>)")
-    return F.array_max(F.filter(literal, lambda step: step <= value))
+        return F.col(column)
+    return F.coalesce(*[F.when(F.col(column) >= step, step) for step in sorted(steps, reverse=True)], column)
 
 
 def _age_days(as_of: datetime) -> Column:
@@ -58,28 +60,57 @@ def _matching_prefixes(objects: DataFrame, prefixes: DataFrame, rule_count: int)
     candidates = (
         lookup(directories.drop("depth"), lengths, ["directory"], max_rows=rule_count)
         .withColumn("length", F.explode("lengths"))
-        .where(F.col("length") <= F.length("key"))
-        .select(*objects.columns, F.left("key", "length").alias("key_prefix"))
+        .withColumn("key_prefix", F.left("key", "length"))
+        .where((F.length("key_prefix") == F.col("length")) & (directory("key_prefix") == F.col("directory")))
+        .drop("directory", "length")
     )
     return lookup(candidates, prefixes, ["key_prefix"], "left_semi", max_rows=rule_count)
 
 
-def _cohorts(inventory: DataFrame, rules: DataFrame, rule_count: int, as_of: datetime) -> DataFrame:
-    """Objects counted by all that a rule can see of them: the prefixes they match, their age and size."""
-    objects = sized_objects(inventory).select(
-        "key",
-        F.col("size").alias("bytes"),
-        _rounded_down(_age_days(as_of), rules, "min_age_days").alias("age_days"),
-        _rounded_down(F.col("size"), rules, "min_size").alias("size"),
+def _in_age_spans(positions: DataFrame, least_age: int, greatest_age: int) -> DataFrame:
+    """Each object and rule in a few spans of age. The two share one span if the object is old enough, else none.
+
+    One number exceeds another if, at the highest `bit` where they differ, it has the 1. So objects
+    go to a span for each of their ones and rules for each of their zeros, as in a Fenwick tree.
+    """
+    bits = (greatest_age - least_age + 1).bit_length()
+    number = F.least("age_days", F.lit(greatest_age)) - least_age + F.col("is_object")
+    return (
+        positions.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(bits - 1))))
+        .where(F.bit_get(number, "bit") == F.col("is_object"))
+        .withColumn("higher_bits", F.call_function("shiftright", number, F.col("bit") + 1))
+    )
+
+
+def _compare(matches: DataFrame, rules: DataFrame, least_age: int, greatest_age: int) -> DataFrame:
+    """For each position of a rule its `matched_objects`, and for each position of objects its `best` rule."""
+    positions = (
+        matches.selectExpr(*_POSITION, "1 AS is_object")
+        .groupBy(*_POSITION, "is_object")
+        .agg(F.count("*").alias("objects"))
+        .unionByName(
+            rules.groupBy(*_POSITION).agg(F.lit(0).alias("is_object"), F.expr("min(struct(rate, rule_id)) AS best")),
+            allowMissingColumns=True,
+        )
+    )
+    # Rules come just before the objects that are exactly as large as they ask for.
+    by_size = _in_age_spans(positions, least_age, greatest_age).withColumn("order", F.expr("size * 2 + is_object"))
+    running = running_totals(by_size, ["key_prefix", "bit", "higher_bits"], "order", ["objects"], minima=["best"])
+    return running.groupBy(*_POSITION).agg(
+        F.expr("sum(IF(is_object = 0, objects_total - objects_before, NULL)) AS matched_objects"),
+        F.expr("min(IF(is_object = 1, best_before, NULL)) AS best"),
     )
-    matches = _matching_prefixes(objects, rules.select("key_prefix").distinct(), rule_count)
-    # The prefixes that a key matches are starts of one another, so there are no more than it has characters.
-    lengths = F.sort_array(F.collect_set(F.length("key_prefix")), asc=False)
-    per_object = matches.groupBy(*objects.columns).agg(lengths.alias("lengths"))
+
+
+def _wins(matches: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The objects and bytes that each rule wins, once the best rules of all an object's prefixes have competed."""
+    best_rules = outcomes.select(*_POSITION, "best").where("best IS NOT NULL")
     return (
-        per_object.withColumn("longest_prefix", F.left("key", F.col("lengths")[0]))
-        .groupBy(*_COHORT, "lengths")
-        .agg(F.count("*").alias("objects"), F.sum("bytes").alias("bytes"))
+        lookup(matches, best_rules, _POSITION, max_rows=best_rules.count())
+        .groupBy("key", "bytes")
+        .agg(F.min("best")["rule_id"].alias("rule_id"))
+        .groupBy("rule_id")
+        .agg(F.count("*").alias("won_objects"), F.sum("bytes").alias("won_bytes"))
     )
 
 
@@ -90,27 +121,26 @@ def lifecycle_rule_impact(inventory: DataFrame, rules: DataFrame, as_of: datetim
     Disabled rules, and those that name no colder class, match nothing.
     """
     rate = per_class("target_class", lambda option: option.storage_per_gib, COLD_CLASSES)
-    priced = rules.withColumns({"rate": F.when(F.col("status") == "Enabled", rate), "min_size": or_zero("min_size")})
+    priced = rules.select(
+        "rule_id",
+        "key_prefix",
+        F.col("min_age_days").cast("bigint").alias("age_days"),
+        F.least(F.greatest("min_size", F.lit(0)), F.lit(_ABOVE_ALL_SIZES)).alias("size"),
+        F.when(F.col("status") == "Enabled", rate).alias("rate"),
+    )
     active = priced.where("rate IS NOT NULL")
-    # Rules that repeat a condition match alike, and only the best of them can win anything.
-    conditions = active.groupBy(*_CONDITION).agg(F.min(F.struct("rate", "rule_id")).alias("best"))
-
-    # No table that is looked up here has more rows than there are rules.
-    rule_count = active.count()
-    cohorts = _cohorts(inventory, active, rule_count, as_of).withColumn("length", F.explode("lengths"))
-    reached = cohorts.select(*_COHORT, "objects", "bytes", F.left("longest_prefix", "length").alias("key_prefix"))
-    tested = lookup(reached, conditions, ["key_prefix"], max_rows=rule_count)
-    matches = materialize(tested.where("age_days >= min_age_days AND size >= min_size"))
-    matched = matches.groupBy(*_CONDITION).agg(F.sum("objects").alias("matched_objects"))
-    won = (
-        matches.groupBy(*_COHORT, "objects", "bytes")
-        .agg(F.min("best")["rule_id"].alias("rule_id"))
-        .groupBy("rule_id")
-        .agg(F.sum("objects").alias("won_objects"), F.sum("bytes").alias("won_bytes"))
+    rule_count, *age_range = active.agg(F.count("*"), or_zero(F.min("age_days")), or_zero(F.max("age_days"))).first()
+
+    aged = sized_objects(inventory).select("key", "size", _age_days(as_of).alias("age_days"))
+    objects = aged.where(F.col("age_days") >= min(age_range)).withColumns(
+        {"bytes": F.col("size"), "size": _rounded_down(active, "size"), "age_days": _rounded_down(active, "age_days")}
     )
+    matches = materialize(_matching_prefixes(objects, active.select("key_prefix").distinct(), rule_count))
+    outcomes = materialize(_compare(matches, active, *age_range))
+    matched = outcomes.select(*_POSITION, "matched_objects").where("matched_objects > 0")
     return (
-        lookup(priced, matched, _CONDITION, "left", max_rows=rule_count)
-        .join(won, "rule_id", "left")
+        lookup(priced, matched, _POSITION, "left", max_rows=rule_count)
+        .join(_wins(matches, outcomes), "rule_id", "left")
         .select(
             "rule_id",
             or_zero(F.when(F.col("rate").isNotNull(), F.col("matched_objects"))).alias("matched_objects"),
