@@ -43,6 +43,23 @@ def test_ingest_shows_what_is_stored(spark, raw_files, capsys):
     assert "2025-09-28" in capsys.readouterr().out
 
 
+def test_jobs_and_streams_run_over_loaded_tables(spark, raw_files):
+    tables = f"--tables {raw_files}/tables"
+    for day in ("2025-09-21", "2025-09-28"):
+        (raw_files / "logs" / day).write_text(f"{log_line(logged('a/x'))}\ngarbage")
+        main(f"load-listing --inventory {raw_files}/listing --no-header --date {day} {tables}".split())
+        main(f"load-logs --logs {raw_files}/logs {tables}".split())
+
+    def run(job: str):
+        main(f"run {job} {tables} --as-of 2025-10-01 --save {raw_files}/{job}".split())
+        return spark.read.parquet(f"{raw_files}/{job}")
+
+    assert_same_rows(run("prefix_growth").selectExpr("day(delivery_date)", "byte_change"), [(21, None), (28, 0)])
+    assert run("object_read_windows").first().read_count == 3
+    assert run("stream_prefix_read_windows").first().op_count_7d == 3
+    assert run("stream_prefix_storage").first().total_bytes == 500 * GIB
+
+
 def test_run_passes_the_reporting_time_on(spark, tmp_path):
     add_file(tmp_path, "object_inventory", [listed("a/x")])
     add_file(tmp_path, "access_log", [logged("a/x", ago(3))])

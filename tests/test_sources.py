@@ -91,6 +91,8 @@ def test_log_lines(spark, tmp_path):
     (tmp_path / "log").write_text("".join(f"{line}\n" for line in expected))
     read_access_logs(spark, str(tmp_path), name="log_under_test")
     assert_same_rows(spark.sql("SELECT * FROM log_under_test"), expected.values())
+    some_fields = read_access_logs(spark, str(tmp_path), columns=["sigv", "key"])
+    assert_same_rows(some_fields, [(fields[19], fields[7]) for fields in expected.values()])
 
 
 def test_log_round_trip(spark, tmp_path):

@@ -1,76 +1,101 @@
-"""The command line: the report from raw files, the log loader, and the named jobs over Parquet tables."""
+"""The command line: the report from raw files, the loaders, and the named jobs over Parquet tables."""
 
 from __future__ import annotations
 
-from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
-from datetime import datetime, timezone
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierscope import catalog
 from tierscope.functions.prices import MIN_REPORTED_DOLLARS
 from tierscope.functions.times import in_utc
-from tierscope.plans.report.cost_report import prefix_cost_report
+from tierscope.plans.report.cost_report import REPORT_LOG_COLUMNS, prefix_cost_report
 from tierscope.session import build_session
 from tierscope.sources.access_logs import read_access_logs
 from tierscope.sources.inventory_csv import read_inventory
+from tierscope.sources.loading import load_delivery, load_new_logs
 from tierscope.streaming.log_ingest import ingest_folder
 
 # Results with more columns than this are shown one field per line.
 _WIDE_RESULT = 12
 
 
-def _report(spark: SparkSession, options: Namespace) -> DataFrame:
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.save:
+        result.write.format(options.format).option("header", True).save(options.save)
+    else:
+        result.show(truncate=False, vertical=len(result.columns) > _WIDE_RESULT)
+
+
+def _report(spark: SparkSession, options: Namespace) -> None:
     inventory = read_inventory(spark, options.inventory, header=not options.no_header)
-    log = read_access_logs(spark, options.logs)
-    return prefix_cost_report(inventory, log, options.as_of, min_dollars=options.min_dollars, strict=options.strict)
+    log = read_access_logs(spark, options.logs, columns=REPORT_LOG_COLUMNS)
+    report = prefix_cost_report(inventory, log, options.as_of, min_dollars=options.min_dollars, strict=options.strict)
+    _deliver(report, options)
+
+
+def _load_listing(spark: SparkSession, options: Namespace) -> None:
+    load_delivery(spark, options.inventory, options.tables, options.date, header=not options.no_header)
+
 
+def _load_logs(spark: SparkSession, options: Namespace) -> None:
+    load_new_logs(spark, options.logs, options.tables)
 
-def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
-    return ingest_folder(spark, options.logs, options.output_dir)
 
+def _ingest(spark: SparkSession, options: Namespace) -> None:
+    _deliver(ingest_folder(spark, options.logs, options.output_dir), options)
 
-def _run(spark: SparkSession, options: Namespace) -> DataFrame:
+
+def _run(spark: SparkSession, options: Namespace) -> None:
     offered = {"as_of": options.as_of or in_utc(datetime.now(timezone.utc).date()), "output_dir": options.output_dir}
     taken = {name: value for name, value in offered.items() if catalog.takes(options.job, name)}
-    return catalog.JOBS[options.job](spark, options.tables, **taken)
+    _deliver(catalog.JOBS[options.job](spark, options.tables, **taken), options)
 
 
 def _moment(text: str) -> datetime:
-    return in_utc(datetime.fromisoformat(text))
+    try:
+        return in_utc(datetime.fromisoformat(text))
+    except ValueError:
+        raise ArgumentTypeError(f"{text!r} is no ISO time such as 2025-10-01 or 2025-10-01T12:00") from None
 
 
 def _parser() -> ArgumentParser:
-    shared = ArgumentParser(add_help=False)
-    shared.add_argument("--master", help="where to run, if spark-submit does not say")
-    shared.add_argument("--save", metavar="DIR", help="write the result to this new folder instead of showing its head")
-    shared.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet", help="format for --save")
+    listing, logs, tables, result = (ArgumentParser(add_help=False) for _ in range(4))
+    listing.add_argument("--inventory", metavar="DIR", required=True, help="folder of listing CSV files")
+    listing.add_argument("--no-header", action="store_true", help="line 1 of each CSV file is data")
+    logs.add_argument("--logs", metavar="DIR", required=True, help="folder of access log files")
+    tables.add_argument("--tables", metavar="DIR", required=True, help="folder that holds <table>.parquet")
+    result.add_argument("--save", metavar="DIR", help="write the result to this new folder instead of showing its head")
+    result.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet", help="format for --save")
 
     parser = ArgumentParser(prog="tierscope", description="Usage and cost analysis of object storage.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name the jobs that `run` offers")
 
-    report = commands.add_parser("report", parents=[shared], help="the prefix cost report, from raw files")
-    report.add_argument("--inventory", metavar="DIR", required=True, help="folder of listing CSV files")
-    report.add_argument("--logs", metavar="DIR", required=True, help="folder of access log files")
+    def command(name: str, action: Callable, about: str, *options: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(name, parents=options, help=about, description=about)
+        added.add_argument("--master", help="where to run, if spark-submit does not say")
+        added.set_defaults(action=action)
+        return added
+
+    report = command("report", _report, "the prefix cost report, from raw files", listing, logs, result)
     report.add_argument("--as-of", type=_moment, help="ISO time that the windows look back from (default: now)")
     report.add_argument("--min-dollars", type=float, default=MIN_REPORTED_DOLLARS, help="least monthly cost to report")
-    report.add_argument("--no-header", action="store_true", help="line 1 of each CSV file is data")
     report.add_argument("--strict", action="store_true", help="stop at an invalid size or time")
-    report.set_defaults(result=_report)
-
-    ingest = commands.add_parser("ingest", parents=[shared], help="load new log files into a stored request table")
-    ingest.add_argument("--logs", metavar="DIR", required=True, help="folder of access log files")
-    ingest.add_argument("--output-dir", metavar="DIR", required=True, help="folder of the stored table")
-    ingest.set_defaults(result=_ingest)
 
-    run = commands.add_parser("run", parents=[shared], help="a named job, over a folder of Parquet tables")
+    run = command("run", _run, "a named job, over a folder of tables", tables, result)
     run.add_argument("job", choices=catalog.JOBS, metavar="JOB", help="see `tierscope list`")
-    run.add_argument("--tables", metavar="DIR", required=True, help="folder that holds <table>.parquet")
     run.add_argument("--as-of", type=_moment, help="ISO time to look back from (default: the last midnight, UTC)")
     run.add_argument("--output-dir", metavar="DIR", help="where a job that writes keeps its tables")
-    run.set_defaults(result=_run)
+
+    load = command("load-listing", _load_listing, "add one listing delivery to a folder of tables", listing, tables)
+    load.add_argument("--date", type=date.fromisoformat, required=True, help="day on which the listing was taken")
+    command("load-logs", _load_logs, "add new log files to a folder of tables", logs, tables)
+
+    ingest = command("ingest", _ingest, "sort new log lines into a request table by day and a quarantine", logs, result)
+    ingest.add_argument("--output-dir", metavar="DIR", required=True, help="folder of the stored tables")
     return parser
 
 
@@ -80,12 +105,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "list":
         for name in catalog.JOBS:
             print(f"{name:30}{catalog.summary(name)}")
-        return
-    if options.command == "run" and options.output_dir and not catalog.takes(options.job, "output_dir"):
+    elif options.command == "run" and options.output_dir and not catalog.takes(options.job, "output_dir"):
         parser.error(f"{options.job} keeps no tables; use --save to write its result")
-
-    result = options.result(build_session(options.master), options)
-    if options.save:
-        result.write.format(options.format).option("header", True).save(options.save)
     else:
-        result.show(truncate=False, vertical=len(result.columns) > _WIDE_RESULT)
+        options.action(build_session(options.master), options)

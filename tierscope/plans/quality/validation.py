@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierscope.functions.parsing import evaluated_once, modification_time, request_time, unsigned_number
 from tierscope.sources.access_logs import is_malformed, parse_log_lines
+from tierscope.sources.schemas import LOG_COLUMNS
 from tierscope.sources.workspace import materialize
 
 OK = "ok"
@@ -49,9 +52,9 @@ def validate_inventory(inventory: DataFrame, clean_path: str, quarantine_path: s
     )
 
 
-def judged_log_lines(lines: DataFrame) -> DataFrame:
-    """Raw lines with their 24 fields, their `request_ts`, and the `reason` they are bad, if they are."""
-    parsed = parse_log_lines(lines, *lines.columns).withColumn("request_ts", request_time())
+def judged_log_lines(lines: DataFrame, columns: Sequence[str] = LOG_COLUMNS) -> DataFrame:
+    """Raw lines with their fields, their `request_ts`, and the `reason` they are bad, if they are."""
+    parsed = parse_log_lines(lines, columns, keep=lines.columns).withColumn("request_ts", request_time())
     return parsed.withColumn("reason", F.when(is_malformed(), MALFORMED).when(F.col("request_ts").isNull(), BAD_TIME))
 
 
@@ -63,7 +66,7 @@ def validate_log_lines(lines: DataFrame, quarantine_path: str) -> DataFrame:
     is_bad = F.col("reason").isNotNull()
     bad_line = [F.when(is_bad, F.col(name)).alias(name) for name in ("line_no", "line")]
     tallies = materialize(
-        judged_log_lines(lines)
+        judged_log_lines(lines, ["requestdatetime", "hostid"])
         .groupBy("file_name", *bad_line, "reason")
         .agg(
             F.count("*").alias("lines"),

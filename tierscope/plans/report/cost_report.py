@@ -32,6 +32,9 @@ from tierscope.operators.usage import object_usage, window_columns, window_measu
 # The classes in the order of the report's columns. The first one decides what is reported.
 REPORT_CLASSES = (STANDARD, STANDARD_IA, DEEP_ARCHIVE, FLEXIBLE_RETRIEVAL, INSTANT_RETRIEVAL)
 
+# All that the report reads of a log record.
+REPORT_LOG_COLUMNS = ("requestdatetime", "operation", "key")
+
 # The report's date columns, and the times they show.
 _DATE_COLUMNS = {
     "first_s3_logs_date": "first_log_ts",

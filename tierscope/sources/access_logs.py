@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,45 +12,45 @@ from tierscope.sources.schemas import CONNECTION_COLUMNS, LOG_COLUMNS, LOG_NUMBE
 from tierscope.sources.text_files import read_lines
 
 # What each field looks like. Fields are separated by one space; those not named here are words.
-_WORD = "([^ ]*+)"
-_QUOTED = '("[^"]*+"|-)'
-_SHAPES = {
-    "requestdatetime": r"\[(.*?)\]",
-    "request_uri": _QUOTED,
-    "httpstatus": "(-|[0-9]*+)",
-    "useragent": _QUOTED,
-}
-
-# The connection fields count only if all are there, and any text after the last field is ignored.
-# The space that introduces the connection fields is captured to tell absent fields from empty ones.
-_REQUEST = " ".join(_SHAPES.get(name, _WORD) for name in REQUEST_COLUMNS)
-_CONNECTION = " ".join(_WORD for _ in CONNECTION_COLUMNS)
-_LINE = f"(?s)^{_REQUEST}(?:( ){_CONNECTION})?.*"
-_GROUPS = (*REQUEST_COLUMNS, "connection_mark", *CONNECTION_COLUMNS)
-
-
-def _split_line() -> Column:
-    """All groups from a single match: they are joined by line breaks, which no line holds, and split."""
-    joined = "\n".join(f"${number}" for number in range(1, len(_GROUPS) + 1))
-    return F.split(F.regexp_replace("line", _LINE, joined), "\n")
-
-
-def _field(name: str) -> Column:
-    matched = f"size(fields) = {len(_GROUPS)}"
-    if name in CONNECTION_COLUMNS:
-        matched += f" AND fields[{_GROUPS.index('connection_mark')}] = ' '"
-    text = F.expr(f"IF({matched}, fields[{_GROUPS.index(name)}], NULL)")
-    return (signed_number(text) if name in LOG_NUMBER_COLUMNS else text).alias(name)
-
-
-def parse_log_lines(lines: DataFrame, *keep: str) -> DataFrame:
-    """The 24 log columns of every `line`, after the columns to `keep`.
-
-    A line that does not fit the format gives 24 nulls. Nothing is trimmed or decoded, `-` stays
-    `-`, and quoted fields keep their quotes.
+_WORD = "[^ ]*"
+_QUOTED = '"[^"]*"|-'
+_SHAPES = {"requestdatetime": ".*?", "request_uri": _QUOTED, "httpstatus": "-|[0-9]*", "useragent": _QUOTED}
+_BRACKETED = "requestdatetime"
+
+
+def _line_pattern(columns: Sequence[str]) -> str:
+    """The pattern of a whole line, with a group for each of `columns` and one for the space after the request.
+
+    The connection fields count only if all are there, and that space tells absent ones from empty
+    ones. Any text after the last field is ignored.
+    """
+
+    def field(name: str) -> str:
+        group = f"({'' if name in columns else '?:'}{_SHAPES.get(name, _WORD)})"
+        return rf"\[{group}\]" if name == _BRACKETED else group
+
+    return f"(?s)^{' '.join(map(field, REQUEST_COLUMNS))}(?:( ){' '.join(map(field, CONNECTION_COLUMNS))})?.*"
+
+
+def parse_log_lines(lines: DataFrame, columns: Sequence[str] = LOG_COLUMNS, keep: Sequence[str] = ()) -> DataFrame:
+    """The log `columns` of every `line`, after the input columns to `keep`.
+
+    A line that does not fit the format gives nulls. Nothing is trimmed or decoded, `-` stays `-`,
+    and quoted fields keep their quotes.
     """
-    split = lines.select(*keep, evaluated_once(_split_line()).alias("fields"))
-    return split.select(*keep, *[_field(name) for name in LOG_COLUMNS])
+    groups = [name for name in (*REQUEST_COLUMNS, "space", *CONNECTION_COLUMNS) if name in (*columns, "space")]
+    # A single match yields all groups: they are joined by line breaks, which no line holds, and split again.
+    joined = F.regexp_replace("line", _line_pattern(columns), "\n".join(f"${n + 1}" for n in range(len(groups))))
+
+    def value(name: str) -> Column:
+        present = f"size(fields) = {len(groups)}"
+        if name in CONNECTION_COLUMNS:
+            present += f" AND fields[{groups.index('space')}] = ' '"
+        text = F.expr(f"IF({present}, fields[{groups.index(name)}], NULL)")
+        return (signed_number(text) if name in LOG_NUMBER_COLUMNS else text).alias(name)
+
+    split = lines.select(*keep, evaluated_once(F.split(joined, "\n")).alias("fields"))
+    return split.select(*keep, *map(value, columns))
 
 
 def is_malformed() -> Column:
@@ -56,9 +58,14 @@ def is_malformed() -> Column:
     return F.col("requestdatetime").isNull()
 
 
-def read_access_logs(spark: SparkSession, path: str, *, name: str | None = None) -> DataFrame:
-    """The log files under `path` as a table of 24 columns, offered to SQL as `name`."""
-    log = parse_log_lines(read_lines(spark, path))
+def read_access_logs(
+    spark: SparkSession, path: str, *, columns: Sequence[str] = LOG_COLUMNS, name: str | None = None
+) -> DataFrame:
+    """The log files under `path` as a table, offered to SQL as `name`.
+
+    Spark cannot prune fields out of a pattern, so asking for only a few `columns` saves up to half the work.
+    """
+    log = parse_log_lines(read_lines(spark, path), columns)
     if name:
         log.createOrReplaceTempView(name)
     return log

@@ -19,6 +19,16 @@ _BARE_TEXT = r'[^,"\\]*+'
 _FIELD = f'(?:"{_QUOTED_TEXT}"|{_BARE_TEXT})'
 _WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 _NEXT_FIELD = f'"?((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?,'
+# In most lines every comma ends a field and every quote encloses one.
+_SIMPLE_FIELD = f'(?:"{_BARE_TEXT}"|{_BARE_TEXT})'
+_SIMPLE = rf"^{_SIMPLE_FIELD}(?:,{_SIMPLE_FIELD})*+\z"
+
+
+def _fields(line: Column) -> Column:
+    """A line's fields without their enclosing quotes; null if it is malformed."""
+    split = F.split(F.replace(line, F.lit('"')), ",")
+    scanned = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    return F.when(line.rlike(_SIMPLE), split).when(line.rlike(_WELL_FORMED), scanned)
 
 
 def _field_value(position: int) -> Column:
@@ -29,11 +39,10 @@ def _field_value(position: int) -> Column:
 
 def parse_inventory_lines(lines: DataFrame) -> DataFrame:
     """The eight listing columns of every well-formed `line`. Empty and missing fields are null."""
-    line = F.col("line")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
     return (
-        lines.where((line != "") & line.rlike(_WELL_FORMED))
-        .select(evaluated_once(fields).alias("fields"))
+        lines.where("line <> ''")
+        .select(evaluated_once(_fields(F.col("line"))).alias("fields"))
+        .where("fields IS NOT NULL")
         .select(*[_field_value(position).alias(name) for position, name in enumerate(INVENTORY_COLUMNS)])
     )
 

@@ -18,12 +18,15 @@ class Tables:
         self._spark = spark
         self._data_dir = str(data_dir).rstrip("/")
 
+    def path(self, table: str) -> str:
+        return f"{self._data_dir}/{table}.parquet"
+
     def read(self, table: str) -> DataFrame:
-        return self._spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{self._data_dir}/{table}.parquet")
+        return self._spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
 
     def stream(self, table: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """The table as a stream of its files, those already there and those added later."""
-        path = f"{self._data_dir}/{table}.parquet"
+        path = self.path(table)
         if Files(self._spark, path).is_file(path):
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
             path = f"{self._data_dir}/{{{table}.parquet}}"
