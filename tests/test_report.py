@@ -7,13 +7,14 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tests.compare import assert_same_rows, physical_plan
+from tests.compare import assert_matches_sql, assert_same_rows, physical_plan
 from tests.rows import GIB, NOW, ago, inventory_of, listed, log_of, logged
 from tierscope import prefix_cost_report, register_report
 from tierscope.functions.prices import StorageClass
 from tierscope.operators.objects import current_objects
-from tierscope.plans.report import jobs
+from tierscope.plans.report import jobs, variations
 from tierscope.plans.report.details import object_prefixes
+from tierscope.specifications import specifications
 
 WINDOWS = (1, 7, 14, 21, 30, 60, 90)
 COLD = ("standard_ia", "glacier_deep_archive", "glacier_flexible_retrieval", "glacier_instant_retrieval")
@@ -155,6 +156,12 @@ def test_the_view_looks_back_from_the_time_of_each_query(spark, capsys):
     assert "current_timestamp()" in capsys.readouterr().out
 
 
+def test_price_lists_may_come_in_several_batches(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(variations, "RATES_PER_BATCH", 4)
+    result = jobs.prefix_costs_by_rate_card(spark, sample_dir)
+    assert_matches_sql(result, sample_dir, specifications()["prefix_costs_by_rate_card"])
+
+
 def test_the_plan_scans_each_input_once_and_stays_in_the_jvm(spark_at_scale, sample_dir):
     plan = physical_plan(jobs.prefix_cost_report(spark_at_scale, sample_dir))
     assert [plan.count(step) for step in ("FileScan", "Join ", "Generate ", "Python")] == [2, 1, 1, 0]

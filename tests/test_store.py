@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.compare import assert_same_rows
 from tierscope.sources.store import Store, StoredTable
-from tierscope.sources.workspace import CHECKPOINT_SETTING, materialize, shared_folder
+from tierscope.sources.workspace import CHECKPOINT_SETTING, materialize, materialized, shared_folder
 
 COUNTS = StoredTable("counts", "n bigint, day date", partition_by="day")
 MONDAY, TUESDAY = date(2025, 9, 1), date(2025, 9, 2)
@@ -72,6 +74,13 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scoped_intermediate_result_is_removed_after_use(spark):
+    with materialized(spark.range(3)) as copy:
+        folder = Path(urlparse(copy.inputFiles()[0]).path).parent
+        assert folder.exists() and copy.count() == 3
+    assert not folder.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -8,30 +8,30 @@ because it cannot split a join whose other side comes straight out of an aggrega
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierscope.sources.workspace import materialize
 
 ROWS_PER_TASK_SETTING = "spark.tierscope.rowsPerTask"
 BROADCAST_ROWS_SETTING = "spark.tierscope.broadcastRows"
-DEFAULT_ROWS_PER_TASK = 1_000_000
+DEFAULT_ROWS_PER_TASK = 50_000
 # Keys are at most 1 KiB long, which bounds a broadcast of this many rows at about 100 MiB.
 DEFAULT_BROADCAST_ROWS = 100_000
 
-# Any key outside this many most frequent ones has under 0.1% of the rows and is joined unsplit.
-_MAX_HOT_KEYS = 1_000
-_SAMPLED_PER_TASK = 1_000
+# At most this many keys are split, each into at most this many slices. Any other key has under 0.1% of the rows.
+_MAX_SPLITS = 1_000
+_SAMPLED_PER_TASK = 50
 
 
 def _setting(rows: DataFrame, name: str, default: int) -> int:
     return int(rows.sparkSession.conf.get(name, str(default)))
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> tuple[list[int], int]:
-    """The hashes of the keys with more rows than a task should get, and the slices the worst one needs.
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """The hash of each key with more rows than a task should get, and the number of slices that it needs.
 
     The estimate comes from a sample. It decides only how work is spread, never what the join returns.
     """
@@ -39,8 +39,14 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> tuple[list[int], int]:
     fraction = min(1.0, _SAMPLED_PER_TASK / rows_per_task)
     sampled_per_task = rows_per_task * fraction
     counts = rows.select(*on).sample(fraction, seed=0).groupBy(F.xxhash64(*on).alias("hash")).count()
-    hot = counts.where(F.col("count") > sampled_per_task).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()
-    return [row["hash"] for row in hot], math.ceil(hot[0]["count"] / sampled_per_task) if hot else 1
+    hot = counts.where(F.col("count") > sampled_per_task).orderBy(F.desc("count")).limit(_MAX_SPLITS)
+    return {key: min(math.ceil(count / sampled_per_task), _MAX_SPLITS) for key, count in hot.collect()}
+
+
+def _slice_count(on: Sequence[str], hot: Mapping[int, int]) -> Column:
+    key = F.xxhash64(*on)
+    slices = F.expr(f"map({', '.join(f'{hashed}L, {count}' for hashed, count in hot.items())})")
+    return F.when(key.isin(*hot), slices[key]).otherwise(1)
 
 
 def salted_join(
@@ -53,13 +59,13 @@ def salted_join(
     Finding the hot keys takes one pass over the key columns of `rows`, or of `skew_from` if that
     has the same keys and is cheaper to read.
     """
-    hot, slices = _hot_keys(rows if skew_from is None else skew_from, on)
+    hot = _hot_keys(rows if skew_from is None else skew_from, on)
     if how == "inner":
         # Logs compress so well that Spark can take millions of their rows for a side small enough to broadcast.
         rows = rows.hint("merge")
     if not hot:
         return rows.join(table, list(on), how)
-    slice_count = F.when(F.xxhash64(*on).isin(hot), slices).otherwise(1)
+    slice_count = _slice_count(on, hot)
     sliced = rows.withColumn("_slice", F.pmod(F.spark_partition_id(), slice_count))
     copied = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), slice_count - 1)))
     return sliced.join(copied, [*on, "_slice"], how).drop("_slice")

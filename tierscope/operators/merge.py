@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tierscope.sources.store import Change, StoredTable, partitions_of
-from tierscope.sources.workspace import materialize
+from tierscope.sources.workspace import materialized
 
 
 def merge_partitions(
@@ -20,7 +20,7 @@ def merge_partitions(
     """
     if not change.store.folders(table):
         return change.append(table, arrived), None
-    arrived = materialize(arrived)
-    touched = partitions_of(table, arrived)
-    merged = combine(change.store.read(table, touched).unionByName(arrived))
-    return change.replace(table, merged, touched), touched
+    with materialized(arrived) as batch:
+        touched = partitions_of(table, batch)
+        merged = combine(change.store.read(table, touched).unionByName(batch))
+        return change.replace(table, merged, touched), touched

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tierscope.functions.numbers import or_zero
 from tierscope.functions.prices import CLASSES, READS_PER_PRICE, STANDARD, gib, is_costly
 from tierscope.functions.times import MONTH_DAYS, WINDOW_DAYS
+from tierscope.operators.joins import lookup
 from tierscope.operators.usage import recent_prefix_usage, window_columns
 from tierscope.plans.report.cost_report import prefix_usage
 
-# Price lists are written by hand and do not grow with the data. This guards against a wrong table.
-MAX_RATE_ROWS = 10_000
+# Prefixes meet the price lists in batches of about this many rows. There is usually one batch.
+RATES_PER_BATCH = 1_000
 
 
 def bucket_prefix_cost_report(inventory: DataFrame, log: DataFrame, as_of: datetime) -> DataFrame:
@@ -63,15 +64,13 @@ def prefix_class_monthly_costs(inventory: DataFrame, log: DataFrame, as_of: date
 def prefix_costs_by_rate_card(
     inventory: DataFrame, log: DataFrame, rate_cards: DataFrame, as_of: datetime
 ) -> DataFrame:
-    """A month of storage and reads of each reported prefix, under every row of other price lists.
-
-    The price lists, whose size is checked, travel with the plan as one array.
-    """
-    if rate_cards.limit(MAX_RATE_ROWS + 1).count() > MAX_RATE_ROWS:
-        raise ValueError(f"More than {MAX_RATE_ROWS} rate rows: price the cards in several runs")
-    rates = rate_cards.agg(F.collect_list(F.struct(*rate_cards.columns))).scalar()
+    """A month of storage and reads of each reported prefix, under every row of other price lists."""
+    rate_count = rate_cards.count()
+    last_batch = rate_count // RATES_PER_BATCH
+    rates = rate_cards.withColumn("batch", F.pmod(F.hash("card", "storage_class"), F.lit(last_batch + 1)))
     usage = recent_prefix_usage(inventory, log, as_of).where(is_costly("total_bytes"))
-    return usage.withColumn("rates", rates).select("*", F.inline("rates")).select(
+    per_batch = usage.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(last_batch))))
+    return lookup(per_batch, rates, ["batch"], max_rows=rate_count).select(
         "prefix",
         "card",
         "storage_class",

@@ -44,6 +44,9 @@ class Files:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"{folder}/{name} was written by another job")
 
-    def remove_at_exit(self, folder: str) -> None:
-        """Have a scratch folder that this application made removed when the application ends."""
-        self._system.deleteOnExit(self._path(folder))
+    def remove_scratch(self, folder: str, *, at_exit: bool = False) -> None:
+        """Remove a scratch folder that this application made, now or when the application ends."""
+        if at_exit:
+            self._system.deleteOnExit(self._path(folder))
+        else:
+            self._system.delete(self._path(folder), True)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,14 +36,29 @@ def output_folder(spark: SparkSession, output_dir: str | None, purpose: str) ->
     return output_dir or new_folder(spark, purpose)
 
 
+def _scratch_copy(rows: DataFrame) -> tuple[DataFrame, str]:
+    spark = rows.sparkSession
+    folder = new_folder(spark, "step")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder), folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and go on from a Parquet copy in the shared folder.
+    """Compute `rows` now and go on from a Parquet copy in the shared folder, which lasts as long as the application.
 
     This cuts the lineage and lets several steps share one computation. Unlike a checkpoint, the
     copy can be read column by column and has a true size, from which Spark picks its joins.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
-    Files(spark, folder).remove_at_exit(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    copy, folder = _scratch_copy(rows)
+    Files(rows.sparkSession, folder).remove_scratch(folder, at_exit=True)
+    return copy
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the copy goes when the block ends, so that a long-running stream piles up none."""
+    copy, folder = _scratch_copy(rows)
+    try:
+        yield copy
+    finally:
+        Files(rows.sparkSession, folder).remove_scratch(folder)

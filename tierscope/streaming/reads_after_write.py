@@ -15,7 +15,7 @@ from tierscope.functions.times import DAY_SECONDS, day_of, epoch_seconds, from_e
 from tierscope.operators.merge import merge_partitions
 from tierscope.operators.requests import WRITE_OPERATIONS, is_read, key_requests
 from tierscope.sources.store import Change, Store, StoredTable, partitions_of
-from tierscope.sources.workspace import materialize
+from tierscope.sources.workspace import materialized
 from tierscope.streaming.runner import keep_current
 
 READS = StoredTable("reads", "key string, request_ts timestamp_ntz, reads bigint, week date", partition_by="week")
@@ -64,13 +64,8 @@ def _combine(writes: DataFrame) -> DataFrame:
     )
 
 
-def _apply_requests(requests: DataFrame, change: Change) -> None:
+def _apply_seconds(seconds: DataFrame, change: Change) -> None:
     store = change.store
-    seconds = materialize(
-        requests.groupBy("key", "request_ts").agg(
-            F.count_if("is_read").alias("reads"), F.bool_or("is_write").alias("written")
-        )
-    )
     nearby_weeks = F.array(*[week_of(F.date_add(day_of("request_ts"), shift)) for shift in (-1, 1)])
     weeks = partitions_of(WRITES, seconds.select(F.explode(nearby_weeks).alias("week")))
 
@@ -85,6 +80,14 @@ def _apply_requests(requests: DataFrame, change: Change) -> None:
     change.append(READS, new_reads)
 
 
+def _apply_requests(requests: DataFrame, change: Change) -> None:
+    per_second = requests.groupBy("key", "request_ts").agg(
+        F.count_if("is_read").alias("reads"), F.bool_or("is_write").alias("written")
+    )
+    with materialized(per_second) as seconds:
+        _apply_seconds(seconds, change)
+
+
 def start_reads_after_write(log: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the table of writes and their following reads from a log stream."""
     is_write = (F.col("httpstatus") == "200") & F.col("operation").isin(*WRITE_OPERATIONS)

@@ -13,19 +13,16 @@ from tierscope.sources.schemas import LOG_COLUMNS, LOG_SCHEMA
 from tierscope.sources.store import Change, Store, StoredTable
 from tierscope.streaming.runner import keep_current
 
-RECORDS = StoredTable(
-    "records", f"{LOG_SCHEMA}, request_date date, fingerprint binary, week date", partition_by="week", gather=False
-)
+RECORDS = StoredTable("records", f"{LOG_SCHEMA}, request_date date, fingerprint binary, week date", partition_by="week")
 
 
 def _store_new_records(rows: DataFrame, change: Change) -> None:
-    """Append the records that are new. They are shuffled once, by a SHA-256 fingerprint of all their fields.
+    """Append the batch's distinct records, less those whose SHA-256 fingerprint is stored already.
 
     A repeat has its original's request time, so only the fingerprints of those days are read back.
     """
     fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*LOG_COLUMNS)), 256))
-    marked = rows.withColumns({"fingerprint": fingerprint, "week": week_of("request_date")})
-    records = marked.dropDuplicates(["fingerprint"])
+    records = rows.distinct().withColumns({"fingerprint": fingerprint, "week": week_of("request_date")})
     if change.store.folders(RECORDS):
         days = rows.select("request_date", week_of("request_date").alias("week")).distinct().collect()
         stored = change.store.read(RECORDS, {day["week"] for day in days})

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tierscope.functions.times import day_of, interval_days, week_of, whole_days_between
 from tierscope.operators.requests import key_reads
 from tierscope.sources.store import Change, Store, StoredTable, partitions_of
-from tierscope.sources.workspace import materialize
+from tierscope.sources.workspace import materialized
 from tierscope.streaming.runner import keep_current
 
 IDLE_DAYS = 30
@@ -70,10 +70,10 @@ def _apply_reads(reads: DataFrame, change: Change) -> None:
         spans = change.append(SPANS, _joined_spans(store.read(SPANS).join(days, "key", "left_semi").unionByName(days)))
 
     # A late read may split a gap, so the wake-ups of these keys are compared with the stored ones.
-    revised = materialize(_net(_gaps(spans), store.read(WAKEUPS).join(spans, "key", "left_semi")))
-    weeks = partitions_of(WAKEUPS, revised)
-    kept = store.read(WAKEUPS, weeks).join(revised.where("sign < 0"), ["key", "read_ts"], "left_anti")
-    change.replace(WAKEUPS, kept.unionByName(revised.where("sign > 0").drop("sign")), weeks)
+    with materialized(_net(_gaps(spans), store.read(WAKEUPS).join(spans, "key", "left_semi"))) as revised:
+        weeks = partitions_of(WAKEUPS, revised)
+        kept = store.read(WAKEUPS, weeks).join(revised.where("sign < 0"), ["key", "read_ts"], "left_anti")
+        change.replace(WAKEUPS, kept.unionByName(revised.where("sign > 0").drop("sign")), weeks)
 
 
 def start_wakeups(log: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
