@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from bisect import bisect_right
 from datetime import date, datetime
 from itertools import combinations, groupby, pairwise, product
@@ -158,8 +159,8 @@ def test_a_policy_keeps_to_its_limit_and_its_classes(three_habits):
     assert steps_by_prefix(policy) == {"all/unread/": [(30, "glacier_instant_retrieval")]}
 
 
-def test_a_policy_for_the_sample_tables_can_be_deployed(spark, large_sample_dir):
-    policy = jobs.lifecycle_policy_search(spark, large_sample_dir).collect()
+def test_a_policy_for_the_sample_tables_can_be_deployed(spark, large_sample_dir, tmp_path):
+    policy = jobs.lifecycle_policy_search(spark, large_sample_dir, str(tmp_path)).collect()
     rules, by_name = steps_by_prefix(policy), {option.name: option for option in CLASSES}
     assert 0 < len(rules) <= 100 and not nest([prefix[:-1] for prefix in rules])
     assert all(row.expected_dollars < row.standard_dollars for row in policy)
@@ -167,3 +168,10 @@ def test_a_policy_for_the_sample_tables_can_be_deployed(spark, large_sample_dir)
         for (age, name), (next_age, next_name) in pairwise(steps):
             assert next_age - age >= by_name[name].min_stay_days
             assert by_name[next_name].storage_per_gib < by_name[name].storage_per_gib
+
+    [document] = tmp_path.glob("configuration/*.json")
+    written = {
+        rule["Filter"]["And"]["Prefix"]: [(step["Days"], step["StorageClass"]) for step in rule["Transitions"]]
+        for rule in json.loads(document.read_text())["Rules"]
+    }
+    assert written == {prefix: [(age, by_name[name].listed_as) for age, name in rules[prefix]] for prefix in rules}

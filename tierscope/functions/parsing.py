@@ -6,6 +6,8 @@ more forgiving (they trim, and take partial dates), so a pattern guards every ca
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tierscope.functions.times import EPOCH_SQL
 
 _YEAR = "(?!0000)[0-9]{4}"
 _MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+_MONTHS_KNOWN_BY_NAME = 120
 _ISO_TIME = (
     rf"^{_YEAR}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(?:\.[0-9]{{1,6}})?"
     r"(?:Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00))\z"
@@ -46,8 +49,9 @@ def signed_number(text: Column) -> Column:
 
 def modification_time(column: str = "lastmodifieddate") -> Column:
     """An ISO 8601 time with `Z` or an offset, such as `2025-07-01T08:30:00.000Z`, moved to UTC."""
-    micros = f"unix_micros(try_cast({column} AS TIMESTAMP_LTZ))"
-    return F.expr(f"IF({column} RLIKE r'{_ISO_TIME}', timestampadd(MICROSECOND, {micros}, {EPOCH_SQL}), NULL)")
+    shifted = f"timestampadd(MICROSECOND, unix_micros(try_cast({column} AS TIMESTAMP_LTZ)), {EPOCH_SQL})"
+    in_utc = f"IF(endswith({column}, 'Z'), try_cast({column} AS TIMESTAMP_NTZ), {shifted})"
+    return F.expr(f"IF({column} RLIKE r'{_ISO_TIME}', {in_utc}, NULL)")
 
 
 def _time_from_pieces(year: str, month_name: str, day: str, clock: str) -> str:
@@ -81,6 +85,13 @@ def request_time(column: str = "requestdatetime") -> Column:
     )
 
 
+def plainly_before(day: date, column: str = "requestdatetime") -> Column:
+    """Whether a log time names one of the months shortly before that of `day`. This takes no parsing."""
+    current = day.year * 12 + day.month - 1
+    months = [f"'{_MONTHS[month % 12]}/{month // 12}'" for month in range(current - _MONTHS_KNOWN_BY_NAME, current)]
+    return F.expr(f"substr({column}, 4, 8) IN ({', '.join(months)})")
+
+
 def delivery_time(column: str = "log_file") -> Column:
     """The time in a log file name such as `logs/2025-08-14-10-02-31-9F3A`, or null without one."""
     stamp = F.regexp_extract(column, _LOG_FILE_TIME, 1)

@@ -115,7 +115,7 @@ def is_costly(size: Column | str, min_dollars: float = MIN_REPORTED_DOLLARS) ->
 
 def per_class(
     label: Column | str,
-    value: Callable[[StorageClass], Column | float],
+    value: Callable[[StorageClass], Column | float | str],
     classes: Sequence[StorageClass] = CLASSES,
     *,
     listed: bool = False,

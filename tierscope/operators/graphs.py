@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierscope.operators.joins import salted_join
+from tierscope.operators.joins import lookup, salted_join
 from tierscope.sources.workspace import materialize
 
 
@@ -76,10 +76,10 @@ def chain_origins(links: DataFrame) -> DataFrame:
     pass doubles the distance covered, so a pass that ends no chain leaves only circles.
     """
     state = materialize(links.selectExpr("node", "parent", "parent AS origin", "1L AS hops", "false AS ended"))
-    still_open = state.count()
+    node_count = still_open = state.count()
     while still_open:
         ahead = state.selectExpr("node AS origin", "origin AS next_origin", "hops AS next_hops", "ended AS next_ended")
-        advanced = salted_join(state.where("NOT ended"), ahead, ["origin"], "left").selectExpr(
+        advanced = lookup(state.where("NOT ended"), ahead, ["origin"], "left", max_rows=node_count).selectExpr(
             "node",
             "parent",
             "coalesce(next_origin, origin) AS origin",

@@ -8,7 +8,7 @@ because it cannot split a join whose other side comes straight out of an aggrega
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ def _setting(rows: DataFrame, name: str, default: int) -> int:
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """The hash of each key with more rows than a task should get, and the number of slices that it needs.
 
-    The estimate comes from a sample. It decides only how work is spread, never what the join returns.
+    The estimate comes from a sample. It decides only how work is spread, never what a job returns.
     """
     rows_per_task = _setting(rows, ROWS_PER_TASK_SETTING, DEFAULT_ROWS_PER_TASK)
     fraction = min(1.0, _SAMPLED_PER_TASK / rows_per_task)
@@ -43,7 +43,11 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     return {key: min(math.ceil(count / sampled_per_task), _MAX_SPLITS) for key, count in hot.collect()}
 
 
-def _slice_count(on: Sequence[str], hot: Mapping[int, int]) -> Column:
+def slices_needed(rows: DataFrame, on: Sequence[str]) -> Column | None:
+    """The number of tasks over which a row's key should be spread, or `None` if no key of `rows` is hot."""
+    hot = _hot_keys(rows, on)
+    if not hot:
+        return None
     key = F.xxhash64(*on)
     slices = F.expr(f"map({', '.join(f'{hashed}L, {count}' for hashed, count in hot.items())})")
     return F.when(key.isin(*hot), slices[key]).otherwise(1)
@@ -59,13 +63,12 @@ def salted_join(
     Finding the hot keys takes one pass over the key columns of `rows`, or of `skew_from` if that
     has the same keys and is cheaper to read.
     """
-    hot = _hot_keys(rows if skew_from is None else skew_from, on)
+    slice_count = slices_needed(rows if skew_from is None else skew_from, on)
     if how == "inner":
         # Logs compress so well that Spark can take millions of their rows for a side small enough to broadcast.
         rows = rows.hint("merge")
-    if not hot:
+    if slice_count is None:
         return rows.join(table, list(on), how)
-    slice_count = _slice_count(on, hot)
     sliced = rows.withColumn("_slice", F.pmod(F.spark_partition_id(), slice_count))
     copied = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), slice_count - 1)))
     return sliced.join(copied, [*on, "_slice"], how).drop("_slice")

@@ -11,8 +11,8 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierscope.functions.parsing import evaluated_once, or_fail, request_time
-from tierscope.functions.times import at
+from tierscope.functions.parsing import evaluated_once, or_fail, plainly_before, request_time
+from tierscope.functions.times import at, in_utc
 
 NO_VALUE = "-"
 
@@ -48,7 +48,9 @@ def reads(log: DataFrame, *, strict: bool = False) -> DataFrame:
 
 def timed(log: DataFrame, since: datetime | date | None = None, before: datetime | date | None = None) -> DataFrame:
     """The log rows with a valid time, as `request_ts`, from `since` up to but not including `before`."""
-    rows = log.withColumn("request_ts", evaluated_once(request_time())).where("request_ts IS NOT NULL")
+    # Most of a long log is older than any window, and is dropped before its times are parsed.
+    recent = log if since is None else log.where(~plainly_before(in_utc(since)))
+    rows = recent.withColumn("request_ts", evaluated_once(request_time())).where("request_ts IS NOT NULL")
     if since is not None:
         rows = rows.where(F.col("request_ts") >= at(since))
     if before is not None:

@@ -123,7 +123,15 @@ def tiering_rule_plan(
     return plan.totals
 
 
-def lifecycle_policy_search(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
-    """At most 100 rules of age-based transitions with the lowest expected cost for the coming year."""
+def lifecycle_policy_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = REPORTING_TIME
+) -> DataFrame:
+    """At most 100 rules of age-based transitions with the lowest expected cost for the coming year.
+
+    Given an `output_dir`, it also writes them as the JSON document `configuration`.
+    """
     tables = Tables(spark, data_dir)
-    return policy_search.lifecycle_policy_search(tables.inventory, tables.log, as_of)
+    policy = policy_search.lifecycle_policy_search(tables.inventory, tables.log, as_of)
+    if output_dir:
+        policy_search.lifecycle_configuration(policy).write.json(f"{output_dir}/configuration")
+    return policy

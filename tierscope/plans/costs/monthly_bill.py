@@ -15,9 +15,10 @@ every bucket, as far as periodic listings and the log can tell:
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -110,6 +111,13 @@ def _storage_items(inventory: DataFrame, deliveries: Sequence[date], start: date
     )
 
 
+def _delivery_in_force(deliveries: Sequence[date], start: datetime, end: datetime) -> Column:
+    """For a request between `start` and `end`, the last delivery before it, or failing that the first of all."""
+    days = [start.date() + timedelta(days=offset) for offset in range((end - start).days + 1)]
+    by_day = [deliveries[max(bisect_right(deliveries, day) - 1, 0)] for day in days if deliveries]
+    return F.get(F.lit(by_day).cast("array<date>"), F.datediff(day_of("request_ts"), F.lit(start.date())))
+
+
 def _request_tallies(
     log: DataFrame, deliveries: Sequence[date], start: datetime, end: datetime, tariff: Tariff
 ) -> DataFrame:
@@ -120,9 +128,6 @@ def _request_tallies(
         F.upper(F.coalesce("operation", F.lit(NO_VALUE))).alias("operation"),
         *["requestid", "request_ts", "remoteip", "httpstatus", "bytessent"],
     )
-    in_force = F.lit(min(deliveries, default=None)).cast("date")
-    for day in deliveries:
-        in_force = F.when(day_of("request_ts") >= F.lit(day), F.lit(day)).otherwise(in_force)
 
     operation, succeeded = F.col("operation"), status_in(2)
     is_free = operation.rlike(r"\.DELETE\.|\.COPY\.OBJECT_GET$")
@@ -130,7 +135,7 @@ def _request_tallies(
     sent = F.col("bytessent")
     return (
         billable.distinct()
-        .groupBy("bucket", "key", in_force.alias("delivery_date"))
+        .groupBy("bucket", "key", _delivery_in_force(deliveries, start, end).alias("delivery_date"))
         .agg(
             F.count_if(~is_free & is_write_or_list).alias("writes_and_lists"),
             F.count_if(~is_free & ~is_write_or_list).alias("other_requests"),

@@ -22,7 +22,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierscope.functions.numbers import or_zero, share
-from tierscope.functions.prices import CLASSES, MIN_BILLED_BYTES, READS_PER_PRICE, STANDARD, StorageClass, gib
+from tierscope.functions.prices import (
+    CLASSES,
+    MIN_BILLED_BYTES,
+    READS_PER_PRICE,
+    STANDARD,
+    StorageClass,
+    gib,
+    per_class,
+)
 from tierscope.functions.times import MONTH_DAYS, QUARTER_DAYS, at, days_before, whole_days_between
 from tierscope.operators.objects import latest_delivery, sized_objects
 from tierscope.operators.requests import reads, timed_reads
@@ -191,3 +199,19 @@ def lifecycle_policy_search(
         "standard_dollars",
         "expected_dollars",
     )
+
+
+def lifecycle_configuration(policy: DataFrame) -> DataFrame:
+    """A policy as one row in the shape of a bucket's lifecycle configuration. Its limit on rules keeps that small."""
+    listed_class = per_class("target_class", lambda option: option.listed_as)
+    transition = F.struct(F.col("min_age_days").alias("Days"), listed_class.alias("StorageClass"))
+    rules = policy.groupBy("rule_id", "key_prefix", "min_size").agg(
+        F.sort_array(F.collect_list(transition)).alias("Transitions")
+    )
+    rule = F.struct(
+        F.format_string("tierscope-%04d", "rule_id").alias("ID"),
+        F.lit("Enabled").alias("Status"),
+        F.expr("struct(struct(key_prefix AS Prefix, min_size - 1 AS ObjectSizeGreaterThan) AS And) AS Filter"),
+        "Transitions",
+    )
+    return rules.agg(F.sort_array(F.collect_list(rule)).alias("Rules"))

@@ -35,7 +35,7 @@ def best_disjoint_prefixes(candidates: DataFrame, by: Sequence[str] = ()) -> Dat
     settled = fold_up(candidates.where("gain > 0"), "gain", F.greatest, by=by)
     takers = materialize(settled.where("gain > 0 AND gain >= below").select(*by, "prefix", "gain"))
     ancestors = with_ancestors(takers.select(*by, F.col("prefix").alias("leaf"))).where("prefix <> leaf")
-    covered = lookup(ancestors, takers.select(*by, "prefix"), [*by, "prefix"], "left_semi")
+    covered = lookup(ancestors, takers.select(*by, "prefix"), [*by, "prefix"], "left_semi", max_rows=takers.count())
     return takers.join(covered.select(*by, F.col("leaf").alias("prefix")), [*by, "prefix"], "left_anti")
 
 

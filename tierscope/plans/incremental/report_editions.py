@@ -29,39 +29,26 @@ EDITIONS_PER_PASS = 8
 def report_editions(inventory: DataFrame, log: DataFrame, dates: Sequence[date]) -> DataFrame:
     """The reported prefixes as of the start of each date, from the deliveries and reads up to then.
 
-    Each key gets one column per date for its size and one for its reads, so a single join serves all.
+    Each key gets one column per date for its version and one for its reads, so one join and one rollup serve all.
     """
-    delivered = F.col("delivery_date")
-    sizes = (
-        live_rows(inventory.where(delivered <= max(dates)))
-        .groupBy("key")
-        .agg(*[F.max(F.when(delivered <= day, version())).alias(f"at_{day:%Y%m%d}") for day in dates])
-    )
-    time = F.col("request_ts")
-    counts = (
-        timed_reads(log, days_before(min(dates), MONTH_DAYS), max(dates))
-        .groupBy("key")
-        .agg(
-            *[
-                F.count_if((time >= at(days_before(day, MONTH_DAYS))) & (time < at(day))).alias(f"reads_{day:%Y%m%d}")
-                for day in dates
-            ]
-        )
-    )
-    per_date = ", ".join(f"DATE '{day}', at_{day:%Y%m%d}, reads_{day:%Y%m%d}" for day in dates)
-    objects = (
-        sizes.join(counts, "key", "left")
-        .selectExpr("key", f"stack({len(dates)}, {per_date}) AS (as_of_date, version, reads)")
-        .where("version IS NOT NULL")
-    )
-    prefixes = roll_up(
-        objects,
-        by=["as_of_date"],
-        inv_total_bytes=total_of("version.size"),
-        op_count_30d=total_of("reads"),
-        op_bytes_30d=total_of(F.expr("reads * version.size")),
+    delivered, time = F.col("delivery_date"), F.col("request_ts")
+    versions, counts, measures = [], [], {}
+    for n, day in enumerate(dates):
+        versions.append(F.max(F.when(delivered <= day, version())).alias(f"version_{n}"))
+        counts.append(F.count_if((time >= at(days_before(day, MONTH_DAYS))) & (time < at(day))).alias(f"reads_{n}"))
+        measures[f"size_{n}"] = total_of(f"version_{n}.size")
+        measures[f"reads_{n}"] = total_of(F.expr(f"IF(version_{n} IS NULL, 0, reads_{n})"))
+        measures[f"read_bytes_{n}"] = total_of(F.expr(f"reads_{n} * version_{n}.size"))
+
+    objects = live_rows(inventory.where(delivered <= max(dates))).groupBy("key").agg(*versions)
+    reads = timed_reads(log, days_before(min(dates), MONTH_DAYS), max(dates)).groupBy("key").agg(*counts)
+    per_date = ", ".join(f"DATE '{day}', size_{n}, reads_{n}, read_bytes_{n}" for n, day in enumerate(dates))
+    editions = roll_up(objects.join(reads, "key", "left"), **measures).selectExpr(
+        "prefix",
+        "prefix_level",
+        f"stack({len(dates)}, {per_date}) AS (as_of_date, inv_total_bytes, op_count_30d, op_bytes_30d)",
     )
-    reported = prefixes.where(is_costly("inv_total_bytes"))
+    reported = editions.where(is_costly("inv_total_bytes"))
     return reported.withColumn("inv_total_dollar_standard", STANDARD.storage_dollars("inv_total_bytes"))
 
 

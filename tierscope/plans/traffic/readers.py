@@ -21,7 +21,7 @@ from tierscope.functions.times import (
     from_epoch_seconds,
 )
 from tierscope.operators.graphs import connected_components
-from tierscope.operators.joins import lookup, salted_join
+from tierscope.operators.joins import lookup, salted_join, slices_needed
 from tierscope.operators.objects import current_objects
 from tierscope.operators.requests import NO_VALUE, has_value, key_reads, or_dash, reads, timed_reads
 from tierscope.sources.workspace import materialize
@@ -30,8 +30,7 @@ SESSION_GAP_SECONDS = 1_800
 OLD_TLS_VERSIONS = ("TLSv1", "TLSv1.1")
 OLD_SIGNATURE = "SigV2"
 
-# The keys that one client reads within one time slot are spread over this many tasks.
-_SLOT_SLICES = 64
+_CLIENT = ["requester", "remoteip"]
 
 
 def folder_readers(inventory: DataFrame, log: DataFrame, as_of: datetime) -> DataFrame:
@@ -59,44 +58,58 @@ def folder_readers(inventory: DataFrame, log: DataFrame, as_of: datetime) -> Dat
     )
 
 
-def reader_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Each client's reads cut into sessions wherever it paused for more than `gap_seconds`.
+def _sliced_spans(log: DataFrame, slot_seconds: int) -> DataFrame:
+    """The `first` and `last` second at which a client read a key in each time slot, in a `slice` of bounded size.
 
-    Reads within a time slot as long as the gap are surely in one session. So sessions are cut from
-    the first and last times of slots, of which even the busiest client has a bounded number a day.
+    A busy client's keys are spread over several slices. Each of those also gets the client's whole
+    span in every slot, as a row without a key, so that all slices see the same pauses.
     """
-    client = ["requester", "remoteip"]
-    piece = [*client, "slot", "slice"]
     second = epoch_seconds("request_ts")
-    per_key = materialize(
+    spans = (
         key_reads(log)
-        .groupBy(*map(or_dash, client), floor_to(second, gap_seconds).alias("slot"), "key")
+        .groupBy(*map(or_dash, _CLIENT), floor_to(second, slot_seconds).alias("slot"), "key")
         .agg(
             F.min(second).alias("first"),
             F.max(second).alias("last"),
             F.count("*").alias("reads"),
             sum_or_zero("bytessent").alias("sent_bytes"),
         )
-    ).withColumn("slice", F.pmod(F.xxhash64("key"), F.lit(_SLOT_SLICES)))
+    )
+    slices = slices_needed(log.select(*map(or_dash, _CLIENT)), _CLIENT)
+    if slices is None:
+        return spans.withColumn("slice", F.lit(0))
+    spans = materialize(spans)
+    outlines = spans.where(slices > 1).groupBy(*_CLIENT, "slot").agg(
+        F.min("first").alias("first"), F.max("last").alias("last")
+    )
+    return spans.withColumn("slice", F.pmod(F.hash("key"), slices)).unionByName(
+        outlines.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1))), allowMissingColumns=True
+    )
+
 
-    in_order = Window.partitionBy(*client).orderBy("first")
-    pause = F.col("first") - F.max("last").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
-    sessions = (
-        per_key.groupBy(*piece)
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+def reader_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Each client's reads cut into sessions wherever it paused for more than `gap_seconds`.
+
+    Reads within a time slot as long as the gap are surely in one session, so they are added up first.
+    """
+    in_order = Window.partitionBy(*_CLIENT, "slice").orderBy("first")
+    pause = F.col("first") - F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    parts = (
+        _sliced_spans(log, gap_seconds)
         .withColumn("opens", F.when(pause <= gap_seconds, None).otherwise(F.col("first")))
-        .select(*piece, F.max("opens").over(in_order).alias("start"))
-    )
-    return (
-        per_key.join(sessions, piece)
-        .groupBy(*client, from_epoch_seconds(F.col("start")).alias("start_ts"))
+        .withColumn("start", F.max("opens").over(in_order))
+        .groupBy(*_CLIENT, "slice", "start")
         .agg(
-            from_epoch_seconds(F.max("last")).alias("end_ts"),
+            F.max("last").alias("last"),
             F.sum("reads").alias("read_count"),
             F.count_distinct("key").alias("key_count"),
             F.sum("sent_bytes").alias("sent_bytes"),
         )
     )
+    return parts.groupBy(*_CLIENT, from_epoch_seconds(F.col("start")).alias("start_ts")).agg(
+        from_epoch_seconds(F.max("last")).alias("end_ts"),
+        *[F.sum(name).alias(name) for name in ("read_count", "key_count", "sent_bytes")],
+    )
 
 
 def repeated_downloads(log: DataFrame, as_of: datetime) -> DataFrame:

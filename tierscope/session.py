@@ -17,6 +17,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         SparkSession.builder.appName("tierscope")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
+        # Recording the Python line of every expression is a large part of the time it takes to build a plan.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     if master:
         builder = builder.master(master)

@@ -1,7 +1,8 @@
 """Read counts and bytes read, kept current from the log against a fixed listing.
 
 The listing is reduced to object sizes once, when the store is first used, so a restart goes on with
-the same sizes. Each batch is counted per key before it meets them.
+the same sizes. Each batch is counted per key and written down before it meets them. Spark then knows
+its true size, and shuffles the object table only for a batch that is too large to broadcast.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from tierscope.operators.requests import timed_reads
 from tierscope.operators.rollup import roll_up, total_of
 from tierscope.operators.usage import window_columns, window_counts, window_measures
 from tierscope.sources.store import Change, Store, StoredTable
+from tierscope.sources.workspace import materialized
 from tierscope.streaming.runner import keep_current
 
 SIZES = StoredTable("sizes", "key string, size bigint")
@@ -60,15 +62,15 @@ def start_prefix_windows(
             change.notes["as_of"] = windows_end
 
     def add_reads(reads: DataFrame, change: Change) -> None:
-        per_key = reads.groupBy("key").agg(*window_counts(as_of))
-        arrived = roll_up(per_key.join(store.read(SIZES), "key"), **window_measures())
-        totals = (
-            store.read(PREFIX_WINDOWS)
-            .unionByName(arrived, allowMissingColumns=True)
-            .groupBy("prefix", "prefix_level")
-            .agg(*[F.sum(name).alias(name) for name in ("inv_total_bytes", *window_columns())])
-        )
-        change.replace(PREFIX_WINDOWS, totals.where("inv_total_bytes IS NOT NULL"))
+        with materialized(reads.groupBy("key").agg(*window_counts(as_of))) as per_key:
+            arrived = roll_up(per_key.join(store.read(SIZES), "key"), **window_measures())
+            totals = (
+                store.read(PREFIX_WINDOWS)
+                .unionByName(arrived, allowMissingColumns=True)
+                .groupBy("prefix", "prefix_level")
+                .agg(*[F.sum(name).alias(name) for name in ("inv_total_bytes", *window_columns())])
+            )
+            change.replace(PREFIX_WINDOWS, totals.where("inv_total_bytes IS NOT NULL"))
 
     in_a_window = timed_reads(log, days_before(as_of, max(WINDOW_DAYS)))
     return keep_current(in_a_window.select("key", "request_ts"), store, add_reads, every)
@@ -87,15 +89,15 @@ def start_hourly_reads(log: DataFrame, inventory: DataFrame, store: Store, every
             change.replace(SIZES, current_objects(inventory))
 
     def add_reads(reads: DataFrame, change: Change) -> None:
-        sized = reads.groupBy("key", "hour_start").count().join(store.read(SIZES), "key")
-        arrived = sized.select(
-            week_of("hour_start").alias("week"),
-            folder(),
-            "hour_start",
-            F.col("count").alias("read_count"),
-            F.expr("count * size AS read_bytes"),
-        )
-        merge_partitions(change, HOURLY_READS, _per_hour(arrived), _per_hour)
+        with materialized(reads.groupBy("key", "hour_start").count()) as per_key:
+            arrived = per_key.join(store.read(SIZES), "key").select(
+                week_of("hour_start").alias("week"),
+                folder(),
+                "hour_start",
+                F.col("count").alias("read_count"),
+                F.expr("count * size AS read_bytes"),
+            )
+            merge_partitions(change, HOURLY_READS, _per_hour(arrived), _per_hour)
 
     hour_start = from_epoch_seconds(floor_to(epoch_seconds("request_ts"), HOUR_SECONDS))
     return keep_current(timed_reads(log).select("key", hour_start.alias("hour_start")), store, add_reads, every)

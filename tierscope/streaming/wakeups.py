@@ -59,16 +59,20 @@ def _net(added: DataFrame, removed: DataFrame) -> DataFrame:
     return signed.groupBy(*WAKEUPS.columns).agg(F.sum("sign").alias("sign")).where("sign <> 0")
 
 
-def _apply_reads(reads: DataFrame, change: Change) -> None:
-    store = change.store
-    days = reads.groupBy("key", day_of("request_ts")).agg(
+def _extend_spans(reads: DataFrame, change: Change) -> DataFrame:
+    """Add a batch's reads to the stored spans, and return all spans of the keys that were written."""
+    per_day = reads.groupBy("key", day_of("request_ts")).agg(
         F.min("request_ts").alias("first_ts"), F.max("request_ts").alias("last_ts")
-    ).select(*SPANS.columns)
-    if len(store.folders(SPANS)) >= APPENDS_BEFORE_REWRITE:
-        spans = change.replace(SPANS, _joined_spans(store.read(SPANS).unionByName(days)))
-    else:
-        spans = change.append(SPANS, _joined_spans(store.read(SPANS).join(days, "key", "left_semi").unionByName(days)))
+    )
+    stored, arrived = change.store.read(SPANS), per_day.select(*SPANS.columns)
+    if not 0 < len(change.store.folders(SPANS)) < APPENDS_BEFORE_REWRITE:
+        return change.replace(SPANS, _joined_spans(stored.unionByName(arrived)))
+    with materialized(arrived) as batch:
+        return change.append(SPANS, _joined_spans(stored.join(batch, "key", "left_semi").unionByName(batch)))
 
+
+def _apply_reads(reads: DataFrame, change: Change) -> None:
+    store, spans = change.store, _extend_spans(reads, change)
     # A late read may split a gap, so the wake-ups of these keys are compared with the stored ones.
     with materialized(_net(_gaps(spans), store.read(WAKEUPS).join(spans, "key", "left_semi"))) as revised:
         weeks = partitions_of(WAKEUPS, revised)
