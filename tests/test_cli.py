@@ -43,6 +43,12 @@ def test_ingest_shows_what_is_stored(spark, raw_files, capsys):
     assert "2025-09-28" in capsys.readouterr().out
 
 
+def test_check_logs_names_the_place_of_a_bad_line(spark, raw_files):
+    (raw_files / "logs" / "damaged").write_text(f"{log_line(logged('a/x'))}\ngarbage")
+    main(f"check-logs --logs {raw_files}/logs --quarantine {raw_files}/bad".split())
+    assert_same_rows(spark.read.parquet(f"{raw_files}/bad").drop("file_name"), [(2, "malformed", "garbage")])
+
+
 def test_jobs_and_streams_run_over_loaded_tables(spark, raw_files):
     tables = f"--tables {raw_files}/tables"
     for day in ("2025-09-21", "2025-09-28"):

@@ -15,7 +15,7 @@ from tests.rows import GIB, NOW, add_file, ago, inventory_of, listed, log_of, lo
 from tierscope.functions.prices import CLASSES, ONLINE_CLASSES
 from tierscope.plans.costs import jobs
 from tierscope.plans.costs.monthly_bill import LINE_ITEMS, monthly_bill_estimate
-from tierscope.plans.costs.policy_search import BAND_STARTS, lifecycle_policy_search
+from tierscope.plans.costs.policy_search import BAND_STARTS, best_rules_within, lifecycle_policy_search
 from tierscope.plans.costs.tiering_plan import best_disjoint_prefixes
 from tierscope.specifications import specifications
 
@@ -159,6 +159,19 @@ def test_a_policy_keeps_to_its_limit_and_its_classes(three_habits):
     assert steps_by_prefix(policy) == {"all/unread/": [(30, "glacier_instant_retrieval")]}
 
 
+@pytest.mark.parametrize("max_rules", [1, 4])
+def test_limited_rules_save_nearly_as_much_as_the_best_subset(spark, max_rules):
+    random = Random(6)
+    tree = ["/".join(path) for depth in (1, 2, 3) for path in product("ab", repeat=depth)]
+    saving = {prefix: random.uniform(100, 3_000) / 1.8 ** prefix.count("/") for prefix in tree}
+    rows = [(prefix, dollars, 0.0) for prefix, dollars in saving.items()]
+    candidates = spark.createDataFrame(rows, "prefix string, standard_dollars double, expected_dollars double")
+    answer = [row.prefix for row in best_rules_within(candidates, max_rules).collect()]
+    allowed = [subset for size in range(max_rules + 1) for subset in combinations(tree, size) if not nest(subset)]
+    assert len(answer) <= max_rules and not nest(answer)
+    assert sum(map(saving.get, answer)) >= 0.95 * max(sum(map(saving.get, subset)) for subset in allowed)
+
+
 def test_a_policy_for_the_sample_tables_can_be_deployed(spark, large_sample_dir, tmp_path):
     policy = jobs.lifecycle_policy_search(spark, large_sample_dir, str(tmp_path)).collect()
     rules, by_name = steps_by_prefix(policy), {option.name: option for option in CLASSES}

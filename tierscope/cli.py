@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tierscope import catalog
 from tierscope.functions.prices import MIN_REPORTED_DOLLARS
 from tierscope.functions.times import in_utc
+from tierscope.plans.quality.validation import validate_log_lines
 from tierscope.plans.report.cost_report import REPORT_LOG_COLUMNS, prefix_cost_report
 from tierscope.session import build_session
 from tierscope.sources.access_logs import read_access_logs
 from tierscope.sources.inventory_csv import read_inventory
 from tierscope.sources.loading import load_delivery, load_new_logs
+from tierscope.sources.text_files import read_numbered_lines
 from tierscope.streaming.log_ingest import ingest_folder
 
 # Results with more columns than this are shown one field per line.
@@ -44,6 +46,10 @@ def _load_logs(spark: SparkSession, options: Namespace) -> None:
     load_new_logs(spark, options.logs, options.tables)
 
 
+def _check_logs(spark: SparkSession, options: Namespace) -> None:
+    _deliver(validate_log_lines(read_numbered_lines(spark, options.logs), options.quarantine), options)
+
+
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     _deliver(ingest_folder(spark, options.logs, options.output_dir), options)
 
@@ -94,6 +100,9 @@ def _parser() -> ArgumentParser:
     load.add_argument("--date", type=date.fromisoformat, required=True, help="day on which the listing was taken")
     command("load-logs", _load_logs, "add new log files to a folder of tables", logs, tables)
 
+    check = command("check-logs", _check_logs, "account for every raw log line, file by file", logs, result)
+    check.add_argument("--quarantine", metavar="DIR", required=True, help="new folder for the bad lines")
+
     ingest = command("ingest", _ingest, "sort new log lines into a request table by day and a quarantine", logs, result)
     ingest.add_argument("--output-dir", metavar="DIR", required=True, help="folder of the stored tables")
     return parser

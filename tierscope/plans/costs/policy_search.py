@@ -156,7 +156,7 @@ def _best_schedules(prices: DataFrame, classes: Sequence[StorageClass]) -> DataF
     )
 
 
-def _within_limit(candidates: DataFrame, max_rules: int) -> DataFrame:
+def best_rules_within(candidates: DataFrame, max_rules: int) -> DataFrame:
     """At most `max_rules` of the candidate prefixes, none inside another, with a `rule_id` by falling saving."""
     priced = candidates.withColumn("price", F.explode(F.lit(list(_RULE_PRICES))))
     gains = priced.selectExpr("price", "prefix", "standard_dollars - expected_dollars - price AS gain")
@@ -185,7 +185,7 @@ def lifecycle_policy_search(
     """
     prices = _band_prices(_band_outlook(inventory, log, as_of), classes)
     candidates = materialize(_best_schedules(prices, classes))
-    bands = candidates.join(_within_limit(candidates, max_rules), "prefix").select(
+    bands = candidates.join(best_rules_within(candidates, max_rules), "prefix").select(
         "*", F.posexplode("schedule").alias("band", "position")
     )
     transitions = bands.where("band > 0 AND position <> get(schedule, band - 1)")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierscope.operators.objects import delivery, delivery_dates, live_rows
@@ -45,7 +45,7 @@ def apply_delivery(store: Store, inventory: DataFrame, day: date) -> None:
     compared = open_periods.join(_states(delivery(inventory, day)), "key", "full")
     unchanged = F.col("was").eqNullSafe(F.col("state"))
 
-    def period(state: str, valid_from, valid_to: date):
+    def period(state: str, valid_from: Column, valid_to: date) -> Column:
         return F.struct(valid_from.alias("valid_from"), F.lit(valid_to).alias("valid_to"), F.col(state).alias("state"))
 
     closed = F.when(~unchanged, period("was", F.col("valid_from"), day))
