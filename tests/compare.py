@@ -61,12 +61,11 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> int:
-    """The same column names, types and rows as the statement gives. Returns the number of rows."""
+    """The same columns, in order, and the same rows as the statement gives. Returns the number of rows."""
     cursor = connect(data_dir).execute(statement)
-    types = {column[0]: _SPARK_TYPES.get(str(column[1]), str(column[1])) for column in cursor.description}
+    assert result.dtypes == [(name, _SPARK_TYPES.get(str(kind), str(kind))) for name, kind, *_ in cursor.description]
     expected = cursor.fetchall()
-    assert dict(result.dtypes) == types
-    assert_same_rows([[row[name] for name in types] for row in result.collect()], expected)
+    assert_same_rows(result, expected)
     return len(expected)
 
 

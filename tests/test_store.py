@@ -60,14 +60,15 @@ def test_a_second_writer_is_refused(spark, store):
     assert Store(spark, store.path).notes == {"step": 2}
 
 
-def test_compacting_keeps_the_rows_and_names_what_may_expire(spark, store):
-    with store.commit() as change:
-        change.append(COUNTS, counts(spark, (3, MONDAY)))
+def test_many_appends_are_compacted_once_and_their_old_folders_may_expire(spark, store, monkeypatch):
+    monkeypatch.setattr("tierscope.sources.store.APPENDS_BEFORE_COMPACTION", 3)
     assert store.superseded_folders(COUNTS) == []
-    store.compact(COUNTS)
-    assert_same_rows(store.read(COUNTS), [(1, MONDAY), (3, MONDAY), (2, TUESDAY)])
-    assert len(store.read(COUNTS).inputFiles()) == 2
-    assert len(store.superseded_folders(COUNTS)) == 2
+    for n in range(3, 9):
+        with store.commit() as change:
+            change.append(COUNTS, counts(spark, (n, MONDAY)))
+    assert_same_rows(store.read(COUNTS), [(n, TUESDAY if n == 2 else MONDAY) for n in range(1, 9)])
+    assert len(store.folders(COUNTS, [MONDAY])) == 3
+    assert len(store.superseded_folders(COUNTS)) == 6
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):

@@ -8,7 +8,8 @@ WITH tariffs AS (
     ) AS terms (storage_class, request_rate, restore_rate, move_rate, min_days, min_bytes) USING (storage_class)
 ),
 billed_listing AS (
-    SELECT *, CASE WHEN storageclass IN (SELECT listed_as FROM classes) THEN storageclass ELSE 'STANDARD' END AS listed_as
+    SELECT *,
+           CASE WHEN storageclass IN (SELECT listed_as FROM classes) THEN storageclass ELSE 'STANDARD' END AS listed_as
     FROM listing
 ),
 sightings AS (
@@ -43,13 +44,16 @@ met AS (
     SELECT bucket, key, delivery_date, bytes, listed_as AS met_class
     FROM billed_listing
     WHERE live
-    QUALIFY row_number() OVER (PARTITION BY bucket, key, delivery_date
-                               ORDER BY modified DESC NULLS LAST, bytes DESC NULLS LAST, storageclass DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY bucket, key, delivery_date
+        ORDER BY modified DESC NULLS LAST, bytes DESC NULLS LAST, storageclass DESC NULLS LAST) = 1
 ),
 charges AS (
     SELECT key,
-           daily * greatest(floor(epoch(least(ended, '2025-10-01') - greatest(began, '2025-09-01'))), 0) / 86400 AS storage,
-           CASE WHEN came_from IS NOT NULL AND strftime(began, '%Y-%m') = '2025-09' THEN move_rate / 1e4 END AS transition,
+           daily * greatest(floor(epoch(least(ended, '2025-10-01') - greatest(began, '2025-09-01'))), 0)
+               / 86400 AS storage,
+           CASE WHEN came_from IS NOT NULL AND strftime(began, '%Y-%m') = '2025-09'
+                THEN move_rate / 1e4 END AS transition,
            CASE WHEN strftime(ended, '%Y-%m') = '2025-09'
                 THEN daily * greatest(min_days - floor(epoch(ended - began)) / 86400, 0) END AS early_deletion
     FROM stays
@@ -76,4 +80,7 @@ bill AS (
     FROM charges JOIN key_prefixes USING (key)
     GROUP BY prefix, prefix_level
 )
-SELECT *, list_sum([*COLUMNS('_dollars$')]) AS total_dollars FROM bill WHERE total_dollars > 0
+SELECT prefix, prefix_level, storage_dollars, request_dollars, retrieval_dollars, transition_dollars,
+       early_deletion_dollars, transfer_dollars, list_sum([*COLUMNS('_dollars$')]) AS total_dollars
+FROM bill
+WHERE total_dollars > 0

@@ -1,4 +1,5 @@
-SELECT folder, coalesce(nullif(lower(regexp_extract(referrer, '^"https?://([[:alnum:].-]+)', 1)), ''), '(direct)') AS site,
+SELECT folder,
+       coalesce(nullif(lower(regexp_extract(referrer, '^"https?://([[:alnum:].-]+)', 1)), ''), '(direct)') AS site,
        count(*) AS read_count, sum(bytessent)::BIGINT AS sent_bytes, sent_bytes / 2 ** 30 * 0.09 AS transfer_dollars
 FROM key_reads JOIN key_paths USING (key)
 WHERE ts >= TIMESTAMP '2025-09-01' AND ts < TIMESTAMP '2025-10-01' AND bytessent > 0

@@ -8,7 +8,8 @@ WITH states AS (
         ORDER BY modified DESC NULLS LAST, bytes DESC NULLS LAST, storageclass NULLS LAST) = 1
 ),
 runs AS (
-    SELECT *, delivery_no - row_number() OVER (PARTITION BY key, size, lastmodified_ts, storageclass ORDER BY delivery_date)
+    SELECT *, delivery_no
+              - row_number() OVER (PARTITION BY key, size, lastmodified_ts, storageclass ORDER BY delivery_date)
               AS run
     FROM states
     JOIN (SELECT *, row_number() OVER (ORDER BY delivery_date) AS delivery_no FROM deliveries) USING (delivery_date)

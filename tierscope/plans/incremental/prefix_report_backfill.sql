@@ -2,7 +2,8 @@ WITH edition_objects AS (
     SELECT deliveries.delivery_date AS as_of_date, key, CASE WHEN modified IS NOT NULL THEN bytes END AS size
     FROM deliveries JOIN listing ON listing.delivery_date <= deliveries.delivery_date
     WHERE live
-    QUALIFY row_number() OVER (PARTITION BY as_of_date, key ORDER BY modified DESC NULLS LAST, bytes DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY as_of_date, key ORDER BY modified DESC NULLS LAST, bytes DESC NULLS LAST) = 1
 ),
 counted AS (
     SELECT *,

@@ -5,12 +5,14 @@ WITH sightings AS (
     GROUP BY bucket, key, versionid, modified, delivery_date
 ),
 moves AS (
-    SELECT *, lag(storageclass) OVER (PARTITION BY bucket, key, versionid, modified ORDER BY delivery_date) AS from_class
+    SELECT *,
+           lag(storageclass) OVER (PARTITION BY bucket, key, versionid, modified ORDER BY delivery_date) AS from_class
     FROM sightings
     QUALIFY from_class <> storageclass
 )
 SELECT folder, from_class, storageclass AS to_class, count(*) AS move_count,
        coalesce(sum(size), 0)::BIGINT AS moved_bytes,
-       min(delivery_date - modified::DATE)::INT AS min_age_days, max(delivery_date - modified::DATE)::INT AS max_age_days
+       min(delivery_date - modified::DATE)::INT AS min_age_days,
+       max(delivery_date - modified::DATE)::INT AS max_age_days
 FROM moves JOIN key_paths USING (key)
 GROUP BY folder, from_class, to_class

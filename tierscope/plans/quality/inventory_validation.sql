@@ -5,7 +5,8 @@ SELECT delivery_date,
             WHEN isdeletemarker = 'false' AND bytes IS NULL THEN 'bad_size'
             ELSE 'ok' END AS verdict,
        count(*) AS row_count,
-       count(*) - count(DISTINCT (bucket, key, versionid, islatest, isdeletemarker, size, lastmodifieddate, storageclass))
+       count(*)
+       - count(DISTINCT (bucket, key, versionid, islatest, isdeletemarker, size, lastmodifieddate, storageclass))
            AS repeated_rows
 FROM listing
 GROUP BY ALL

@@ -15,7 +15,8 @@ outcomes AS (
     FROM key_requests refused
     WHERE errorcode = 'InvalidObjectState'
 )
-SELECT folder, count(*) FILTER (is_restore) AS restore_count, count(*) FILTER (is_restore AND in_vain) AS unused_restores,
+SELECT folder, count(*) FILTER (is_restore) AS restore_count,
+       count(*) FILTER (is_restore AND in_vain) AS unused_restores,
        count(*) FILTER (NOT is_restore) AS refused_reads,
        count(DISTINCT key) FILTER (NOT is_restore AND in_vain) AS stranded_keys
 FROM outcomes JOIN key_paths USING (key)

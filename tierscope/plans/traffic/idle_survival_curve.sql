@@ -6,7 +6,8 @@ WITH spells AS (
 ),
 steps AS (
     SELECT top_prefix, days,
-           1 - count(*) / (SELECT count(*) FROM spells s WHERE s.top_prefix = spells.top_prefix AND s.days >= spells.days)
+           1 - count(*) / (SELECT count(*) FROM spells s
+                           WHERE s.top_prefix = spells.top_prefix AND s.days >= spells.days)
                AS factor
     FROM spells
     WHERE closed_on IS NOT NULL

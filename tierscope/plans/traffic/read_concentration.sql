@@ -10,7 +10,8 @@ heads AS (
     FROM counted
     WINDOW head AS (ORDER BY n DESC, size, key)
 )
-SELECT target_percent, min(objects) AS object_count, min(served)::BIGINT AS read_count, min(bytes)::BIGINT AS total_bytes
+SELECT target_percent, min(objects) AS object_count, min(served)::BIGINT AS read_count,
+       min(bytes)::BIGINT AS total_bytes
 FROM heads, unnest([10, 25, 50, 75, 90, 95, 99, 100]) AS targets (target_percent)
 WHERE served * 100 >= total * target_percent
 GROUP BY target_percent

@@ -23,6 +23,10 @@ from pyspark.sql.types import StructType
 
 from tierscope.sources.files import Files
 
+# After this many appends their small files are rewritten as large ones, which are then left alone.
+APPENDS_BEFORE_COMPACTION = 50
+_FRESH, _COMPACTED = "write=w", "write=c"
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -73,11 +77,6 @@ class Store:
         self._files.publish_text(f"{self.path}/versions", f"{version:012d}.json", json.dumps(content))
         self._version, self._folders, self.notes = version, change.folders, change.notes
 
-    def compact(self, table: StoredTable, partitions: Collection | None = None) -> None:
-        """Rewrite the many small files that frequent appends leave as a few large ones."""
-        with self.commit() as change:
-            change.replace(table, self.read(table, partitions).hint("rebalance"), partitions)
-
     def superseded_folders(self, table: StoredTable) -> list[str]:
         """The paths of writes that the table no longer uses. Ask while no job is writing."""
         used = {folder.partition("/")[0] for folder in self.folders(table)}
@@ -91,8 +90,8 @@ class Store:
         root = f"{self.path}/{table.name}"
         return reader.option("basePath", root).parquet(*[f"{root}/{f}" for f in folders]).select(*table.columns)
 
-    def _write(self, table: StoredTable, rows: DataFrame) -> list[str]:
-        folder = f"write=w{uuid.uuid4().hex}"
+    def _write(self, table: StoredTable, rows: DataFrame, kind: str = _FRESH) -> list[str]:
+        folder = f"{kind}{uuid.uuid4().hex}"
         path = f"{self.path}/{table.name}/{folder}"
         rows = rows.to(StructType.fromDDL(table.schema))
         if table.partition_by is None:
@@ -113,6 +112,7 @@ class Change:
 
     def append(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as written."""
+        self._compact_if_due(table)
         return self.replace(table, rows, partitions=())
 
     def replace(self, table: StoredTable, rows: DataFrame, partitions: Collection | None = None) -> DataFrame:
@@ -122,6 +122,13 @@ class Change:
         self.folders[table.name] = kept + written
         return self.store._load(table, written)
 
+    def _compact_if_due(self, table: StoredTable) -> None:
+        folders = self.folders.get(table.name, [])
+        fresh = [folder for folder in folders if folder.startswith(_FRESH)]
+        if len({folder.partition("/")[0] for folder in fresh}) >= APPENDS_BEFORE_COMPACTION:
+            compacted = self.store._write(table, self.store._load(table, fresh).hint("rebalance"), _COMPACTED)
+            self.folders[table.name] = [folder for folder in folders if folder.startswith(_COMPACTED)] + compacted
+
 
 def partitions_of(table: StoredTable, rows: DataFrame) -> list[str]:
     """The partitions that `rows` fall in: at most one per day that they span."""
