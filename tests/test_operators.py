@@ -63,8 +63,8 @@ def test_percentiles_take_a_value_that_occurs(spark):
     assert_same_rows(result, [("a", 101, 10, 10, 900), ("b", 1, 7, 7, 7)])
 
 
-def test_next_times_are_found_within_and_across_days(spark_at_scale):
-    busy = sorted(NOW + timedelta(hours=hours) for hours in Random(2).sample(range(400), 60))
+def test_next_times_are_found_within_and_across_hours(spark_at_scale):
+    busy = sorted(NOW + timedelta(minutes=minutes) for minutes in Random(2).sample(range(-900, 900), 90))
     series = {"busy": busy, "single": [NOW]}
     rows = [(key, time) for key, times in series.items() for time in times]
     table = spark_at_scale.createDataFrame(rows, "key string, time timestamp_ntz")

@@ -85,6 +85,11 @@ def floor_to(seconds: Column, step: int) -> Column:
     return seconds - F.pmod(seconds, F.lit(step))
 
 
+def hour_of(column: str) -> Column:
+    """The start of a time's clock hour, in seconds since 1970."""
+    return floor_to(epoch_seconds(column), HOUR_SECONDS)
+
+
 def day_of(column: Column | str) -> Column:
     return (F.col(column) if isinstance(column, str) else column).cast("date")
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierscope.functions.numbers import ceil_percent, or_zero
-from tierscope.functions.times import day_of
+from tierscope.functions.times import hour_of
 
 _BLOCKS_PER_LOG_UNIT = 2_048
 
@@ -77,14 +77,15 @@ def exact_percentiles(
 def with_next_time(rows: DataFrame, group: Sequence[str], time: str, name: str) -> DataFrame:
     """Add the group's next later `time` as `name`; null for its last row. Times in a group are distinct.
 
-    Successors are found within each day. Only the first and last row of each day then meet in one
-    task per group, where the last row of a day finds the first of the next.
+    Successors are found within each hour. Only the first and last row of each hour then meet in one
+    task per group, where the last row of an hour finds the first of the next.
     """
-    same_day = Window.partitionBy(*group, day_of(time)).orderBy(time)
-    marked = rows.withColumns({name: F.lead(time).over(same_day), "_previous": F.lag(time).over(same_day)})
-    inner_day = F.when(F.col(name).isNotNull() & F.col("_previous").isNotNull(), day_of(time))
-    day_edges = Window.partitionBy(*group, inner_day).orderBy(time)
-    return marked.withColumn(name, F.coalesce(name, F.lead(time).over(day_edges))).drop("_previous")
+    same_hour = Window.partitionBy(*group, "_hour").orderBy(time)
+    neighbours = {name: F.lead(time).over(same_hour), "_previous": F.lag(time).over(same_hour)}
+    marked = rows.withColumn("_hour", hour_of(time)).withColumns(neighbours)
+    inside_hour = F.when(F.col(name).isNotNull() & F.col("_previous").isNotNull(), F.col("_hour"))
+    edges = Window.partitionBy(*group, inside_hour).orderBy(time)
+    return marked.withColumn(name, F.coalesce(name, F.lead(time).over(edges))).drop("_hour", "_previous")
 
 
 def fill_gaps(

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tierscope.functions.keys import MAX_LEVEL, deepest_level, deepest_prefix, parent_prefix, prefix_at, segment_count
 from tierscope.functions.numbers import or_zero, sum_or_zero
+from tierscope.operators.joins import salted_join
+from tierscope.sources.workspace import materialize
 
 
 class Measure(NamedTuple):
@@ -78,6 +80,13 @@ def roll_up(
     return groups.agg(*[measure.combine(name).alias(name) for name, measure in measures.items()])
 
 
+def topmost(prefixes: DataFrame) -> DataFrame:
+    """The rows whose `prefix` has no parent among the rows."""
+    stored = materialize(prefixes)
+    children = stored.withColumn("parent", parent_prefix("prefix"))
+    return salted_join(children, stored.selectExpr("prefix AS parent"), ["parent"], "left_anti").drop("parent")
+
+
 def fold_up(
     tree: DataFrame,
     own: str,

@@ -1,4 +1,4 @@
-"""Charging storage and reads to the teams that own them."""
+"""Charging storage and reads to the teams that own them, and finding what no team owns."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tierscope.functions.prices import STANDARD
 from tierscope.operators.joins import lookup
-from tierscope.operators.rollup import count_of, per_leaf, total_of, with_ancestors
+from tierscope.operators.objects import current_objects
+from tierscope.operators.rollup import count_of, greatest_of, per_leaf, topmost, total_of, with_ancestors
 from tierscope.operators.usage import recent_object_usage
 
 UNOWNED = "(unowned)"
@@ -21,26 +22,23 @@ def current_owners(register: DataFrame) -> DataFrame:
     return entries.groupBy("prefix").agg(F.max(F.struct("assigned_on", "entry_id", "team"))["team"].alias("team"))
 
 
-def owner_chargeback(inventory: DataFrame, log: DataFrame, register: DataFrame, as_of: datetime) -> DataFrame:
-    """Objects, bytes and a month's reads per team. The deepest registered prefix of an object decides.
+def _with_owner(leaves: DataFrame, register: DataFrame) -> DataFrame:
+    """Each `leaf` with the `team` of its deepest registered prefix, which all its objects share; null if none."""
+    claims = lookup(with_ancestors(leaves), current_owners(register), ["prefix"], "left")
+    deepest_claim = F.max_by("team", F.when(F.col("team").isNotNull(), F.col("prefix_level"))).alias("team")
+    return claims.where("team IS NOT NULL OR prefix_level = 1").groupBy(*leaves.columns).agg(deepest_claim)
+
 
-    All objects of a directory have the same owner, so it is looked up once per directory.
-    """
+def owner_chargeback(inventory: DataFrame, log: DataFrame, register: DataFrame, as_of: datetime) -> DataFrame:
+    """Objects, bytes and a month's reads per team. The deepest registered prefix of an object decides."""
     measures = {
         "object_count": count_of(),
         "total_bytes": total_of("size"),
         "read_count_30d": total_of("read_count"),
         "read_bytes_30d": total_of("read_bytes"),
     }
-    leaves = per_leaf(recent_object_usage(inventory, log, as_of), **measures)
-    claims = lookup(with_ancestors(leaves), current_owners(register), ["prefix"], "left")
-    deepest_claim = F.max_by("team", F.when(F.col("team").isNotNull(), F.col("prefix_level")))
-    owned = (
-        claims.where("team IS NOT NULL OR prefix_level = 1")
-        .groupBy("leaf", *measures)
-        .agg(F.coalesce(deepest_claim, F.lit(UNOWNED)).alias("team"))
-    )
-    teams = owned.groupBy("team").agg(*[F.sum(name).alias(name) for name in measures])
+    leaves = _with_owner(per_leaf(recent_object_usage(inventory, log, as_of), **measures), register)
+    teams = leaves.fillna({"team": UNOWNED}).groupBy("team").agg(*[F.sum(name).alias(name) for name in measures])
     return teams.select(
         "team",
         "object_count",
@@ -49,3 +47,18 @@ def owner_chargeback(inventory: DataFrame, log: DataFrame, register: DataFrame,
         "read_count_30d",
         "read_bytes_30d",
     )
+
+
+def unowned_prefixes(inventory: DataFrame, register: DataFrame) -> DataFrame:
+    """The topmost prefixes none of whose objects has an owner: the entries that the register lacks."""
+    leaves = per_leaf(
+        current_objects(inventory), objects=count_of(), bytes=total_of("size"), written=greatest_of("lastmodified_ts")
+    )
+    prefixes = with_ancestors(_with_owner(leaves, register)).groupBy("prefix", "prefix_level").agg(
+        F.sum("objects").alias("object_count"),
+        F.sum("bytes").alias("total_bytes"),
+        F.max("written").alias("last_written_ts"),
+        F.count("team").alias("owned_leaves"),
+    )
+    unowned = prefixes.where("owned_leaves = 0").drop("owned_leaves")
+    return topmost(unowned).withColumn("storage_dollars", STANDARD.storage_dollars("total_bytes"))

@@ -7,16 +7,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierscope.functions.keys import folder, parent_prefix, top_prefix
+from tierscope.functions.keys import folder, top_prefix
 from tierscope.functions.numbers import or_zero, sum_or_zero
 from tierscope.functions.prices import DEEP_ARCHIVE, INSTANT_RETRIEVAL, STANDARD, STANDARD_IA, gib, per_class
 from tierscope.functions.times import MONTH_DAYS, QUARTER_DAYS, WINDOW_DAYS, day_of, days_before, midnight_of, within
-from tierscope.operators.joins import salted_join
 from tierscope.operators.objects import sized_objects
 from tierscope.operators.requests import timed_reads
-from tierscope.operators.rollup import count_of, greatest_of, roll_up, total_of
+from tierscope.operators.rollup import count_of, greatest_of, roll_up, topmost, total_of
 from tierscope.operators.usage import object_usage
-from tierscope.sources.workspace import materialize
 
 # Under automatic tiering an object leaves the standard class, and then the next, after this many idle days.
 COOL_AFTER_DAYS = 30
@@ -28,19 +26,16 @@ def cold_prefixes(inventory: DataFrame, log: DataFrame, as_of: datetime, idle_da
 
     A cold prefix inside a cold one is left out, so the rows do not overlap and can be added up.
     """
-    prefixes = materialize(
-        roll_up(
-            object_usage(inventory, log, as_of, windows=()),
-            object_count=count_of(),
-            total_bytes=total_of("size"),
-            last_read_ts=greatest_of("last_read_ts"),
-            last_used_ts=greatest_of(F.greatest("last_read_ts", "lastmodified_ts")),
-        ).where(~F.coalesce(within("last_used_ts", as_of, idle_days), F.lit(False)))
+    prefixes = roll_up(
+        object_usage(inventory, log, as_of, windows=()),
+        object_count=count_of(),
+        total_bytes=total_of("size"),
+        last_read_ts=greatest_of("last_read_ts"),
+        last_used_ts=greatest_of(F.greatest("last_read_ts", "lastmodified_ts")),
     )
-    children = prefixes.withColumn("parent", parent_prefix("prefix"))
-    topmost = salted_join(children, prefixes.select(F.col("prefix").alias("parent")), ["parent"], "left_anti")
+    cold = prefixes.where(~F.coalesce(within("last_used_ts", as_of, idle_days), F.lit(False)))
     saving = gib("total_bytes") * (STANDARD.storage_per_gib - DEEP_ARCHIVE.storage_per_gib)
-    return topmost.select(
+    return topmost(cold).select(
         "prefix", "prefix_level", "object_count", "total_bytes", "last_read_ts", saving.alias("saving_dollars")
     )
 

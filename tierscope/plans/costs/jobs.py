@@ -51,6 +51,12 @@ def class_choice_backtest(spark: SparkSession, data_dir: str, as_of: datetime =
     return class_choice.class_choice_backtest(tables.inventory, tables.log, as_of)
 
 
+def class_choice_by_sent_bytes(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
+    """Each reported prefix's best class for the bytes really sent, beside the one that the report suggests."""
+    tables = Tables(spark, data_dir)
+    return class_choice.class_choice_by_sent_bytes(tables.inventory, tables.log, as_of)
+
+
 def transition_payback(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
     """How soon moving each reported prefix to each cold class would repay its fee."""
     tables = Tables(spark, data_dir)
@@ -67,6 +73,11 @@ def noncurrent_version_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_costs.noncurrent_version_costs(Tables(spark, data_dir).inventory)
 
 
+def noncurrent_expiry_savings(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
+    """What expiring old versions after 7, 30, 90 or 365 days would save in each folder."""
+    return stored_costs.noncurrent_expiry_savings(Tables(spark, data_dir).inventory, as_of)
+
+
 def small_object_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where small objects would eat the saving of a class with a minimum billed size."""
     return stored_costs.small_object_overhead(Tables(spark, data_dir).inventory)
@@ -96,6 +107,12 @@ def owner_chargeback(spark: SparkSession, data_dir: str, as_of: datetime = REPOR
     return chargeback.owner_chargeback(tables.inventory, tables.log, tables.read("prefix_owners"), as_of)
 
 
+def unowned_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topmost prefixes that no team pays for, with their cost."""
+    tables = Tables(spark, data_dir)
+    return chargeback.unowned_prefixes(tables.inventory, tables.read("prefix_owners"))
+
+
 def monthly_bill_estimate(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
     """Each prefix's whole bill for the last 30 days: storage, requests, retrievals, moves, fees and transfer."""
     tables = Tables(spark, data_dir)

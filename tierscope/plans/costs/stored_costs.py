@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierscope.functions.numbers import share
-from tierscope.functions.parsing import unsigned_number
+from tierscope.functions.keys import folder
+from tierscope.functions.numbers import share, sum_or_zero
 from tierscope.functions.prices import CLASSES, MIN_BILLED_BYTES, STANDARD, STANDARD_IA, per_class
-from tierscope.operators.objects import is_live, latest_delivery, sized_objects
+from tierscope.functions.times import at, whole_days_between
+from tierscope.operators.objects import is_live, keyed_rows, latest_delivery, sized_objects
+from tierscope.operators.ordered import with_next_time
 from tierscope.operators.rollup import count_of, roll_up, total_of
 
 OTHER_CLASS = "OTHER"
+# Periods for which old versions might be kept.
+KEEP_DAYS = (7, 30, 90, 365)
+
+_IS_NONCURRENT = "islatest = 'false' AND isdeletemarker = 'false'"
 
 
 def _listed_versions(inventory: DataFrame) -> DataFrame:
-    """The versions and delete markers of the newest delivery, each once, with a typed `size`."""
-    listed = latest_delivery(inventory).where("key IS NOT NULL AND isdeletemarker IN ('true', 'false')")
-    return listed.distinct().withColumn("size", unsigned_number("size"))
+    """The versions and delete markers of the newest delivery, each once, with typed size and time."""
+    return keyed_rows(latest_delivery(inventory).where("isdeletemarker IN ('true', 'false')").distinct())
 
 
 def actual_class_costs(inventory: DataFrame) -> DataFrame:
@@ -43,7 +51,7 @@ def actual_class_costs(inventory: DataFrame) -> DataFrame:
 
 def noncurrent_version_costs(inventory: DataFrame) -> DataFrame:
     """The old versions and delete markers under each prefix that has any, and what the versions cost."""
-    is_noncurrent = F.expr("islatest = 'false' AND isdeletemarker = 'false'")
+    is_noncurrent = F.expr(_IS_NONCURRENT)
     prefixes = roll_up(
         _listed_versions(inventory),
         current_bytes=total_of(F.when(is_live(), F.col("size"))),
@@ -56,6 +64,36 @@ def noncurrent_version_costs(inventory: DataFrame) -> DataFrame:
     )
 
 
+def noncurrent_expiry_savings(inventory: DataFrame, as_of: datetime, keep_days: Sequence[int] = KEEP_DAYS) -> DataFrame:
+    """Per folder, what deleting old versions so many days after their replacement would free, and save a month.
+
+    A version was replaced by the next version or delete marker of its bucket and key. It is priced in
+    its own class, or as standard if that has no price.
+    """
+    is_noncurrent = F.expr(_IS_NONCURRENT)
+    size = F.when(is_noncurrent, F.col("size"))
+    dollars = per_class("storageclass", lambda option: option.storage_dollars(size), listed=True)
+    measures = {
+        "version_count": F.count_if(is_noncurrent),
+        "total_bytes": sum_or_zero(size),
+        "saving_dollars": sum_or_zero(F.coalesce(dollars, STANDARD.storage_dollars(size))),
+    }
+    instants = (
+        _listed_versions(inventory)
+        .where("lastmodified_ts IS NOT NULL")
+        .groupBy("bucket", "key", "lastmodified_ts")
+        .agg(*[measure.alias(name) for name, measure in measures.items()])
+    )
+    return (
+        with_next_time(instants, ["bucket", "key"], "lastmodified_ts", "replaced_ts")
+        .where("version_count > 0")
+        .withColumn("keep_days", F.explode(F.lit(list(keep_days))))
+        .where(whole_days_between(F.col("replaced_ts"), at(as_of)) >= F.col("keep_days"))
+        .groupBy(folder(), "keep_days")
+        .agg(*[F.sum(name).alias(name) for name in measures])
+    )
+
+
 def small_object_overhead(inventory: DataFrame, min_billed_bytes: int = MIN_BILLED_BYTES) -> DataFrame:
     """Prefixes with small objects, priced as they are and in a class that bills a minimum object size."""
     prefixes = roll_up(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tierscope.functions.keys import folder
 from tierscope.functions.numbers import share, sum_or_zero
 from tierscope.functions.parsing import percent_decoded
-from tierscope.functions.times import MONTH_DAYS, day_of, days_before
+from tierscope.functions.times import MONTH_DAYS, days_before, hour_of
 from tierscope.operators.objects import current_objects, is_live, version_events
 from tierscope.operators.requests import NO_VALUE, is_read, key_reads, reads, timed_reads
 from tierscope.operators.rollup import roll_up, total_of
@@ -94,8 +94,8 @@ def reads_at_historic_size(inventory: DataFrame, log: DataFrame) -> DataFrame:
     """Per folder, its reads weighed by the version that was current when each was made.
 
     This is an as-of join, done on one timeline of versions and reads per key. The timeline is first
-    settled day by day, so no task sees more than a day of even the busiest key. Reads that precede
-    their day's first version then take the one that an earlier day closed with.
+    settled hour by hour, so no window holds more than an hour of even the busiest key. Reads that
+    precede their hour's first version then take the one that an earlier hour closed with.
     """
     versions = version_events(inventory).selectExpr(
         "key", "lastmodified_ts AS time", f"coalesce(data_size, {_DELETED}) AS size", "0L AS reads"
@@ -105,12 +105,12 @@ def reads_at_historic_size(inventory: DataFrame, log: DataFrame) -> DataFrame:
         versions.unionByName(read_events)
         .groupBy("key", "time")
         .agg(F.max("size").alias("size"), F.sum("reads").alias("reads"))
-        .withColumn("day", day_of("time"))
+        .withColumn("hour", hour_of("time"))
     )
-    so_far_today = Window.partitionBy("key", "day").orderBy("time")
-    days = (
-        timeline.withColumn("met", F.last("size", ignorenulls=True).over(so_far_today))
-        .groupBy("key", "day")
+    so_far = Window.partitionBy("key", "hour").orderBy("time")
+    hours = (
+        timeline.withColumn("met", F.last("size", ignorenulls=True).over(so_far))
+        .groupBy("key", "hour")
         .agg(
             F.expr("sum(IF(met >= 0, reads, 0)) AS data_reads"),
             F.expr("sum(IF(met < 0, reads, 0)) AS deleted_reads"),
@@ -119,9 +119,9 @@ def reads_at_historic_size(inventory: DataFrame, log: DataFrame) -> DataFrame:
             F.max_by("met", "time").alias("closing"),
         )
     )
-    earlier_days = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_hours = Window.partitionBy("key").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        days.withColumn("opening", F.last("closing", ignorenulls=True).over(earlier_days))
+        hours.withColumn("opening", F.last("closing", ignorenulls=True).over(earlier_hours))
         .groupBy(folder())
         .agg(
             F.expr("sum(data_reads + IF(opening >= 0, early_reads, 0)) AS data_reads"),

@@ -16,16 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tierscope.functions.keys import folder
 from tierscope.functions.numbers import sum_or_zero
 from tierscope.functions.prices import is_costly
-from tierscope.functions.times import (
-    HOUR_SECONDS,
-    WINDOW_DAYS,
-    days_before,
-    epoch_seconds,
-    floor_to,
-    from_epoch_seconds,
-    in_utc,
-    week_of,
-)
+from tierscope.functions.times import WINDOW_DAYS, days_before, from_epoch_seconds, hour_of, in_utc, week_of
 from tierscope.operators.merge import merge_partitions
 from tierscope.operators.objects import current_objects
 from tierscope.operators.requests import timed_reads
@@ -99,7 +90,7 @@ def start_hourly_reads(log: DataFrame, inventory: DataFrame, store: Store, every
             )
             merge_partitions(change, HOURLY_READS, _per_hour(arrived), _per_hour)
 
-    hour_start = from_epoch_seconds(floor_to(epoch_seconds("request_ts"), HOUR_SECONDS))
+    hour_start = from_epoch_seconds(hour_of("request_ts"))
     return keep_current(timed_reads(log).select("key", hour_start.alias("hour_start")), store, add_reads, every)
 
 
