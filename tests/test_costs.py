@@ -113,26 +113,32 @@ def test_every_line_of_a_bill(spark):
     assert_same_rows(monthly_bill_estimate(inventory, log, NOW).select("prefix", *LINE_ITEMS), expected)
 
 
-def a_year_day_by_day(objects: list[tuple[int, int]], schedule: tuple[int, ...]) -> float:
-    """What unread objects of given size and age cost in a year, starting out in the standard class."""
+def a_year_day_by_day(objects: list[tuple[int, int, int]], schedule: tuple[int, ...]) -> float:
+    """What unread objects of given size, age and present class cost in a year."""
     dollars = 0.0
-    for size, age in objects:
-        days = [CLASSES[schedule[bisect_right(BAND_STARTS, age + day) - 1]] for day in range(365)]
+    for size, age, present in objects:
+        days = [CLASSES[max(present, schedule[bisect_right(BAND_STARTS, age + day) - 1])] for day in range(365)]
+        moves = [new for old, new in pairwise([CLASSES[present], *days]) if new is not old]
         dollars += sum(size / GIB * option.storage_per_gib / 30 for option in days)
-        dollars += sum(new.transitions_per_10k / 1e4 for old, new in pairwise([CLASSES[0], *days]) if new is not old)
+        dollars += sum(option.transitions_per_10k / 1e4 for option in moves)
     return dollars
 
 
 def test_a_policy_costs_what_a_simulated_year_costs(spark):
-    objects = [(900 * GIB, 100), (50 * GIB, 400), (2**17, 1_000)]
-    listing = [listed(f"old/{age}", size, ago(age)) for size, age in objects]
-    odd_rows = [listed("old/too small", 5), listed("old/no time", GIB, None), listed("at the root", 900 * GIB)]
-    rule = lifecycle_policy_search(inventory_of(spark, *listing, *listing, *odd_rows), log_of(spark), NOW).first()
+    objects = [(900 * GIB, 100, 0), (50 * GIB, 400, 1), (70 * GIB, 500, 4), (2**17, 1_000, 0)]
+    listing = [listed(f"old/{age}", size, ago(age), storageclass=CLASSES[at].listed_as) for size, age, at in objects]
+    needing_no_rule = [
+        listed("old/too small", 5),
+        listed("old/no time", GIB, None),
+        listed("at the root", 900 * GIB),
+        listed("archived/x", 900 * GIB, storageclass="DEEP_ARCHIVE"),
+    ]
+    inventory = inventory_of(spark, *listing, *listing, *needing_no_rule)
+    policy = lifecycle_policy_search(inventory, log_of(spark), NOW)
     later_bands = product(range(len(CLASSES)), repeat=len(BAND_STARTS) - 1)
-    cooling = [(0, *rest) for rest in later_bands if list(rest) == sorted(rest)]
-    assert rule.key_prefix == "old/"
-    assert rule.standard_dollars == pytest.approx(a_year_day_by_day(objects, cooling[0]))
-    assert rule.expected_dollars == pytest.approx(min(a_year_day_by_day(objects, schedule) for schedule in cooling))
+    years = [a_year_day_by_day(objects, (0, *rest)) for rest in later_bands if list(rest) == sorted(rest)]
+    rules = policy.select("key_prefix", "current_dollars", "expected_dollars").distinct()
+    assert_same_rows(rules, [("old/", years[0], min(years))])
 
 
 @pytest.fixture(scope="module")
@@ -165,7 +171,7 @@ def test_limited_rules_save_nearly_as_much_as_the_best_subset(spark, max_rules):
     tree = ["/".join(path) for depth in (1, 2, 3) for path in product("ab", repeat=depth)]
     saving = {prefix: random.uniform(100, 3_000) / 1.8 ** prefix.count("/") for prefix in tree}
     rows = [(prefix, dollars, 0.0) for prefix, dollars in saving.items()]
-    candidates = spark.createDataFrame(rows, "prefix string, standard_dollars double, expected_dollars double")
+    candidates = spark.createDataFrame(rows, "prefix string, current_dollars double, expected_dollars double")
     answer = [row.prefix for row in best_rules_within(candidates, max_rules).collect()]
     allowed = [subset for size in range(max_rules + 1) for subset in combinations(tree, size) if not nest(subset)]
     assert len(answer) <= max_rules and not nest(answer)
@@ -176,7 +182,7 @@ def test_a_policy_for_the_sample_tables_can_be_deployed(spark, large_sample_dir,
     policy = jobs.lifecycle_policy_search(spark, large_sample_dir, str(tmp_path)).collect()
     rules, by_name = steps_by_prefix(policy), {option.name: option for option in CLASSES}
     assert 0 < len(rules) <= 100 and not nest([prefix[:-1] for prefix in rules])
-    assert all(row.expected_dollars < row.standard_dollars for row in policy)
+    assert all(row.expected_dollars < row.current_dollars for row in policy)
     for steps in rules.values():
         for (age, name), (next_age, next_name) in pairwise(steps):
             assert next_age - age >= by_name[name].min_stay_days

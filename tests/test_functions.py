@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
@@ -93,6 +94,42 @@ def test_expression(spark, name):
     assert dict(texts.select("text", expression("text")).collect()) == expected
 
 
+def near_misses(text: str) -> list[str]:
+    """The text with any one character replaced, inserted or removed."""
+    edits = ["", *"01369 +-.:/TZaJ"]
+    return [text[:at] + edit + text[at + cut :] for at in range(len(text) + 1) for edit in edits for cut in (0, 1)]
+
+
+def request_time_by_hand(text: str) -> datetime | None:
+    if re.fullmatch(r"\d\d?/[A-Za-z]{3}/\d{4}(:\d\d?){3}", text[:-6]):
+        return datetime.strptime(text[:-6], "%d/%b/%Y:%H:%M:%S")
+    return None
+
+
+def modification_time_by_hand(text: str) -> datetime | None:
+    shape = re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(?:Z|[+-](\d\d:\d\d))", text)
+    if shape and (shape[2] or "") <= "18:00":
+        return times.in_utc(datetime.strptime(text, f"%Y-%m-%dT%H:%M:%S{'.%f' if shape[1] else ''}%z"))
+    return None
+
+
+@pytest.mark.parametrize(
+    ("parser", "by_hand", "examples"),
+    [
+        (parsing.request_time, request_time_by_hand, ["30/Jun/2024:20:50:09 +0000", "9/FEB/1999:3:0:6 -0100"]),
+        (parsing.modification_time, modification_time_by_hand, ["2024-02-29T20:50:09.1Z", "1969-12-31T23:00:00-17:30"]),
+    ],
+)
+def test_times_that_are_one_character_off(spark, parser, by_hand, examples):
+    texts = spark.createDataFrame([(text,) for example in examples for text in near_misses(example)], "text string")
+    for text, parsed in texts.select("text", parser("text")).collect():
+        try:
+            expected = by_hand(text)
+        except ValueError:
+            expected = None
+        assert parsed == expected, text
+
+
 def test_moments_are_moved_to_utc():
     assert times.in_utc(datetime(2025, 1, 1, 2, tzinfo=timezone(timedelta(hours=5)))) == datetime(2024, 12, 31, 21)
     assert times.in_utc(date(2025, 1, 1)) == datetime(2025, 1, 1)

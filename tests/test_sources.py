@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+from itertools import product
 
 import pytest
 
@@ -50,6 +51,32 @@ def test_listing_lines(spark, tmp_path):
     assert_same_rows(spark.table("listing_under_test"), well_formed.values())
 
 
+def fields_by_hand(line: str) -> list[str] | None:
+    """A CSV line read one character at a time; `None` if it is malformed."""
+    fields, state = [""], "start"
+    for character in line:
+        if state == "quoted" and character in '"\\':
+            state = "closed" if character == '"' else "escaped"
+        elif state == "quoted" or (state == "escaped" and character in '"\\'):
+            fields[-1], state = fields[-1] + character, "quoted"
+        elif state == "start" and character == '"':
+            state = "quoted"
+        elif state != "escaped" and character == ",":
+            fields, state = [*fields, ""], "start"
+        elif state in ("start", "bare") and character not in '"\\':
+            fields[-1], state = fields[-1] + character, "bare"
+        else:
+            return None
+    return None if state in ("quoted", "escaped") else fields
+
+
+def test_every_short_listing_line(spark, tmp_path):
+    lines = ["".join(characters) for length in range(1, 8) for characters in product('a,"\\', repeat=length)]
+    (tmp_path / "all.csv").write_text("\n".join(lines))
+    expected = [padded(*[field or None for field in fields]) for fields in map(fields_by_hand, lines) if fields]
+    assert_same_rows(read_inventory(spark, str(tmp_path), header=False), expected)
+
+
 def test_listing_round_trip_through_compressed_files_in_subfolders(spark, tmp_path):
     rows = [[listed(key)[name] for name in INVENTORY_COLUMNS] for key in ['q"', "\\", 'a,"b"', " é ", "x", "x"]]
     lines = [",".join('"' + field.replace("\\", "\\\\").replace('"', '\\"') + '"' for field in row) for row in rows]

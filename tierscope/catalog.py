@@ -35,4 +35,5 @@ def summary(name: str) -> str:
 
 
 def takes(name: str, parameter: str) -> bool:
+    """Whether a job has a parameter of that name."""
     return parameter in inspect.signature(JOBS[name]).parameters

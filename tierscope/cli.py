@@ -109,6 +109,7 @@ def _parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. Without `arguments`, those of the process are used."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def or_zero(value: Column | str) -> Column:
+    """The value, or 0 in place of null."""
     return F.coalesce(value, F.lit(0))
 
 

@@ -19,6 +19,7 @@ OUTBOUND_PER_GIB = 0.09
 
 
 def gib(size: Column | str) -> Column:
+    """A number of bytes in GiB."""
     return (F.col(size) if isinstance(size, str) else size) / float(GIB)
 
 

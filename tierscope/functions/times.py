@@ -33,6 +33,7 @@ def in_utc(moment: datetime | date) -> datetime:
 
 
 def days_before(as_of: datetime | date, days: int) -> datetime:
+    """The moment `days` times 24 hours before `as_of`, in UTC."""
     return in_utc(as_of) - timedelta(days=days)
 
 
@@ -42,6 +43,7 @@ def last_days(as_of: datetime, days: int) -> list[date]:
 
 
 def moment_sql(moment: datetime | date) -> str:
+    """A moment as a SQL literal."""
     return f"TIMESTAMP_NTZ '{in_utc(moment).isoformat(sep=' ')}'"
 
 
@@ -59,6 +61,7 @@ def within(column: str, as_of: datetime | None, days: int) -> Column:
 
 
 def interval_days(days: int) -> Column:
+    """An interval of `days` times 24 hours."""
     return F.expr(f"INTERVAL '{days}' DAY")
 
 
@@ -73,10 +76,12 @@ def whole_days_between(start: Column, end: Column) -> Column:
 
 
 def epoch_seconds(column: str) -> Column:
+    """A time as whole seconds since 1970."""
     return seconds_between(F.expr(EPOCH_SQL), F.col(column))
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
+    """The time that lies so many seconds after the start of 1970."""
     return F.timestamp_add("SECOND", seconds, F.expr(EPOCH_SQL))
 
 
@@ -91,6 +96,7 @@ def hour_of(column: str) -> Column:
 
 
 def day_of(column: Column | str) -> Column:
+    """A time's calendar day."""
     return (F.col(column) if isinstance(column, str) else column).cast("date")
 
 

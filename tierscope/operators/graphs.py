@@ -23,7 +23,7 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
     The root is the node with the lowest seeded hash, its `rank`, so tasks tend to agree on roots.
     """
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = list(batches)
         if not parts:
             return
@@ -41,7 +41,7 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
         yield pd.DataFrame({"node": nodes["node"].values, "root": roots["node"].values, "rank": roots["rank"].values})
 
     ranked = edges.select("a", "b", *[F.xxhash64(F.lit(seed), end).alias(f"rank_{end}") for end in "ab"])
-    return ranked.mapInPandas(contract, "node string, root string, rank bigint")
+    return ranked.mapInPandas(find_roots, "node string, root string, rank bigint")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

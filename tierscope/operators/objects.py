@@ -17,6 +17,7 @@ from tierscope.functions.parsing import modification_time, or_fail, unsigned_num
 
 
 def is_live() -> Column:
+    """Whether a listing row is the latest version of its key and no delete marker. Flags compare exactly."""
     return F.expr("islatest = 'true' AND isdeletemarker = 'false'")
 
 
@@ -67,6 +68,7 @@ def delivery_dates(inventory: DataFrame) -> list[date]:
 
 
 def latest_delivery_date(inventory: DataFrame) -> date | None:
+    """The day of the newest delivery, or `None` if there has been none."""
     return inventory.agg(F.max("delivery_date")).first()[0]
 
 
@@ -76,6 +78,7 @@ def delivery(inventory: DataFrame, day: date | None) -> DataFrame:
 
 
 def latest_delivery(inventory: DataFrame) -> DataFrame:
+    """The rows of the newest delivery."""
     return delivery(inventory, latest_delivery_date(inventory))
 
 

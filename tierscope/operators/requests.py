@@ -22,6 +22,7 @@ DELETE_OPERATION = "REST.DELETE.OBJECT"
 
 
 def is_read() -> Column:
+    """Whether a log row has a key and an operation that contains GET."""
     return F.expr("key <> '' AND operation RLIKE '(?i)GET'")
 
 

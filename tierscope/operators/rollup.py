@@ -37,10 +37,12 @@ def known_total_of(value: Column | str) -> Measure:
 
 
 def least_of(value: Column | str) -> Measure:
+    """A minimum that skips nulls."""
     return Measure(F.min(value), F.min)
 
 
 def greatest_of(value: Column | str) -> Measure:
+    """A maximum that skips nulls."""
     return Measure(F.max(value), F.max)
 
 

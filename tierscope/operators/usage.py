@@ -34,6 +34,7 @@ def window_measures(windows: Sequence[int] = WINDOW_DAYS) -> dict[str, Measure]:
 
 
 def window_columns(windows: Sequence[int] = WINDOW_DAYS) -> list[str]:
+    """The names of the window measures, in the report's order."""
     return [f"op_{kind}_{days}d" for days in windows for kind in ("count", "bytes")]
 
 

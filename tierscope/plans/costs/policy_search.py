@@ -5,11 +5,13 @@ A rule gives one prefix a *schedule*: the class of each age band, growing colder
 1. For each prefix and band, measure how often data of that age was read in the last quarter, and
    work out how long today's objects, and new ones arriving at the recent pace, will spend in it.
 2. Price every schedule that honours the minimum stays, with storage, expected reads and transition
-   fees, and keep each prefix's best. Its saving is measured against keeping everything standard.
+   fees, and keep each prefix's best. Its saving is measured against leaving objects where they are.
 3. Choose prefixes that do not nest. Charging each rule a price makes that an exact problem on the
    prefix tree; it is solved for a range of prices, and the best answer within the limit is kept.
 
-Objects below the minimum billed size are excluded by the rules, and so from the figures.
+A rule never warms an object up, so one that is already colder than its band stays so. Objects below the
+minimum billed size are excluded by the rules, and so from the figures. Nothing is expected to be
+deleted; `short_lived_versions` shows the folders for which that is too hopeful.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from itertools import combinations_with_replacement, groupby
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierscope.functions.numbers import or_zero, share
+from tierscope.functions.numbers import or_zero, share, sum_or_zero
 from tierscope.functions.prices import (
     CLASSES,
     MIN_BILLED_BYTES,
@@ -32,7 +34,7 @@ from tierscope.functions.prices import (
     per_class,
 )
 from tierscope.functions.times import MONTH_DAYS, QUARTER_DAYS, at, days_before, whole_days_between
-from tierscope.operators.objects import latest_delivery, sized_objects
+from tierscope.operators.objects import latest_delivery, live_rows, newest_per_key, version
 from tierscope.operators.requests import reads, timed_reads
 from tierscope.operators.rollup import roll_up, total_of
 from tierscope.plans.costs.tiering_plan import best_disjoint_prefixes
@@ -65,6 +67,16 @@ def schedules(classes: Sequence[StorageClass]) -> list[tuple[int, ...]]:
     return [schedule for rest in later_bands if honours_stays(schedule := (0, *rest))]
 
 
+def _movable_objects(inventory: DataFrame) -> DataFrame:
+    """The newest listing's objects that a rule can reach, and the class that each is `stored_as`."""
+    known_class = per_class("storageclass", lambda option: option.name, listed=True)
+    stored_as = F.coalesce(known_class, F.lit(STANDARD.name)).alias("stored_as")
+    of_newest = F.max(F.struct(version(), stored_as))["stored_as"].alias("stored_as")
+    objects = newest_per_key(live_rows(latest_delivery(inventory)), of_newest)
+    # A rule names a prefix with its closing slash, which no key without a slash starts with.
+    return objects.where(f"size >= {MIN_BILLED_BYTES} AND contains(key, '/')")
+
+
 def _exposure(objects: DataFrame, as_of: datetime) -> DataFrame:
     """Each object once per band: its days there in the last quarter and the coming year, and its moves into it."""
     bands = ", ".join(f"({band}, {start}, {end})" for band, (start, end) in enumerate(zip(BAND_STARTS, _BAND_ENDS)))
@@ -72,9 +84,10 @@ def _exposure(objects: DataFrame, as_of: datetime) -> DataFrame:
     # Each object of the last quarter stands for a steady flow of new ones like it through the coming year.
     daily_flow = f"IF(age < {QUARTER_DAYS}, 1D / {QUARTER_DAYS}, 0)"
     days_past_start, days_past_end = f"greatest({YEAR_DAYS} - start, 0)", f"greatest({YEAR_DAYS} - end, 0)"
-    return aged.selectExpr("key", "size", "age", f"inline(array({bands})) AS (band, start, end)").selectExpr(
+    return aged.selectExpr("*", f"inline(array({bands})) AS (band, start, end)").selectExpr(
         "key",
         "size",
+        "stored_as",
         "band",
         f"greatest(least(end, age) - greatest(start, age - {QUARTER_DAYS}), 0) AS past_days",
         f"greatest(least(end, age + {YEAR_DAYS}) - greatest(start, age), 0)"
@@ -85,20 +98,15 @@ def _exposure(objects: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def _band_outlook(inventory: DataFrame, log: DataFrame, as_of: datetime) -> DataFrame:
-    """Per prefix and band, the storage, reads and moves to expect in the coming year."""
-    # A rule names a prefix with its closing slash, which no key without a slash starts with.
-    objects = materialize(
-        sized_objects(latest_delivery(inventory)).where(f"size >= {MIN_BILLED_BYTES} AND contains(key, '/')")
-    )
+    """Per prefix, band and present class, the storage, reads and moves to expect in the coming year."""
+    objects = materialize(_movable_objects(inventory))
     band = sum((F.col("age_days") >= start).cast("int") for start in BAND_STARTS[1:])
     observed = aged_reads(objects, timed_reads(log, days_before(as_of, QUARTER_DAYS), as_of), skew_from=reads(log))
-    rows = _exposure(objects, as_of).unionByName(
-        observed.select("key", "size", band.alias("band"), F.lit(1).alias("reads")), allowMissingColumns=True
-    )
+    read_rows = observed.select("key", "size", "stored_as", band.alias("band"), F.lit(1).alias("reads"))
     counted = ("past_days", "coming_days", "reads")
     bands = roll_up(
-        rows,
-        by=["band"],
+        _exposure(objects, as_of).unionByName(read_rows, allowMissingColumns=True),
+        by=["band", "stored_as"],
         present=total_of("present"),
         entering=total_of("entering"),
         **{f"object_{name}": total_of(name) for name in counted},
@@ -114,6 +122,7 @@ def _band_outlook(inventory: DataFrame, log: DataFrame, as_of: datetime) -> Data
     return bands.select(
         "prefix",
         "band",
+        "stored_as",
         "present",
         "entering",
         (F.col("gib_coming_days") / MONTH_DAYS).alias("gib_months"),
@@ -122,20 +131,30 @@ def _band_outlook(inventory: DataFrame, log: DataFrame, as_of: datetime) -> Data
     )
 
 
+def _yearly_dollars(option: StorageClass) -> Column:
+    return F.expr(
+        f"gib_months * {option.storage_per_gib}D + read_gib * {option.retrieval_per_gib}D"
+        f" + read_count * {option.per_10k_reads}D / {READS_PER_PRICE}"
+    )
+
+
 def _band_prices(outlook: DataFrame, classes: Sequence[StorageClass]) -> DataFrame:
-    """Per prefix, its `standard_dollars`, and by band and class the year's cost of being `held` and `entered`."""
-    held = ", ".join(
-        f"gib_months * {c.storage_per_gib}D + read_gib * {c.retrieval_per_gib}D"
-        f" + (read_count * {c.per_10k_reads}D + present * {c.transitions_per_10k}D) / {READS_PER_PRICE}"
-        for c in classes
+    """Per prefix, its `current_dollars`, and by band and class the year's cost of being `held` and `entered`."""
+    rate = per_class("stored_as", lambda option: option.storage_per_gib)
+    priced = outlook.withColumns({"rate": rate, "unmoved": per_class("stored_as", _yearly_dollars)})
+    held, entered = [], []
+    for option in classes:
+        moves, fee = F.col("rate") > option.storage_per_gib, option.transitions_per_10k / READS_PER_PRICE
+        held.append(F.sum(F.when(moves, _yearly_dollars(option) + F.col("present") * fee).otherwise(F.col("unmoved"))))
+        entered.append(sum_or_zero(F.when(moves, F.col("entering") * fee)))
+    bands = priced.groupBy("prefix", "band").agg(
+        F.sum("unmoved").alias("unmoved"), F.array(*held).alias("held"), F.array(*entered).alias("entered")
     )
-    entered = ", ".join(f"entering * {c.transitions_per_10k}D / {READS_PER_PRICE}" for c in classes)
-    prices = F.expr(f"struct(band, array({held}) AS held, array({entered}) AS entered)")
-    prefixes = outlook.groupBy("prefix").agg(
-        F.sum(F.col("gib_months") * STANDARD.storage_per_gib).alias("standard_dollars"),
-        F.sort_array(F.collect_list(prices)).alias("bands"),
+    prefixes = bands.groupBy("prefix").agg(
+        F.sum("unmoved").alias("current_dollars"),
+        F.sort_array(F.collect_list(F.struct("band", "held", "entered"))).alias("bands"),
     )
-    return prefixes.select("prefix", "standard_dollars", "bands.held", "bands.entered")
+    return prefixes.select("prefix", "current_dollars", "bands.held", "bands.entered")
 
 
 def _best_schedules(prices: DataFrame, classes: Sequence[StorageClass]) -> DataFrame:
@@ -147,10 +166,10 @@ def _best_schedules(prices: DataFrame, classes: Sequence[StorageClass]) -> DataF
         for band in range(1, len(BAND_STARTS))
     )
     return (
-        prices.where(F.col("standard_dollars") > _RULE_PRICES[0])
+        prices.where(F.col("current_dollars") > _RULE_PRICES[0])
         .select("*", F.posexplode(options).alias("option", "schedule"))
         .withColumn("dollars", F.expr(cost))
-        .groupBy("prefix", "standard_dollars")
+        .groupBy("prefix", "current_dollars")
         .agg(F.min("dollars").alias("expected_dollars"), F.min_by("option", "dollars").alias("option"))
         .withColumn("schedule", F.get(options, "option"))
     )
@@ -159,7 +178,7 @@ def _best_schedules(prices: DataFrame, classes: Sequence[StorageClass]) -> DataF
 def best_rules_within(candidates: DataFrame, max_rules: int) -> DataFrame:
     """At most `max_rules` of the candidate prefixes, none inside another, with a `rule_id` by falling saving."""
     priced = candidates.withColumn("price", F.explode(F.lit(list(_RULE_PRICES))))
-    gains = priced.selectExpr("price", "prefix", "standard_dollars - expected_dollars - price AS gain")
+    gains = priced.selectExpr("price", "prefix", "current_dollars - expected_dollars - price AS gain")
     by_gain = Window.partitionBy("price").orderBy(F.desc("gain"), "prefix")
     answers = materialize(
         best_disjoint_prefixes(gains, by=["price"])
@@ -178,7 +197,7 @@ def lifecycle_policy_search(
     max_rules: int = MAX_RULES,
     classes: Sequence[StorageClass] = CLASSES,
 ) -> DataFrame:
-    """The policy, one row per transition of each rule. The dollar columns are the rule's, for the year.
+    """The policy, one row per transition of each rule. The dollars are its prefix's year, without and with it.
 
     `classes` runs from the standard class to the coldest allowed; pass `ONLINE_CLASSES` for data
     that must never wait for a restore.
@@ -196,7 +215,7 @@ def lifecycle_policy_search(
         F.get(F.lit(list(BAND_STARTS)), "band").alias("min_age_days"),
         F.lit(MIN_BILLED_BYTES).cast("bigint").alias("min_size"),
         F.get(F.lit([option.name for option in classes]), "position").alias("target_class"),
-        "standard_dollars",
+        "current_dollars",
         "expected_dollars",
     )
 

@@ -22,6 +22,8 @@ RULE_DOLLARS = 1.0
 
 
 class TieringPlan(NamedTuple):
+    """The chosen rules, and what each top prefix costs without and with them."""
+
     rules: DataFrame
     totals: DataFrame
 

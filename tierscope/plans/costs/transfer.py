@@ -18,6 +18,7 @@ NO_SITE = "(direct)"
 
 
 def is_outbound(inside_addresses: str = INSIDE_ADDRESSES) -> Column:
+    """Whether a request came from a known address that the pattern `inside_addresses` does not match."""
     return has_value("remoteip") & ~F.col("remoteip").rlike(inside_addresses)
 
 

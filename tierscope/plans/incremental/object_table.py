@@ -26,6 +26,7 @@ ROLLED_FORWARD = StoredTable("rolled_forward", "key string, size bigint, lastmod
 
 
 def merged_deliveries(store: Store) -> list[date]:
+    """The days whose deliveries are in the object table, in order."""
     return [date.fromisoformat(day) for day in store.notes.get("deliveries", [])]
 
 

@@ -55,6 +55,7 @@ def merge_log_files(store: Store, log: DataFrame) -> None:
 
 
 def read_daily_counts(store: Store) -> DataFrame:
+    """The stored reads per key and day, with the first and last of each day."""
     return store.read(READ_COUNTS).drop("week")
 
 

@@ -79,10 +79,10 @@ def read_spike_days(log: DataFrame, as_of: datetime, days: int = QUARTER_DAYS) -
 
 
 def aged_reads(objects: DataFrame, read_rows: DataFrame, skew_from: DataFrame | None = None) -> DataFrame:
-    """Each read made since its object's modification, with the object's `size` and `age_days` at the time."""
+    """Each read made since its object's modification, with the object's columns and its `age_days` at the time."""
     joined = salted_join(read_rows.select("key", "request_ts"), objects, ["key"], skew_from=skew_from)
     age = whole_days_between(F.col("lastmodified_ts"), F.col("request_ts"))
-    return joined.where("request_ts >= lastmodified_ts").select("key", "size", age.alias("age_days"))
+    return joined.where("request_ts >= lastmodified_ts").withColumn("age_days", age)
 
 
 def read_age_curve(inventory: DataFrame, log: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ USE_WITHIN_DAYS = 7
 def archive_restore_usage(log: DataFrame, as_of: datetime, use_within_days: int = USE_WITHIN_DAYS) -> DataFrame:
     """Per folder with a restore or a refused read: what its data being archived led to.
 
-    Restores of one key on one day count once, and those too recent to judge are not called unused.
+    Restores of one key on one day count once, and those whose time is not yet up are not called unused.
     `stranded_keys` had a read refused and were not restored on that day or since.
     """
     kinds = {

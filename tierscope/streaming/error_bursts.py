@@ -47,4 +47,5 @@ def start_error_bursts(log: DataFrame, store: Store, every: str | None = None) -
 
 
 def alerts(store: Store) -> DataFrame:
+    """The folders and windows in which most requests failed, given the records so far."""
     return store.read(ALERTS).drop("week")

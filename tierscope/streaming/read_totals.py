@@ -95,4 +95,5 @@ def start_hourly_reads(log: DataFrame, inventory: DataFrame, store: Store, every
 
 
 def hourly_reads(store: Store) -> DataFrame:
+    """Reads and bytes read per folder and hour, given the records so far."""
     return store.read(HOURLY_READS).drop("week")

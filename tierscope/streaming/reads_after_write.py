@@ -97,4 +97,5 @@ def start_reads_after_write(log: DataFrame, store: Store, every: str | None = No
 
 
 def writes_with_reads(store: Store) -> DataFrame:
+    """Every write so far, with the reads of its next 24 hours and the delay to the first of them."""
     return store.read(WRITES).drop("week")

@@ -86,4 +86,5 @@ def start_wakeups(log: DataFrame, store: Store, every: str | None = None) -> Str
 
 
 def wakeups(store: Store) -> DataFrame:
+    """The reads that ended an idle spell, given the records so far."""
     return store.read(WAKEUPS).drop("week")
