@@ -17,6 +17,7 @@ from tierscope.plans.costs import jobs
 from tierscope.plans.costs.monthly_bill import LINE_ITEMS, monthly_bill_estimate
 from tierscope.plans.costs.policy_search import BAND_STARTS, best_rules_within, lifecycle_policy_search
 from tierscope.plans.costs.tiering_plan import best_disjoint_prefixes
+from tierscope.sources.tables import Tables
 from tierscope.specifications import specifications
 
 
@@ -178,6 +179,29 @@ def test_limited_rules_save_nearly_as_much_as_the_best_subset(spark, max_rules):
     assert sum(map(saving.get, answer)) >= 0.95 * max(sum(map(saving.get, subset)) for subset in allowed)
 
 
+def test_a_policy_made_in_august_saves_money_in_september(spark, large_sample_dir):
+    tables = Tables(spark, large_sample_dir)
+    policy = lifecycle_policy_search(tables.inventory.where("delivery_date < '2025-09-01'"), tables.log, ago(30))
+    rules = steps_by_prefix(policy.collect())
+    by_name = {name: option for option in CLASSES for name in (option.name, option.listed_as)}
+    september = """
+        SELECT key, bytes, DATE '2025-09-15' - modified::DATE, storageclass, read_count
+        FROM listing JOIN object_months USING (key)
+        WHERE live AND delivery_date = '2025-08-31' AND bytes >= 131072 AND modified IS NOT NULL"""
+
+    def month_in(option, size: int, reads: int) -> float:
+        per_gib = option.storage_per_gib + reads * option.retrieval_per_gib
+        return size / GIB * per_gib + reads / 1e4 * option.per_10k_reads
+
+    unmoved = moved = 0.0
+    for key, size, age, listed_as, reads in sql_rows(large_sample_dir, september):
+        present = by_name.get(listed_as, CLASSES[0])
+        due = [by_name[name] for start in rules if key.startswith(start) for days, name in rules[start] if age >= days]
+        unmoved += month_in(present, size, reads)
+        moved += month_in(max([present, *due], key=CLASSES.index), size, reads)
+    assert moved < 0.9 * unmoved
+
+
 def test_a_policy_for_the_sample_tables_can_be_deployed(spark, large_sample_dir, tmp_path):
     policy = jobs.lifecycle_policy_search(spark, large_sample_dir, str(tmp_path)).collect()
     rules, by_name = steps_by_prefix(policy), {option.name: option for option in CLASSES}
