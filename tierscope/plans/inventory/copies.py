@@ -15,7 +15,7 @@ MIN_SIMILARITY_PERCENT = 80
 MIN_FOLDER_OBJECTS = 5
 
 # The folders that share a batch are paired in tiles of about this many by this many.
-_TILE_FOLDERS = 1_000
+TILE_FOLDERS = 1_000
 
 
 def duplicate_objects(inventory: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def _probes(holdings: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
 
 def _candidate_pairs(probes: DataFrame, percent: int) -> DataFrame:
     """The pairs of folders that share a probe and are close enough in size to be similar."""
-    tiles = F.ceil(F.col("holders") / _TILE_FOLDERS)
+    tiles = F.ceil(F.col("holders") / TILE_FOLDERS)
     own_tile, any_tile = F.pmod(F.xxhash64("folder"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
     smaller = probes.where("can_be_smaller").select(
         "batch", own_tile.alias("row"), any_tile.alias("column"), F.struct("folder", "objects").alias("smaller")
@@ -90,8 +90,11 @@ def _candidate_pairs(probes: DataFrame, percent: int) -> DataFrame:
     larger = probes.select(
         "batch", any_tile.alias("row"), own_tile.alias("column"), F.struct("folder", "objects").alias("larger")
     )
+    # A tile has few rows but many pairs. Given a number of tasks, Spark does not merge tiles by their bytes.
+    tile, tasks = ["batch", "row", "column"], probes.sparkSession.sparkContext.defaultParallelism
     return (
-        smaller.join(larger, ["batch", "row", "column"])
+        smaller.repartition(tasks, *tile)
+        .join(larger.repartition(tasks, *tile), tile)
         .where("(smaller.objects, smaller.folder) < (larger.objects, larger.folder)")
         .where(f"smaller.objects * 100 >= larger.objects * {percent}")
         .selectExpr("least(smaller, larger) AS a", "greatest(smaller, larger) AS b")
