@@ -85,10 +85,12 @@ def log_of(spark: SparkSession, *rows: dict) -> DataFrame:
 
 
 def add_file(data_dir: Path | str, table: str, rows: list[dict]) -> None:
-    """Add one more Parquet file to a table in a folder of tables."""
+    """Add one more Parquet file to a table in a folder of tables. It appears whole, as a stream needs it to."""
     folder = Path(data_dir, f"{table}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(table, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    name = f"part-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(_arrow(table, rows), folder / f"_{name}")
+    (folder / f"_{name}").rename(folder / name)
 
 
 def table_rows(data_dir: str, table: str) -> list[dict]:

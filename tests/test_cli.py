@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -66,6 +68,19 @@ def test_jobs_and_streams_run_over_loaded_tables(spark, raw_files):
     assert run("stream_prefix_storage").first().total_bytes == 500 * GIB
 
 
+def test_a_failed_delivery_can_be_loaded_again_but_a_finished_one_cannot(spark, raw_files):
+    load = f"load-listing --inventory {raw_files}/listing --no-header --date 2025-09-28 --tables {raw_files}".split()
+    damaged = raw_files / "listing" / "more.csv.gz"
+    damaged.write_text("not compressed at all")
+    with pytest.raises(Exception, match="more.csv.gz"):
+        main(load)
+    damaged.write_bytes(gzip.compress(b"main,a/y"))
+    main(load)
+    with pytest.raises(FileExistsError):
+        main(load)
+    assert spark.read.parquet(f"{raw_files}/object_inventory.parquet").count() == 2
+
+
 def test_run_passes_the_reporting_time_on(spark, tmp_path):
     add_file(tmp_path, "object_inventory", [listed("a/x")])
     add_file(tmp_path, "access_log", [logged("a/x", ago(3))])

@@ -10,8 +10,9 @@ from tests.rows import NOW, add_file, ago, listed, log_line, logged, table_rows
 from tests.stops import stopped_at_commit
 from tierscope.catalog import JOBS
 from tierscope.sources.store import Store
+from tierscope.sources.tables import Tables
 from tierscope.specifications import specifications
-from tierscope.streaming import jobs, log_ingest, wakeups
+from tierscope.streaming import error_bursts, jobs, log_ingest, wakeups
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 
@@ -62,6 +63,20 @@ def test_late_successes_make_an_alert_lapse(feed):
     assert feed(jobs.stream_error_bursts, *[logged("a/b/y", ago(3))] * 5).isEmpty()
 
 
+def test_a_running_stream_takes_in_files_as_they_arrive(spark, tmp_path):
+    failures, store = [logged("a/b/x", httpstatus="403")] * 3, Store(spark, tmp_path / "out")
+    add_file(tmp_path, "access_log", failures)
+    query = error_bursts.start_error_bursts(Tables(spark, tmp_path).stream("access_log"), store, every="1 second")
+    try:
+        query.processAllAvailable()
+        assert error_bursts.alerts(store).isEmpty()
+        add_file(tmp_path, "access_log", failures)
+        query.processAllAvailable()
+        assert [row.error_count for row in error_bursts.alerts(store).collect()] == [6, 6]
+    finally:
+        query.stop()
+
+
 def test_reads_and_writes_meet_across_the_end_of_a_week_in_either_order(feed):
     job, sunday, monday = jobs.stream_reads_after_write, ago(2, hours=1), ago(2, hours=-1)
     feed(job, logged("read first", monday), logged("written first", sunday, "REST.PUT.OBJECT"))
