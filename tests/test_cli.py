@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import gzip
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from tests.compare import assert_same_rows
 from tests.rows import GIB, add_file, ago, listed, log_line, logged
-from tierscope.catalog import JOBS
+from tierscope.catalog import JOBS, summary
 from tierscope.cli import main
 
 
@@ -30,6 +31,11 @@ def test_list_describes_every_job(capsys):
     assert list(described) == list(JOBS)
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in JOBS if f"- `{name}`: {summary(name)}" not in readme] == []
+
+
 def test_report_is_saved_but_never_over_an_existing_folder(spark, raw_files):
     arguments = f"report --inventory {raw_files}/listing --logs {raw_files}/logs --no-header --as-of 2025-10-01".split()
     arguments += ["--save", f"{raw_files}/out", "--format", "csv"]
