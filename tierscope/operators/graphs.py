@@ -5,6 +5,7 @@ Every pass ends in a table in the shared folder, so a lost executor costs one pa
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import count
 
@@ -13,9 +14,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierscope.operators.joins import lookup, salted_join
+from tierscope.operators.joins import lookup, rows_per_task, salted_join
 from tierscope.sources.workspace import materialize
 
+# A task takes this many edges for each row of its allowance: larger shares contract more in a pass.
+_EDGES_PER_ROW = 4
+
 
 def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
     """For the edges that each task is given: every `node` with the `root` of its component among them.
@@ -40,28 +44,36 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
         roots = nodes.iloc[root]
         yield pd.DataFrame({"node": nodes["node"].values, "root": roots["node"].values, "rank": roots["rank"].values})
 
+    kind = edges.schema["a"].dataType.simpleString()
     ranked = edges.select("a", "b", *[F.xxhash64(F.lit(seed), end).alias(f"rank_{end}") for end in "ab"])
-    return ranked.mapInPandas(find_roots, "node string, root string, rank bigint")
+    return ranked.mapInPandas(find_roots, f"node {kind}, root {kind}, rank bigint")
+
+
+def edge_tasks(edges: DataFrame) -> int:
+    """The number of tasks that leaves each with no more edges than it can hold in memory."""
+    return max(1, math.ceil(edges.count() / (rows_per_task(edges) * _EDGES_PER_ROW)))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every `node` of the undirected edges `a`-`b`, with a `component`: some node that all its peers share.
 
-    Each pass spreads the distinct edges evenly over tasks, whatever a node's degree, and each task
-    contracts its share. A node that ends up with several roots ties those roots together, and these
-    ties are the smaller graph of the next pass.
+    Each pass counts the distinct edges and deals them out in equal, bounded shares, whatever a node's
+    degree, and each task contracts its share. A node that ends up with several roots ties those roots
+    together, and these ties are the smaller graph of the next pass, until one share holds them all.
     """
-    passes = []
+    edges, passes = materialize(edges.select("a", "b").distinct()), []
     for seed in count():
+        tasks = edge_tasks(edges)
+        roots = _local_roots(edges.repartition(tasks), seed)
+        if tasks == 1:
+            break
         # A node has at most one root per task.
         lowest_root = F.min(F.struct("rank", "root")).over(Window.partitionBy("node"))["root"]
-        roots = materialize(_local_roots(edges.distinct(), seed).select("node", "root", lowest_root.alias("component")))
+        roots = materialize(roots.select("node", "root", lowest_root.alias("component")))
         passes.append(roots.where("root = component").select("node", "component").distinct())
-        edges = roots.where("root <> component").selectExpr("root AS a", "component AS b")
-        if edges.isEmpty():
-            break
+        edges = roots.where("root <> component").selectExpr("root AS a", "component AS b").distinct()
 
-    labels = passes.pop()
+    labels = materialize(roots.selectExpr("node", "root AS component"))
     for earlier in reversed(passes):
         later = labels.selectExpr("node AS component", "component AS final")
         relabelled = salted_join(earlier, later, ["component"], "left")

@@ -20,6 +20,7 @@ BROADCAST_ROWS_SETTING = "spark.tierscope.broadcastRows"
 DEFAULT_ROWS_PER_TASK = 50_000
 # Keys are at most 1 KiB long, which bounds a broadcast of this many rows at about 100 MiB.
 DEFAULT_BROADCAST_ROWS = 100_000
+_KEY_BYTES = 1_024
 
 # At most this many keys are split, each into at most this many slices. Any other key has under 0.1% of the rows.
 _MAX_SPLITS = 1_000
@@ -30,14 +31,28 @@ def _setting(rows: DataFrame, name: str, default: int) -> int:
     return int(rows.sparkSession.conf.get(name, str(default)))
 
 
+def rows_per_task(rows: DataFrame) -> int:
+    """How many rows of one key a task should get, as the session of `rows` has it."""
+    return _setting(rows, ROWS_PER_TASK_SETTING, DEFAULT_ROWS_PER_TASK)
+
+
+def fits_broadcast(table: DataFrame, row_count: int, row_bytes: int = _KEY_BYTES) -> bool:
+    """Whether so many rows of at most `row_bytes` each stay within the session's limit for a broadcast."""
+    return row_count * row_bytes <= _setting(table, BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS) * _KEY_BYTES
+
+
+def broadcast_if_small(table: DataFrame, row_bytes: int = _KEY_BYTES) -> DataFrame:
+    """A stored table, marked for broadcast if a count shows that it fits, and otherwise left to a shuffle join."""
+    return F.broadcast(table) if fits_broadcast(table, table.count(), row_bytes) else table
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """The hash of each key with more rows than a task should get, and the number of slices that it needs.
 
     The estimate comes from a sample. It decides only how work is spread, never what a job returns.
     """
-    rows_per_task = _setting(rows, ROWS_PER_TASK_SETTING, DEFAULT_ROWS_PER_TASK)
-    fraction = min(1.0, _SAMPLED_PER_TASK / rows_per_task)
-    sampled_per_task = rows_per_task * fraction
+    fraction = min(1.0, _SAMPLED_PER_TASK / rows_per_task(rows))
+    sampled_per_task = rows_per_task(rows) * fraction
     counts = rows.select(*on).sample(fraction, seed=0).groupBy(F.xxhash64(*on).alias("hash")).count()
     hot = counts.where(F.col("count") > sampled_per_task).orderBy(F.desc("count")).limit(_MAX_SPLITS)
     return {key: min(math.ceil(count / sampled_per_task), _MAX_SPLITS) for key, count in hot.collect()}
@@ -80,11 +95,12 @@ def lookup(
     """Join `rows` to a table of narrow rows that is usually, but not always, small.
 
     The table is counted, unless the caller knows that it has at most `max_rows`. If it is small it
-    is broadcast and `rows` stream past it unshuffled; otherwise the join is a salted one.
+    is broadcast and `rows` stream past it unshuffled; otherwise the join is a salted one, which
+    first samples the key columns of `rows`.
     """
     if max_rows is None:
         table = materialize(table)
         max_rows = table.count()
-    if max_rows <= _setting(rows, BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS):
+    if fits_broadcast(rows, max_rows):
         return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(materialize(rows), table, on, how)
+    return salted_join(rows, table, on, how)
