@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -65,6 +66,13 @@ class Element:
     def holds(self, other: Element | None) -> bool:
         return other is not None and self.number <= other.number <= self.last
 
+    def nearest(self, fits: Callable[[Element], bool]) -> Element:
+        """This element or its nearest ancestor that `fits`, or else the root."""
+        element = self
+        while element.parent and not fits(element):
+            element = element.parent
+        return element
+
 
 @dataclass(slots=True)
 class Block:
@@ -75,6 +83,10 @@ class Block:
     link_share: float
 
 
+def _is_section(element: Element) -> bool:
+    return element.tag not in _TEXT_TAGS and element.region != "header"
+
+
 def _region(tag: str, attributes: dict[str, str | None]) -> str | None:
     if not attributes:
         return _REGION_OF.get(tag) if tag != "body" else None
@@ -171,14 +183,19 @@ class Page(HTMLParser):
     def _headline_and_core(self) -> tuple[Element | None, Element]:
         """The page's main heading, and the container with the most running text, near that heading if possible."""
         margins = self._surroundings()
-        headings = [block for block in self.blocks if block.element.tag == "h1"]
-        in_open = [block for block in headings if margins[block.element.number][0] is None and block.link_share < 1]
-        headline = (in_open or headings[-1:])[0].element if headings else None
-        margins = self._surroundings(headline)
+        # A site's name in its header is no headline, unless that header lies in the content.
+        headings = [
+            (margin is not None, block.link_share == 1, block.element)
+            for block in self.blocks
+            for margin, inherited in [margins[block.element.number]]
+            if block.element.tag == "h1" and (margin != "header" or "region:content" in inherited)
+        ]
+        headline = min(headings, key=lambda heading: heading[:2])[2] if headings else None
+        margins, headed = self._surroundings(headline), headline and headline.nearest(_is_section)
         weight: Counter[Element] = Counter()
         for block in self.blocks:
             home = block.element.container
-            trust = 0.001 if margins[home.number][0] else 10 if headline and headline.container.holds(home) else 1
+            trust = 0.001 if margins[home.number][0] else 10 if headed and headed.holds(home) else 1
             weight[home] += len(block.text) * (1 - block.link_share) * trust
             weight[home.parent or home] += len(block.text) * (1 - block.link_share) * trust / 2
         return headline, max(weight, key=weight.get)
@@ -189,9 +206,10 @@ class Page(HTMLParser):
             return [], []
         headline, core = self._headline_and_core()
         surroundings = self._surroundings(core)
-        story = core
-        while headline and not story.holds(headline):
-            story = story.parent
+        # Around the core lie the story, which also holds the headline, and the frame, which is named as content.
+        story = core.nearest(lambda element: headline is None or element.holds(headline))
+        frame = core.nearest(lambda element: element.region == "content")
+        headed = headline and headline.nearest(_is_section)
         features, relations, before = [], [], self._elements[0]
         for block in self.blocks:
             element, home = block.element, block.element.container
@@ -211,6 +229,9 @@ class Page(HTMLParser):
                     f"place_and_tag:{place},{element.tag}",
                     f"place_and_region:{place},{margin or home.region}",
                     f"headline:{to_headline}",
+                    f"beside_headline:{headed and headed.holds(element)},{headed and headed.holds(core)}",
+                    f"frame:{frame.tag},{frame.holds(element)},{margin is not None}",
+                    f"beside_core:{home is not core and home.parent is core.parent},{home.tag}",
                     f"links:{links}",
                     f"links_and_tag:{links},{element.tag}",
                     f"length:{bisect_left(_LENGTH_BINS, len(block.text))}",
