@@ -49,7 +49,7 @@ OPERATORS = {
 
 
 @pytest.fixture(scope="module")
-def results(request, spark):
+def outcomes(request, spark):
     """The selected operators on both tables, started side by side: jobs this small spend their time being planned."""
 
     def run(name: str, rows: list) -> tuple:
@@ -58,14 +58,14 @@ def results(request, spark):
         result = operator(table(spark.newSession(), rows, DOCUMENTS).select("*", *extra))
         return result.dtypes, result.collect()
 
-    selected = {test.callspec.params["name"] for test in request.session.items if "results" in test.fixturenames}
+    selected = {test.callspec.params["name"] for test in request.session.items if "outcomes" in test.fixturenames}
     with ThreadPoolExecutor(max_workers=5) as pool:
         yield {(name, bool(rows)): pool.submit(run, name, rows) for name in selected for rows in (ROWS, [])}
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_every_odd_row_comes_back_with_its_other_columns(results, name):
-    (types, rows), (_, column, expected) = results[name, True].result(), OPERATORS[name]
+def test_every_odd_row_comes_back_with_its_other_columns(outcomes, name):
+    (types, rows), (_, column, expected) = outcomes[name, True].result(), OPERATORS[name]
     width = len(DOCUMENTS) + len(CLASHING)
     assert Counter(row[:width] for row in rows) == Counter((*row, *["untouched"] * len(CLASHING)) for row in ROWS)
     assert [name.lower() for name, _ in types].count(column) == 1
@@ -75,8 +75,8 @@ def test_every_odd_row_comes_back_with_its_other_columns(results, name):
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_an_empty_table_gives_no_rows_and_the_same_columns(results, name):
-    assert results[name, False].result() == (results[name, True].result()[0], [])
+def test_an_empty_table_gives_no_rows_and_the_same_columns(outcomes, name):
+    assert outcomes[name, False].result() == (outcomes[name, True].result()[0], [])
 
 
 def test_extraction_replaces_a_text_column_and_accepts_no_pages(spark):

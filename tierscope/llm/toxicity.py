@@ -39,7 +39,7 @@ class Features:
 
     bits: int = 21
     unit_words: int = 100
-    pair_scale: float = 0.3
+    pair_scale: float = 0.8
 
     @property
     def slots(self) -> int:
