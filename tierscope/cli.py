@@ -12,16 +12,19 @@ from tierscope import catalog
 from tierscope.functions.prices import MIN_REPORTED_DOLLARS
 from tierscope.functions.times import in_utc
 from tierscope.plans.quality.validation import validate_log_lines
+from tierscope.plans.report.catalog_views import register_views
 from tierscope.plans.report.cost_report import REPORT_LOG_COLUMNS, prefix_cost_report
 from tierscope.session import build_session
 from tierscope.sources.access_logs import read_access_logs
-from tierscope.sources.inventory_csv import read_inventory
+from tierscope.sources.inventory_csv import CsvDialect, read_inventory
 from tierscope.sources.loading import load_delivery, load_new_logs
 from tierscope.sources.text_files import read_numbered_lines
 from tierscope.streaming.log_ingest import ingest_folder
 
 # Results with more columns than this are shown one field per line.
 _WIDE_RESULT = 12
+# Options of `run` that go to the jobs that take them.
+_JOB_OPTIONS = ("output_dir", "max_rules", "moment")
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:
@@ -31,15 +34,24 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
         result.show(truncate=False, vertical=len(result.columns) > _WIDE_RESULT)
 
 
+def _csv_format(options: Namespace) -> dict:
+    return {"header": not options.no_header, "dialect": CsvDialect(options.separator, options.quote, options.escape)}
+
+
+def _register(spark: SparkSession, options: Namespace) -> None:
+    spark.catalog.setCurrentDatabase(options.database)
+    register_views(spark, options.inventory, options.logs, **_csv_format(options))
+
+
 def _report(spark: SparkSession, options: Namespace) -> None:
-    inventory = read_inventory(spark, options.inventory, header=not options.no_header)
+    inventory = read_inventory(spark, options.inventory, **_csv_format(options))
     log = read_access_logs(spark, options.logs, columns=REPORT_LOG_COLUMNS)
     report = prefix_cost_report(inventory, log, options.as_of, min_dollars=options.min_dollars, strict=options.strict)
     _deliver(report, options)
 
 
 def _load_listing(spark: SparkSession, options: Namespace) -> None:
-    load_delivery(spark, options.inventory, options.tables, options.date, header=not options.no_header)
+    load_delivery(spark, options.inventory, options.tables, options.date, **_csv_format(options))
 
 
 def _load_logs(spark: SparkSession, options: Namespace) -> None:
@@ -55,8 +67,9 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
 
 
 def _run(spark: SparkSession, options: Namespace) -> None:
-    offered = {"as_of": options.as_of or in_utc(datetime.now(timezone.utc).date()), "output_dir": options.output_dir}
-    taken = {name: value for name, value in offered.items() if catalog.takes(options.job, name)}
+    offered = {name: getattr(options, name) for name in _JOB_OPTIONS}
+    offered["as_of"] = options.as_of or in_utc(datetime.now(timezone.utc).date())
+    taken = {name: value for name, value in offered.items() if value is not None and catalog.takes(options.job, name)}
     _deliver(catalog.JOBS[options.job](spark, options.tables, **taken), options)
 
 
@@ -71,6 +84,8 @@ def _parser() -> ArgumentParser:
     listing, logs, tables, result = (ArgumentParser(add_help=False) for _ in range(4))
     listing.add_argument("--inventory", metavar="DIR", required=True, help="folder of listing CSV files")
     listing.add_argument("--no-header", action="store_true", help="line 1 of each CSV file is data")
+    for name, default in vars(CsvDialect()).items():
+        listing.add_argument(f"--{name}", default=default, metavar="CHAR", help=f"of the CSV files (default: {default})")
     logs.add_argument("--logs", metavar="DIR", required=True, help="folder of access log files")
     tables.add_argument("--tables", metavar="DIR", required=True, help="folder that holds <table>.parquet")
     result.add_argument("--save", metavar="DIR", help="write the result to this new folder instead of showing its head")
@@ -91,10 +106,15 @@ def _parser() -> ArgumentParser:
     report.add_argument("--min-dollars", type=float, default=MIN_REPORTED_DOLLARS, help="least monthly cost to report")
     report.add_argument("--strict", action="store_true", help="stop at an invalid size or time")
 
+    register = command("register", _register, "lasting SQL views of raw files and of the report", listing, logs)
+    register.add_argument("--database", default="default", help="where in the session's catalog to create them")
+
     run = command("run", _run, "a named job, over a folder of tables", tables, result)
     run.add_argument("job", choices=catalog.JOBS, metavar="JOB", help="see `tierscope list`")
     run.add_argument("--as-of", type=_moment, help="ISO time to look back from (default: the last midnight, UTC)")
     run.add_argument("--output-dir", metavar="DIR", help="where a job that writes keeps its tables")
+    run.add_argument("--max-rules", type=int, help="most rules per bucket, for the policy search")
+    run.add_argument("--moment", type=_moment, help="ISO time to go back to, for the restore plan")
 
     load = command("load-listing", _load_listing, "add one listing delivery to a folder of tables", listing, tables)
     load.add_argument("--date", type=date.fromisoformat, required=True, help="day on which the listing was taken")

@@ -7,6 +7,24 @@ classes (class_order, storage_class, listed_as, storage_rate, retrieval_rate, re
            (4, 'glacier_flexible_retrieval', 'GLACIER', 0.00376, 0.01, 0.51),
            (5, 'glacier_deep_archive', 'DEEP_ARCHIVE', 0.00128, 0.02, 1.01)
 ),
+-- All seven classes as they are billed: the default terms, or those of `class_terms` where it gives any.
+tariffs AS (
+    SELECT storage_class, listed_as, restore_rate::DOUBLE AS restore_rate,
+           coalesce(storage_per_gib, storage) AS storage_rate, coalesce(retrieval_per_gib, retrieval) AS retrieval_rate,
+           coalesce(per_10k_reads, request) AS request_rate, coalesce(per_10k_writes, 0.05) AS write_rate,
+           coalesce(per_10k_transitions, move) AS move_rate, coalesce(min_stay_days, stay) AS min_days,
+           coalesce(min_billed_bytes, least_size) AS min_bytes
+    FROM (VALUES ('standard', 'STANDARD', 0.022, 0, 0, 0, 0, 0, 0),
+                 ('standard_ia', 'STANDARD_IA', 0.0128, 0.01, 0.01, 0, 0.1, 30, 131072),
+                 ('glacier_instant_retrieval', 'GLACIER_IR', 0.0041, 0.03, 0.1, 0, 0.2, 90, 131072),
+                 ('glacier_flexible_retrieval', 'GLACIER', 0.00376, 0.01, 0.01, 0.5, 0.3, 90, 0),
+                 ('glacier_deep_archive', 'DEEP_ARCHIVE', 0.00128, 0.02, 0.01, 1, 0.5, 180, 0),
+                 ('intelligent_tiering', 'INTELLIGENT_TIERING', 0.02, 0, 0, 0, 0.1, 0, 0),
+                 ('onezone_ia', 'ONEZONE_IA', 0.01, 0.01, 0.01, 0, 0.1, 30, 131072)
+         ) AS usual (storage_class, listed_as, storage, retrieval, request, restore_rate, move, stay, least_size)
+         LEFT JOIN class_terms ON storageclass = listed_as
+),
+transfer_rate AS (SELECT coalesce(max(transfer_per_gib), 0.09) FROM class_terms WHERE storageclass = 'STANDARD'),
 windows AS (
     SELECT window_days, TIMESTAMP '2025-10-01' - to_days(window_days) AS window_start
     FROM unnest([1, 7, 14, 21, 30, 60, 90]) AS days (window_days)
@@ -76,6 +94,25 @@ key_requests AS (SELECT * FROM requests WHERE ts IS NOT NULL AND key NOT IN ('',
 key_reads AS (SELECT * FROM reads WHERE ts IS NOT NULL AND key <> '-'),
 object_reads AS (SELECT reads.*, size, lastmodified_ts FROM reads JOIN objects USING (key)),
 
+-- Each log record once, under its decoded key unless a listing has the key as it is logged.
+decoded_keys AS (
+    SELECT key, TRY(url_decode(key)) AS meant
+    FROM (SELECT key FROM access_log WHERE contains(key, '%') EXCEPT SELECT key FROM object_inventory)
+    WHERE regexp_full_match(key, '([^%]|%[[:xdigit:]]{2})*')
+),
+real_requests AS (
+    SELECT * EXCLUDE (meant) REPLACE (coalesce(meant, key) AS key), bucket_name AS bucket
+    FROM (SELECT DISTINCT * EXCLUDE (log_file) FROM requests) LEFT JOIN decoded_keys USING (key)
+),
+billable_requests AS (
+    SELECT *, CASE WHEN bytessent > 0 AND remoteip NOT IN ('', '-', '::1') AND NOT regexp_matches(
+                       lower(remoteip), '^((10|127|192\.168|172\.(1[6-9]|2\d|30|31))\.|f[cd][[:xdigit:]]{2}:)')
+                   THEN bytessent END AS outbound_bytes
+    FROM real_requests
+    WHERE ts >= TIMESTAMP '2025-09-01' AND ts < TIMESTAMP '2025-10-01'
+      AND NOT regexp_full_match(coalesce(httpstatus, ''), '5\d\d')
+),
+
 -- Every key of either table with its folder, and with each prefix that it lies under.
 key_paths AS (
     SELECT key, segments, len(segments) AS segment_count,
@@ -83,7 +120,7 @@ key_paths AS (
            list_aggregate(segments[:least(greatest(len(segments) - 1, 1), 2)], 'string_agg', '/') AS folder
     FROM (
         SELECT key, string_split(key, '/') AS segments
-        FROM (SELECT key FROM object_inventory UNION SELECT key FROM access_log)
+        FROM (SELECT key FROM object_inventory UNION SELECT key FROM access_log UNION SELECT meant FROM decoded_keys)
         WHERE key IS NOT NULL
     )
 ),

@@ -37,21 +37,34 @@ _UTF8_ESCAPES = "|".join(
 _DECODABLE = rf"(?i)^(?:[^%]++|{_UTF8_ESCAPES})*+\z"
 
 
+def text_sql(text: str) -> str:
+    """Any text as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def unsigned_number_sql(column: str) -> str:
+    return rf"IF({column} RLIKE r'^[0-9]{{1,18}}\z', CAST({column} AS BIGINT), NULL)"
+
+
 def unsigned_number(column: str) -> Column:
     """A size or a duration: 1 to 18 digits and nothing else."""
-    return F.expr(rf"IF({column} RLIKE r'^[0-9]{{1,18}}\z', CAST({column} AS BIGINT), NULL)")
+    return F.expr(unsigned_number_sql(column))
 
 
-def signed_number(text: Column) -> Column:
-    """A whole number with an optional sign that fits 64 bits."""
-    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("bigint"))
+def signed_number_sql(text: str) -> str:
+    """SQL for a whole number with an optional sign that fits 64 bits."""
+    return rf"IF({text} RLIKE r'^[+-]?[0-9]+\z', try_cast({text} AS BIGINT), NULL)"
 
 
 def modification_time(column: str = "lastmodifieddate") -> Column:
     """An ISO 8601 time with `Z` or an offset, such as `2025-07-01T08:30:00.000Z`, moved to UTC."""
+    return F.expr(modification_time_sql(column))
+
+
+def modification_time_sql(column: str = "lastmodifieddate") -> str:
     shifted = f"timestampadd(MICROSECOND, unix_micros(try_cast({column} AS TIMESTAMP_LTZ)), {EPOCH_SQL})"
     in_utc = f"IF(endswith({column}, 'Z'), try_cast({column} AS TIMESTAMP_NTZ), {shifted})"
-    return F.expr(f"IF({column} RLIKE r'{_ISO_TIME}', {in_utc}, NULL)")
+    return f"IF({column} RLIKE r'{_ISO_TIME}', {in_utc}, NULL)"
 
 
 def _time_from_pieces(year: str, month_name: str, day: str, clock: str) -> str:
@@ -67,6 +80,10 @@ def request_time(column: str = "requestdatetime") -> Column:
     This is the costliest step of a pass over the log. Nearly all times are padded like the example
     and are cut at fixed positions, at little over half the cost of looking for the separators.
     """
+    return F.expr(request_time_sql(column))
+
+
+def request_time_sql(column: str = "requestdatetime") -> str:
     padded = _time_from_pieces(
         year=f"substr({column}, 8, 4)",
         month_name=f"substr({column}, 4, 3)",
@@ -79,7 +96,7 @@ def request_time(column: str = "requestdatetime") -> Column:
         day=f"substring_index({column}, '/', 1)",
         clock=f"substr(left({column}, length({column}) - 6), instr({column}, ':') + 1)",
     )
-    return F.expr(
+    return (
         f"CASE WHEN {column} RLIKE r'{_PADDED_REQUEST_TIME}' THEN {padded}"
         f" WHEN {column} RLIKE r'{_REQUEST_TIME}' THEN {unpadded} END"
     )

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,8 +14,8 @@ READS_PER_PRICE = 10_000
 # Prefixes that cost less than this a month in the standard class are left out of the report.
 MIN_REPORTED_DOLLARS = 10.0
 
-# Dollars per GiB sent out of the network, whatever the class.
-OUTBOUND_PER_GIB = 0.09
+# Bytes sent to these addresses, the private and loopback ranges, stay inside the network.
+INSIDE_ADDRESSES = r"(?i)^(10\.|127\.|192\.168\.|172\.(1[6-9]|2[0-9]|3[01])\.|f[cd][0-9a-f]{2}:|::1$)"
 
 
 def gib(size: Column | str) -> Column:
@@ -36,6 +36,7 @@ class StorageClass:
     transitions_per_10k: float = 0.0
     min_stay_days: int = 0
     min_billed_bytes: int = 0
+    writes_per_10k: float = 0.05
 
     @property
     def online(self) -> bool:
@@ -49,6 +50,10 @@ class StorageClass:
     def storage_dollars(self, size: Column | str) -> Column:
         return gib(size) * self.storage_per_gib
 
+    def billed_storage_dollars(self, size: Column | str) -> Column:
+        """A month of storing one object, which is billed at no less than the minimum size."""
+        return self.storage_dollars(F.greatest(size, F.lit(self.min_billed_bytes)))
+
     def read_dollars(self, read_count: Column, read_bytes: Column) -> Column:
         return gib(read_bytes) * self.retrieval_per_gib + read_count / float(READS_PER_PRICE) * self.per_10k_reads
 
@@ -108,6 +113,63 @@ CLASSES = (STANDARD, STANDARD_IA, INSTANT_RETRIEVAL, FLEXIBLE_RETRIEVAL, DEEP_AR
 COLD_CLASSES = CLASSES[1:]
 ONLINE_CLASSES = tuple(option for option in CLASSES if option.online)
 
+# Two more classes that listings show. Objects in them are billed, but nothing is advised to move there.
+INTELLIGENT_TIERING = StorageClass(
+    "intelligent_tiering", "INTELLIGENT_TIERING", storage_per_gib=0.02, transitions_per_10k=0.1
+)
+ONEZONE_IA = replace(STANDARD_IA, name="onezone_ia", listed_as="ONEZONE_IA", storage_per_gib=0.01)
+LISTED_CLASSES = (*CLASSES, INTELLIGENT_TIERING, ONEZONE_IA)
+
+# The columns of the table `class_terms`, and the fields of a class that they set.
+_TERM_FIELDS = {
+    "per_10k_transitions": "transitions_per_10k",
+    "min_billed_bytes": "min_billed_bytes",
+    "min_stay_days": "min_stay_days",
+    "per_10k_writes": "writes_per_10k",
+    "storage_per_gib": "storage_per_gib",
+    "retrieval_per_gib": "retrieval_per_gib",
+    "per_10k_reads": "requests_per_10k",
+}
+
+
+@dataclass(frozen=True)
+class Tariff:
+    """All that a bill depends on. The first class is the standard one, and deletes are free."""
+
+    classes: tuple[StorageClass, ...] = LISTED_CLASSES
+    standard_reads_per_10k: float = 0.004
+    outbound_per_gib: float = 0.09
+    inside_addresses: str = INSIDE_ADDRESSES
+
+    def with_terms(self, class_terms: Iterable[Mapping]) -> Tariff:
+        """This tariff with every value that rows of `class_terms` give. The standard class's sets the transfer price."""
+        given = {row["storageclass"]: {k: v for k, v in row.items() if v is not None} for row in class_terms}
+
+        def amended(option: StorageClass) -> StorageClass:
+            terms = given.get(option.listed_as, {})
+            return replace(option, **{field: terms[name] for name, field in _TERM_FIELDS.items() if name in terms})
+
+        outbound = given.get(STANDARD.listed_as, {}).get("transfer_per_gib", self.outbound_per_gib)
+        return replace(self, classes=tuple(map(amended, self.classes)), outbound_per_gib=outbound)
+
+    def priced(self, classes: Sequence[StorageClass]) -> tuple[StorageClass, ...]:
+        """These classes as this tariff has them."""
+        by_name = {option.name: option for option in self.classes}
+        return tuple(by_name.get(option.name, option) for option in classes)
+
+    def of_class(self, value: Callable[[StorageClass], Column | float | bool]) -> Column:
+        """`value` for the class in `storageclass`, or for the standard class if it is none of the tariff's."""
+        return F.coalesce(per_class("storageclass", value, self.classes, listed=True), F.lit(value(self.classes[0])))
+
+
+DEFAULT_TARIFF = Tariff()
+
+
+def known_class() -> Column:
+    """A listing row's `storageclass`, or null if it is not the exact name of one."""
+    names = [option.listed_as for option in LISTED_CLASSES]
+    return F.when(F.col("storageclass").isin(names), F.col("storageclass")).alias("storageclass")
+
 
 def is_costly(size: Column | str, min_dollars: float = MIN_REPORTED_DOLLARS) -> Column:
     """Whether this many bytes cost enough in the standard class to be reported."""

@@ -57,7 +57,11 @@ def within(column: str, as_of: datetime | None, days: int) -> Column:
 
     Without `as_of` it looks back from the moment at which a query runs.
     """
-    return F.expr(f"{column} >= {_NOW_SQL if as_of is None else moment_sql(as_of)} - INTERVAL '{days}' DAY")
+    return F.expr(within_sql(column, as_of, days))
+
+
+def within_sql(column: str, as_of: datetime | None, days: int) -> str:
+    return f"{column} >= {_NOW_SQL if as_of is None else moment_sql(as_of)} - INTERVAL '{days}' DAY"
 
 
 def interval_days(days: int) -> Column:

@@ -1,26 +1,60 @@
-"""Folding new partial results into a stored table that is divided by time."""
+"""Bringing a batch together with a stored table, at a cost that follows the batch."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tierscope.sources.store import Change, StoredTable, partitions_of
+from tierscope.operators.joins import broadcast_if_small
+from tierscope.sources.store import Change, Store, StoredTable, partitions_of
 from tierscope.sources.workspace import materialized
 
+# State that is kept per key lies in this many partitions. A store must keep the number that it began with.
+KEY_PARTS = 16
+
+
+def key_part() -> Column:
+    """The partition of a row's `key`."""
+    return F.pmod(F.xxhash64("key"), F.lit(KEY_PARTS)).cast("int")
+
+
+def summed(*measures: str) -> Callable[[DataFrame], DataFrame]:
+    """A `combine` that adds `measures` up by all other columns, and drops rows in which all of them cancel out."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy(*rows.drop(*measures).columns).agg(*[F.sum(name).alias(name) for name in measures])
+        return totals.where(" OR ".join(f"{name} <> 0" for name in measures))
+
+    return combine
+
+
+def stored_rows_of(
+    store: Store, table: StoredTable, batch: DataFrame, on: Sequence[str], partitions: Collection | None = None
+) -> DataFrame:
+    """The table's rows, as written, that agree `on` some columns with a row of the materialized `batch`.
+
+    Only `partitions` are read, by default the batch's own. A small batch is broadcast, so the other rows
+    are dropped where they are read. A large one is worth the shuffle that it then takes.
+    """
+    if not store.folders(table):
+        return store.read_as_written(table)
+    stored = store.read_as_written(table, partitions_of(table, batch) if partitions is None else partitions)
+    return stored.join(broadcast_if_small(batch.select(*on)), list(on), "semi")
+
 
 def merge_partitions(
     change: Change, table: StoredTable, arrived: DataFrame, combine: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, list | None]:
-    """Merge `arrived` into the partitions it falls in, and return their new rows and their values.
+) -> None:
+    """Merge `arrived` into the partitions it falls in by rewriting them, which suits a few large batches a day.
 
     `combine` reduces stored and arrived rows together to one row per key; `arrived` is already so
     reduced. Other partitions are neither read nor written, so the cost follows the new data.
     """
     if not change.store.folders(table):
-        return change.append(table, arrived), None
+        change.append(table, arrived)
+        return
     with materialized(arrived) as batch:
         touched = partitions_of(table, batch)
-        merged = combine(change.store.read(table, touched).unionByName(batch))
-        return change.replace(table, merged, touched), touched
+        change.replace(table, combine(change.store.read(table, touched).unionByName(batch)), touched)

@@ -14,11 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierscope.functions.parsing import modification_time, or_fail, unsigned_number
+from tierscope.functions.prices import known_class
+
+IS_LIVE_SQL = "islatest = 'true' AND isdeletemarker = 'false'"
+VERSION_SQL = "struct(lastmodified_ts, IF(lastmodified_ts IS NULL, NULL, size) AS size)"
 
 
 def is_live() -> Column:
     """Whether a listing row is the latest version of its key and no delete marker. Flags compare exactly."""
-    return F.expr("islatest = 'true' AND isdeletemarker = 'false'")
+    return F.expr(IS_LIVE_SQL)
 
 
 def keyed_rows(inventory: DataFrame, *, strict: bool = False) -> DataFrame:
@@ -43,7 +47,7 @@ def version() -> Column:
     Structs compare field by field with nulls first, so `max` needs no window and combines on the
     map side, however many rows a key has. A size without a time says nothing and is dropped.
     """
-    return F.expr("struct(lastmodified_ts, IF(lastmodified_ts IS NULL, NULL, size) AS size)")
+    return F.expr(VERSION_SQL)
 
 
 def newest_per_key(rows: DataFrame, *also: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -82,6 +86,13 @@ def latest_delivery(inventory: DataFrame) -> DataFrame:
     return delivery(inventory, latest_delivery_date(inventory))
 
 
+def stored_objects(inventory: DataFrame) -> DataFrame:
+    """What each `bucket` holds now: the newest delivery's objects of known size, with their `storageclass` or null."""
+    rows = live_rows(latest_delivery(inventory).where("bucket IS NOT NULL"))
+    of_newest = F.max(F.struct(version(), known_class()))["storageclass"].alias("storageclass")
+    return newest_per_key(rows, of_newest, by=["bucket"]).where("size IS NOT NULL")
+
+
 def version_events(inventory: DataFrame) -> DataFrame:
     """Every dated version and delete marker, latest or not, with repeats.
 

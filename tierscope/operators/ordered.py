@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tierscope.functions.numbers import ceil_percent, or_zero
 from tierscope.functions.times import hour_of
+from tierscope.sources.workspace import materialize
 
 _BLOCKS_PER_LOG_UNIT = 2_048
 
@@ -56,6 +57,25 @@ def running_totals(
     )
 
 
+def sums_before(rows: DataFrame, group: Sequence[str], order: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    """Add `<weight>_before`, its sum over the group's earlier rows, for an `order` of any type. Ties fall either way.
+
+    The blocks are the ranges of a sort, whose borders Spark finds from a sample. No group column is null.
+    """
+    ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("_block", F.spark_partition_id()))
+    block = [*group, "_block"]
+
+    def before(window: Window, suffix: str) -> dict[str, Column]:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return {f"_{name}_{suffix}": or_zero(F.sum(name).over(earlier)) for name in weights}
+
+    totals = ranged.groupBy(*block).agg(*[F.sum(name).alias(name) for name in weights])
+    offsets = totals.withColumns(before(Window.partitionBy(*group).orderBy("_block"), "offset")).drop(*weights)
+    inside = ranged.withColumns(before(Window.partitionBy(*block).orderBy(*order), "inside"))
+    sums = [F.expr(f"_{name}_offset + _{name}_inside AS {name}_before") for name in weights]
+    return inside.join(offsets, block).select(*rows.columns, *sums)
+
+
 def exact_percentiles(
     histogram: DataFrame, group: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from tierscope.functions.parsing import evaluated_once, or_fail, plainly_before,
 from tierscope.functions.times import at, in_utc
 
 NO_VALUE = "-"
+IS_READ_SQL = "key <> '' AND operation RLIKE '(?i)GET'"
 
 # Operations that create a version of an object, and the one that deletes it.
 WRITE_OPERATIONS = ("REST.PUT.OBJECT", "REST.COPY.OBJECT", "REST.POST.UPLOAD")
@@ -23,7 +24,17 @@ DELETE_OPERATION = "REST.DELETE.OBJECT"
 
 def is_read() -> Column:
     """Whether a log row has a key and an operation that contains GET."""
-    return F.expr("key <> '' AND operation RLIKE '(?i)GET'")
+    return F.expr(IS_READ_SQL)
+
+
+def is_download() -> Column:
+    """Whether a request fetched an object, or a range of it."""
+    return F.col("httpstatus").isin("200", "206") & F.upper("operation").endswith(".GET.OBJECT")
+
+
+def is_copy_source() -> Column:
+    """Whether a request is the reading side of a copy that succeeded."""
+    return F.col("httpstatus").isin("200", "206") & F.upper("operation").endswith(".COPY.OBJECT_GET")
 
 
 def has_value(column: str) -> Column:

@@ -1,8 +1,8 @@
 WITH measured AS (
     SELECT prefix, count(*) AS read_count,
            sum(CASE WHEN upper(operation) LIKE '%.GET.OBJECT' THEN bytessent ELSE size END) AS read_bytes
-    FROM prefix_reads
-    WHERE ts >= TIMESTAMP '2025-09-01' AND httpstatus IN ('200', '206')
+    FROM real_requests JOIN objects USING (key) JOIN key_prefixes USING (key)
+    WHERE key <> '' AND ts >= TIMESTAMP '2025-09-01' AND httpstatus IN ('200', '206')
       AND (upper(operation) LIKE '%.GET.OBJECT' OR upper(operation) LIKE '%.COPY.OBJECT_GET')
     GROUP BY prefix
 ),

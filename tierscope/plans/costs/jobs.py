@@ -58,9 +58,9 @@ def class_choice_by_sent_bytes(spark: SparkSession, data_dir: str, as_of: dateti
 
 
 def transition_payback(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
-    """How soon moving each reported prefix to each cold class would repay its fee."""
+    """How soon moving each large prefix from the classes it is in to each cold class would repay its fee."""
     tables = Tables(spark, data_dir)
-    return payback.transition_payback(tables.inventory, tables.log, as_of)
+    return payback.transition_payback(tables.inventory, tables.log, as_of, tables.tariff)
 
 
 def actual_class_costs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,12 +116,13 @@ def unowned_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_bill_estimate(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
     """Each prefix's whole bill for the last 30 days: storage, requests, retrievals, moves, fees and transfer."""
     tables = Tables(spark, data_dir)
-    return monthly_bill.monthly_bill_estimate(tables.inventory, tables.log, as_of)
+    return monthly_bill.monthly_bill_estimate(tables.inventory, tables.log, as_of, tables.tariff)
 
 
 def outbound_transfer_by_site(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
     """What each folder's bytes sent out of the network cost, by the web site that linked to them."""
-    return transfer.outbound_transfer_by_site(Tables(spark, data_dir).log, as_of)
+    tables = Tables(spark, data_dir)
+    return transfer.outbound_transfer_by_site(tables.inventory, tables.log, as_of, tables.tariff)
 
 
 def lifecycle_rule_impact(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
@@ -141,14 +142,18 @@ def tiering_rule_plan(
 
 
 def lifecycle_policy_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = REPORTING_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = REPORTING_TIME,
+    max_rules: int = policy_search.MAX_RULES,
 ) -> DataFrame:
-    """At most 100 rules of age-based transitions with the lowest expected cost for the coming year.
+    """For each bucket, a limited number of age-based rules with the lowest expected cost for the coming year.
 
-    Given an `output_dir`, it also writes them as the JSON document `configuration`.
+    Given an `output_dir`, it also writes one JSON document per bucket under `configuration`.
     """
     tables = Tables(spark, data_dir)
-    policy = policy_search.lifecycle_policy_search(tables.inventory, tables.log, as_of)
+    policy = policy_search.lifecycle_policy_search(tables.inventory, tables.log, as_of, max_rules, tariff=tables.tariff)
     if output_dir:
-        policy_search.lifecycle_configuration(policy).write.json(f"{output_dir}/configuration")
+        policy_search.lifecycle_configuration(policy).write.partitionBy("bucket").json(f"{output_dir}/configuration")
     return policy

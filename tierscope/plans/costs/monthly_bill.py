@@ -3,33 +3,39 @@
 The report prices what-ifs for current objects. The bill prices what happened to every version in
 every bucket, as far as periodic listings and the log can tell:
 
-* A version is stored from its modification until the first delivery that no longer lists it.
-* It changes class on the day of the delivery that first shows the new class. A class without a
-  price here, or none at all, is billed as standard.
+* A version is stored from its modification until the first delivery that no longer lists it. One without
+  a version id ends sooner, when its key is next modified.
+* After the last delivery the log takes over. A write adds a standard version. A delete removes the version
+  that it names, and in a bucket without version ids a write or delete ends what was there.
+* A version changes class on the day of the delivery that first shows the new class. A row whose class is
+  missing or misspelt shows no change, and a version that never shows a class is billed as standard.
 * Leaving a class before its minimum stay is over is charged for the rest of the stay. A version that
   was already in its class when first listed is taken to have been there since its modification.
 * A request meets its key in the class shown by the last delivery before it.
-* Records delivered twice are one request, and requests that fail on the server's side are free.
-  Requests without a key, such as listing a bucket, appear under the prefix `-`.
+* Records delivered twice are one request, encoded keys are decoded, and requests that fail on the
+  server's side are free. Requests without a key, such as listing a bucket, appear under the prefix `-`.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierscope.functions.numbers import or_zero, sum_or_zero
-from tierscope.functions.prices import OUTBOUND_PER_GIB, READS_PER_PRICE, STANDARD, StorageClass, gib, per_class
+from tierscope.functions.prices import DEFAULT_TARIFF, READS_PER_PRICE, STANDARD, Tariff, gib, known_class
 from tierscope.functions.times import DAY_SECONDS, MONTH_DAYS, at, day_of, days_before, midnight_of, seconds_between
+from tierscope.operators.joins import lookup
 from tierscope.operators.objects import delivery_dates, keyed_rows, live_rows
-from tierscope.operators.requests import NO_VALUE, has_value, status_in, timed
+from tierscope.operators.ordered import with_next_time
+from tierscope.operators.real_requests import real_requests
+from tierscope.operators.requests import DELETE_OPERATION, NO_VALUE, WRITE_OPERATIONS, has_value, status_in, timed
 from tierscope.operators.rollup import roll_up, total_of
-from tierscope.plans.costs.transfer import INSIDE_ADDRESSES, is_outbound
+from tierscope.plans.costs.transfer import billable_requests, is_outbound
+from tierscope.sources.workspace import materialize
 
 LINE_ITEMS = (
     "storage_dollars",
@@ -39,51 +45,36 @@ LINE_ITEMS = (
     "early_deletion_dollars",
     "transfer_dollars",
 )
-
-
-@dataclass(frozen=True)
-class Tariff:
-    """The charges that do not depend on a cold class. Deletes are free."""
-
-    writes_and_lists_per_10k: float = 0.05
-    standard_reads_per_10k: float = 0.004
-    outbound_per_gib: float = OUTBOUND_PER_GIB
-    inside_addresses: str = INSIDE_ADDRESSES
-
-
-DEFAULT_TARIFF = Tariff()
-
-
-def _of_class(value: Callable[[StorageClass], float | int | bool]) -> Column:
-    return F.coalesce(per_class("storageclass", value, listed=True), F.lit(value(STANDARD)))
+# A slot holds one version at a time. A key without version ids is a single slot, whose id is empty.
+_SLOT = ["bucket", "key", "versionid"]
+_VERSION = [*_SLOT, "lastmodified_ts"]
 
 
 def _days(start: Column, end: Column) -> Column:
     return F.greatest(seconds_between(start, end) / DAY_SECONDS, F.lit(0.0))
 
 
-def _stays(inventory: DataFrame, deliveries: Sequence[date]) -> DataFrame:
+def _listed_stays(inventory: DataFrame, deliveries: Sequence[date]) -> DataFrame:
     """Each version's unbroken stays in a class: `entered`, `left` (null if not yet), and whether it `moved` in."""
-    identity = ["bucket", "key", "versionid", "lastmodified_ts"]
     sightings = (
-        keyed_rows(inventory.where("isdeletemarker = 'false'"))
-        .groupBy(*identity, "delivery_date")
-        .agg(or_zero(F.max("size")).alias("size"), F.min(_of_class(lambda c: c.listed_as)).alias("storageclass"))
+        keyed_rows(inventory.where("isdeletemarker = 'false'").fillna("", ["bucket", "versionid"]))
+        .groupBy(*_VERSION, "delivery_date")
+        .agg(or_zero(F.max("size")).alias("size"), F.min(known_class()).alias("shown"))
     )
     # A version has one sighting per delivery.
-    in_order = Window.partitionBy(*identity).orderBy("delivery_date")
+    in_order = Window.partitionBy(*_VERSION).orderBy("delivery_date")
+    throughout = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last_shown, first_shown = F.last("shown", True).over(in_order), F.first("shown", True).over(throughout)
     calendar = F.lit(list(deliveries)).cast("array<date>")
-    last_seen = F.max("delivery_date").over(Window.partitionBy(*identity))
-    starts = sightings.withColumns(
-        {
-            "previous_class": F.lag("storageclass").over(in_order),
-            "removed_on": F.get(calendar, F.array_position(calendar, last_seen).cast("int")),
-        }
-    ).where("NOT storageclass <=> previous_class")
-    moved = F.col("previous_class").isNotNull()
-    seen = midnight_of("delivery_date")
+    next_delivery = F.array_position(calendar, F.max("delivery_date").over(throughout)).cast("int")
+    starts = (
+        sightings.withColumn("storageclass", F.coalesce(last_shown, first_shown, F.lit(STANDARD.listed_as)))
+        .withColumns({"came_from": F.lag("storageclass").over(in_order), "removed_on": F.get(calendar, next_delivery)})
+        .where("NOT storageclass <=> came_from")
+    )
+    moved, seen = F.col("came_from").isNotNull(), midnight_of("delivery_date")
     return starts.select(
-        "key",
+        *_VERSION,
         "size",
         "storageclass",
         moved.alias("moved"),
@@ -92,21 +83,47 @@ def _stays(inventory: DataFrame, deliveries: Sequence[date]) -> DataFrame:
     )
 
 
-def _storage_items(inventory: DataFrame, deliveries: Sequence[date], start: datetime, end: datetime) -> DataFrame:
+def _logged_changes(inventory: DataFrame, log: DataFrame, since: date | None, end: datetime) -> DataFrame:
+    """The writes, with a `size`, and the deletes, without one, in the slots that they affect."""
+    changing = status_in(2) & has_value("key") & F.col("operation").isin(DELETE_OPERATION, *WRITE_OPERATIONS)
+    size = F.when(F.col("operation") != DELETE_OPERATION, F.greatest("objectsize", F.lit(0))).alias("size")
+    changes = real_requests(timed(log.where(changing), since, end), inventory, "versionid", "request_ts", size)
+    buckets = inventory.groupBy("bucket").agg((F.count_if(F.col("versionid") != "") > 0).alias("has_versions"))
+    # Where versions are kept, a change that names none replaces nothing, and so gets a slot of its own.
+    slot = (
+        F.when(~F.coalesce("has_versions", has_value("versionid"), F.lit(False)), "")
+        .when(has_value("versionid"), F.col("versionid"))
+        .otherwise(F.col("request_ts").cast("string"))
+    )
+    placed = lookup(changes, buckets, ["bucket"], "left").fillna("", ["bucket"])
+    versions = placed.withColumns({"versionid": slot, "lastmodified_ts": F.col("request_ts")})
+    return versions.groupBy(*_VERSION).agg(F.max("size").alias("size"))
+
+
+def _stays(inventory: DataFrame, log: DataFrame, deliveries: Sequence[date], end: datetime) -> DataFrame:
+    """The listed and the logged stays, each cut off at the next change in its slot."""
+    logged = _logged_changes(inventory, log, max(deliveries, default=None), end).withColumns(
+        {"storageclass": F.lit(STANDARD.listed_as), "moved": F.lit(False), "entered": F.col("lastmodified_ts")}
+    )
+    stays = materialize(_listed_stays(inventory, deliveries).unionByName(logged, allowMissingColumns=True))
+    changes = with_next_time(stays.select(*_VERSION).dropna().distinct(), _SLOT, "lastmodified_ts", "replaced")
+    ended = stays.where("size IS NOT NULL").join(changes.where("replaced IS NOT NULL"), _VERSION, "left")
+    return ended.where("replaced IS NULL OR entered < replaced").withColumn("left", F.least("left", "replaced"))
+
+
+def _storage_items(stays: DataFrame, start: datetime, end: datetime, tariff: Tariff) -> DataFrame:
     entered, left = F.col("entered"), F.col("left")
-    billed_bytes = F.greatest("size", _of_class(lambda c: c.min_billed_bytes))
-    dollars_a_day = gib(billed_bytes) * _of_class(lambda c: c.storage_per_gib) / MONTH_DAYS
-    days_short = F.greatest(_of_class(lambda c: c.min_stay_days) - _days(entered, left), F.lit(0.0))
+    dollars_a_day = tariff.of_class(lambda c: c.billed_storage_dollars("size")) / MONTH_DAYS
+    days_short = F.greatest(tariff.of_class(lambda c: c.min_stay_days) - _days(entered, left), F.lit(0.0))
+    move_fee = tariff.of_class(lambda c: c.transitions_per_10k) / READS_PER_PRICE
 
     def in_month(time: Column) -> Column:
         return (time >= at(start)) & (time < at(end))
 
-    return _stays(inventory, deliveries).select(
+    return stays.select(
         "key",
         (dollars_a_day * _days(F.greatest(entered, at(start)), F.least(left, at(end)))).alias("storage_dollars"),
-        F.when(F.col("moved") & in_month(entered), _of_class(lambda c: c.transitions_per_10k) / READS_PER_PRICE).alias(
-            "transition_dollars"
-        ),
+        F.when(F.col("moved") & in_month(entered), move_fee).alias("transition_dollars"),
         F.when(in_month(left), dollars_a_day * days_short).alias("early_deletion_dollars"),
     )
 
@@ -119,54 +136,49 @@ def _delivery_in_force(deliveries: Sequence[date], start: datetime, end: datetim
 
 
 def _request_tallies(
-    log: DataFrame, deliveries: Sequence[date], start: datetime, end: datetime, tariff: Tariff
+    inventory: DataFrame, log: DataFrame, deliveries: Sequence[date], as_of: datetime, tariff: Tariff
 ) -> DataFrame:
     """The month's billable requests per bucket, key and the delivery that was the last before them."""
-    billable = timed(log.where(~F.coalesce(status_in(5), F.lit(False))), start, end).select(
-        F.col("bucket_name").alias("bucket"),
-        F.when(has_value("key"), F.col("key")).otherwise(NO_VALUE).alias("key"),
+    billable = billable_requests(
+        log,
+        inventory,
+        as_of,
+        _delivery_in_force(deliveries, days_before(as_of, MONTH_DAYS), as_of).alias("delivery_date"),
         F.upper(F.coalesce("operation", F.lit(NO_VALUE))).alias("operation"),
-        *["requestid", "request_ts", "remoteip", "httpstatus", "bytessent"],
+        status_in(2).alias("succeeded"),
+        is_outbound(tariff).alias("outbound"),
+        "bytessent",
     )
-
-    operation, succeeded = F.col("operation"), status_in(2)
+    operation, succeeded, sent = F.col("operation"), F.col("succeeded"), F.col("bytessent")
     is_free = operation.rlike(r"\.DELETE\.|\.COPY\.OBJECT_GET$")
     is_write_or_list = operation.rlike(r"\.(PUT|POST|COPY)\.|\.GET\.BUCKET$")
-    sent = F.col("bytessent")
-    return (
-        billable.distinct()
-        .groupBy("bucket", "key", _delivery_in_force(deliveries, start, end).alias("delivery_date"))
-        .agg(
-            F.count_if(~is_free & is_write_or_list).alias("writes_and_lists"),
-            F.count_if(~is_free & ~is_write_or_list).alias("other_requests"),
-            sum_or_zero(F.when(succeeded & operation.endswith(".GET.OBJECT"), sent)).alias("fetched_bytes"),
-            F.count_if(succeeded & operation.endswith(".COPY.OBJECT_GET")).alias("copies"),
-            F.count_if(succeeded & operation.endswith(".POST.RESTORE")).alias("restores"),
-            sum_or_zero(F.when(is_outbound(tariff.inside_addresses), sent)).alias("outbound_bytes"),
-        )
+    return billable.groupBy("bucket", "key", "delivery_date").agg(
+        F.count_if(~is_free & is_write_or_list).alias("writes_and_lists"),
+        F.count_if(~is_free & ~is_write_or_list).alias("other_requests"),
+        sum_or_zero(F.when(succeeded & operation.endswith(".GET.OBJECT"), sent)).alias("fetched_bytes"),
+        F.count_if(succeeded & operation.endswith(".COPY.OBJECT_GET")).alias("copies"),
+        F.count_if(succeeded & operation.endswith(".POST.RESTORE")).alias("restores"),
+        sum_or_zero(F.when(F.col("outbound"), sent)).alias("outbound_bytes"),
     )
 
 
 def _request_items(tallies: DataFrame, inventory: DataFrame, tariff: Tariff) -> DataFrame:
     per_delivery = ["bucket", "key", "delivery_date"]
     listed = live_rows(inventory).groupBy(*per_delivery).agg(
-        F.max(F.struct("lastmodified_ts", "size", "storageclass")).alias("newest")
+        F.max(F.struct("lastmodified_ts", "size", known_class())).alias("newest")
     )
     requests = tallies.join(listed, per_delivery, "left").select("*", "newest.storageclass")
     size = or_zero("newest.size")
     # An archived object is paid for when it is restored; reading the restored copy retrieves nothing.
-    retrieved = F.when(_of_class(lambda c: c.online), F.col("fetched_bytes") + F.col("copies") * size).otherwise(
-        F.col("restores") * size
-    )
-    read_fee = _of_class(lambda c: c.requests_per_10k or tariff.standard_reads_per_10k)
-    request_fees = F.col("writes_and_lists") * tariff.writes_and_lists_per_10k + F.col("other_requests") * read_fee
-    restore_fees = F.col("restores") * _of_class(lambda c: c.restores_per_10k)
+    fetched, restored = F.col("fetched_bytes") + F.col("copies") * size, F.col("restores") * size
+    retrieved = gib(F.when(tariff.of_class(lambda c: c.online), fetched).otherwise(restored))
+    write_fees = F.col("writes_and_lists") * tariff.of_class(lambda c: c.writes_per_10k)
+    read_fees = F.col("other_requests") * tariff.of_class(lambda c: c.requests_per_10k or tariff.standard_reads_per_10k)
+    restore_fees = F.col("restores") * tariff.of_class(lambda c: c.restores_per_10k) / READS_PER_PRICE
     return requests.select(
         "key",
-        (request_fees / READS_PER_PRICE).alias("request_dollars"),
-        (gib(retrieved) * _of_class(lambda c: c.retrieval_per_gib) + restore_fees / READS_PER_PRICE).alias(
-            "retrieval_dollars"
-        ),
+        ((write_fees + read_fees) / READS_PER_PRICE).alias("request_dollars"),
+        (retrieved * tariff.of_class(lambda c: c.retrieval_per_gib) + restore_fees).alias("retrieval_dollars"),
         (gib("outbound_bytes") * tariff.outbound_per_gib).alias("transfer_dollars"),
     )
 
@@ -176,9 +188,7 @@ def monthly_bill_estimate(
 ) -> DataFrame:
     """The line items and `total_dollars` of every prefix with a charge. Level 1 adds up to the whole bill."""
     start, deliveries = days_before(as_of, MONTH_DAYS), delivery_dates(inventory)
-    items = _storage_items(inventory, deliveries, start, as_of).unionByName(
-        _request_items(_request_tallies(log, deliveries, start, as_of, tariff), inventory, tariff),
-        allowMissingColumns=True,
-    )
-    bill = roll_up(items, **{item: total_of(item) for item in LINE_ITEMS})
+    stored = _storage_items(_stays(inventory, log, deliveries, as_of), start, as_of, tariff)
+    requested = _request_items(_request_tallies(inventory, log, deliveries, as_of, tariff), inventory, tariff)
+    bill = roll_up(stored.unionByName(requested, allowMissingColumns=True), **{i: total_of(i) for i in LINE_ITEMS})
     return bill.withColumn("total_dollars", F.expr(" + ".join(LINE_ITEMS))).where("total_dollars > 0")

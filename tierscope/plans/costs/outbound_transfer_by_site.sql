@@ -1,8 +1,7 @@
 SELECT folder,
        coalesce(nullif(lower(regexp_extract(referrer, '^"https?://([[:alnum:].-]+)', 1)), ''), '(direct)') AS site,
-       count(*) AS read_count, sum(bytessent)::BIGINT AS sent_bytes, sent_bytes / 2 ** 30 * 0.09 AS transfer_dollars
-FROM key_reads JOIN key_paths USING (key)
-WHERE ts >= TIMESTAMP '2025-09-01' AND ts < TIMESTAMP '2025-10-01' AND bytessent > 0
-  AND remoteip NOT IN ('', '-', '::1')
-  AND NOT regexp_matches(lower(remoteip), '^((10|127|192\.168|172\.(1[6-9]|2\d|30|31))\.|f[cd][[:xdigit:]]{2}:)')
+       count(*) AS request_count, sum(outbound_bytes)::BIGINT AS sent_bytes,
+       sum(outbound_bytes) / 2 ** 30 * (FROM transfer_rate) AS transfer_dollars
+FROM billable_requests JOIN key_paths ON key_paths.key = coalesce(nullif(billable_requests.key, ''), '-')
+WHERE outbound_bytes IS NOT NULL
 GROUP BY folder, site

@@ -7,42 +7,69 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierscope.functions.prices import COLD_CLASSES, READS_PER_PRICE, STANDARD, StorageClass, is_costly
-from tierscope.functions.times import MONTH_DAYS
-from tierscope.operators.rollup import count_of, roll_up, total_of
-from tierscope.operators.usage import recent_object_usage
+from tierscope.functions.numbers import or_zero
+from tierscope.functions.prices import COLD_CLASSES, DEFAULT_TARIFF, READS_PER_PRICE, StorageClass, Tariff, is_costly
+from tierscope.functions.times import MONTH_DAYS, days_before
+from tierscope.operators.objects import stored_objects
+from tierscope.operators.real_requests import real_requests
+from tierscope.operators.requests import timed_reads
+from tierscope.operators.rollup import Measure, count_of, roll_up, total_of
 
 
-def _terms(option: StorageClass) -> Column:
-    move = F.col("object_count") / READS_PER_PRICE * option.transitions_per_10k
-    storage_saving = STANDARD.storage_dollars("total_bytes") - option.storage_dollars(f"billed_in_{option.name}")
-    saving = storage_saving - option.read_dollars(F.col("read_count"), F.col("read_bytes"))
-    reading_everything = option.read_dollars(F.col("object_count"), F.col("total_bytes"))
+def _one_read(option: StorageClass) -> Column:
+    return option.read_dollars(F.lit(1), F.col("size"))
+
+
+def _changes(option: StorageClass) -> dict[str, Measure]:
+    """What moving to `option` changes, summed over the objects that are now in a dearer class."""
+    moves = F.col("rate") > option.storage_per_gib
+    dearer_read = F.when(moves, _one_read(option) - F.col("one_read"))
+    return {
+        f"{option.name}_objects": count_of(moves),
+        f"{option.name}_storage": total_of(F.when(moves, F.col("storage") - option.billed_storage_dollars("size"))),
+        f"{option.name}_reads": total_of(dearer_read * or_zero("count")),
+        f"{option.name}_scan": total_of(dearer_read),
+    }
+
+
+def _offer(option: StorageClass) -> Column:
+    objects, storage, reads, scan = map(F.col, _changes(option))
+    move, saving = objects / READS_PER_PRICE * option.transitions_per_10k, storage - reads
     return F.struct(
         F.lit(option.name).alias("storage_class"),
+        objects.alias("moving_objects"),
         move.alias("move_dollars"),
+        storage.alias("storage_saving_dollars"),
         saving.alias("monthly_saving_dollars"),
         F.when(saving > 0, move / saving * MONTH_DAYS).alias("payback_days"),
         F.lit(option.min_stay_days).alias("min_stay_days"),
-        F.when(storage_saving > 0, storage_saving / reading_everything).alias("break_even_scans"),
+        F.when((storage > 0) & (scan > 0), storage / scan).alias("break_even_scans"),
     )
 
 
-def transition_payback(inventory: DataFrame, log: DataFrame, as_of: datetime) -> DataFrame:
-    """For each reported prefix and cold class: the fee for the move, the monthly saving, and when they meet.
+def transition_payback(
+    inventory: DataFrame, log: DataFrame, as_of: datetime, tariff: Tariff = DEFAULT_TARIFF
+) -> DataFrame:
+    """For each large prefix of the newest listing and each cold class: the fee for the move, and what it saves.
 
-    Unlike the report's prices, the saving allows for minimum billed sizes. `payback_days` is null if
-    the last month's reads leave no saving. `break_even_scans` is how often a month every object
-    could be read before the class costs as much as the standard one.
+    Objects start from the class that they are in, and only those in a dearer one move. `current_dollars`
+    is a month's storage today. Savings allow for minimum billed sizes, and `monthly_saving_dollars` also for
+    what the last month's reads would cost more or less. `payback_days` is null if nothing is saved.
+    `break_even_scans` is how often a month every moved object could be read before the saving is gone.
     """
-    billed = {f"billed_in_{c.name}": total_of(F.greatest("size", F.lit(c.min_billed_bytes))) for c in COLD_CLASSES}
+    recent = real_requests(timed_reads(log, days_before(as_of, MONTH_DAYS), as_of), inventory)
+    objects = stored_objects(inventory).join(recent.groupBy("bucket", "key").count(), ["bucket", "key"], "left")
+    today = {
+        "rate": tariff.of_class(lambda option: option.storage_per_gib),
+        "storage": tariff.of_class(lambda option: option.billed_storage_dollars("size")),
+        "one_read": tariff.of_class(_one_read),
+    }
+    options = tariff.priced(COLD_CLASSES)
     prefixes = roll_up(
-        recent_object_usage(inventory, log, as_of).where("size IS NOT NULL"),
-        object_count=count_of(),
+        objects.withColumns(today),
         total_bytes=total_of("size"),
-        read_count=total_of("read_count"),
-        read_bytes=total_of("read_bytes"),
-        **billed,
+        current_dollars=total_of("storage"),
+        **{name: measure for option in options for name, measure in _changes(option).items()},
     )
-    offers = F.inline(F.array(*map(_terms, COLD_CLASSES)))
-    return prefixes.where(is_costly("total_bytes")).select("prefix", "prefix_level", offers)
+    offers = F.inline(F.array(*map(_offer, options)))
+    return prefixes.where(is_costly("total_bytes")).select("prefix", "prefix_level", "current_dollars", offers)

@@ -6,8 +6,8 @@ A rule gives one prefix a *schedule*: the class of each age band, growing colder
    work out how long today's objects, and new ones arriving at the recent pace, will spend in it.
 2. Price every schedule that honours the minimum stays, with storage, expected reads and transition
    fees, and keep each prefix's best. Its saving is measured against leaving objects where they are.
-3. Choose prefixes that do not nest. Charging each rule a price makes that an exact problem on the
-   prefix tree; it is solved for a range of prices, and the best answer within the limit is kept.
+3. In each bucket, choose the prefixes that save most together, none inside another and no more than
+   the limit allows. This choice is exact.
 
 A rule never warms an object up, so one that is already colder than its band stays so. Objects below the
 minimum billed size are excluded by the rules, and so from the figures. Nothing is expected to be
@@ -26,19 +26,21 @@ from pyspark.sql import functions as F
 from tierscope.functions.numbers import or_zero, share, sum_or_zero
 from tierscope.functions.prices import (
     CLASSES,
+    DEFAULT_TARIFF,
     MIN_BILLED_BYTES,
     READS_PER_PRICE,
-    STANDARD,
     StorageClass,
+    Tariff,
     gib,
     per_class,
 )
 from tierscope.functions.times import MONTH_DAYS, QUARTER_DAYS, at, days_before, whole_days_between
-from tierscope.operators.objects import latest_delivery, live_rows, newest_per_key, version
-from tierscope.operators.requests import reads, timed_reads
+from tierscope.operators.joins import salted_join
+from tierscope.operators.objects import stored_objects
+from tierscope.operators.real_requests import real_requests
+from tierscope.operators.requests import timed_reads
 from tierscope.operators.rollup import roll_up, total_of
-from tierscope.plans.costs.tiering_plan import best_disjoint_prefixes
-from tierscope.plans.traffic.read_history import aged_reads
+from tierscope.operators.rule_budget import best_rules_within
 from tierscope.sources.workspace import materialize
 
 # The ages, in days, at which bands begin. The first band stays standard.
@@ -46,8 +48,8 @@ BAND_STARTS = (0, 30, 60, 90, 180, 365, 730)
 YEAR_DAYS = 365
 MAX_RULES = 100
 
-# Yearly prices of a rule to try. The lowest is also the least that a rule must save.
-_RULE_PRICES = tuple(2.0**power for power in range(31))
+# A saving below this share of the cost is only the rounding of two equal sums.
+_ROUNDING = 1e-9
 # A band's read rate leans on its prefix's overall rate as if this share of all observation were added to it.
 _PRIOR_SHARE = 0.05
 _FOREVER_DAYS = 10_000_000
@@ -68,13 +70,19 @@ def schedules(classes: Sequence[StorageClass]) -> list[tuple[int, ...]]:
 
 
 def _movable_objects(inventory: DataFrame) -> DataFrame:
-    """The newest listing's objects that a rule can reach, and the class that each is `stored_as`."""
-    known_class = per_class("storageclass", lambda option: option.name, listed=True)
-    stored_as = F.coalesce(known_class, F.lit(STANDARD.name)).alias("stored_as")
-    of_newest = F.max(F.struct(version(), stored_as))["stored_as"].alias("stored_as")
-    objects = newest_per_key(live_rows(latest_delivery(inventory)), of_newest)
+    """The newest listing's objects that a rule can reach."""
     # A rule names a prefix with its closing slash, which no key without a slash starts with.
-    return objects.where(f"size >= {MIN_BILLED_BYTES} AND contains(key, '/')")
+    return stored_objects(inventory).where(f"size >= {MIN_BILLED_BYTES} AND contains(key, '/')")
+
+
+def _reads_by_band(objects: DataFrame, inventory: DataFrame, log: DataFrame, as_of: datetime) -> DataFrame:
+    """The last quarter's real `reads` of the objects since their modification, with the band they were then in."""
+    recent = real_requests(timed_reads(log, days_before(as_of, QUARTER_DAYS), as_of), inventory, "request_ts")
+    per_second = materialize(recent.groupBy("bucket", "key", "request_ts").agg(F.count("*").alias("reads")))
+    read = salted_join(per_second, objects, ["bucket", "key"]).where("request_ts >= lastmodified_ts")
+    age = whole_days_between(F.col("lastmodified_ts"), F.col("request_ts"))
+    band = sum((age >= start).cast("int") for start in BAND_STARTS[1:])
+    return read.select("bucket", "key", "size", "storageclass", band.alias("band"), "reads")
 
 
 def _exposure(objects: DataFrame, as_of: datetime) -> DataFrame:
@@ -85,9 +93,10 @@ def _exposure(objects: DataFrame, as_of: datetime) -> DataFrame:
     daily_flow = f"IF(age < {QUARTER_DAYS}, 1D / {QUARTER_DAYS}, 0)"
     days_past_start, days_past_end = f"greatest({YEAR_DAYS} - start, 0)", f"greatest({YEAR_DAYS} - end, 0)"
     return aged.selectExpr("*", f"inline(array({bands})) AS (band, start, end)").selectExpr(
+        "bucket",
         "key",
         "size",
-        "stored_as",
+        "storageclass",
         "band",
         f"greatest(least(end, age) - greatest(start, age - {QUARTER_DAYS}), 0) AS past_days",
         f"greatest(least(end, age + {YEAR_DAYS}) - greatest(start, age), 0)"
@@ -98,15 +107,13 @@ def _exposure(objects: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def _band_outlook(inventory: DataFrame, log: DataFrame, as_of: datetime) -> DataFrame:
-    """Per prefix, band and present class, the storage, reads and moves to expect in the coming year."""
+    """Per bucket, prefix, band and present class, the storage, reads and moves to expect in the coming year."""
     objects = materialize(_movable_objects(inventory))
-    band = sum((F.col("age_days") >= start).cast("int") for start in BAND_STARTS[1:])
-    observed = aged_reads(objects, timed_reads(log, days_before(as_of, QUARTER_DAYS), as_of), skew_from=reads(log))
-    read_rows = observed.select("key", "size", "stored_as", band.alias("band"), F.lit(1).alias("reads"))
+    read_rows = _reads_by_band(objects, inventory, log, as_of)
     counted = ("past_days", "coming_days", "reads")
     bands = roll_up(
         _exposure(objects, as_of).unionByName(read_rows, allowMissingColumns=True),
-        by=["band", "stored_as"],
+        by=["bucket", "band", "storageclass"],
         present=total_of("present"),
         entering=total_of("entering"),
         **{f"object_{name}": total_of(name) for name in counted},
@@ -115,14 +122,15 @@ def _band_outlook(inventory: DataFrame, log: DataFrame, as_of: datetime) -> Data
 
     def expected_reads(unit: str) -> Column:
         seen, days = F.col(f"{unit}_reads"), F.col(f"{unit}_past_days")
-        all_seen, all_days = (F.sum(value).over(Window.partitionBy("prefix")) for value in (seen, days))
+        all_seen, all_days = (F.sum(value).over(Window.partitionBy("bucket", "prefix")) for value in (seen, days))
         rate = share(seen + _PRIOR_SHARE * all_seen, days + _PRIOR_SHARE * all_days)
         return or_zero(rate) * F.col(f"{unit}_coming_days")
 
     return bands.select(
+        "bucket",
         "prefix",
         "band",
-        "stored_as",
+        "storageclass",
         "present",
         "entering",
         (F.col("gib_coming_days") / MONTH_DAYS).alias("gib_months"),
@@ -138,27 +146,27 @@ def _yearly_dollars(option: StorageClass) -> Column:
     )
 
 
-def _band_prices(outlook: DataFrame, classes: Sequence[StorageClass]) -> DataFrame:
+def _band_prices(outlook: DataFrame, classes: Sequence[StorageClass], tariff: Tariff) -> DataFrame:
     """Per prefix, its `current_dollars`, and by band and class the year's cost of being `held` and `entered`."""
-    rate = per_class("stored_as", lambda option: option.storage_per_gib)
-    priced = outlook.withColumns({"rate": rate, "unmoved": per_class("stored_as", _yearly_dollars)})
+    rate = tariff.of_class(lambda option: option.storage_per_gib)
+    priced = outlook.withColumns({"rate": rate, "unmoved": tariff.of_class(_yearly_dollars)})
     held, entered = [], []
     for option in classes:
         moves, fee = F.col("rate") > option.storage_per_gib, option.transitions_per_10k / READS_PER_PRICE
         held.append(F.sum(F.when(moves, _yearly_dollars(option) + F.col("present") * fee).otherwise(F.col("unmoved"))))
         entered.append(sum_or_zero(F.when(moves, F.col("entering") * fee)))
-    bands = priced.groupBy("prefix", "band").agg(
+    bands = priced.groupBy("bucket", "prefix", "band").agg(
         F.sum("unmoved").alias("unmoved"), F.array(*held).alias("held"), F.array(*entered).alias("entered")
     )
-    prefixes = bands.groupBy("prefix").agg(
+    prefixes = bands.groupBy("bucket", "prefix").agg(
         F.sum("unmoved").alias("current_dollars"),
         F.sort_array(F.collect_list(F.struct("band", "held", "entered"))).alias("bands"),
     )
-    return prefixes.select("prefix", "current_dollars", "bands.held", "bands.entered")
+    return prefixes.select("bucket", "prefix", "current_dollars", "bands.held", "bands.entered")
 
 
 def _best_schedules(prices: DataFrame, classes: Sequence[StorageClass]) -> DataFrame:
-    """For each prefix that could repay a rule, its best `schedule` and that schedule's `expected_dollars`."""
+    """For each prefix that a rule would make cheaper: its best `schedule`, `expected_dollars` and `saving`."""
     options = F.expr(f"array({', '.join(f'array{schedule}' for schedule in schedules(classes))})")
     cost = "held[0][0]" + "".join(
         f" + held[{band}][schedule[{band}]]"
@@ -166,28 +174,13 @@ def _best_schedules(prices: DataFrame, classes: Sequence[StorageClass]) -> DataF
         for band in range(1, len(BAND_STARTS))
     )
     return (
-        prices.where(F.col("current_dollars") > _RULE_PRICES[0])
-        .select("*", F.posexplode(options).alias("option", "schedule"))
+        prices.select("*", F.posexplode(options).alias("option", "schedule"))
         .withColumn("dollars", F.expr(cost))
-        .groupBy("prefix", "current_dollars")
+        .groupBy("bucket", "prefix", "current_dollars")
         .agg(F.min("dollars").alias("expected_dollars"), F.min_by("option", "dollars").alias("option"))
-        .withColumn("schedule", F.get(options, "option"))
-    )
-
-
-def best_rules_within(candidates: DataFrame, max_rules: int) -> DataFrame:
-    """At most `max_rules` of the candidate prefixes, none inside another, with a `rule_id` by falling saving."""
-    priced = candidates.withColumn("price", F.explode(F.lit(list(_RULE_PRICES))))
-    gains = priced.selectExpr("price", "prefix", "current_dollars - expected_dollars - price AS gain")
-    by_gain = Window.partitionBy("price").orderBy(F.desc("gain"), "prefix")
-    answers = materialize(
-        best_disjoint_prefixes(gains, by=["price"])
-        .withColumn("rule_id", F.row_number().over(by_gain))
-        .where(F.col("rule_id") <= max_rules)
+        .withColumns({"schedule": F.get(options, "option"), "saving": F.expr("current_dollars - expected_dollars")})
+        .where(F.col("saving") > _ROUNDING * F.col("current_dollars"))
     )
-    savings = answers.groupBy("price").agg(F.round(F.sum(F.expr("gain + price")), 6).alias("saving"))
-    best_price = savings.agg(F.max(F.struct("saving", "price"))["price"]).first()[0]
-    return answers.where(F.col("price") == best_price).select("prefix", F.col("rule_id").cast("bigint"))
 
 
 def lifecycle_policy_search(
@@ -196,22 +189,24 @@ def lifecycle_policy_search(
     as_of: datetime,
     max_rules: int = MAX_RULES,
     classes: Sequence[StorageClass] = CLASSES,
+    tariff: Tariff = DEFAULT_TARIFF,
 ) -> DataFrame:
-    """The policy, one row per transition of each rule. The dollars are its prefix's year, without and with it.
+    """Each bucket's policy, one row per transition of each rule. The dollars are its prefix's year, without and with.
 
-    `classes` runs from the standard class to the coldest allowed; pass `ONLINE_CLASSES` for data
-    that must never wait for a restore.
+    A bucket's rules are numbered by falling saving. `classes` runs from the standard class to the
+    coldest allowed; pass `ONLINE_CLASSES` for data that must never wait for a restore.
     """
-    prices = _band_prices(_band_outlook(inventory, log, as_of), classes)
-    candidates = materialize(_best_schedules(prices, classes))
-    bands = candidates.join(best_rules_within(candidates, max_rules), "prefix").select(
-        "*", F.posexplode("schedule").alias("band", "position")
-    )
+    classes = tariff.priced(classes)
+    candidates = _best_schedules(_band_prices(_band_outlook(inventory, log, as_of), classes, tariff), classes)
+    rule_id = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("saving"), "prefix")).cast("bigint")
+    rules = best_rules_within(candidates, max_rules).withColumn("rule_id", rule_id)
+    bands = rules.select("*", F.posexplode("schedule").alias("band", "position"))
     transitions = bands.where("band > 0 AND position <> get(schedule, band - 1)")
     return transitions.select(
+        "bucket",
         "rule_id",
         F.concat("prefix", F.lit("/")).alias("key_prefix"),
-        F.row_number().over(Window.partitionBy("rule_id").orderBy("band")).alias("step"),
+        F.row_number().over(Window.partitionBy("bucket", "rule_id").orderBy("band")).alias("step"),
         F.get(F.lit(list(BAND_STARTS)), "band").alias("min_age_days"),
         F.lit(MIN_BILLED_BYTES).cast("bigint").alias("min_size"),
         F.get(F.lit([option.name for option in classes]), "position").alias("target_class"),
@@ -221,10 +216,10 @@ def lifecycle_policy_search(
 
 
 def lifecycle_configuration(policy: DataFrame) -> DataFrame:
-    """A policy as one row in the shape of a bucket's lifecycle configuration. Its limit on rules keeps that small."""
+    """One row per `bucket` in the shape of its lifecycle configuration. The limit on rules keeps a row small."""
     listed_class = per_class("target_class", lambda option: option.listed_as)
     transition = F.struct(F.col("min_age_days").alias("Days"), listed_class.alias("StorageClass"))
-    rules = policy.groupBy("rule_id", "key_prefix", "min_size").agg(
+    rules = policy.groupBy("bucket", "rule_id", "key_prefix", "min_size").agg(
         F.sort_array(F.collect_list(transition)).alias("Transitions")
     )
     rule = F.struct(
@@ -233,4 +228,4 @@ def lifecycle_configuration(policy: DataFrame) -> DataFrame:
         F.expr("struct(struct(key_prefix AS Prefix, min_size - 1 AS ObjectSizeGreaterThan) AS And) AS Filter"),
         "Transitions",
     )
-    return rules.agg(F.sort_array(F.collect_list(rule)).alias("Rules"))
+    return rules.groupBy("bucket").agg(F.sort_array(F.collect_list(rule)).alias("Rules"))

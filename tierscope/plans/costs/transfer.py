@@ -8,27 +8,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierscope.functions.keys import folder
-from tierscope.functions.prices import OUTBOUND_PER_GIB, gib
+from tierscope.functions.prices import DEFAULT_TARIFF, Tariff, gib
 from tierscope.functions.times import MONTH_DAYS, days_before
-from tierscope.operators.requests import has_value, key_reads
+from tierscope.operators.real_requests import real_requests
+from tierscope.operators.requests import NO_VALUE, has_value, status_in, timed
 
-# Bytes sent to these addresses, the private and loopback ranges, stay inside the network.
-INSIDE_ADDRESSES = r"(?i)^(10\.|127\.|192\.168\.|172\.(1[6-9]|2[0-9]|3[01])\.|f[cd][0-9a-f]{2}:|::1$)"
 NO_SITE = "(direct)"
 
 
-def is_outbound(inside_addresses: str = INSIDE_ADDRESSES) -> Column:
-    """Whether a request came from a known address that the pattern `inside_addresses` does not match."""
-    return has_value("remoteip") & ~F.col("remoteip").rlike(inside_addresses)
+def billable_requests(log: DataFrame, inventory: DataFrame, as_of: datetime, *columns: Column | str) -> DataFrame:
+    """The last 30 days' real requests, less those that failed on the server's side. Those without a key have `-`."""
+    charged = timed(log.where(~F.coalesce(status_in(5), F.lit(False))), days_before(as_of, MONTH_DAYS), as_of)
+    requests = real_requests(charged, inventory, *columns)
+    return requests.withColumn("key", F.when(has_value("key"), F.col("key")).otherwise(NO_VALUE))
 
 
-def outbound_transfer_by_site(log: DataFrame, as_of: datetime, inside_addresses: str = INSIDE_ADDRESSES) -> DataFrame:
-    """The last 30 days' bytes sent to outside addresses, per folder and the web site that linked to them."""
+def is_outbound(tariff: Tariff) -> Column:
+    """Whether a request sent bytes to a known address outside the network."""
+    return (F.col("bytessent") > 0) & has_value("remoteip") & ~F.col("remoteip").rlike(tariff.inside_addresses)
+
+
+def outbound_transfer_by_site(
+    inventory: DataFrame, log: DataFrame, as_of: datetime, tariff: Tariff = DEFAULT_TARIFF
+) -> DataFrame:
+    """The transfer line of the monthly bill, per folder and the web site that linked to what was sent."""
     host = F.lower(F.regexp_extract("referrer", '^"https?://([A-Za-z0-9.-]+)', 1))
-    sent_out = log.where(is_outbound(inside_addresses) & (F.col("bytessent") > 0))
+    site = F.when(host != "", host).otherwise(NO_SITE).alias("site")
     return (
-        key_reads(sent_out, days_before(as_of, MONTH_DAYS), as_of)
-        .groupBy(folder(), F.when(host != "", host).otherwise(NO_SITE).alias("site"))
-        .agg(F.count("*").alias("read_count"), F.sum("bytessent").alias("sent_bytes"))
-        .withColumn("transfer_dollars", gib("sent_bytes") * OUTBOUND_PER_GIB)
+        billable_requests(log.where(is_outbound(tariff)), inventory, as_of, site, "bytessent")
+        .groupBy(folder(), "site")
+        .agg(F.count("*").alias("request_count"), F.sum("bytessent").alias("sent_bytes"))
+        .withColumn("transfer_dollars", gib("sent_bytes") * tariff.outbound_per_gib)
     )

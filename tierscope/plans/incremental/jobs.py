@@ -6,11 +6,13 @@ Run a job again with the same `output_dir` and it does only what is new, or what
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierscope.functions.times import REPORTING_TIME
 from tierscope.plans.incremental import object_table, read_counts, report_editions, state_history, stored_report
+from tierscope.plans.incremental.new_files import merge_new_files
 from tierscope.sources.store import Store
 from tierscope.sources.tables import Tables
 from tierscope.sources.workspace import output_folder
@@ -19,7 +21,7 @@ from tierscope.sources.workspace import output_folder
 def inventory_delivery_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored one-row-per-key object table, after merging in each new delivery."""
     store = Store(spark, output_folder(spark, output_dir, "inventory_delivery_upsert"))
-    return object_table.merge_new_deliveries(store, Tables(spark, data_dir).inventory)
+    return merge_new_files(store, Tables(spark, data_dir), "object_inventory", object_table.merge_new_deliveries)
 
 
 def inventory_roll_forward(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -32,13 +34,13 @@ def inventory_roll_forward(spark: SparkSession, data_dir: str, output_dir: str |
 def object_state_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored periods in which each object kept its size, time and class."""
     store = Store(spark, output_folder(spark, output_dir, "object_state_history"))
-    return state_history.apply_new_deliveries(store, Tables(spark, data_dir).inventory)
+    return merge_new_files(store, Tables(spark, data_dir), "object_inventory", state_history.apply_new_deliveries)
 
 
 def daily_read_counts_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored reads per key and day, after merging in each new log file."""
     store = Store(spark, output_folder(spark, output_dir, "daily_read_counts_upsert"))
-    return read_counts.merge_backlog(store, Tables(spark, data_dir).log)
+    return merge_new_files(store, Tables(spark, data_dir), "access_log", read_counts.merge_backlog)
 
 
 def incremental_cost_report(
@@ -47,8 +49,10 @@ def incremental_cost_report(
     """The prefix cost report as of midnight, from stored `objects` and `reads` that it first brings up to date."""
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "incremental_cost_report")
-    objects = object_table.merge_new_deliveries(Store(spark, f"{folder}/objects"), tables.inventory, together=True)
-    daily_counts = read_counts.merge_backlog(Store(spark, f"{folder}/reads"), tables.log, batches=1)
+    merge_deliveries = partial(object_table.merge_new_deliveries, together=True)
+    merge_logs = partial(read_counts.merge_backlog, batches=1)
+    objects = merge_new_files(Store(spark, f"{folder}/objects"), tables, "object_inventory", merge_deliveries)
+    daily_counts = merge_new_files(Store(spark, f"{folder}/reads"), tables, "access_log", merge_logs)
     return stored_report.report_from_stored(objects, daily_counts, as_of.date())
 
 

@@ -91,6 +91,4 @@ def roll_forward(inventory: DataFrame, log: DataFrame) -> DataFrame:
 
 def publish_roll_forward(store: Store, inventory: DataFrame, log: DataFrame) -> DataFrame:
     """Store the rolled-forward listing in the place of the last one, and return it."""
-    with store.commit() as change:
-        change.replace(ROLLED_FORWARD, roll_forward(inventory, log))
-    return store.read(ROLLED_FORWARD)
+    return store.publish(ROLLED_FORWARD, roll_forward(inventory, log))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierscope.functions.keys import folder
 from tierscope.functions.numbers import sum_or_zero
-from tierscope.functions.prices import STANDARD
+from tierscope.functions.prices import STANDARD, known_class
 from tierscope.functions.times import day_of, interval_days
 from tierscope.operators.objects import (
     current_objects,
@@ -98,10 +98,11 @@ def observed_class_moves(inventory: DataFrame) -> DataFrame:
 
     This shows which lifecycle rules are really at work. Ages run to the delivery that first shows
     the new class, so they overstate the age at the move by up to the time between deliveries.
+    A row whose class is missing or misspelt says nothing about it, and is passed over.
     """
     identity = ["bucket", "key", "versionid", "lastmodified_ts"]
     sightings = (
-        keyed_rows(inventory.where("isdeletemarker = 'false' AND storageclass <> ''"))
+        keyed_rows(inventory.where("isdeletemarker = 'false'").where(known_class().isNotNull()))
         .groupBy(*identity, "delivery_date")
         .agg(F.min("storageclass").alias("to_class"), F.max("size").alias("size"))
     )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierscope.functions.keys import file_name, folder
 from tierscope.functions.prices import STANDARD
-from tierscope.operators.joins import lookup, salted_join
+from tierscope.operators.joins import lookup, rows_per_task, salted_join
 from tierscope.operators.objects import current_objects, latest_delivery, sized_objects
 from tierscope.sources.workspace import materialize
 
@@ -80,6 +82,11 @@ def _probes(holdings: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     return lookup(holdings, usable, ["folder", "holders"])
 
 
+def pairing_tasks(probes: DataFrame) -> int:
+    """As many tasks as the pairs to be tried would fill tiles."""
+    return max(1, math.ceil((probes.select(F.sum("holders")).first()[0] or 0) / TILE_FOLDERS**2))
+
+
 def _candidate_pairs(probes: DataFrame, percent: int) -> DataFrame:
     """The pairs of folders that share a probe and are close enough in size to be similar."""
     tiles = F.ceil(F.col("holders") / TILE_FOLDERS)
@@ -91,7 +98,7 @@ def _candidate_pairs(probes: DataFrame, percent: int) -> DataFrame:
         "batch", any_tile.alias("row"), own_tile.alias("column"), F.struct("folder", "objects").alias("larger")
     )
     # A tile has few rows but many pairs. Given a number of tasks, Spark does not merge tiles by their bytes.
-    tile, tasks = ["batch", "row", "column"], probes.sparkSession.sparkContext.defaultParallelism
+    tile, tasks = ["batch", "row", "column"], pairing_tasks(probes)
     return (
         smaller.repartition(tasks, *tile)
         .join(larger.repartition(tasks, *tile), tile)
@@ -103,6 +110,22 @@ def _candidate_pairs(probes: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def batches_of_pairs(holdings: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each pair once for every batch of its `folder_a`.
+
+    The work for one folder is its partners times its batches. Its partners are therefore dealt into lanes
+    of a bounded width, and the join splits a lane further if the folder has very many batches.
+    """
+    width = math.isqrt(rows_per_task(pairs))
+    lanes = materialize(pairs.groupBy("folder_a").agg(F.ceil(F.count("*") / width).alias("lanes")))
+    folder_count = lanes.count()
+    dealt = lookup(pairs, lanes, ["folder_a"], max_rows=folder_count)
+    dealt = dealt.withColumn("lane", F.pmod(F.xxhash64("folder_b"), "lanes")).drop("lanes")
+    held = lookup(holdings.withColumnRenamed("folder", "folder_a"), lanes, ["folder_a"], max_rows=folder_count)
+    copied = held.selectExpr("folder_a", "batch", "weight", "explode(sequence(0, lanes - 1)) AS lane")
+    return salted_join(copied, dealt, ["folder_a", "lane"])
+
+
 def similar_folders(
     inventory: DataFrame, percent: int = MIN_SIMILARITY_PERCENT, min_objects: int = MIN_FOLDER_OBJECTS
 ) -> DataFrame:
@@ -118,8 +141,8 @@ def similar_folders(
     sizes = items.groupBy("folder").agg(F.count("*").alias("objects")).where(F.col("objects") >= min_objects)
 
     holdings = materialize(_shared_batches(items))
-    pairs = materialize(_candidate_pairs(_probes(holdings, sizes, percent), percent))
-    held_by_a = salted_join(holdings.selectExpr("folder AS folder_a", "batch", "weight"), pairs, ["folder_a"])
+    pairs = materialize(_candidate_pairs(materialize(_probes(holdings, sizes, percent)), percent))
+    held_by_a = batches_of_pairs(holdings, pairs)
     held_by_b = holdings.selectExpr("folder AS folder_b", "batch")
     held_by_both = held_by_a.join(held_by_b, ["folder_b", "batch"], "left_semi")
     overlaps = held_by_both.groupBy(*pairs.columns).agg(F.sum("weight").alias("shared"))

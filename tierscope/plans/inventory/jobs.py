@@ -6,9 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierscope.functions.prices import MIN_BILLED_BYTES
 from tierscope.functions.times import REPORTING_TIME
-from tierscope.plans.inventory import changes, copies, folder_tree
+from tierscope.plans.inventory import bundles, changes, copies, folder_tree, restore_plan
+from tierscope.sources.store import Store
 from tierscope.sources.tables import Tables
+from tierscope.sources.workspace import output_folder
 
 
 def folder_tree_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +63,26 @@ def replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of folders that are near copies of each other."""
     return copies.similar_folders(Tables(spark, data_dir).inventory)
+
+
+def point_in_time_restore_plan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, moment: datetime = restore_plan.RESTORE_POINT
+) -> DataFrame:
+    """What to restore and delete to put every bucket back as it was at a moment. Stores the `manifests`."""
+    store = Store(spark, output_folder(spark, output_dir, "point_in_time_restore_plan"))
+    plan = restore_plan.restore_plan(Tables(spark, data_dir).inventory, moment)
+    # A folder name cannot tell an empty bucket name from none.
+    return store.publish(restore_plan.MANIFESTS, plan).fillna("", ["bucket"])
+
+
+def small_object_bundle_plan(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    below_bytes: int = MIN_BILLED_BYTES,
+    bundle_bytes: int = bundles.BUNDLE_BYTES,
+) -> DataFrame:
+    """Each small object's place in a bundle that is large enough for a cold class. Stores this `bundle_index`."""
+    store = Store(spark, output_folder(spark, output_dir, "small_object_bundle_plan"))
+    plan = bundles.bundle_plan(Tables(spark, data_dir).inventory, below_bytes, bundle_bytes)
+    return store.publish(bundles.BUNDLE_INDEX, plan)

@@ -1,7 +1,8 @@
 WITH sightings AS (
     SELECT bucket, key, versionid, modified, delivery_date, min(storageclass) AS storageclass, max(bytes) AS size
     FROM listing
-    WHERE key IS NOT NULL AND modified IS NOT NULL AND isdeletemarker = 'false' AND storageclass <> ''
+    WHERE key IS NOT NULL AND modified IS NOT NULL AND isdeletemarker = 'false'
+      AND storageclass IN (SELECT listed_as FROM classes UNION VALUES ('INTELLIGENT_TIERING'), ('ONEZONE_IA'))
     GROUP BY bucket, key, versionid, modified, delivery_date
 ),
 moves AS (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tierscope.functions.numbers import sum_or_zero
 from tierscope.functions.times import QUARTER_DAYS, day_of, last_days
 from tierscope.operators.objects import version_events
+from tierscope.operators.real_requests import real_requests
 from tierscope.operators.requests import WRITE_OPERATIONS, timed
 
 
@@ -27,7 +28,8 @@ def unlogged_writes(inventory: DataFrame, log: DataFrame, as_of: datetime, days:
         .groupBy("key", "write_date")
         .agg(F.max("data_size").alias("size"))
     )
-    writes = timed(log.where((F.col("httpstatus") == "200") & F.col("operation").isin(*WRITE_OPERATIONS)))
+    logged = timed(log.where((F.col("httpstatus") == "200") & F.col("operation").isin(*WRITE_OPERATIONS)))
+    writes = real_requests(logged, inventory, "request_ts")
     nearby_days = F.array(*[F.date_add(day_of("request_ts"), shift) for shift in (-1, 0, 1)])
     explained = writes.select("key", F.explode(nearby_days).alias("write_date")).groupBy("key", "write_date").count()
     unlogged = F.col("count").isNull()

@@ -6,8 +6,8 @@ WITH written AS (
 ),
 checked AS (
     SELECT *, EXISTS (
-        FROM requests
-        WHERE requests.key = written.key AND abs(ts::DATE - write_date) <= 1 AND httpstatus = '200'
+        FROM real_requests
+        WHERE real_requests.key = written.key AND abs(ts::DATE - write_date) <= 1 AND httpstatus = '200'
           AND operation IN ('REST.PUT.OBJECT', 'REST.COPY.OBJECT', 'REST.POST.UPLOAD')
     ) AS is_logged
     FROM written

@@ -83,15 +83,11 @@ def _read_price_columns(days: int, option: StorageClass) -> list[str]:
     ]
 
 
-def priced(
-    figures: DataFrame,
-    min_dollars: float = MIN_REPORTED_DOLLARS,
-    windows: Sequence[int] = WINDOW_DAYS,
-    classes: Sequence[StorageClass] = REPORT_CLASSES,
-) -> DataFrame:
-    """The report's rows and columns, from the figures of every prefix."""
-    reported = figures.where(classes[0].storage_dollars("inv_total_bytes") >= min_dollars)
-    return reported.orderBy(F.desc("inv_total_bytes"), "prefix").selectExpr(
+def report_columns_sql(
+    windows: Sequence[int] = WINDOW_DAYS, classes: Sequence[StorageClass] = REPORT_CLASSES
+) -> list[str]:
+    """SQL for all columns of the report, from the figures of a prefix."""
+    return [
         "prefix",
         "prefix_level",
         "inv_total_bytes",
@@ -100,7 +96,18 @@ def priced(
         *storage_price_columns(classes),
         *window_columns(windows),
         *[sql for days in windows for option in classes[1:] for sql in _read_price_columns(days, option)],
-    )
+    ]
+
+
+def priced(
+    figures: DataFrame,
+    min_dollars: float = MIN_REPORTED_DOLLARS,
+    windows: Sequence[int] = WINDOW_DAYS,
+    classes: Sequence[StorageClass] = REPORT_CLASSES,
+) -> DataFrame:
+    """The report's rows and columns, from the figures of every prefix."""
+    reported = figures.where(classes[0].storage_dollars("inv_total_bytes") >= min_dollars)
+    return reported.orderBy(F.desc("inv_total_bytes"), "prefix").selectExpr(*report_columns_sql(windows, classes))
 
 
 def prefix_cost_report(

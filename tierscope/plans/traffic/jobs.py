@@ -7,7 +7,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tierscope.functions.times import REPORTING_TIME
-from tierscope.plans.traffic import blind_spots, hot_data, read_history, readers, request_load, restores, writes
+from tierscope.plans.traffic import (
+    blind_spots,
+    cache_curve,
+    hot_data,
+    read_history,
+    readers,
+    request_load,
+    restores,
+    writes,
+)
 from tierscope.sources.tables import Tables
 
 
@@ -133,4 +142,10 @@ def copy_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_restore_usage(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
     """Per folder, the reads refused because data was archived, and the restores that nobody used."""
-    return restores.archive_restore_usage(Tables(spark, data_dir).log, as_of)
+    tables = Tables(spark, data_dir)
+    return restores.archive_restore_usage(tables.inventory, tables.log, as_of)
+
+
+def cache_hit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of downloads and bytes that warm caches of several sizes would keep away from a cold class."""
+    return cache_curve.cache_hit_curve(Tables(spark, data_dir).log)

@@ -8,38 +8,46 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierscope.functions.keys import folder
-from tierscope.functions.times import day_of, days_before
-from tierscope.operators.requests import key_requests
+from tierscope.functions.times import at, day_of, interval_days
+from tierscope.operators.real_requests import real_requests
+from tierscope.operators.requests import is_copy_source, is_download, key_requests
 
-# A restore is unused if no download of its key follows on the same day or within this many more.
+# A restore is unused if nothing fetches its object within this many days after it.
 USE_WITHIN_DAYS = 7
 
 
-def archive_restore_usage(log: DataFrame, as_of: datetime, use_within_days: int = USE_WITHIN_DAYS) -> DataFrame:
+def archive_restore_usage(
+    inventory: DataFrame, log: DataFrame, as_of: datetime, use_within_days: int = USE_WITHIN_DAYS
+) -> DataFrame:
     """Per folder with a restore or a refused read: what its data being archived led to.
 
-    Restores of one key on one day count once, and those whose time is not yet up are not called unused.
-    `stranded_keys` had a read refused and were not restored on that day or since.
+    An object is a key in one bucket, and a download or a copy uses it. Its restores on one day count as
+    the first of them, and a restore whose time is not yet up is not called unused. `stranded_keys` are
+    the objects that were not restored after their last refused read.
     """
     kinds = {
-        "restores": F.expr("operation = 'REST.POST.RESTORE' AND httpstatus IN ('200', '202')"),
-        "downloads": F.expr("operation = 'REST.GET.OBJECT' AND httpstatus IN ('200', '206')"),
-        "refusals": F.expr("errorcode = 'InvalidObjectState'"),
+        "restored": F.expr("operation = 'REST.POST.RESTORE' AND httpstatus IN ('200', '202')"),
+        "used": is_download() | is_copy_source(),
+        "refused": F.expr("errorcode = 'InvalidObjectState'"),
     }
-    days = (
-        key_requests(log.where(kinds["restores"] | kinds["downloads"] | kinds["refusals"]))
-        .groupBy("key", day_of("request_ts").alias("day"))
-        .agg(*[F.count_if(kind).alias(name) for name, kind in kinds.items()])
+    relevant = key_requests(log.where(kinds["restored"] | kinds["used"] | kinds["refused"]))
+    requests = real_requests(relevant, inventory, "request_ts", *[kind.alias(name) for name, kind in kinds.items()])
+    days = requests.groupBy("bucket", "key", day_of("request_ts").alias("day")).agg(
+        F.count_if("refused").alias("refusals"),
+        *[F.expr(f"min(IF({name}, request_ts, NULL)) AS first_{name}") for name in ("restored", "used")],
+        *[F.expr(f"max(IF({name}, request_ts, NULL)) AS last_{name}") for name in kinds],
     )
-    days_ahead = Window.partitionBy("key").orderBy(F.unix_date("day")).rangeBetween(0, use_within_days)
-    unused = (F.sum("downloads").over(days_ahead) == 0) & (F.col("day") < days_before(as_of, use_within_days).date())
-    keys = days.withColumn("unused", unused).groupBy("key").agg(
-        F.expr("count_if(restores > 0) AS restores"),
-        F.expr("count_if(restores > 0 AND unused) AS unused"),
+    later_days = Window.partitionBy("bucket", "key").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    deadline = F.col("first_restored") + interval_days(use_within_days)
+    used = F.expr("last_used >= first_restored") | (F.min("first_used").over(later_days) <= deadline)
+    unused = (deadline <= at(as_of)) & ~F.coalesce(used, F.lit(False))
+    objects = days.withColumn("unused", unused).groupBy("bucket", "key").agg(
+        F.count("first_restored").alias("restores"),
+        F.count_if("unused").alias("unused"),
         F.sum("refusals").alias("refusals"),
-        F.expr("max_by(restores = 0, IF(restores + refusals > 0, day, NULL)) AS stranded"),
+        F.expr("max(last_restored) IS NULL OR max(last_restored) < max(last_refused) AS stranded"),
     )
-    return keys.where("restores + refusals > 0").groupBy(folder()).agg(
+    return objects.where("restores + refusals > 0").groupBy(folder()).agg(
         F.sum("restores").alias("restore_count"),
         F.sum("unused").alias("unused_restores"),
         F.sum("refusals").alias("refused_reads"),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierscope.functions.parsing import evaluated_once, signed_number
+from tierscope.functions.parsing import evaluated_once, signed_number_sql, text_sql
 from tierscope.sources.schemas import CONNECTION_COLUMNS, LOG_COLUMNS, LOG_NUMBER_COLUMNS, REQUEST_COLUMNS
 from tierscope.sources.text_files import read_lines
 
@@ -32,25 +32,38 @@ def _line_pattern(columns: Sequence[str]) -> str:
     return f"(?s)^{' '.join(map(field, REQUEST_COLUMNS))}(?:( ){' '.join(map(field, CONNECTION_COLUMNS))})?.*"
 
 
-def parse_log_lines(lines: DataFrame, columns: Sequence[str] = LOG_COLUMNS, keep: Sequence[str] = ()) -> DataFrame:
-    """The log `columns` of every `line`, after the input columns to `keep`.
+def _groups(columns: Sequence[str]) -> list[str]:
+    return [name for name in (*REQUEST_COLUMNS, "space", *CONNECTION_COLUMNS) if name in (*columns, "space")]
 
-    A line that does not fit the format gives nulls. Nothing is trimmed or decoded, `-` stays `-`,
-    and quoted fields keep their quotes.
-    """
-    groups = [name for name in (*REQUEST_COLUMNS, "space", *CONNECTION_COLUMNS) if name in (*columns, "space")]
-    # A single match yields all groups: they are joined by line breaks, which no line holds, and split again.
-    joined = F.regexp_replace("line", _line_pattern(columns), "\n".join(f"${n + 1}" for n in range(len(groups))))
 
-    def value(name: str) -> Column:
+def log_fields_sql(columns: Sequence[str] = LOG_COLUMNS) -> str:
+    """SQL for the groups of a `line`. One match yields them all, joined by line breaks, which no line holds."""
+    joined = text_sql("\n".join(f"${number + 1}" for number in range(len(_groups(columns)))))
+    return rf"split(regexp_replace(line, {text_sql(_line_pattern(columns))}, {joined}), '\n')"
+
+
+def log_columns_sql(columns: Sequence[str] = LOG_COLUMNS) -> list[str]:
+    """SQL for the `columns`, from those groups in `fields`."""
+    groups = _groups(columns)
+
+    def value(name: str) -> str:
         present = f"size(fields) = {len(groups)}"
         if name in CONNECTION_COLUMNS:
             present += f" AND fields[{groups.index('space')}] = ' '"
-        text = F.expr(f"IF({present}, fields[{groups.index(name)}], NULL)")
-        return (signed_number(text) if name in LOG_NUMBER_COLUMNS else text).alias(name)
+        text = f"IF({present}, fields[{groups.index(name)}], NULL)"
+        return signed_number_sql(text) if name in LOG_NUMBER_COLUMNS else text
 
-    split = lines.select(*keep, evaluated_once(F.split(joined, "\n")).alias("fields"))
-    return split.select(*keep, *map(value, columns))
+    return [f"{value(name)} AS {name}" for name in columns]
+
+
+def parse_log_lines(lines: DataFrame, columns: Sequence[str] = LOG_COLUMNS, keep: Sequence[str] = ()) -> DataFrame:
+    """The log `columns` of every `line`, after the input columns to `keep`.
+
+    A line that does not fit the format gives nulls. Nothing is trimmed or decoded, `-` stays `-`,
+    and quoted fields keep their quotes.
+    """
+    split = lines.select(*keep, evaluated_once(F.expr(log_fields_sql(columns))).alias("fields"))
+    return split.selectExpr(*keep, *log_columns_sql(columns))
 
 
 def is_malformed() -> Column:

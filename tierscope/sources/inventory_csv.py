@@ -1,59 +1,92 @@
 """Object listings delivered as CSV files.
 
-A field is bare (no comma, quote or backslash) or wholly inside quotes, where a backslash escapes
-a quote or another backslash. Spark's CSV reader would guess at lines that break these rules, such
-as one cut off inside a key, and invent objects from them. They give no row here.
+A field is bare (no separator, quote or escape) or wholly inside quotes, where the escape character
+precedes a quote or itself. Spark's CSV reader would guess at lines that break these rules, such
+as one cut off inside a key, and invent objects from them. Here they give no row, or a marked one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierscope.functions.parsing import evaluated_once
+from tierscope.functions.parsing import evaluated_once, text_sql
 from tierscope.sources.schemas import INVENTORY_COLUMNS
 from tierscope.sources.text_files import read_lines, read_lines_after_first
 
-_QUOTED_TEXT = r'(?:[^"\\]++|\\["\\])*+'
-_BARE_TEXT = r'[^,"\\]*+'
-_FIELD = f'(?:"{_QUOTED_TEXT}"|{_BARE_TEXT})'
-_WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
-_NEXT_FIELD = f'"?((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?,'
-# In most lines every comma ends a field and every quote encloses one.
-_SIMPLE_FIELD = f'(?:"{_BARE_TEXT}"|{_BARE_TEXT})'
-_SIMPLE = rf"^{_SIMPLE_FIELD}(?:,{_SIMPLE_FIELD})*+\z"
 
+def _literally(character: str) -> str:
+    return rf"\x{{{ord(character):x}}}"
+
+
+@dataclass(frozen=True)
+class CsvDialect:
+    """How a listing is punctuated. Where quotes inside a field are doubled, the escape is the quote itself."""
+
+    separator: str = ","
+    quote: str = '"'
+    escape: str = "\\"
+
+    def __post_init__(self) -> None:
+        if {len(self.separator), len(self.quote), len(self.escape)} != {1} or self.separator in self.quote + self.escape:
+            raise ValueError("Separator, quote and escape are single characters, and the separator is neither other")
+
+    def fields_sql(self) -> str:
+        """SQL for the fields of a `line`, without their enclosing quotes; null if it is malformed."""
+        separator, quote, escape = map(_literally, (self.separator, self.quote, self.escape))
+        quoted, bare = f"(?:[^{quote}{escape}]++|{escape}[{quote}{escape}])*+", f"[^{separator}{quote}{escape}]*+"
+
+        def fits(inside_quotes: str) -> str:
+            field = f"(?:{quote}{inside_quotes}{quote}|{bare})"
+            return "line RLIKE " + text_sql(rf"^{field}(?:{separator}{field})*+\z")
 
-def _fields(line: Column) -> Column:
-    """A line's fields without their enclosing quotes; null if it is malformed."""
-    split = F.split(F.replace(line, F.lit('"')), ",")
-    scanned = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    return F.when(line.rlike(_SIMPLE), split).when(line.rlike(_WELL_FORMED), scanned)
+        # In most lines every separator ends a field and every quote encloses one.
+        split = f"split(replace(line, {text_sql(self.quote)}), {text_sql(self._separator_pattern())})"
+        next_field = text_sql(f"{quote}?((?<={quote}){quoted}|{bare}){quote}?{separator}")
+        scanned = f"regexp_extract_all(line || {text_sql(self.separator)}, {next_field}, 1)"
+        return f"CASE WHEN {fits(bare)} THEN {split} WHEN {fits(quoted)} THEN {scanned} END"
 
+    def _separator_pattern(self) -> str:
+        """The separator in the short form on which Java splits without compiling a pattern."""
+        return self.separator if self.separator.isalnum() else "\\" + self.separator
 
-def _field_value(position: int) -> Column:
-    text = F.get("fields", position)
-    unescaped = F.when(text.contains("\\"), F.regexp_replace(text, r"\\(.)", "$1")).otherwise(text)
-    return F.when(text != "", unescaped)
+    def columns_sql(self) -> list[str]:
+        """SQL for the eight columns, from `fields`. Empty and missing fields are null."""
+        escape, escaped = text_sql(self.escape), text_sql(f"{_literally(self.escape)}(.)")
+        texts = {name: f"get(fields, {position})" for position, name in enumerate(INVENTORY_COLUMNS)}
+        return [
+            f"CASE WHEN contains({text}, {escape}) THEN regexp_replace({text}, {escaped}, '$1')"
+            f" WHEN {text} <> '' THEN {text} END AS {name}"
+            for name, text in texts.items()
+        ]
 
 
-def parse_inventory_lines(lines: DataFrame) -> DataFrame:
-    """The eight listing columns of every well-formed `line`. Empty and missing fields are null."""
-    return (
-        lines.where("line <> ''")
-        .select(evaluated_once(_fields(F.col("line"))).alias("fields"))
-        .where("fields IS NOT NULL")
-        .select(*[_field_value(position).alias(name) for position, name in enumerate(INVENTORY_COLUMNS)])
-    )
+def parse_inventory_lines(lines: DataFrame, dialect: CsvDialect = CsvDialect(), bad_lines: bool = False) -> DataFrame:
+    """The eight listing columns of every well-formed `line`. See `read_inventory` for `bad_lines`."""
+    split = lines.where("line <> ''").select("line", evaluated_once(F.expr(dialect.fields_sql())).alias("fields"))
+    if bad_lines:
+        return split.selectExpr(*dialect.columns_sql(), "IF(fields IS NULL, line, NULL) AS bad_line")
+    return split.where("fields IS NOT NULL").selectExpr(*dialect.columns_sql())
 
 
-def read_inventory(spark: SparkSession, path: str, *, header: bool = True, name: str | None = None) -> DataFrame:
+def read_inventory(
+    spark: SparkSession,
+    path: str,
+    *,
+    header: bool = True,
+    dialect: CsvDialect = CsvDialect(),
+    bad_lines: bool = False,
+    name: str | None = None,
+) -> DataFrame:
     """The listing files under `path` as a table of eight text columns, offered to SQL as `name`.
 
-    With `header`, line 1 of every file is skipped without being looked at.
+    With `header`, line 1 of every file is skipped without being looked at. With `bad_lines`, a malformed
+    line is not lost: it gives eight nulls and its text in a ninth column, `bad_line`.
     """
     lines = read_lines_after_first(spark, path) if header else read_lines(spark, path)
-    inventory = parse_inventory_lines(lines)
+    inventory = parse_inventory_lines(lines, dialect, bad_lines)
     if name:
         inventory.createOrReplaceTempView(name)
     return inventory

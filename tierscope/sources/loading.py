@@ -8,12 +8,20 @@ from pyspark.sql import SparkSession
 
 from tierscope.sources.access_logs import parse_log_lines
 from tierscope.sources.files import Files
-from tierscope.sources.inventory_csv import read_inventory
+from tierscope.sources.inventory_csv import CsvDialect, read_inventory
 from tierscope.sources.tables import Tables
 from tierscope.sources.text_files import stream_lines
 
 
-def load_delivery(spark: SparkSession, csv_dir: str, data_dir: str, day: date, *, header: bool = True) -> None:
+def load_delivery(
+    spark: SparkSession,
+    csv_dir: str,
+    data_dir: str,
+    day: date,
+    *,
+    header: bool = True,
+    dialect: CsvDialect = CsvDialect(),
+) -> None:
     """Add the listing files under `csv_dir` to `object_inventory` as the delivery of `day`.
 
     Each delivery is a partition, which jobs that need only the newest one prune. A day that already
@@ -22,7 +30,7 @@ def load_delivery(spark: SparkSession, csv_dir: str, data_dir: str, day: date, *
     partition = f"{Tables(spark, data_dir).path('object_inventory')}/delivery_date={day}"
     if Files(spark, partition).names(partition):
         raise FileExistsError(f"The delivery of {day} is already in {partition}")
-    read_inventory(spark, csv_dir, header=header).write.parquet(partition, mode="append")
+    read_inventory(spark, csv_dir, header=header, dialect=dialect).write.parquet(partition, mode="append")
 
 
 def load_new_logs(spark: SparkSession, log_dir: str, data_dir: str) -> None:

@@ -33,4 +33,9 @@ TABLE_SCHEMAS = {
     "rate_cards": (
         "card string, storage_class string, storage_per_gib double, retrieval_per_gib double, per_10k_reads double"
     ),
+    "class_terms": (
+        "storageclass string, per_10k_transitions double, min_billed_bytes bigint, min_stay_days int, "
+        "per_10k_writes double, transfer_per_gib double, storage_per_gib double, retrieval_per_gib double, "
+        "per_10k_reads double"
+    ),
 }

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -23,26 +23,40 @@ from pyspark.sql.types import StructType
 
 from tierscope.sources.files import Files
 
-# After this many appends their small files are rewritten as large ones, which are then left alone.
+# After this many appends their small files are rewritten as large ones. Those are then left alone,
+# unless they hold partial results that later appends to the same partition add to.
 APPENDS_BEFORE_COMPACTION = 50
 _FRESH, _COMPACTED = "write=w", "write=c"
 
 
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
 @dataclass(frozen=True)
 class StoredTable:
-    """A table in a store, optionally divided by a date column that is never null."""
+    """A table in a store, optionally in partitions by a date or number that is never null.
+
+    With `combine`, what is appended are partial results, which that function reduces to one row per key
+    when the table is read or compacted. `subfolders` only lays out the files of a table without partitions.
+    """
 
     name: str
     schema: str
     partition_by: str | None = None
+    combine: Callable[[DataFrame], DataFrame] | None = None
+    subfolders: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
+    def combined(self, rows: DataFrame) -> DataFrame:
+        return self.combine(rows).select(*self.columns) if self.combine else rows
+
     def holds(self, folder: str, partitions: Collection | None) -> bool:
         """Whether a folder belongs to one of `partitions`; `None` stands for the whole table."""
-        return partitions is None or folder.rpartition("=")[2] in {str(value) for value in partitions}
+        return partitions is None or _partition_of(folder) in {str(value) for value in partitions}
 
 
 class Store:
@@ -65,8 +79,17 @@ class Store:
 
     def read(self, table: StoredTable, partitions: Collection | None = None) -> DataFrame:
         """The table as it is now, or only some of its partitions. Later commits do not affect it."""
+        return table.combined(self.read_as_written(table, partitions))
+
+    def read_as_written(self, table: StoredTable, partitions: Collection | None = None) -> DataFrame:
+        """The same rows before they are combined, so that a few can be picked out first."""
         return self._load(table, self.folders(table, partitions))
 
+    def publish(self, table: StoredTable, rows: DataFrame) -> DataFrame:
+        """Put `rows` in the place of the table, in a commit of their own, and return them as written."""
+        with self.commit() as change:
+            return change.replace(table, rows)
+
     @contextmanager
     def commit(self) -> Iterator[Change]:
         """Collect writes and notes, and publish them together if the block ends without an error."""
@@ -95,7 +118,7 @@ class Store:
         path = f"{self.path}/{table.name}/{folder}"
         rows = rows.to(StructType.fromDDL(table.schema))
         if table.partition_by is None:
-            rows.write.parquet(path)
+            rows.write.partitionBy(*table.subfolders).parquet(path)
             return [folder]
         # Rebalancing gives each partition few files, yet splits a large one over many tasks.
         rows.hint("rebalance", table.partition_by).write.partitionBy(table.partition_by).parquet(path)
@@ -125,12 +148,17 @@ class Change:
     def _compact_if_due(self, table: StoredTable) -> None:
         folders = self.folders.get(table.name, [])
         fresh = [folder for folder in folders if folder.startswith(_FRESH)]
-        if len({folder.partition("/")[0] for folder in fresh}) >= APPENDS_BEFORE_COMPACTION:
-            compacted = self.store._write(table, self.store._load(table, fresh).hint("rebalance"), _COMPACTED)
-            self.folders[table.name] = [folder for folder in folders if folder.startswith(_COMPACTED)] + compacted
+        if len({folder.partition("/")[0] for folder in fresh}) < APPENDS_BEFORE_COMPACTION:
+            return
+        due = set(fresh)
+        if table.combine:
+            touched = set(map(_partition_of, fresh)) if table.partition_by else None
+            due = {folder for folder in folders if table.holds(folder, touched)}
+        rows = table.combined(self.store._load(table, sorted(due))).hint("rebalance")
+        self.folders[table.name] = [f for f in folders if f not in due] + self.store._write(table, rows, _COMPACTED)
 
 
 def partitions_of(table: StoredTable, rows: DataFrame) -> list[str]:
-    """The partitions that `rows` fall in: at most one per day that they span."""
+    """The partitions that `rows` fall in: at most one per day that they span, or per part of the keys."""
     days = rows.select(table.partition_by).distinct()
     return [row[0] for row in days.select(days[0].cast("string")).collect()]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierscope.functions.prices import DEFAULT_TARIFF, Tariff, known_class
 from tierscope.sources.files import Files
 from tierscope.sources.schemas import TABLE_SCHEMAS
 
@@ -24,6 +25,11 @@ class Tables:
     def read(self, table: str) -> DataFrame:
         return self._spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
 
+    def files(self, table: str) -> DataFrame:
+        """The `path`, `length` and time `modified`, in microseconds, of the table's files. None is opened."""
+        listing = self._spark.read.format("binaryFile").load(self.path(table))
+        return listing.selectExpr("path", "length", "unix_micros(modificationTime) AS modified")
+
     def stream(self, table: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """The table as a stream of its files, those already there and those added later."""
         path = self.path(table)
@@ -40,3 +46,11 @@ class Tables:
     @property
     def log(self) -> DataFrame:
         return self.read("access_log")
+
+    @property
+    def tariff(self) -> Tariff:
+        """The default tariff, with the terms of the table `class_terms` if the folder has one."""
+        if not Files(self._spark, self._data_dir).names(self.path("class_terms")):
+            return DEFAULT_TARIFF
+        terms = self.read("class_terms").where(known_class().isNotNull()).dropDuplicates(["storageclass"])
+        return DEFAULT_TARIFF.with_terms(row.asDict() for row in terms.collect())

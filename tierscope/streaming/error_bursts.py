@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierscope.functions.keys import folder
 from tierscope.functions.times import week_of
-from tierscope.operators.merge import merge_partitions
+from tierscope.operators.merge import stored_rows_of, summed
 from tierscope.operators.requests import key_requests, status_in
 from tierscope.sources.store import Change, Store, StoredTable
+from tierscope.sources.workspace import materialized
 from tierscope.streaming.runner import keep_current
 
 WINDOW = "10 minutes"
@@ -18,15 +19,15 @@ SLIDE = "5 minutes"
 MIN_ERRORS = 5
 
 _SCHEMA = "folder string, window_start timestamp_ntz, request_count bigint, error_count bigint, week date"
-# Quiet windows are kept too: late records can turn one into an alert, or dilute an alert until it lapses.
-WINDOW_COUNTS = StoredTable("window_counts", _SCHEMA, partition_by="week")
-ALERTS = StoredTable("alerts", _SCHEMA, partition_by="week")
+_COUNTS = ("request_count", "error_count")
+# Both tables take the differences that a batch makes. Quiet windows are kept too: late records can
+# turn one into an alert, or dilute an alert until it lapses.
+WINDOW_COUNTS = StoredTable("window_counts", _SCHEMA, partition_by="week", combine=summed(*_COUNTS))
+ALERTS = StoredTable("alerts", _SCHEMA, partition_by="week", combine=summed(*_COUNTS))
 
 
-def _per_window(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("week", "folder", "window_start").agg(
-        F.sum("request_count").alias("request_count"), F.sum("error_count").alias("error_count")
-    )
+def _alarming(counts: DataFrame) -> DataFrame:
+    return WINDOW_COUNTS.combined(counts).where(f"error_count >= {MIN_ERRORS} AND 2 * error_count > request_count")
 
 
 def _apply_requests(requests: DataFrame, change: Change) -> None:
@@ -36,8 +37,11 @@ def _apply_requests(requests: DataFrame, change: Change) -> None:
         .withColumns({"window_start": F.col("window.start"), "week": week_of("window.start")})
         .drop("window")
     )
-    counts, weeks = merge_partitions(change, WINDOW_COUNTS, arrived, _per_window)
-    change.replace(ALERTS, counts.where(f"error_count >= {MIN_ERRORS} AND 2 * error_count > request_count"), weeks)
+    with materialized(arrived) as batch:
+        before = stored_rows_of(change.store, WINDOW_COUNTS, batch, ["folder", "window_start"])
+        withdrawn = _alarming(before).withColumns({name: -F.col(name) for name in _COUNTS})
+        change.append(ALERTS, ALERTS.combined(_alarming(before.unionByName(batch)).unionByName(withdrawn)))
+        change.append(WINDOW_COUNTS, batch)
 
 
 def start_error_bursts(log: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

@@ -45,7 +45,7 @@ def stream_prefix_storage(spark: SparkSession, data_dir: str, output_dir: str |
     """Bytes and storage cost per prefix, updated from arriving listing rows."""
     store = Store(spark, output_folder(spark, output_dir, "stream_prefix_storage"))
     prefix_storage.start_prefix_storage(Tables(spark, data_dir).stream("object_inventory"), store).awaitTermination()
-    return store.read(prefix_storage.PREFIX_STORAGE)
+    return prefix_storage.prefix_storage(store)
 
 
 def stream_idle_key_wakeups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

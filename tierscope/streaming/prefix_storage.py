@@ -1,4 +1,7 @@
-"""Bytes and storage cost per prefix, kept current as listing rows arrive."""
+"""Bytes and storage cost per prefix, kept current as listing rows arrive.
+
+A batch looks up only its own keys in the stored objects, and appends only what it changes.
+"""
 
 from __future__ import annotations
 
@@ -7,52 +10,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierscope.functions.prices import STANDARD
-from tierscope.operators.objects import live_rows, version
+from tierscope.operators.merge import key_part, stored_rows_of, summed
+from tierscope.operators.objects import live_rows, newest_per_key, version
 from tierscope.operators.rollup import count_of, roll_up, total_of
 from tierscope.sources.store import Change, Store, StoredTable
+from tierscope.sources.workspace import materialized
 from tierscope.streaming.runner import keep_current
 
-# One row for each time an object appeared or got a newer version. Most listing rows add none.
-OBJECT_CHANGES = StoredTable(
-    "object_changes", "key string, size bigint, lastmodified_ts timestamp_ntz, is_new boolean, byte_change bigint"
+OBJECTS = StoredTable(
+    "objects",
+    "key string, size bigint, lastmodified_ts timestamp_ntz, part int",
+    partition_by="part",
+    combine=lambda versions: newest_per_key(versions, by=["part"]),
 )
-PREFIX_STORAGE = StoredTable(
-    "prefix_storage",
-    "prefix string, prefix_level bigint, object_count bigint, total_bytes bigint, standard_dollars double",
+PREFIX_TOTALS = StoredTable(
+    "prefix_totals",
+    "prefix string, prefix_level bigint, object_count bigint, total_bytes bigint",
+    combine=summed("object_count", "total_bytes"),
 )
 
 
 def _apply_versions(rows: DataFrame, change: Change) -> None:
-    """Find the objects that the batch changes, and move the prefixes' totals by the differences only."""
-    known = change.store.read(OBJECT_CHANGES).select("key", version().alias("known"))
-    changed = (
-        known.unionByName(rows.select("key", version().alias("arrived")), allowMissingColumns=True)
-        .groupBy("key")
-        .agg(F.max("known").alias("known"), F.max("arrived").alias("arrived"))
-        .where("known IS NULL OR arrived > known")
-        .selectExpr(
-            "key",
-            "arrived.size",
-            "arrived.lastmodified_ts",
-            "known IS NULL AS is_new",
-            "coalesce(arrived.size, 0) - coalesce(known.size, 0) AS byte_change",
-        )
-    )
-    differences = roll_up(
-        change.append(OBJECT_CHANGES, changed),
-        object_count=count_of(F.col("is_new")),
-        total_bytes=total_of("byte_change"),
-    )
-    totals = (
-        change.store.read(PREFIX_STORAGE)
-        .drop("standard_dollars")
-        .unionByName(differences)
-        .groupBy("prefix", "prefix_level")
-        .agg(F.sum("object_count").alias("object_count"), F.sum("total_bytes").alias("total_bytes"))
-    )
-    change.replace(PREFIX_STORAGE, totals.withColumn("standard_dollars", STANDARD.storage_dollars("total_bytes")))
+    with materialized(newest_per_key(rows).withColumn("part", key_part())) as arrived:
+        stored = stored_rows_of(change.store, OBJECTS, arrived, ["key"])
+        known = stored.groupBy("key").agg(F.max(version()).alias("known"))
+        changed = arrived.join(known, "key", "left").where(F.col("known").isNull() | (version() > F.col("known")))
+        growth = F.expr("coalesce(size, 0) - coalesce(known.size, 0)")
+        differences = roll_up(changed, object_count=count_of(F.col("known").isNull()), total_bytes=total_of(growth))
+        change.append(OBJECTS, changed)
+        change.append(PREFIX_TOTALS, differences)
 
 
 def start_prefix_storage(inventory: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the per-prefix table from a stream of listing rows. Older and repeated rows change nothing."""
     return keep_current(live_rows(inventory).select("key", "size", "lastmodified_ts"), store, _apply_versions, every)
+
+
+def prefix_storage(store: Store) -> DataFrame:
+    """Objects, bytes and a month's standard storage per prefix, given the listing rows so far."""
+    return store.read(PREFIX_TOTALS).withColumn("standard_dollars", STANDARD.storage_dollars("total_bytes"))

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierscope.functions.keys import folder
-from tierscope.functions.numbers import sum_or_zero
+from tierscope.functions.numbers import or_zero
 from tierscope.functions.prices import is_costly
 from tierscope.functions.times import WINDOW_DAYS, days_before, from_epoch_seconds, hour_of, in_utc, week_of
-from tierscope.operators.merge import merge_partitions
+from tierscope.operators.merge import summed
 from tierscope.operators.objects import current_objects
 from tierscope.operators.requests import timed_reads
 from tierscope.operators.rollup import roll_up, total_of
@@ -35,6 +35,7 @@ HOURLY_READS = StoredTable(
     "hourly_reads",
     "folder string, hour_start timestamp_ntz, read_count bigint, read_bytes bigint, week date",
     partition_by="week",
+    combine=summed("read_count", "read_bytes"),
 )
 
 
@@ -67,14 +68,8 @@ def start_prefix_windows(
     return keep_current(in_a_window.select("key", "request_ts"), store, add_reads, every)
 
 
-def _per_hour(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("week", "folder", "hour_start").agg(
-        F.sum("read_count").alias("read_count"), sum_or_zero("read_bytes").alias("read_bytes")
-    )
-
-
 def start_hourly_reads(log: DataFrame, inventory: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep reads and bytes read per folder and hour. A late record corrects the hour it belongs to."""
+    """Keep reads and bytes read per folder and hour. Each batch appends its own part of each hour, however late."""
     if not store.folders(SIZES):
         with store.commit() as change:
             change.replace(SIZES, current_objects(inventory))
@@ -86,9 +81,9 @@ def start_hourly_reads(log: DataFrame, inventory: DataFrame, store: Store, every
                 folder(),
                 "hour_start",
                 F.col("count").alias("read_count"),
-                F.expr("count * size AS read_bytes"),
+                (F.col("count") * or_zero("size")).alias("read_bytes"),
             )
-            merge_partitions(change, HOURLY_READS, _per_hour(arrived), _per_hour)
+            change.append(HOURLY_READS, HOURLY_READS.combined(arrived))
 
     hour_start = from_epoch_seconds(hour_of("request_ts"))
     return keep_current(timed_reads(log).select("key", hour_start.alias("hour_start")), store, add_reads, every)

@@ -1,7 +1,8 @@
 """Each write with the reads of the 24 hours after it, which shows data that is written but not used.
 
 Either side may arrive first. A batch's new writes meet all reads so far, and its reads meet the
-writes stored before, so every pair is counted once.
+writes stored before, so every pair is counted once. It looks up only its own keys in the stored
+tables, and appends what it adds to each write.
 """
 
 from __future__ import annotations
@@ -12,17 +13,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierscope.functions.numbers import or_zero
 from tierscope.functions.times import DAY_SECONDS, day_of, epoch_seconds, from_epoch_seconds, week_of
-from tierscope.operators.merge import merge_partitions
+from tierscope.operators.merge import stored_rows_of
 from tierscope.operators.requests import WRITE_OPERATIONS, is_read, key_requests
 from tierscope.sources.store import Change, Store, StoredTable, partitions_of
 from tierscope.sources.workspace import materialized
 from tierscope.streaming.runner import keep_current
 
+
+def _combine(writes: DataFrame) -> DataFrame:
+    return writes.groupBy("week", "key", "write_ts").agg(
+        F.sum("read_count").alias("read_count"), F.min("first_read_delay_s").alias("first_read_delay_s")
+    )
+
+
 READS = StoredTable("reads", "key string, request_ts timestamp_ntz, reads bigint, week date", partition_by="week")
 WRITES = StoredTable(
     "writes",
     "key string, write_ts timestamp_ntz, read_count bigint, first_read_delay_s bigint, week date",
     partition_by="week",
+    combine=_combine,
 )
 
 
@@ -58,25 +67,20 @@ def count_reads_after(writes: DataFrame, reads: DataFrame) -> DataFrame:
     )
 
 
-def _combine(writes: DataFrame) -> DataFrame:
-    return writes.groupBy("week", "key", "write_ts").agg(
-        F.sum("read_count").alias("read_count"), F.min("first_read_delay_s").alias("first_read_delay_s")
-    )
-
-
 def _apply_seconds(seconds: DataFrame, change: Change) -> None:
     store = change.store
     nearby_weeks = F.array(*[week_of(F.date_add(day_of("request_ts"), shift)) for shift in (-1, 1)])
     weeks = partitions_of(WRITES, seconds.select(F.explode(nearby_weeks).alias("week")))
 
     new_reads = seconds.where("reads > 0").select("key", "request_ts", "reads", week_of("request_ts").alias("week"))
-    known_writes = store.read(WRITES, weeks)
+    known_writes = stored_rows_of(store, WRITES, seconds, ["key"], weeks).select("key", "write_ts").distinct()
     new_writes = seconds.where("written").selectExpr("key", "request_ts AS write_ts")
+    known_reads = stored_rows_of(store, READS, new_writes, ["key"], weeks)
     new_writes = new_writes.join(known_writes, ["key", "write_ts"], "left_anti")
 
-    first_counts = count_reads_after(new_writes, store.read(READS, weeks).unionByName(new_reads))
+    first_counts = count_reads_after(new_writes, known_reads.unionByName(new_reads))
     further_counts = count_reads_after(known_writes, new_reads).where("read_count > 0")
-    merge_partitions(change, WRITES, first_counts.unionByName(further_counts), _combine)
+    change.append(WRITES, first_counts.unionByName(further_counts))
     change.append(READS, new_reads)
 
 

@@ -2,6 +2,7 @@
 
 The state is each key's *busy spans*, stretches of time with no such pause in them. A read inside a
 span changes nothing, so even the busiest key needs only a few rows. Wake-ups are the gaps between spans.
+A batch looks up the spans of its own keys, and appends only the spans and gaps that it changes.
 """
 
 from __future__ import annotations
@@ -10,24 +11,15 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierscope.functions.times import day_of, interval_days, week_of, whole_days_between
+from tierscope.functions.times import day_of, interval_days, whole_days_between
+from tierscope.operators.merge import key_part, stored_rows_of, summed
 from tierscope.operators.requests import key_reads
-from tierscope.sources.store import Change, Store, StoredTable, partitions_of
+from tierscope.sources.store import Change, Store, StoredTable
 from tierscope.sources.workspace import materialized
 from tierscope.streaming.runner import keep_current
 
 IDLE_DAYS = 30
 
-# A batch appends the spans of its keys, which cover their earlier ones. Now and then all are rewritten.
-SPANS = StoredTable("spans", "key string, first_ts timestamp_ntz, last_ts timestamp_ntz")
-APPENDS_BEFORE_REWRITE = 24
-
-WAKEUPS = StoredTable(
-    "wakeups",
-    "key string, read_ts timestamp_ntz, previous_read_ts timestamp_ntz, idle_days bigint, week date",
-    partition_by="week",
-)
-
 
 def _in_order() -> WindowSpec:
     return Window.partitionBy("key").orderBy("first_ts")
@@ -42,42 +34,43 @@ def _joined_spans(spans: DataFrame) -> DataFrame:
         .select("key", F.max("opens").over(_in_order()).alias("first_ts"), "last_ts")
         .groupBy("key", "first_ts")
         .agg(F.max("last_ts").alias("last_ts"))
+        .withColumn("part", key_part())
     )
 
 
-def _gaps(spans: DataFrame) -> DataFrame:
+SPANS = StoredTable(
+    "spans",
+    "key string, first_ts timestamp_ntz, last_ts timestamp_ntz, part int",
+    partition_by="part",
+    combine=_joined_spans,
+)
+# A late read can disprove a wake-up, which is then appended once more with a `sign` of -1.
+WAKEUPS = StoredTable(
+    "wakeups",
+    "key string, read_ts timestamp_ntz, previous_read_ts timestamp_ntz, idle_days bigint, sign bigint",
+    combine=summed("sign"),
+)
+
+
+def _gaps(spans: DataFrame, sign: int) -> DataFrame:
     previous_read = F.lag("last_ts").over(_in_order())
     gaps = spans.select("key", F.col("first_ts").alias("read_ts"), previous_read.alias("previous_read_ts"))
     return gaps.where("previous_read_ts IS NOT NULL").withColumns(
-        {"idle_days": whole_days_between(F.col("previous_read_ts"), F.col("read_ts")), "week": week_of("read_ts")}
+        {"idle_days": whole_days_between(F.col("previous_read_ts"), F.col("read_ts")), "sign": F.lit(sign)}
     )
 
 
-def _net(added: DataFrame, removed: DataFrame) -> DataFrame:
-    """The rows that are in only one of two tables, with a `sign` of 1 if they were added and -1 if removed."""
-    signed = added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1)))
-    return signed.groupBy(*WAKEUPS.columns).agg(F.sum("sign").alias("sign")).where("sign <> 0")
-
-
-def _extend_spans(reads: DataFrame, change: Change) -> DataFrame:
-    """Add a batch's reads to the stored spans, and return all spans of the keys that were written."""
+def _apply_reads(reads: DataFrame, change: Change) -> None:
     per_day = reads.groupBy("key", day_of("request_ts")).agg(
         F.min("request_ts").alias("first_ts"), F.max("request_ts").alias("last_ts")
     )
-    stored, arrived = change.store.read(SPANS), per_day.select(*SPANS.columns)
-    if not 0 < len(change.store.folders(SPANS)) < APPENDS_BEFORE_REWRITE:
-        return change.replace(SPANS, _joined_spans(stored.unionByName(arrived)))
-    with materialized(arrived) as batch:
-        return change.append(SPANS, _joined_spans(stored.join(batch, "key", "left_semi").unionByName(batch)))
-
-
-def _apply_reads(reads: DataFrame, change: Change) -> None:
-    store, spans = change.store, _extend_spans(reads, change)
-    # A late read may split a gap, so the wake-ups of these keys are compared with the stored ones.
-    with materialized(_net(_gaps(spans), store.read(WAKEUPS).join(spans, "key", "left_semi"))) as revised:
-        weeks = partitions_of(WAKEUPS, revised)
-        kept = store.read(WAKEUPS, weeks).join(revised.where("sign < 0"), ["key", "read_ts"], "left_anti")
-        change.replace(WAKEUPS, kept.unionByName(revised.where("sign > 0").drop("sign")), weeks)
+    with (
+        materialized(per_day.withColumn("part", key_part()).select(*SPANS.columns)) as arrived,
+        materialized(_joined_spans(stored_rows_of(change.store, SPANS, arrived, ["key"]))) as before,
+    ):
+        after = _joined_spans(before.unionByName(arrived))
+        change.append(SPANS, after.join(before, SPANS.columns, "anti"))
+        change.append(WAKEUPS, WAKEUPS.combined(_gaps(after, 1).unionByName(_gaps(before, -1))))
 
 
 def start_wakeups(log: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -87,4 +80,4 @@ def start_wakeups(log: DataFrame, store: Store, every: str | None = None) -> Str
 
 def wakeups(store: Store) -> DataFrame:
     """The reads that ended an idle spell, given the records so far."""
-    return store.read(WAKEUPS).drop("week")
+    return store.read(WAKEUPS).drop("sign")
