@@ -12,7 +12,7 @@ from random import Random
 
 from tests.rows import GIB, add_file, ago, listed, log_line, logged
 from tierscope.functions.prices import CLASSES
-from tierscope.sources.schemas import CONNECTION_COLUMNS, INVENTORY_COLUMNS, LOG_COLUMNS
+from tierscope.sources.schemas import CONNECTION_COLUMNS, INVENTORY_COLUMNS, LOG_COLUMNS, TABLE_SCHEMAS
 
 HOT_KEY = "web/hot/flags.json"
 DELIVERIES = [date(2025, 8, 24), date(2025, 9, 7), date(2025, 9, 14), date(2025, 9, 28)]
@@ -203,8 +203,20 @@ def _rate_cards() -> list[dict]:
     return [dict(zip(columns, rate)) for rate in rates]
 
 
+def _class_terms() -> list[dict]:
+    """Terms for only some classes, and for one that does not exist."""
+    columns = [column.split()[0] for column in TABLE_SCHEMAS["class_terms"].split(", ")]
+    terms = [
+        ("STANDARD", 0, 0, 0, 0.06, 0.08),
+        ("GLACIER", 0.4, 40_960, 60, 0.3, 0.08),
+        ("INTELLIGENT_TIERING", 0.1, 0, 0, 0.07, 0.08, 0.019, 0, 0.003),
+        ("TAPE", 9, 9, 9, 9, 9),
+    ]
+    return [dict(zip(columns, row)) for row in terms]
+
+
 def write_awkward_tables(data_dir: Path, seed: int = 0) -> str:
-    """Write all seven tables, each as three files, and return their folder."""
+    """Write all tables, each as three files, and return their folder."""
     random = Random(seed)
     keys = _keys(random)
     inventory, log = _inventory(random, keys), _log(random, keys)
@@ -216,6 +228,7 @@ def write_awkward_tables(data_dir: Path, seed: int = 0) -> str:
         "prefix_owners": _owners(random, keys),
         "lifecycle_rules": _rules(random, keys),
         "rate_cards": _rate_cards(),
+        "class_terms": _class_terms(),
     }
     for table, rows in tables.items():
         for part in range(3):

@@ -24,6 +24,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.local.dir": str(tmp_path_factory.mktemp("shuffle")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # No result may depend on the session's zone. This one has an odd offset and changes it in September.
             "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -44,14 +45,20 @@ def spark_at_scale(spark):
     return session
 
 
+def _sample(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")

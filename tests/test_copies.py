@@ -6,6 +6,7 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.rows import inventory_of, listed
@@ -33,3 +34,15 @@ def test_no_pair_is_missed_among_near_copies_that_span_several_tiles(spark, monk
     ]
     assert len(expected) > 50
     assert_same_rows(copies.similar_folders(inventory_of(spark, *listing, *odd_rows), percent), expected)
+
+
+def test_the_tasks_for_pairing_grow_with_the_pairs(spark):
+    crowds = [spark.range(count).select(F.lit(count).alias("holders")) for count in (10, 2_000, 4_000)]
+    assert list(map(copies.pairing_tasks, crowds)) == [1, 4, 16]
+
+
+def test_a_folder_with_very_many_partners_is_spread_over_tasks(spark_at_scale):
+    holdings = spark_at_scale.range(3).selectExpr("'hub' AS folder", "id AS batch", "1 AS weight")
+    pairs = spark_at_scale.range(2_000).selectExpr("'hub' AS folder_a", "string(id) AS folder_b")
+    loads = copies.batches_of_pairs(holdings, pairs).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(count for _, count in loads) == 6_000 and max(count for _, count in loads) < 1_500

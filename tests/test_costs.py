@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_right
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import combinations, groupby, pairwise, product
 from random import Random
 
@@ -12,10 +12,13 @@ import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
 from tests.rows import GIB, NOW, add_file, ago, inventory_of, listed, log_of, logged
-from tierscope.functions.prices import CLASSES, ONLINE_CLASSES
+from tierscope.functions.prices import CLASSES, DEFAULT_TARIFF, LISTED_CLASSES, ONLINE_CLASSES
+from tierscope.operators.rule_budget import best_rules_within
 from tierscope.plans.costs import jobs
+from tierscope.plans.costs.class_choice import class_choice_by_sent_bytes
 from tierscope.plans.costs.monthly_bill import LINE_ITEMS, monthly_bill_estimate
-from tierscope.plans.costs.policy_search import BAND_STARTS, best_rules_within, lifecycle_policy_search
+from tierscope.plans.costs.payback import transition_payback
+from tierscope.plans.costs.policy_search import BAND_STARTS, lifecycle_policy_search
 from tierscope.plans.costs.tiering_plan import best_disjoint_prefixes
 from tierscope.sources.tables import Tables
 from tierscope.specifications import specifications
@@ -25,8 +28,8 @@ def nest(prefixes) -> bool:
     return any(inner.startswith(f"{outer}/") for outer in prefixes for inner in prefixes)
 
 
-def steps_by_prefix(policy) -> dict[str, list[tuple[int, str]]]:
-    rows = sorted(policy, key=lambda row: (row.key_prefix, row.step))
+def steps_by_prefix(policy, bucket: str = "main") -> dict[str, list[tuple[int, str]]]:
+    rows = sorted((row for row in policy if row.bucket == bucket), key=lambda row: (row.key_prefix, row.step))
     rules = groupby(rows, key=lambda row: row.key_prefix)
     return {prefix: [(row.min_age_days, row.target_class) for row in steps] for prefix, steps in rules}
 
@@ -114,6 +117,81 @@ def test_every_line_of_a_bill(spark):
     assert_same_rows(monthly_bill_estimate(inventory, log, NOW).select("prefix", *LINE_ITEMS), expected)
 
 
+def test_an_overwrite_ends_the_old_version_only_where_none_are_kept(spark):
+    sundays = [date(2025, 8, 24) + timedelta(weeks=week) for week in range(6)]
+    weekly = [
+        listed(f"{bucket}/x", 1_000 * GIB, f"{day - timedelta(3)}T00:00:00Z", bucket=bucket, delivery_date=day)
+        | {"versionid": str(day) if bucket == "versioned" else ""}
+        for day in sundays
+        for bucket in ("plain", "versioned")
+    ]
+    bill = monthly_bill_estimate(inventory_of(spark, *weekly), log_of(spark), NOW)
+    # Each of the four replaced versions is kept until the next listing, three days longer.
+    assert_same_rows(bill.select("prefix", "storage_dollars"), [("plain", 22.0), ("versioned", 22.0 * 42 / 30)])
+
+
+def test_writes_and_deletes_after_the_last_listing_are_prorated(spark):
+    plain = [listed(f"{name}/x", 30 * GIB, bucket="plain", versionid="") for name in ("deleted", "over written")]
+    inventory = inventory_of(spark, *plain, listed("marked/x", 30 * GIB), listed("purged/x", 30 * GIB))
+    put, delete = {"operation": "REST.PUT.OBJECT", "objectsize": 60 * GIB}, {"operation": "REST.DELETE.OBJECT"}
+    log = log_of(
+        spark,
+        *[logged("new/x", ago(2), **put)] * 2,
+        logged("over%20written/x", ago(1), bucket_name="plain", **put),
+        logged("deleted/x", ago(2), bucket_name="plain", **delete),
+        logged("marked/x", ago(2), **delete),
+        logged("purged/x", ago(1), versionid="v1", **delete),
+    )
+    days = {"new": 2 * 2, "over written": 29 + 2 * 1, "deleted": 28, "marked": 30, "purged": 29}
+    bill = monthly_bill_estimate(inventory, log, NOW).select("prefix", "storage_dollars")
+    assert_same_rows(bill, [(prefix, count * 0.022) for prefix, count in days.items()])
+
+
+def test_every_class_has_its_own_rate_and_a_misspelt_one_is_no_move(spark):
+    rows = [listed(f"{option.name}/x", GIB, storageclass=option.listed_as) for option in LISTED_CLASSES]
+    rows += [row | {"storageclass": "standard", "delivery_date": date(2025, 9, 21)} for row in rows]
+    tariff = DEFAULT_TARIFF.with_terms([{"storageclass": "ONEZONE_IA", "storage_per_gib": 0.007, "min_stay_days": None}])
+    bill = monthly_bill_estimate(inventory_of(spark, *rows), log_of(spark), NOW, tariff)
+    rates = [0.022, 0.0128, 0.0041, 0.00376, 0.00128, 0.02, 0.007]
+    assert_same_rows(bill.select("prefix", "total_dollars"), zip([option.name for option in LISTED_CLASSES], rates))
+
+
+def test_the_bill_has_no_encoded_prefixes_and_agrees_with_the_transfer_by_site(spark, sample_dir):
+    bill = jobs.monthly_bill_estimate(spark, sample_dir).collect()
+    listed_prefixes = {prefix for [prefix] in sql_rows(sample_dir, "SELECT prefix FROM prefix_sizes")}
+    assert all(row.prefix in listed_prefixes for row in bill if "%20" in row.prefix)
+    by_site = sum(row.transfer_dollars for row in jobs.outbound_transfer_by_site(spark, sample_dir).collect())
+    assert 0 < by_site == pytest.approx(sum(row.transfer_dollars for row in bill if row.prefix_level == 1))
+
+
+def test_payback_starts_from_the_classes_of_the_newest_listing(spark):
+    inventory = inventory_of(
+        spark,
+        listed("archived/x", 1_000 * GIB, storageclass="DEEP_ARCHIVE"),
+        listed("my mix/warm", 500 * GIB),
+        listed("my mix/cold", 500 * GIB, storageclass="GLACIER"),
+        listed("gone/x", 1_000 * GIB, delivery_date=date(2025, 9, 21)),
+    )
+    offers = transition_payback(inventory, log_of(spark, *[logged("my%20mix/cold")] * 2), NOW).collect()
+    by_move = {(row.prefix, row.storage_class): row for row in offers}
+    assert {row.prefix for row in offers} == {"archived", "my mix"}
+    assert {(row.move_dollars, row.monthly_saving_dollars) for row in offers if row.prefix == "archived"} == {(0, 0)}
+    assert all(row.storage_saving_dollars < row.current_dollars for row in offers)
+    warm_only, both = by_move["my mix", "standard_ia"], by_move["my mix", "glacier_deep_archive"]
+    assert (warm_only.move_dollars, warm_only.monthly_saving_dollars) == pytest.approx((0.1 / 1e4, 11 - 6.4))
+    assert both.monthly_saving_dollars == pytest.approx(11 + 1.88 - 1.28 - (500 * 0.01 + 0.5 / 1e4))
+
+
+def test_measured_class_choice_sees_encoded_keys_and_no_repeats(spark):
+    inventory = inventory_of(spark, listed("a b/x", 500 * GIB), listed("repeated/x", 500 * GIB))
+    busy = [logged("a%20b/x", ago(day), bytessent=500 * GIB) for day in (1, 2, 3)]
+    log = log_of(spark, *busy, *[logged("repeated/x", bytessent=100 * GIB)] * 20)
+    deep = "glacier_deep_archive"
+    expected = [("a b", deep, "standard", 11.0), ("repeated", "standard", deep, 0.64 + 2 + 1.01 / 1e4)]
+    choices = class_choice_by_sent_bytes(inventory, log, NOW)
+    assert_same_rows(choices.select("prefix", "modelled_class", "measured_class", "measured_dollars"), expected)
+
+
 def a_year_day_by_day(objects: list[tuple[int, int, int]], schedule: tuple[int, ...]) -> float:
     """What unread objects of given size, age and present class cost in a year."""
     dollars = 0.0
@@ -146,10 +224,10 @@ def test_a_policy_costs_what_a_simulated_year_costs(spark):
 def three_habits(spark):
     """Folders that get an object every ten days: never read, read all the time, and read while under 60 days old."""
     ages = range(5, 400, 10)
-    sizes = {"unread": 90 * GIB, "busy": 90 * GIB, "fading": 50 * GIB}
+    sizes = {"unread": 90 * GIB, "very busy": 90 * GIB, "fading": 50 * GIB}
     listing = [listed(f"all/{name}/{age}", size, ago(age)) for name, size in sizes.items() for age in ages]
     past = [(age, back) for age in ages for back in range(1, min(age, 90), 3)]
-    log = [logged(f"all/busy/{age}", ago(back)) for age, back in past]
+    log = [logged(f"all/very%20busy/{age}", ago(back)) for age, back in past]
     log += [logged(f"all/fading/{age}", ago(back)) for age, back in past if age - back < 60]
     return inventory_of(spark, *listing), log_of(spark, *log)
 
@@ -166,26 +244,47 @@ def test_a_policy_keeps_to_its_limit_and_its_classes(three_habits):
     assert steps_by_prefix(policy) == {"all/unread/": [(30, "glacier_instant_retrieval")]}
 
 
+def test_each_bucket_gets_its_own_rules_from_its_own_reads_however_little_they_save(spark):
+    listing = [listed(f"{name}/x", 2**20, bucket=bucket) for name in "ab" for bucket in ("main", "replica")]
+    log = log_of(spark, *[logged("a/x", ago(day)) for day in range(1, 90)])
+    policy = lifecycle_policy_search(inventory_of(spark, *listing), log, NOW, max_rules=2).collect()
+    assert {(row.bucket, row.key_prefix) for row in policy} == {("main", "b/"), ("replica", "a/"), ("replica", "b/")}
+
+
 @pytest.mark.parametrize("max_rules", [1, 4])
-def test_limited_rules_save_nearly_as_much_as_the_best_subset(spark, max_rules):
+def test_limited_rules_save_as_much_as_the_best_subset(spark_at_scale, max_rules):
     random = Random(6)
-    tree = ["/".join(path) for depth in (1, 2, 3) for path in product("ab", repeat=depth)]
-    saving = {prefix: random.uniform(100, 3_000) / 1.8 ** prefix.count("/") for prefix in tree}
-    rows = [(prefix, dollars, 0.0) for prefix, dollars in saving.items()]
-    candidates = spark.createDataFrame(rows, "prefix string, current_dollars double, expected_dollars double")
-    answer = [row.prefix for row in best_rules_within(candidates, max_rules).collect()]
+    tree = ["/".join(path) for depth in (1, 2, 3) for path in product(["", "b"], repeat=depth)] + ["b/b/b/c/d"]
+    trials = {
+        str(trial): {prefix: random.uniform(-300, 3_000) / 1.8 ** prefix.count("/") for prefix in tree}
+        for trial in range(30)
+    }
+    rows = [(trial, prefix, dollars) for trial, saving in trials.items() for prefix, dollars in saving.items()]
+    candidates = spark_at_scale.createDataFrame(rows, "bucket string, prefix string, saving double")
+    chosen = best_rules_within(candidates, max_rules).collect()
     allowed = [subset for size in range(max_rules + 1) for subset in combinations(tree, size) if not nest(subset)]
-    assert len(answer) <= max_rules and not nest(answer)
-    assert sum(map(saving.get, answer)) >= 0.95 * max(sum(map(saving.get, subset)) for subset in allowed)
+    for trial, saving in trials.items():
+        answer = [row.prefix for row in chosen if row.bucket == trial]
+        assert len(answer) <= max_rules and not nest(answer)
+        assert sum(map(saving.get, answer)) == pytest.approx(max(sum(map(saving.get, subset)) for subset in allowed))
+
+
+def test_the_whole_limit_is_used_where_many_choices_are_equally_good(spark_at_scale):
+    folders = [("main", f"f{folder}", 1_000.0) for folder in range(50)]
+    children = [("main", f"f{folder}/{child}", 500.0) for folder in range(50) for child in "abc"]
+    candidates = spark_at_scale.createDataFrame(folders + children, "bucket string, prefix string, saving double")
+    chosen = best_rules_within(candidates, 100).collect()
+    assert (len(chosen), sum(row.saving for row in chosen)) == (100, 62_500)
 
 
 def test_a_policy_made_in_august_saves_money_in_september(spark, large_sample_dir):
     tables = Tables(spark, large_sample_dir)
     policy = lifecycle_policy_search(tables.inventory.where("delivery_date < '2025-09-01'"), tables.log, ago(30))
-    rules = steps_by_prefix(policy.collect())
+    policy = policy.collect()
+    rules_of = {row.bucket: steps_by_prefix(policy, row.bucket) for row in policy}
     by_name = {name: option for option in CLASSES for name in (option.name, option.listed_as)}
     september = """
-        SELECT key, bytes, DATE '2025-09-15' - modified::DATE, storageclass, read_count
+        SELECT bucket, key, bytes, DATE '2025-09-15' - modified::DATE, storageclass, read_count
         FROM listing JOIN object_months USING (key)
         WHERE live AND delivery_date = '2025-08-31' AND bytes >= 131072 AND modified IS NOT NULL"""
 
@@ -194,8 +293,8 @@ def test_a_policy_made_in_august_saves_money_in_september(spark, large_sample_di
         return size / GIB * per_gib + reads / 1e4 * option.per_10k_reads
 
     unmoved = moved = 0.0
-    for key, size, age, listed_as, reads in sql_rows(large_sample_dir, september):
-        present = by_name.get(listed_as, CLASSES[0])
+    for bucket, key, size, age, listed_as, reads in sql_rows(large_sample_dir, september):
+        present, rules = by_name.get(listed_as, CLASSES[0]), rules_of.get(bucket, {})
         due = [by_name[name] for start in rules if key.startswith(start) for days, name in rules[start] if age >= days]
         unmoved += month_in(present, size, reads)
         moved += month_in(max([present, *due], key=CLASSES.index), size, reads)
@@ -203,18 +302,20 @@ def test_a_policy_made_in_august_saves_money_in_september(spark, large_sample_di
 
 
 def test_a_policy_for_the_sample_tables_can_be_deployed(spark, large_sample_dir, tmp_path):
-    policy = jobs.lifecycle_policy_search(spark, large_sample_dir, str(tmp_path)).collect()
-    rules, by_name = steps_by_prefix(policy), {option.name: option for option in CLASSES}
-    assert 0 < len(rules) <= 100 and not nest([prefix[:-1] for prefix in rules])
-    assert all(row.expected_dollars < row.current_dollars for row in policy)
-    for steps in rules.values():
-        for (age, name), (next_age, next_name) in pairwise(steps):
-            assert next_age - age >= by_name[name].min_stay_days
-            assert by_name[next_name].storage_per_gib < by_name[name].storage_per_gib
-
-    [document] = tmp_path.glob("configuration/*.json")
-    written = {
-        rule["Filter"]["And"]["Prefix"]: [(step["Days"], step["StorageClass"]) for step in rule["Transitions"]]
-        for rule in json.loads(document.read_text())["Rules"]
-    }
-    assert written == {prefix: [(age, by_name[name].listed_as) for age, name in rules[prefix]] for prefix in rules}
+    policy = jobs.lifecycle_policy_search(spark, large_sample_dir, str(tmp_path), max_rules=40).collect()
+    buckets, by_name = {row.bucket for row in policy}, {option.name: option for option in CLASSES}
+    assert len(buckets) > 1 and all(row.expected_dollars < row.current_dollars for row in policy)
+    for bucket in buckets:
+        rules = steps_by_prefix(policy, bucket)
+        assert len(rules) <= 40 and not nest([prefix[:-1] for prefix in rules])
+        for steps in rules.values():
+            for (age, name), (next_age, next_name) in pairwise(steps):
+                assert next_age - age >= by_name[name].min_stay_days
+                assert by_name[next_name].storage_per_gib < by_name[name].storage_per_gib
+
+        [document] = tmp_path.glob(f"configuration/bucket={bucket}/*.json")
+        written = {
+            rule["Filter"]["And"]["Prefix"]: [(step["Days"], step["StorageClass"]) for step in rule["Transitions"]]
+            for rule in json.loads(document.read_text())["Rules"]
+        }
+        assert written == {prefix: [(age, by_name[name].listed_as) for age, name in rules[prefix]] for prefix in rules}

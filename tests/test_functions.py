@@ -71,7 +71,7 @@ DEEPEST_PREFIXES = {
 }
 EXPRESSIONS = {
     "size": (parsing.unsigned_number, SIZES),
-    "byte count": (lambda name: parsing.signed_number(F.col(name)), BYTE_COUNTS),
+    "byte count": (lambda name: F.expr(parsing.signed_number_sql(name)), BYTE_COUNTS),
     "modification time": (parsing.modification_time, MODIFICATION_TIMES),
     "request time": (parsing.request_time, REQUEST_TIMES),
     "log file time": (parsing.delivery_time, LOG_FILE_TIMES),

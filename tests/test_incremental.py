@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import DELIVERIES
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.rows import ago, inventory_of, listed, log_of, logged
+from tests.rows import GIB, add_file, ago, inventory_of, listed, log_of, logged
 from tests.stops import stopped_at_commit
 from tierscope.catalog import JOBS
 from tierscope.plans.incremental import object_table, read_counts, report_editions, state_history
@@ -40,6 +42,27 @@ def test_a_job_resumes_after_a_stop_and_then_has_nothing_to_do(spark, awkward_di
     assert sorted(tmp_path.rglob("*")) == files
 
 
+@pytest.mark.parametrize(
+    "job, reads", [("daily_read_counts_upsert", "read_count"), ("incremental_cost_report", "op_count_7d")]
+)
+def test_a_rerun_opens_no_old_file_and_merges_a_late_one_with_an_early_name(spark, tmp_path, job, reads):
+    def run_and_spoil_the_input() -> int:
+        count = JOBS[job](spark, str(tmp_path / "in"), str(tmp_path / "out")).first()[reads]
+        # Deliberately corrupted, with size and time as they were, so that opening any of them again fails.
+        for path in tmp_path.glob("in/*/*.parquet"):
+            status = path.stat()
+            path.write_bytes(bytes(status.st_size))
+            os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+        return count
+
+    add_file(tmp_path / "in", "object_inventory", [listed("k", 900 * GIB)])
+    for name in "mn":
+        add_file(tmp_path / "in", "access_log", [logged("k", log_file=name)])
+    assert [run_and_spoil_the_input(), run_and_spoil_the_input()] == [2, 2]
+    add_file(tmp_path / "in", "access_log", [logged("k", log_file="a"), logged("k", log_file="m")])
+    assert run_and_spoil_the_input() == 3
+
+
 def test_deliveries_merge_in_any_order_and_more_than_once(tables, store, awkward_dir):
     for days in [DELIVERIES[2:], DELIVERIES[:1], DELIVERIES[1:3]]:
         object_table.merge_deliveries(store, tables.inventory, days)

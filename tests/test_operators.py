@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, physical_plan
 from tests.rows import NOW
-from tierscope.operators.graphs import chain_origins, connected_components
+from tierscope.operators.graphs import chain_origins, connected_components, edge_tasks
 from tierscope.operators.joins import lookup, salted_join
 from tierscope.operators.ordered import exact_percentiles, running_totals, with_next_time
 
@@ -90,3 +90,9 @@ def test_origins_of_long_chains_and_circles(spark):
     links = spark.createDataFrame([*chain.items(), *circle.items()], "node string, parent string")
     expected = [(node, parent, "c0", int(node[1:])) for node, parent in chain.items()]
     assert_same_rows(chain_origins(links), expected + [(node, parent, None, None) for node, parent in circle.items()])
+
+
+def test_edges_per_task_stay_level_as_a_graph_grows(spark_at_scale):
+    stars = [spark_at_scale.range(1, count + 1).selectExpr("0L AS a", "id AS b") for count in (80, 400, 8_000)]
+    assert list(map(edge_tasks, stars)) == [1, 5, 100]
+    assert connected_components(stars[1]).groupBy("component").count().first()["count"] == 401

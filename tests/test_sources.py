@@ -9,7 +9,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.rows import listed, log_line, logged
-from tierscope import read_access_logs, read_inventory
+from tierscope import CsvDialect, read_access_logs, read_inventory
 from tierscope.sources.schemas import INVENTORY_COLUMNS, LOG_COLUMNS
 from tierscope.sources.text_files import read_lines_after_first, read_numbered_lines
 
@@ -77,6 +77,20 @@ def test_every_short_listing_line(spark, tmp_path):
     assert_same_rows(read_inventory(spark, str(tmp_path), header=False), expected)
 
 
+def test_doubled_quotes_and_other_punctuation_with_the_bad_lines_shown(spark, tmp_path):
+    dialects = {
+        CsvDialect(escape='"'): ({'"a""b",c\\d,"""",""': ('a"b', "c\\d", '"')}, [r'"a\"b"', 'a"b']),
+        CsvDialect("|", "'", "^"): ({"'a^'|^^'|\"b\",|": ("a'|^", '"b",'), "a|b": ("a", "b")}, ["a^b", "'open"]),
+        CsvDialect("\t"): ({'a,b\t"c\td"': ("a,b", "c\td"), "a\t\tb": ("a", None, "b")}, ['"a","b"']),
+    }
+    for number, (dialect, (good, bad)) in enumerate(dialects.items()):
+        (tmp_path / f"{number}.csv").write_text("\n".join(["header", *good, "", *bad]))
+        expected = [(*padded(*fields), None) for fields in good.values()] + [(*padded(), line) for line in bad]
+        assert_same_rows(read_inventory(spark, f"{tmp_path}/{number}.csv", dialect=dialect, bad_lines=True), expected)
+    with pytest.raises(ValueError, match="single characters"):
+        CsvDialect(quote=",")
+
+
 def test_listing_round_trip_through_compressed_files_in_subfolders(spark, tmp_path):
     rows = [[listed(key)[name] for name in INVENTORY_COLUMNS] for key in ['q"', "\\", 'a,"b"', " é ", "x", "x"]]
     lines = [",".join('"' + field.replace("\\", "\\\\").replace('"', '\\"') + '"' for field in row) for row in rows]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,7 +15,7 @@ from tierscope.catalog import JOBS
 from tierscope.sources.store import Store
 from tierscope.sources.tables import Tables
 from tierscope.specifications import specifications
-from tierscope.streaming import error_bursts, jobs, log_ingest, wakeups
+from tierscope.streaming import error_bursts, jobs, log_ingest
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 
@@ -29,7 +32,8 @@ def feed(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_three_batches_with_stops_before_and_after_a_commit(spark, awkward_dir, tmp_path, job):
+def test_three_batches_with_stops_before_and_after_a_commit(spark, awkward_dir, tmp_path, monkeypatch, job):
+    monkeypatch.setattr("tierscope.sources.store.APPENDS_BEFORE_COMPACTION", 2)
     arriving, fixed = "access_log", "object_inventory"
     if job == "stream_prefix_storage":
         arriving, fixed = fixed, arriving
@@ -46,8 +50,27 @@ def test_three_batches_with_stops_before_and_after_a_commit(spark, awkward_dir,
     assert_matches_sql(JOBS[job](spark, data_dir, output_dir), awkward_dir, specifications()[job])
 
 
+@pytest.mark.parametrize("job", sorted(set(STREAMS) - {"stream_request_dedup", "stream_prefix_read_windows"}))
+def test_a_tiny_batch_after_a_large_one_shuffles_and_writes_little(spark, tmp_path, job):
+    def feed_and_measure(keys: list[str], size: int) -> tuple[int, int]:
+        requests = [(ago(50), "REST.GET.OBJECT"), (ago(3), "REST.PUT.OBJECT"), (ago(3, seconds=size), "REST.GET.OBJECT")]
+        add_file(tmp_path / "in", "object_inventory", [listed(key, size) for key in keys])
+        add_file(tmp_path / "in", "access_log", [logged(key, *request) for key in keys for request in requests])
+        shuffles, tables = Path(spark.conf.get("spark.local.dir")), tmp_path / "out"
+        before = {*shuffles.rglob("shuffle_*.data"), *tables.rglob("*.parquet")}
+        JOBS[job](spark, str(tmp_path / "in"), str(tables))
+        shuffled_bytes = sum(path.stat().st_size for path in set(shuffles.rglob("shuffle_*.data")) - before)
+        return shuffled_bytes, sum(pq.read_metadata(path).num_rows for path in set(tables.rglob("*.parquet")) - before)
+
+    keys = [f"top/folder{number}/x" for number in range(20_000)]
+    assert feed_and_measure(keys, 1)[1] >= len(keys)
+    shuffled_bytes, written_rows = feed_and_measure(keys[:2], 2)
+    # Shuffling the stored rows would take several bytes for each key.
+    assert 0 < written_rows <= 6 and shuffled_bytes < len(keys)
+
+
 def test_a_late_read_withdraws_or_shortens_a_wakeup(feed, monkeypatch):
-    monkeypatch.setattr(wakeups, "APPENDS_BEFORE_REWRITE", 2)
+    monkeypatch.setattr("tierscope.sources.store.APPENDS_BEFORE_COMPACTION", 2)
     job = jobs.stream_idle_key_wakeups
     other = ("other", ago(10), ago(40), 30)
     result = feed(job, logged("k", ago(100)), logged("k", ago(10)), logged("other", ago(40)), logged("other", ago(10)))
