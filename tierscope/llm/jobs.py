@@ -106,3 +106,16 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.array_max("leaks.similarity"), F.lit(0.0)).alias("similarity"),
         F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
     )
+
+
+JOBS = (
+    language_model_scores,
+    repeat_removal,
+    quality_verdicts,
+    quality_scores,
+    toxicity_scores,
+    page_texts,
+    source_mix,
+    near_duplicates,
+    benchmark_leaks,
+)
