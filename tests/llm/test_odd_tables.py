@@ -14,7 +14,7 @@ from tierscope.llm.jaccard_join import near_duplicate_groups
 from tierscope.llm.lm_scoring import score_with_language_model
 from tierscope.llm.main_text import default_extractor, extract_main_text
 from tierscope.llm.mixing import plan_mix, repeating_weights
-from tierscope.llm.quality_rules import judge_quality
+from tierscope.llm.quality_rules import assess_quality
 from tierscope.llm.repeats import remove_repeats
 from tierscope.llm.rule_ensemble import score_quality, train_quality_classifier
 from tierscope.llm.toxicity import score_toxicity, train_toxicity_classifier
@@ -39,7 +39,7 @@ def labels(documents):
 OPERATORS = {
     "language_model": (score_with_language_model, "n_tokens", 81),
     "repeats": (remove_repeats, "kept_text", ""),
-    "quality_rules": (judge_quality, "kept", True),
+    "quality_rules": (assess_quality, "kept", True),
     "quality_model": (lambda rows: score_quality(rows, train_quality_classifier(rows, labels(rows))), "score", None),
     "toxicity": (lambda rows: score_toxicity(rows, train_toxicity_classifier(rows, labels(rows))), "score", None),
     "mix": (lambda rows: plan_mix(rows, repeating_weights(rows, [1]), 2, 2), "taken", 160),

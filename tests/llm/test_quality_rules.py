@@ -14,9 +14,9 @@ from tierscope.llm.quality_rules import (
     TOO_SHORT,
     Rule,
     RuleProfile,
+    assess_quality,
     drop_low_quality,
     first_failure,
-    judge_quality,
     profile_rules,
 )
 from tierscope.llm.statements import QUALITY_VERDICTS
@@ -29,9 +29,9 @@ def numbered(count: int, stem: str = "word") -> str:
 def test_counts_as_worked_by_hand(spark):
     texts = ["é#  b\n\n \né#  b\né# b\n \n", "a " * 8, "a " * 9, f"{numbered(9)} x {numbered(8)} y {numbered(7)}", None]
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = judge_quality(corpus(spark, texts), counts=counts).orderBy("doc_id").select(*counts)
+    assessed = assess_quality(corpus(spark, texts), counts=counts).orderBy("doc_id").select(*counts)
     expected = [(6, 9, 3, 1, 0), (8, 8, 0, 0, 0), (9, 9, 0, 0, 9), (26, 122, 0, 0, 16), (0, 0, 0, 0, 0)]
-    assert judged.collect() == expected
+    assert assessed.collect() == expected
 
 
 def test_limits_are_met_exactly_and_long_texts_are_read_to_the_end(spark):
@@ -39,7 +39,7 @@ def test_limits_are_met_exactly_and_long_texts_are_read_to_the_end(spark):
     long = prose(60_000, 1)
     texts = [numbered(19), numbered(20), f"{numbered(70)} {twice}", f"{numbered(69)} {twice}", long, long + " ho" * 30_000]
     documents = corpus(spark, texts)
-    assert by_id(judge_quality(documents), "failed_rule") == ["too_short", None, None, "repetitive", None, "repetitive"]
+    assert by_id(assess_quality(documents), "failed_rule") == ["too_short", None, None, "repetitive", None, "repetitive"]
     assert by_id(drop_low_quality(documents), "doc_id") == [1, 2, 4]
 
 

@@ -49,10 +49,10 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, whether it is too short or repetitive, and whether all quality rules keep it."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    judged = quality_rules.judge_quality(read_table(spark, data_dir, "documents"), counts=counts)
+    assessed = quality_rules.assess_quality(read_table(spark, data_dir, "documents"), counts=counts)
     known = Measures.from_columns(counts)
     base_failed = quality_rules.TOO_SHORT.rejects(known) | quality_rules.REPETITIVE.rejects(known)
-    return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept")
+    return assessed.select("doc_id", *counts, base_failed.alias("base_failed"), "kept")
 
 
 def _classified(

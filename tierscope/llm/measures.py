@@ -75,8 +75,10 @@ def _repeated_words(words: Column) -> Column:
 COUNTS: dict[str, Callable[[Column, Column], Column]] = {
     "n_words": lambda text, words: F.size(words),
     "n_distinct_words": lambda text, words: F.size(F.array_distinct(words)),
+    "n_short_words": lambda text, words: F.size(F.filter(words, lambda word: F.length(word) <= 3)),
     "word_chars": lambda text, words: F.length(F.concat_ws("", words)),
     "n_symbols": lambda text, words: _characters_in(text, SYMBOL),
+    "n_marks": lambda text, words: _characters_in(text, r"[\p{P}\p{S}]"),
     "n_capitals": lambda text, words: _characters_in(text, r"\p{Lu}"),
     "n_digits": lambda text, words: _characters_in(text, "[0-9]"),
     "n_stops": lambda text, words: _characters_in(text, "[.!?]"),

@@ -101,19 +101,19 @@ def first_failure(rules: Sequence[Rule], measures: Measures) -> Column:
     return cascade
 
 
-def judge_quality(documents: DataFrame, rules: Sequence[Rule] = RULES, counts: Sequence[str] = ()) -> DataFrame:
+def assess_quality(documents: DataFrame, rules: Sequence[Rule] = RULES, counts: Sequence[str] = ()) -> DataFrame:
     """Add `kept`, the `failed_rule` that rejected the document, and the `counts` asked for (see `measures.COUNTS`).
 
     Of several rules that a document fails, the cascade's order decides which is named. An empty text has
-    all counts 0, and the default rules reject it as too short. Repeated rows are judged alike.
+    all counts 0, and the default rules reject it as too short. Repeated rows are assessed alike.
     """
     ordered = profile_rules(documents, rules, counts).order(rules)
     rows, measures = _measured(documents, counts)
-    judged = rows.withColumn("failed_rule", first_failure(ordered, measures))
-    return unwrap(judged, *counts, "failed_rule", kept=F.col("failed_rule").isNull())
+    assessed = rows.withColumn("failed_rule", first_failure(ordered, measures))
+    return unwrap(assessed, *counts, "failed_rule", kept=F.col("failed_rule").isNull())
 
 
 def drop_low_quality(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The rows that `judge_quality` keeps, as they are."""
+    """The rows that `assess_quality` keeps, as they are."""
     ordered, text = profile_rules(documents, rules).order(rules), text_or_empty()
     return documents.where(let(words_of(text), lambda words: first_failure(ordered, Measures(text, words))).isNull())

@@ -26,9 +26,12 @@ RATIOS = {
     "word_length": ("word_chars", "n_words"),
     "line_length": ("n_words", "n_lines"),
     "distinct_word_share": ("n_distinct_words", "n_words"),
+    "short_word_share": ("n_short_words", "n_words"),
+    "repeated_word_share": ("n_repeat_words", "n_words"),
     "duplicate_line_share": ("n_dup_lines", "n_lines"),
     "symbols_per_word": ("n_symbols", "n_words"),
     "stops_per_word": ("n_stops", "n_words"),
+    "punctuation_share": ("n_marks", "word_chars"),
     "capital_share": ("n_capitals", "word_chars"),
     "digit_share": ("n_digits", "word_chars"),
 }
