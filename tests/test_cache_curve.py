@@ -38,4 +38,5 @@ def test_shares_are_exact_in_one_block_of_time_or_many(request, monkeypatch, ses
         for turn, (time, key, sent, size) in enumerate(downloads)
     ]
     curve = cache_curve.cache_hit_curve(log_of(request.getfixturevalue(session), *rows), capacities)
-    assert_same_rows(curve, [(size, 900, all_sent, len(sent) / 900, sum(sent) / all_sent) for size, sent in hits.items()])
+    expected = [(size, 900, all_sent, len(sent) / 900, sum(sent) / all_sent) for size, sent in hits.items()]
+    assert_same_rows(curve, expected)

@@ -150,7 +150,8 @@ def test_writes_and_deletes_after_the_last_listing_are_prorated(spark):
 def test_every_class_has_its_own_rate_and_a_misspelt_one_is_no_move(spark):
     rows = [listed(f"{option.name}/x", GIB, storageclass=option.listed_as) for option in LISTED_CLASSES]
     rows += [row | {"storageclass": "standard", "delivery_date": date(2025, 9, 21)} for row in rows]
-    tariff = DEFAULT_TARIFF.with_terms([{"storageclass": "ONEZONE_IA", "storage_per_gib": 0.007, "min_stay_days": None}])
+    terms = {"storageclass": "ONEZONE_IA", "storage_per_gib": 0.007, "min_stay_days": None}
+    tariff = DEFAULT_TARIFF.with_terms([terms])
     bill = monthly_bill_estimate(inventory_of(spark, *rows), log_of(spark), NOW, tariff)
     rates = [0.022, 0.0128, 0.0041, 0.00376, 0.00128, 0.02, 0.007]
     assert_same_rows(bill.select("prefix", "total_dollars"), zip([option.name for option in LISTED_CLASSES], rates))

@@ -53,7 +53,7 @@ def test_three_batches_with_stops_before_and_after_a_commit(spark, awkward_dir,
 @pytest.mark.parametrize("job", sorted(set(STREAMS) - {"stream_request_dedup", "stream_prefix_read_windows"}))
 def test_a_tiny_batch_after_a_large_one_shuffles_and_writes_little(spark, tmp_path, job):
     def feed_and_measure(keys: list[str], size: int) -> tuple[int, int]:
-        requests = [(ago(50), "REST.GET.OBJECT"), (ago(3), "REST.PUT.OBJECT"), (ago(3, seconds=size), "REST.GET.OBJECT")]
+        requests = [(ago(50),), (ago(3), "REST.PUT.OBJECT"), (ago(3, seconds=-size),)]
         add_file(tmp_path / "in", "object_inventory", [listed(key, size) for key in keys])
         add_file(tmp_path / "in", "access_log", [logged(key, *request) for key in keys for request in requests])
         shuffles, tables = Path(spark.conf.get("spark.local.dir")), tmp_path / "out"

@@ -224,12 +224,14 @@ INVENTORY = {
     "stale_reported_objects": Example(
         "key reason",
         [("a", "deleted"), ("b", "not_live"), ("c", "gone")],
-        [listed(key, delivery_date=EARLIER) for key in "abcd"] + [listed("a", **MARKER), listed("b", **OLD), listed("d")],
+        [listed(key, delivery_date=EARLIER) for key in "abcd"]
+        + [listed("a", **MARKER), listed("b", **OLD), listed("d")],
     ),
     "point_in_time_restore_plan": Example(
         "bucket key action versionid",
         [("main", "overwritten", "restore", "v1"), ("main", "purged", "lost", "v1"), ("", "newer", "delete", "")],
-        [listed("overwritten"), listed("overwritten", 2, ago(5), versionid="v2"), listed("purged", delivery_date=EARLIER)]
+        [listed("overwritten"), listed("overwritten", 2, ago(5), versionid="v2")]
+        + [listed("purged", delivery_date=EARLIER)]
         + [listed("just in time", 1, datetime(2025, 8, 27, 12)), listed("tied"), listed("tied", **MARKER)]
         + [listed("newer", 1, datetime(2025, 8, 27, 12, 0, 1), versionid=None, bucket="")],
     ),

@@ -5,4 +5,11 @@ from tierscope.plans.report.cost_report import prefix_cost_report, register_repo
 from tierscope.sources.access_logs import read_access_logs
 from tierscope.sources.inventory_csv import CsvDialect, read_inventory
 
-__all__ = ["CsvDialect", "prefix_cost_report", "read_access_logs", "read_inventory", "register_report", "register_views"]
+__all__ = [
+    "CsvDialect",
+    "prefix_cost_report",
+    "read_access_logs",
+    "read_inventory",
+    "register_report",
+    "register_views",
+]

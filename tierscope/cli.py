@@ -85,7 +85,7 @@ def _parser() -> ArgumentParser:
     listing.add_argument("--inventory", metavar="DIR", required=True, help="folder of listing CSV files")
     listing.add_argument("--no-header", action="store_true", help="line 1 of each CSV file is data")
     for name, default in vars(CsvDialect()).items():
-        listing.add_argument(f"--{name}", default=default, metavar="CHAR", help=f"of the CSV files (default: {default})")
+        listing.add_argument(f"--{name}", default=default, metavar="CHAR", help=f"of the files (default: {default})")
     logs.add_argument("--logs", metavar="DIR", required=True, help="folder of access log files")
     tables.add_argument("--tables", metavar="DIR", required=True, help="folder that holds <table>.parquet")
     result.add_argument("--save", metavar="DIR", help="write the result to this new folder instead of showing its head")

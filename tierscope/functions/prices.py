@@ -142,7 +142,7 @@ class Tariff:
     inside_addresses: str = INSIDE_ADDRESSES
 
     def with_terms(self, class_terms: Iterable[Mapping]) -> Tariff:
-        """This tariff with every value that rows of `class_terms` give. The standard class's sets the transfer price."""
+        """This tariff with every value that rows of `class_terms` give. Transfer is priced as in the standard row."""
         given = {row["storageclass"]: {k: v for k, v in row.items() if v is not None} for row in class_terms}
 
         def amended(option: StorageClass) -> StorageClass:

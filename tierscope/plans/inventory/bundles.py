@@ -19,7 +19,9 @@ BUNDLE_INDEX = StoredTable(
 )
 
 
-def bundle_plan(inventory: DataFrame, below_bytes: int = MIN_BILLED_BYTES, bundle_bytes: int = BUNDLE_BYTES) -> DataFrame:
+def bundle_plan(
+    inventory: DataFrame, below_bytes: int = MIN_BILLED_BYTES, bundle_bytes: int = BUNDLE_BYTES
+) -> DataFrame:
     """Each object smaller than `below_bytes`, but not empty, with its bundle, its offset there, and the bundle's size.
 
     A folder's objects are laid end to end in key order, and each goes to the bundle in which it starts.

@@ -43,6 +43,6 @@ def restore_plan(inventory: DataFrame, moment: datetime) -> DataFrame:
                 WHEN NOT target.kept THEN 'lost'
                 WHEN target <> latest THEN 'restore' END"""
     )
-    concerned = F.expr("IF(action = 'delete', latest, target)")
     planned = keys.withColumn("action", action).where("action IS NOT NULL")
-    return planned.select("bucket", "key", "action", concerned["id"].alias("versionid"), concerned["size"].alias("size"))
+    concerned = planned.withColumn("version", F.expr("IF(action = 'delete', latest, target)"))
+    return concerned.selectExpr("bucket", "key", "action", "version.id AS versionid", "version.size")

@@ -93,7 +93,7 @@ def register_views(
     header: bool = True,
     dialect: CsvDialect = CsvDialect(),
 ) -> None:
-    """Create or replace the three views. A name may begin with a database, and `as_of` defaults to each query's time."""
+    """Create or replace the three views. A name may begin with a database. `as_of` defaults to each query's time."""
     listing = _parsed_sql(_lines_sql(inventory_dir, header), dialect.fields_sql(), dialect.columns_sql())
     views = {
         inventory_name: f"{listing} WHERE line <> '' AND fields IS NOT NULL",

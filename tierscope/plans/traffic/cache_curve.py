@@ -31,9 +31,8 @@ _DOWNLOADS_PER_ROW = 20
 
 def _numbered_downloads(log: DataFrame) -> DataFrame:
     """Each download's `key`, its `weight`, bytes `sent`, `turn` in time, and the weight `so_far`, its own included."""
-    fetched = log.where(
-        "upper(operation) IN ('REST.GET.OBJECT', 'WEBSITE.GET.OBJECT') AND httpstatus IN ('200', '206') AND objectsize > 0"
-    )
+    kinds = "upper(operation) IN ('REST.GET.OBJECT', 'WEBSITE.GET.OBJECT')"
+    fetched = log.where(f"{kinds} AND httpstatus IN ('200', '206') AND objectsize > 0")
     sent = or_zero("bytessent").alias("sent")
     downloads = materialize(once_each(key_requests(fetched), "key", "request_ts", "objectsize", sent))
     weighed = salted_join(downloads, downloads.groupBy("key").agg(F.max("objectsize").alias("weight")), ["key"])
@@ -44,7 +43,7 @@ def _numbered_downloads(log: DataFrame) -> DataFrame:
 
 
 def _gaps(downloads: DataFrame, block: int) -> DataFrame:
-    """From each download's turn, `start`, to its key's next, `stop`: the bytes then `sent` and the `distance` so far."""
+    """From a download's turn, `start`, to its key's next, `stop`: the bytes then `sent`, and the weight between."""
     itself = F.struct("turn", "so_far")
     in_block = Window.partitionBy("key", "block").orderBy("turn")
     near = downloads.withColumn("block", F.expr(f"turn DIV {block}")).withColumns(
@@ -93,7 +92,8 @@ def _less_nested_in_other_blocks(gaps: DataFrame) -> DataFrame:
     earlier_stops = Window.partitionBy("start_block").orderBy("stop_block")
     later_starts = Window.partitionBy("stop_block").orderBy(F.desc("start_block"))
     for before in (earlier_stops, later_starts):
-        grid = grid.withColumn("weight", or_zero(F.sum("weight").over(before.rowsBetween(Window.unboundedPreceding, -1))))
+        so_far = F.sum("weight").over(before.rowsBetween(Window.unboundedPreceding, -1))
+        grid = grid.withColumn("weight", or_zero(so_far))
     nested = gaps.join(grid.withColumnRenamed("weight", "nested"), cell)
     return nested.withColumn("distance", F.expr("distance - nested")).drop("nested")
 

@@ -30,7 +30,8 @@ class CsvDialect:
     escape: str = "\\"
 
     def __post_init__(self) -> None:
-        if {len(self.separator), len(self.quote), len(self.escape)} != {1} or self.separator in self.quote + self.escape:
+        lengths = {len(self.separator), len(self.quote), len(self.escape)}
+        if lengths != {1} or self.separator in (self.quote, self.escape):
             raise ValueError("Separator, quote and escape are single characters, and the separator is neither other")
 
     def fields_sql(self) -> str:
