@@ -59,7 +59,7 @@ def test_the_sampler_draws_table_counts_from_the_exact_posterior():
     draws = np.random.default_rng(0)
     for _ in range(25):
         sampler.sweep(draws)
-    tables = sampler.own_counts()[1]
+    tables = sampler.finish()[1]
     drawn = Counter(zip(tables[:chains].tolist(), tables[chains : 2 * chains].tolist()))
     assert set(drawn) <= set(weights)
     for state, weight in weights.items():

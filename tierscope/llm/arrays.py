@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _SPACE = ord(" ")
+# Texts are hashed in parts of about this size, whose arrays fit the processor's cache.
+_CACHED_BYTES = 2**17
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -24,9 +26,12 @@ _AT_WHITESPACE = folding()
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, with the finalizer of SplitMix64."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> 27
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> 31
+    return values
 
 
 def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,6 +47,28 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some non-negative 64-bit `values` in order, and the position of each value among them.
+
+    A plain sort with the index in the low bits is several times faster than `np.unique`. The rare
+    values that differ only in the bits given up for that are put right by a second sort.
+    """
+    index_bits = len(values).bit_length()
+    packed = values.view(np.uint64) >> max(int(values.max(initial=0)).bit_length() + index_bits - 64, 0)
+    packed <<= index_bits
+    packed |= np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    packed &= 2**index_bits - 1
+    order = packed.view(np.int64)
+    ordered = values.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = values.take(order)
+    starts, numbers = run_starts(ordered), np.empty(len(values), np.int32)
+    numbers[order] = np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(starts, append=len(values)))
+    return ordered[starts], numbers.astype(np.int64)
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
@@ -75,17 +102,26 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def word_hashes(texts: Sequence[bytes], fold: bytes = _AT_WHITESPACE) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word of the UTF-8 `texts`, end to end, and the number of words of each text."""
+    """A 64-bit hash of every word of one or more UTF-8 `texts`, end to end, and the number of words of each text."""
+    starts = run_starts(np.cumsum([len(text) for text in texts]) // _CACHED_BYTES).tolist()
+    parts = [_word_hashes(texts[start:stop], fold) for start, stop in zip(starts, [*starts[1:], None])]
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
+def _word_hashes(texts: Sequence[bytes], fold: bytes) -> tuple[np.ndarray, np.ndarray]:
     data = b" ".join([b"", *texts, b""]).translate(fold)
-    borders = run_starts(np.frombuffer(data, np.uint8) != _SPACE)
+    borders, eight_bytes = run_starts(np.frombuffer(data, np.uint8) != _SPACE), _eight_bytes(data)
     starts, lengths = borders[1::2], borders[2::2] - borders[1::2]
-    pieces = (lengths + 7) >> 3
-    word, piece = spread(pieces)
-    bytes_left = lengths[word] - 8 * piece
-    values = _eight_bytes(data)[starts[word] + 8 * piece] & _LOW_BYTES[np.minimum(bytes_left, 8)]
-    sums = np.cumsum(mix(mix(values) + bytes_left.view(np.uint64)))[np.cumsum(pieces) - 1]
-    text_ends = np.cumsum([len(text) + 1 for text in texts])
-    return np.diff(sums, prepend=np.uint64(0)), np.diff(np.searchsorted(starts, text_ends), prepend=0)
+
+    def piece_hashes(at: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        content = eight_bytes[at] & _LOW_BYTES.take(bytes_left, mode="clip")
+        return mix(content + bytes_left.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+    hashes, long = piece_hashes(starts, lengths), np.flatnonzero(lengths > 8)
+    word, piece = spread((lengths[long] - 1) >> 3)
+    word, skipped = long[word], 8 * piece + 8
+    np.add.at(hashes, word, piece_hashes(starts[word] + skipped, lengths[word] - skipped))
+    return hashes, np.diff(np.searchsorted(starts, np.cumsum([len(text) + 1 for text in texts])), prepend=0)
 
 
 def blocks(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:

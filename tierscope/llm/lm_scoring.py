@@ -3,14 +3,15 @@
 Tokens are dealt to shards by the word before them, which puts a context's restaurant in one task with
 all the restaurants below it. A frequent word is split by the word after it, and a frequent pair of words
 by position, so that no shard grows with the corpus. What shards then have in common, the root restaurant
-and the nodes that were split, they add up by key after each round of Gibbs sweeps. Neither the
-vocabulary nor the model is ever collected or broadcast. Words are told apart by 64-bit hashes.
+and the nodes that were split, they add up by key after every few Gibbs sweeps. Neither the
+vocabulary nor the model is ever collected or broadcast. Words are told apart by 64-bit hashes. As a
+context, a word uses half of its hash to pick the shard, and the other half among its siblings there.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,11 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierscope.llm.arrays import blocks, mix, spread, word_hashes
+from tierscope.llm.arrays import blocks, mix, numbered, spread, word_hashes
 from tierscope.llm.documents import tasks_for, text_or_empty, unwrap, wrap_with_key
 from tierscope.llm.restaurants import CELL, Prior, Sampler, Seating
 from tierscope.llm.scratch import Scratch, keep
-from tierscope.llm.shards import OUTBOX, PARCEL, Inbox, outbox, own, parcels, per_shard, posted, to_planes
+from tierscope.llm.shards import OUTBOX, PARCEL, Inbox, outbox, own, packed, parcels, per_shard, posted
 
 _START, _END, _ROOT = np.uint64(1), np.uint64(2), np.uint64(3)
 # How far the restaurants of a token are divided among shards.
@@ -32,30 +33,31 @@ _PIECES_PER_SHARD = 4
 _SAMPLED_BYTES_PER_SHARD = 2**16
 _BLOCK_BYTES = 2**21
 # A large corpus is shuffled in up to this many parts, one after the other, which caps the disk in use.
-_MAX_WAVES, _LEAST_WAVE_BYTES = 4, 2**26
+_MAX_WAVES, _LEAST_WAVE_BYTES = 3, 2**26
 
 _INDEX = np.dtype("i4")
 # A token to be scored: the step from the document key of the one before, and its cell among the deepest.
 _VISIT = np.dtype([("key_step", "i8"), ("cell", "i4")])
 # A shared node: the step from the index of the one before, and the shard that adds it up.
 _SHARED = np.dtype([("step", "i4"), ("keeper", "i4")])
-# What a keeper hears of a shared node once, what it hears after every round, and what it answers.
+# What a keeper hears of a shared node once, what it hears at every exchange, and what it answers.
 _CENSUS = np.dtype([("node", "u8"), ("tokens", "i4"), ("is_word", "?")])
 _COUNTS = np.dtype([("customers", "i4"), ("tables", "i4")])
 _TOTALS = np.dtype([("tokens", "i8"), ("customers", "i8"), ("tables", "i8"), ("first", "?")])
+# What the tokens in one shard add to a document.
+_SHARE = np.dtype([("key", "i8"), ("n_tokens", "i4"), ("n_known", "i4"), ("base_score", "f8"), ("score", "f4")])
 
 _SEATED = f"shard int, tables binary, counts {OUTBOX}"
 _OPENED = f"{_SEATED}, cells binary, shared binary, visits binary, census {OUTBOX}"
-_SUMMED = f"shard int, totals {OUTBOX}, words bigint, tokens bigint"
 _SCORED = "key bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
-def _tokens(block: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts as one stream of hashes with start and end marks, and each token's row and place in its text."""
+def _tokens(block: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The texts as one stream of hashes, each between its start marks and its end mark, and each one's length."""
     words, counts = word_hashes(block["data"].to_pylist())
-    marks = np.tile([_END, *[_START] * (order - 1)], len(counts))
-    stream = np.insert(words, np.repeat(np.cumsum(counts), order), marks)
-    return np.roll(stream, order - 1), *spread(counts + 1)
+    start, end = np.full(order - 1, _START), np.full(1, _END)
+    pieces = [piece for text in np.split(words, np.cumsum(counts)[:-1]) for piece in (start, text, end)]
+    return np.concatenate(pieces), counts + order
 
 
 def _extended(context: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -75,17 +77,22 @@ class _Layout:
     hot: np.ndarray
     pieces: np.ndarray
 
-    def place(self, before: np.ndarray, word: np.ndarray, salt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The shard of each token, and how far its restaurants are divided."""
-        slot, split = before.copy(), np.full(len(word), _WHOLE, np.int8)
+    def half_waves(self) -> list[range]:
+        """Smaller parts for a step that shuffles twice. A corpus of a single wave is small enough as it is."""
+        halves = [half for wave in self.waves for half in (wave[: len(wave) // 2], wave[len(wave) // 2 :]) if half]
+        return halves if len(self.waves) > 1 else self.waves
+
+    def place(self, before: np.ndarray, word: np.ndarray, salt: Callable) -> tuple[np.ndarray, np.ndarray]:
+        """The shard of each token, and how far its restaurants are divided. `salt` tells positions apart."""
+        slot, split = before.astype(np.uint32), np.full(len(word), _WHOLE, np.int8)
         hot, pieces = self._find(before)
         pairs = _extended(before[hot], word[hot])
-        slot[hot] += pairs % pieces
+        slot[hot] = before[hot] + pairs % pieces
         split[hot] = _BY_DISH
         hotter, pieces = self._find(pairs)
-        slot[hot[hotter]] = pairs[hotter] + mix(salt[hot[hotter]]) % pieces
+        slot[hot[hotter]] = pairs[hotter] + mix(salt(hot[hotter])) % pieces
         split[hot[hotter]] = _BY_POSITION
-        return slot % np.uint64(self.shards), split
+        return slot - slot // self.shards * self.shards, split
 
     def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         # A table of the low bits rules out most hashes at less cost than the search.
@@ -99,7 +106,7 @@ class _Layout:
 
 def _count_words_and_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, "data", _BLOCK_BYTES):
-        stream, _, _ = _tokens(block, 2)
+        stream, _ = _tokens(block, 2)
         at = np.flatnonzero(stream != _END)
         hashes, counts = np.unique([stream[at], _extended(stream[at], stream[at + 1])], return_counts=True)
         yield pa.record_batch({"hash": hashes.view(np.int64), "count": counts})
@@ -124,50 +131,58 @@ def _plan_layout(texts: DataFrame, shard_bytes: int, scratch: Scratch) -> _Layou
 
 
 def _token_record(order: int) -> np.dtype:
-    """An n-gram with its newest word first, the document that it is in, and what the shard needs to know of it."""
-    return np.dtype([("key", "i8"), ("training", "?"), ("split", "i1"), ("gram", "u8", (order,))])
+    """A word, its context from the newest word back, its document, and what else the shard needs to know of it."""
+    gram = [("context", "u4", (order - 1,)), ("word", "u8")]
+    return np.dtype([("key", "i8"), ("training", "?"), ("split", "i1"), *gram])
 
 
 def _deal_tokens(layout: _Layout, wave: range, order: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
     for block in blocks(batches, "data", _BLOCK_BYTES):
-        stream, row, position = _tokens(block, order)
-        at = np.arange(len(row)) + (row + 1) * (order - 1)
-        keys = block["key"].to_numpy()[row]
-        shard, split = layout.place(stream[at - 1], stream[at], (keys + (position >> 8)).view(np.uint64))
-        due = np.flatnonzero((shard >= wave.start) & (shard < wave.stop))
-        tokens = np.empty(len(due), _token_record(order))
-        tokens["key"], tokens["split"] = keys[due], split[due]
-        tokens["training"] = block["training"].to_numpy(zero_copy_only=False)[row[due]]
-        tokens["gram"] = stream[at[due, None] - np.arange(order)]
+        stream, lengths = _tokens(block, order)
+        keys, ends = block["key"].to_numpy(), np.cumsum(lengths)
+        row = np.repeat(np.arange(len(block), dtype=np.int32), lengths)
+
+        def salt(at: np.ndarray) -> np.ndarray:
+            return (keys[row[at]] + ((ends[row[at]] - at) >> 8)).view(np.uint64)
+
+        # A token is placed at the position of the one before it.
+        shard, split = layout.place(stream[:-1], stream[1:], salt)
+        due = np.flatnonzero((shard >= wave.start) & (shard < wave.stop) & (stream[1:] != _START))
+        tokens, rows = np.empty(len(due), _token_record(order)), row[due]
+        tokens["key"], tokens["split"], tokens["word"] = keys[rows], split[due], stream[1:][due]
+        tokens["training"] = block["training"].to_numpy(zero_copy_only=False)[rows]
+        for back in range(order - 1):
+            tokens["context"][:, back] = stream[due - back] >> 32
         yield parcels(tokens, shard[due])
 
 
 def _build_cells(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A shard's cells, the deepest cell of each token, and its shared nodes with their census."""
-    words, training, split = tokens["gram"][:, 0].copy(), tokens["training"].copy(), tokens["split"].copy()
-    order = tokens["gram"].shape[1]
+    words, training, split = tokens["word"].copy(), tokens["training"].astype(float), tokens["split"].copy()
+    by_dish, by_position = np.flatnonzero(split >= _BY_DISH), np.flatnonzero(split == _BY_POSITION)
+    order = tokens["context"].shape[1] + 1
     contexts, restaurant = np.array([_ROOT]), np.zeros(len(tokens), np.int64)
-    dishes, cell = np.unique(words, return_inverse=True)
+    dishes, cell = numbered(words)
     parent = home = np.zeros(len(dishes), np.int64)
     levels, shared_cells, shared_restaurants, cell_census, restaurant_census = [], [], [], [], []
     cells_before = restaurants_before = 0
     for depth in range(order):
         if depth:
-            longer = _extended(contexts[restaurant], tokens["gram"][:, depth])
-            contexts, restaurant = np.unique(longer, return_inverse=True)
-            pairs, cell = np.unique(cell * len(contexts) + restaurant, return_inverse=True)
+            longer = _extended(contexts[restaurant], tokens["context"][:, depth - 1])
+            contexts, restaurant = numbered(longer)
+            pairs, cell = numbered(cell * len(contexts) + restaurant)
             parent, home = np.divmod(pairs, len(contexts))
             dishes, parent = dishes[parent], parent + cells_before - len(dishes)
-        seen = np.bincount(cell[training], minlength=len(dishes))
+        seen = np.bincount(cell, training, len(dishes))
         level = np.zeros(len(dishes), CELL)
         level["depth"], level["parent_step"], level["restaurant"] = depth, parent, home + restaurants_before
         level["tokens"] = seen if depth == order - 1 else 0
         levels.append(level)
 
-        shared = np.flatnonzero(np.bincount(cell[split >= (_BY_POSITION if depth else _WHOLE)]))
+        shared = np.flatnonzero(np.bincount(cell[by_position])) if depth else np.arange(len(dishes))
         shared_cells.append(shared + cells_before)
         cell_census.append(_census(_dish_in(contexts[home[shared]], dishes[shared]), seen[shared], depth == 0))
-        shared = np.flatnonzero(np.bincount(restaurant[split >= (_BY_DISH if depth else _WHOLE)]))
+        shared = np.flatnonzero(np.bincount(restaurant[by_dish])) if depth else np.arange(1)
         shared_restaurants.append(shared + restaurants_before)
         restaurant_census.append(_census(contexts[shared], 0, False))
         cells_before, restaurants_before = cells_before + len(dishes), restaurants_before + len(contexts)
@@ -190,7 +205,7 @@ def _seated(shard: int, cell_count: int, shared: np.ndarray, customers: np.ndarr
     counts["customers"], counts["tables"] = customers[nodes], tables[nodes]
     return {
         "shard": pa.array([shard], pa.int32()),
-        "tables": [to_planes(tables[:cell_count].astype(_INDEX))],
+        "tables": [packed(tables[:cell_count].astype(_INDEX))],
         "counts": outbox(counts, shared["keeper"]),
     }
 
@@ -204,15 +219,18 @@ def _open_shard(shards: int, order: int, shard: int, tokens: Inbox) -> pa.Table:
     by_document = np.argsort(records["key"], kind="stable")
     visits["key_step"], visits["cell"] = np.diff(records["key"][by_document], prepend=0), leaf[by_document]
     seating = Seating(cells)
-    fixed = {"cells": [to_planes(cells)], "shared": [to_planes(shared)], "visits": [to_planes(visits)]}
+    fixed = {"cells": [packed(cells)], "shared": [packed(shared)], "visits": [packed(visits)]}
     seated = _seated(shard, len(cells), shared, seating.customers, seating.tables)
     return pa.table(seated | fixed | {"census": outbox(census, shared["keeper"])})
 
 
-def _add_up(shard: int, census: Inbox, counts: Inbox) -> pa.Table:
-    """Sum the nodes that this shard keeps over all who share them, and answer each in the order of its census."""
+def _add_up(waves: list[range], shard: int, census: Inbox, counts: Inbox) -> pa.Table:
+    """Sum the nodes that this shard keeps over all who share them, and answer each in the order of its census.
+
+    Every wave's answers are a column of their own, so that it need not read those of the others.
+    """
     entries, parts = census.records(_CENSUS), counts.records(_COUNTS)
-    nodes, node = np.unique(entries["node"], return_inverse=True)
+    nodes, node = numbered(entries["node"].copy())
     totals = np.zeros(len(entries), _TOTALS)
     for name, values in {"tokens": entries["tokens"], **{name: parts[name] for name in _COUNTS.names}}.items():
         totals[name] = np.bincount(node, values)[node]
@@ -221,10 +239,20 @@ def _add_up(shard: int, census: Inbox, counts: Inbox) -> pa.Table:
     np.minimum.at(first, node[seen], seen)
     totals["first"] = first[node] == np.arange(len(entries))
     words = totals["tokens"][totals["first"] & entries["is_word"]]
-    answers = outbox(totals, census.sender_of_each(_CENSUS))
-    return pa.table(
-        {"shard": pa.array([shard], pa.int32()), "totals": answers, "words": [len(words)], "tokens": [words.sum()]}
-    )
+    columns = {"shard": pa.array([shard], pa.int32()), "words": [len(words)], "tokens": [words.sum()]}
+    senders = census.sender_of_each(_CENSUS)
+    for wave in waves:
+        due = slice(*np.searchsorted(senders, [wave.start, wave.stop]))
+        columns[f"totals_{wave.start}"] = outbox(totals[due], senders[due])
+    return pa.table(columns)
+
+
+def _sum_shares(shard: int, shares: Inbox) -> pa.Table:
+    records = shares.records(_SHARE)
+    keys, document = numbered(records["key"].astype(np.uint64))
+    sums = {name: np.bincount(document, records[name]) for name in _SHARE.names[1:]}
+    counts = {name: sums[name].astype(np.int64) for name in ("n_tokens", "n_known")}
+    return pa.table({"key": keys.view(np.int64)} | sums | counts)
 
 
 @dataclass(frozen=True)
@@ -238,21 +266,22 @@ class _Chain:
 
     def _resume(self, cells: Inbox, shared: Inbox, tables: Inbox, totals: Inbox) -> tuple:
         """A shard's seating, its shared nodes, their totals, and the sampler that goes on from there."""
-        seating, nodes = Seating(cells.from_planes(CELL), tables.from_planes(_INDEX)), shared.from_planes(_SHARED)
+        seating, nodes = Seating(cells.unpacked(CELL), tables.unpacked(_INDEX)), shared.unpacked(_SHARED)
         known = np.empty(len(nodes), _TOTALS)
         known[np.argsort(nodes["keeper"], kind="stable")] = totals.records(_TOTALS)
         # All unseen words together take the place of one more dish.
-        return seating, nodes, known, Sampler(seating, np.cumsum(nodes["step"]), known, self.prior, 1 / (self.words + 1))
+        base = 1 / (self.words + 1)
+        return seating, nodes, known, Sampler(seating, np.cumsum(nodes["step"]), known, self.prior, base)
 
     def burn_in(self, step: int, sweeps: int, shard: int, **state: Inbox) -> pa.Table:
         seating, nodes, _, sampler = self._resume(**state)
         random = np.random.default_rng([self.seed, shard, step + 1])
         for _ in range(sweeps):
             sampler.sweep(random)
-        return pa.table(_seated(shard, len(seating.parent), nodes, *sampler.own_counts()))
+        return pa.table(_seated(shard, len(seating.parent), nodes, *sampler.finish()))
 
-    def score(self, samples: int, shard: int, visits: Inbox, **state: Inbox) -> pa.Table:
-        """Average the predictions of successive seatings, and sum their logarithms per document."""
+    def score(self, samples: int, summing_tasks: int, shard: int, visits: Inbox, **state: Inbox) -> pa.Table:
+        """Average the predictions of successive seatings, and send each document the sum of their logarithms."""
         seating, _, known, sampler = self._resume(**state)
         random = np.random.default_rng([self.seed, shard, 0])
         chances = 0.0
@@ -260,21 +289,69 @@ class _Chain:
             sampler.sweep(random)
             chances = chances + sampler.predict() / samples
 
-        tokens = visits.from_planes(_VISIT)
-        word = tokens["cell"] + seating.depths[-1].start
-        for _ in seating.depths[1:]:
+        word = seating.parent[seating.depths[-1]]
+        for _ in seating.depths[2:]:
             word = seating.parent[word]
         # The cells of the root restaurant come first, both among all nodes and among the shared ones.
-        seen = known["tokens"][word]
-        figures = {
-            "n_tokens": np.ones(len(tokens), np.int64),
-            "n_known": np.sign(seen),
-            "base_score": np.log10((seen + 1) / (self.tokens + self.words + 1)),
-            "score": np.log10(chances)[tokens["cell"]],
+        seen = known["tokens"]
+        per_cell = {
+            "n_known": np.sign(seen).astype(np.int8)[word],
+            "base_score": np.log10((seen + 1) / (self.tokens + self.words + 1))[word],
+            "score": np.log10(chances).astype(np.float32),
         }
-        starts = np.append(0, np.flatnonzero(tokens["key_step"][1:]) + 1)
-        sums = {name: np.add.reduceat(values, starts) for name, values in figures.items()}
-        return pa.table({"key": np.cumsum(tokens["key_step"])[starts], **sums})
+        tokens = visits.unpacked(_VISIT)
+        cell, starts = tokens["cell"].astype(np.int64), np.append(0, np.flatnonzero(tokens["key_step"][1:] != 0) + 1)
+        shares = np.empty(len(starts), _SHARE)
+        shares["key"], shares["n_tokens"] = np.cumsum(tokens["key_step"][starts]), np.diff(starts, append=len(tokens))
+        for name, values in per_cell.items():
+            shares[name] = np.add.reduceat(values.take(cell), starts, dtype=_SHARE[name])
+        sent = outbox(shares, mix(shares["key"].astype(np.uint64)) % np.uint64(summing_tasks))
+        return pa.table({"shard": pa.array([shard], pa.int32()), "shares": sent})
+
+
+class _ShardedModel:
+    """The model's tables, with one row per shard: what never changes, the present seating, and the shared totals."""
+
+    def __init__(self, texts: DataFrame, layout: _Layout, prior: Prior, seed: int, scratch: Scratch):
+        def open_wave(wave: range) -> DataFrame:
+            dealt = texts.mapInArrow(partial(_deal_tokens, layout, wave, prior.order), PARCEL)
+            opening = partial(_open_shard, layout.shards, prior.order)
+            return per_shard(opening, _OPENED, wave, tokens=dealt.withColumn("sender", F.spark_partition_id()))
+
+        self._layout, self._scratch = layout, scratch
+        self._seated = self._opened = scratch.save(*map(open_wave, layout.waves))
+        self._summed = self._exchange()
+        words, tokens = (count or 0 for count in self._summed.select(F.sum("words"), F.sum("tokens")).first())
+        self.chain = _Chain(prior, words, tokens, seed)
+
+    def _exchange(self) -> DataFrame:
+        waves, keepers = self._layout.waves, range(self._layout.shards)
+        schema = "shard int, words bigint, tokens bigint" + "".join(f", totals_{wave.start} {OUTBOX}" for wave in waves)
+        reports = {"census": posted(self._opened, "census"), "counts": posted(self._seated, "counts")}
+        return self._scratch.save(per_shard(partial(_add_up, waves), schema, keepers, **reports))
+
+    def _resume(self, step: Callable[..., pa.Table], schema: str, shards: range, **also: DataFrame) -> DataFrame:
+        wave = next(wave for wave in self._layout.waves if shards.start in wave)
+        fixed = {name: own(self._opened, name) for name in ("cells", "shared")}
+        current = {"tables": own(self._seated, "tables"), "totals": posted(self._summed, f"totals_{wave.start}")}
+        return per_shard(step, schema, shards, **fixed, **current, **also)
+
+    def burn_in(self, step: int, sweeps: int) -> None:
+        spent = [self._summed] if self._seated is self._opened else [self._summed, self._seated]
+        sweeping = partial(self.chain.burn_in, step, sweeps)
+        self._seated = self._scratch.save(*[self._resume(sweeping, _SEATED, wave) for wave in self._layout.waves])
+        self._scratch.release(*spent)
+        self._summed = self._exchange()
+
+    def scores(self, samples: int) -> DataFrame:
+        """A few rows per document, whose figures add up to its own."""
+
+        def part(shards: range) -> DataFrame:
+            step, schema = partial(self.chain.score, samples, len(shards)), f"shard int, shares {OUTBOX}"
+            shares = posted(self._resume(step, schema, shards, visits=own(self._opened, "visits")), "shares")
+            return per_shard(_sum_shares, _SCORED, range(len(shards)), shares=shares)
+
+        return keep(*map(part, self._layout.half_waves()))
 
 
 def score_with_language_model(
@@ -293,7 +370,7 @@ def score_with_language_model(
     text has one token. Adds `n_tokens`, `n_known` (those seen in training), `train_tokens`, `base_score`
     (log10 probability under an add-one unigram model), `score` (the same under this model) and `perplexity`.
 
-    `burn_in` gives the Gibbs sweeps of each round; shards exchange counts after every round. Predictions
+    `burn_in` gives the number of Gibbs sweeps before each exchange of counts between shards. Predictions
     are then averaged over `samples` further sweeps. A task holds about 40 times `shard_bytes` in memory.
     Repeated rows are learnt from as often as they occur. With nothing to learn from, all scores are 0.
     A run is repeatable for the same seed and number of shards.
@@ -304,41 +381,14 @@ def score_with_language_model(
     rows = wrap_with_key(documents, data=text_or_empty().cast("binary"), training=training)
     texts = rows.drop("document")
     with Scratch() as scratch:
-        layout = _plan_layout(texts, shard_bytes, scratch)
-
-        def in_waves(function, schema: str, **inputs: DataFrame) -> list[DataFrame]:
-            return [per_shard(function, schema, wave, **inputs) for wave in layout.waves]
-
-        def open_wave(wave: range) -> DataFrame:
-            dealt = texts.mapInArrow(partial(_deal_tokens, layout, wave, prior.order), PARCEL)
-            opening = partial(_open_shard, layout.shards, prior.order)
-            return per_shard(opening, _OPENED, wave, tokens=dealt.withColumn("sender", F.spark_partition_id()))
-
-        def add_up(seated: DataFrame) -> DataFrame:
-            reports = {"census": posted(opened, "census"), "counts": posted(seated, "counts")}
-            return scratch.save(*in_waves(_add_up, _SUMMED, **reports))
-
-        def state(seated: DataFrame, summed: DataFrame) -> dict[str, DataFrame]:
-            fixed = {name: own(opened, name) for name in ("cells", "shared")}
-            return fixed | {"tables": own(seated, "tables"), "totals": posted(summed, "totals")}
-
-        seated = opened = scratch.save(*map(open_wave, layout.waves))
-        summed = add_up(seated)
-        words, tokens = (count or 0 for count in summed.select(F.sum("words"), F.sum("tokens")).first())
-        chain = _Chain(prior, words, tokens, seed)
+        model = _ShardedModel(texts, _plan_layout(texts, shard_bytes, scratch), prior, seed, scratch)
         for step, sweeps in enumerate(burn_in):
-            seated = scratch.save(*in_waves(partial(chain.burn_in, step, sweeps), _SEATED, **state(seated, summed)))
-            scratch.release(summed)
-            summed = add_up(seated)
-        parts = in_waves(partial(chain.score, samples), _SCORED, visits=own(opened, "visits"), **state(seated, summed))
-        scores = _per_document(keep(*map(_per_document, parts)))
+            model.burn_in(step, sweeps)
+        parts = model.scores(samples)
 
+    scores = parts.groupBy("key").agg(*[F.sum(name).alias(name) for name in _SHARE.names[1:]])
     return unwrap(
-        rows.join(scores, "key").withColumn("train_tokens", F.lit(tokens).cast("bigint")),
+        rows.join(scores, "key").withColumn("train_tokens", F.lit(model.chain.tokens).cast("bigint")),
         *("n_tokens", "n_known", "train_tokens", "base_score", "score"),
         perplexity=F.pow(10, -F.col("score") / F.col("n_tokens")),
     )
-
-
-def _per_document(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("key").agg(*[F.sum(name).alias(name) for name in parts.columns if name != "key"])

@@ -69,6 +69,13 @@ class StirlingRatio:
         return ratio
 
 
+def _successes(random: np.random.Generator, trials: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """Binomial draws. Most have a single trial, for which a comparison is far cheaper."""
+    drawn, several = (random.random(len(trials)) < chances).astype(np.int64), np.flatnonzero(trials > 1)
+    drawn[several] = random.binomial(trials[several], chances[several])
+    return drawn
+
+
 class Seating:
     """The `customers` and `tables` of every node of a shard: first its cells, then its restaurants.
 
@@ -91,7 +98,7 @@ class Seating:
 
 
 class Sampler:
-    """Reseats a shard's own customers, given the `totals` over all shards for its `shared` nodes.
+    """Reseats a shard's own customers in place, given the `totals` over all shards for its `shared` nodes.
 
     Every cell's first customer always has a table. It belongs to the shard that `totals` marks as `first`.
     `base` is the chance of a dish under the uniform distribution behind the root restaurant.
@@ -101,16 +108,17 @@ class Sampler:
         self._depths, self._parent, self._restaurant = seating.depths, seating.parent, seating.restaurant
         self._prior, self._base = prior, base
         self._ratios = [StirlingRatio(discount) for discount in prior.discounts]
-        self._customers, self._tables = seating.customers.copy(), seating.tables.copy()
+        self._customers, self._tables, self._shared = seating.customers, seating.tables, shared
+        self._elsewhere = totals["customers"] - self._customers[shared], totals["tables"] - self._tables[shared]
+        self._fixed_customers, self._fixed_tables = np.minimum(self._tables, 1), np.minimum(self._tables, 1)
+        self._fixed_customers[shared], self._fixed_tables[shared] = (part + totals["first"] for part in self._elsewhere)
         self._customers[shared], self._tables[shared] = totals["customers"], totals["tables"]
-        self._first = seating.tables > 0
-        self._first[shared] = totals["first"]
-        self._fixed_customers = self._customers - seating.customers + self._first
-        self._fixed_tables = self._tables - seating.tables + self._first
 
-    def own_counts(self) -> tuple[np.ndarray, np.ndarray]:
-        """This shard's part of every node's customers and tables."""
-        return self._customers - self._fixed_customers + self._first, self._tables - self._fixed_tables + self._first
+    def finish(self) -> tuple[np.ndarray, np.ndarray]:
+        """End the sampling, and leave in the seating only this shard's part of every node's customers and tables."""
+        self._customers[self._shared] -= self._elsewhere[0]
+        self._tables[self._shared] -= self._elsewhere[1]
+        return self._customers, self._tables
 
     def sweep(self, random: np.random.Generator) -> None:
         """Reseat as many customers as each cell has, from the longest contexts down to the root."""
@@ -125,31 +133,35 @@ class Sampler:
         """For every cell of the longest contexts, the chance that the next customer there is served its dish."""
         chances = np.empty(len(self._parent))
         for level, discount, strength in zip(self._depths, self._prior.discounts, self._prior.strengths):
-            restaurant = self._restaurant[level]
-            from_parent = chances[self._parent[level]] if level.start else self._base
-            at_new_table = (strength + discount * self._tables[restaurant]) * from_parent
-            at_old_table = self._customers[level] - discount * self._tables[level]
-            chances[level] = (at_old_table + at_new_table) / (strength + self._customers[restaurant])
+            restaurant, chance = self._restaurant[level], chances[level]
+            np.multiply(self._tables[restaurant], discount, out=chance)
+            chance += strength
+            chance *= chances[self._parent[level]] if level.start else self._base
+            # So far the weight of a new table with this dish; the tables that serve it already add theirs.
+            chance += self._customers[level]
+            chance -= discount * self._tables[level]
+            chance /= strength + self._customers[restaurant]
         return chances[self._depths[-1]]
 
     def _reseat(
         self, depth: int, cells: np.ndarray, movable: np.ndarray, moving: np.ndarray, random: np.random.Generator
     ) -> None:
         openers = self._tables[cells] - self._fixed_tables[cells]
-        moving_openers = np.zeros(len(cells), np.int64)
-        some = np.flatnonzero(openers)
-        moving_openers[some] = random.hypergeometric(openers[some], (movable - openers)[some], moving[some])
-
-        change = np.zeros(len(cells), np.int64)
-        some = np.flatnonzero(moving > moving_openers)
-        change[some] = random.binomial((moving - moving_openers)[some], self._chance_to_open(depth, cells[some], 0))
-        some = np.flatnonzero(moving_openers)
+        moving_openers = (random.random(len(cells)) * movable < openers).astype(np.int64)
+        some = np.flatnonzero(moving > 1)
+        moving_openers[some] = random.hypergeometric(openers[some], movable[some] - openers[some], moving[some])
+
+        change, moving_joiners = np.zeros(len(cells), np.int64), moving - moving_openers
+        some = np.flatnonzero(moving_joiners > 0)
+        change[some] = _successes(random, moving_joiners[some], self._chance_to_open(depth, cells[some], 0))
+        some = np.flatnonzero(moving_openers > 0)
         # A table can only be given up while it is not itself the opener of one in the parent restaurant.
         is_free = self._share_of_joiners(self._parent[cells[some]]) if depth else np.ones(len(some))
         some, is_free = some[is_free > 0], is_free[is_free > 0]
         gives_up = is_free * (1 - self._chance_to_open(depth, cells[some], 1))
-        change[some] -= random.binomial(moving_openers[some], gives_up)
-        self._add_tables(depth, cells[change != 0], change[change != 0])
+        change[some] -= _successes(random, moving_openers[some], gives_up)
+        some = np.flatnonzero(change != 0)
+        self._add_tables(depth, cells[some], change[some])
 
     def _share_of_joiners(self, cells: np.ndarray) -> np.ndarray:
         movable = self._customers[cells] - self._fixed_customers[cells]

@@ -13,6 +13,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,9 +39,10 @@ def outbox(records: np.ndarray, shards: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays([0, len(sent)], sent)
 
 
-def to_planes(records: np.ndarray) -> bytes:
-    """The first bytes of all records, then the second, and so on. Small numbers compress far better this way."""
-    return records.view(np.uint8).reshape(-1, records.itemsize).T.tobytes()
+def packed(records: np.ndarray) -> bytes:
+    """Records compressed for storage: all their first bytes, then all second bytes, which suits small numbers."""
+    planes = records.view(np.uint8).reshape(-1, records.itemsize).T
+    return zstandard.compress(planes.tobytes(), 1)
 
 
 @dataclass(frozen=True)
@@ -66,9 +68,10 @@ class Inbox:
     def sender_of_each(self, kind: np.dtype) -> np.ndarray:
         return np.repeat(self.senders, self.sizes // kind.itemsize)
 
-    def from_planes(self, kind: np.dtype) -> np.ndarray:
-        """The records of a single payload that `to_planes` made."""
-        return np.ascontiguousarray(self.data.reshape(kind.itemsize, -1).T).ravel().view(kind)
+    def unpacked(self, kind: np.dtype) -> np.ndarray:
+        """The records of a single payload that `packed` made."""
+        planes = np.frombuffer(zstandard.decompress(self.data), np.uint8).reshape(kind.itemsize, -1)
+        return np.stack(planes, axis=1).ravel().view(kind)
 
 
 def own(table: DataFrame, column: str) -> DataFrame:
