@@ -114,7 +114,7 @@ def _vectorize(features: Features, batches: Iterator[pa.RecordBatch]) -> Iterato
         borders = np.searchsorted(text, np.arange(1, len(block)))
         slots, values = np.split(slot.astype(np.int32), borders), np.split(value.astype(np.float32), borders)
         vectors = {"slots": [each.tobytes() for each in slots], "values": [each.tobytes() for each in values]}
-        yield pa.record_batch({"label": block["label"], **vectors})
+        yield pa.record_batch({"turn": block["turn"], "label": block["label"], **vectors})
 
 
 def _rarity(examples: Iterable[np.ndarray], slot_count: int) -> np.ndarray:
@@ -146,8 +146,10 @@ def train_toxicity_classifier(
         # Repeated ids can bring more texts than there are labels.
         examples = examples.join(F.broadcast(bounded_sample(examples.select("turn"), max_rows, ["turn"])), "turn")
         parts = max(1, math.ceil(total_bytes(examples, "data") / _TEXT_BYTES_PER_PART))
-        in_turn = examples.repartitionByRange(parts, "turn").sortWithinPartitions("turn")
-        vectors = in_turn.mapInArrow(partial(_vectorize, features), "label int, slots binary, values binary")
+        schema = "turn bigint, label int, slots binary, values binary"
+        # The vectors are made before the shuffle, whose output every pass reads again.
+        vectors = examples.mapInArrow(partial(_vectorize, features), schema).repartitionByRange(parts, "turn")
+        vectors = vectors.sortWithinPartitions("turn").drop("turn")
 
         def stream() -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
             for label, slots, values in vectors.toLocalIterator(prefetchPartitions=True):
