@@ -81,7 +81,8 @@ def test_training_rows_are_bounded_and_odd_labels_have_a_meaning(spark):
 
 
 @pytest.mark.parametrize(
-    "job, label, rare, least_recall", [(jobs.quality_scores, "quality", 0, 0.9), (jobs.toxicity_scores, "toxic", 1, 0.8)]
+    "job, label, rare, least_recall",
+    [(jobs.quality_scores, "quality", 0, 0.9), (jobs.toxicity_scores, "toxic", 1, 0.8)],
 )
 def test_held_out_precision_and_recall_of_the_rare_class(spark, large_sample_dir, job, label, rare, least_recall):
     held_out = job(spark, large_sample_dir).where("held_out")

@@ -41,7 +41,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_a_stopped_run_goes_on(sp
     for (name, _), kept in zip(stages, expected):
         written = spark.read.parquet(str(max((tmp_path / "out" / name).glob("attempt-*"))))
         assert written.columns == DOCUMENTS.names
-        assert sorted(written.select("doc_id", "text", "n_chars").collect()) == [(*row, len(row[1])) for row in kept.items()]
+        rows = sorted(written.select("doc_id", "text", "n_chars").collect())
+        assert rows == [(doc_id, text, len(text)) for doc_id, text in kept.items()]
     words = sum(len(words_in(text)) for text in expected[-1].values())
     assert sum(len(words_in(row.text)) for row in mix) == pytest.approx(1.5 * words, abs=1.5)
 

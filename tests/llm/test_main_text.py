@@ -73,8 +73,10 @@ def test_viterbi_finds_the_best_of_all_paths():
     draw = random.Random(0)
     for _ in range(200):
         moves = [[[draw.gauss(0, 1) for _ in range(2)] for _ in range(2)] for _ in range(2)]
-        model, (features, relations, _) = ChainModel({name: draw.gauss(0, 1) for name in "abcd"}, moves), random_chain(draw)
-        scores = [path_score(model, features, relations, path) for path in itertools.product([0, 1], repeat=len(features))]
+        model = ChainModel({name: draw.gauss(0, 1) for name in "abcd"}, moves)
+        features, relations, _ = random_chain(draw)
+        paths = itertools.product([0, 1], repeat=len(features))
+        scores = [path_score(model, features, relations, path) for path in paths]
         assert path_score(model, features, relations, model.decode(features, relations)) == pytest.approx(max(scores))
 
 
@@ -110,8 +112,9 @@ def test_the_default_model_is_exact_on_nine_in_ten_held_out_pages(model):
 
 def test_a_model_learns_its_users_own_labels(spark):
     pages = [(f"<p>{prose(30, n)}</p><aside>{prose(9, -n)}</aside>", prose(9, -n)) for n in range(1, 60)]
-    labelled = table(spark, [*pages, (None, "x"), ("", ""), ("x", None)], {"html": pa.string(), "main_text": pa.string()})
-    extracted = extract_main_text(labelled.where("html IS NULL OR html <> 'x'"), train_extractor(labelled, max_pages=30))
+    odd_pages = [(None, "x"), ("", ""), ("x", None)]
+    labelled = table(spark, pages + odd_pages, {"html": pa.string(), "main_text": pa.string()})
+    extracted = extract_main_text(labelled.where("NOT html <=> 'x'"), train_extractor(labelled, max_pages=30))
     assert sorted(row.text for row in extracted.collect()) == sorted(["", "", *(text for _, text in pages)])
     assert main_text_of(pages[0][0], train_extractor(labelled.limit(0))) == ""
 

@@ -71,5 +71,6 @@ def test_the_mix_holds_the_planned_words_as_the_starts_of_the_texts(spark):
 
 def test_the_job_takes_half_as_much_again_as_the_corpus_without_python(spark, sample_dir):
     planned = jobs.source_mix(spark, sample_dir)
-    assert sum(by_id(planned, "taken")) == pytest.approx(1.5 * sum(by_id(planned, "size")), abs=len(targets(planned)) / 2)
+    taken, size = (sum(by_id(planned, name)) for name in ("taken", "size"))
+    assert taken == pytest.approx(1.5 * size, abs=len(targets(planned)) / 2)
     assert "Python" not in physical_plan(planned) and "SinglePartition" not in physical_plan(planned)

@@ -31,6 +31,10 @@ ROWS = [
 CLASHING = ["key", "document", "data", "words", "group", "count", "start", "label", "item", "spans", "a.b", "x y"]
 
 
+def benchmark(documents):
+    return benchmark_of(documents.sparkSession, [(1, TWICE)])
+
+
 def labels(documents):
     return labels_of(documents.sparkSession, [(3, 1), (4, 0), (None, 1), (5, None)])
 
@@ -44,7 +48,7 @@ OPERATORS = {
     "toxicity": (lambda rows: score_toxicity(rows, train_toxicity_classifier(rows, labels(rows))), "score", None),
     "mix": (lambda rows: plan_mix(rows, repeating_weights(rows, [1]), 2, 2), "taken", 160),
     "near_duplicates": (near_duplicate_groups, "group_size", 2),
-    "leaks": (lambda rows: mark_contamination(rows, benchmark_of(rows.sparkSession, [(1, TWICE)])), "contaminated", True),
+    "leaks": (lambda rows: mark_contamination(rows, benchmark(rows)), "contaminated", True),
 }
 
 

@@ -37,9 +37,10 @@ def test_counts_as_worked_by_hand(spark):
 def test_limits_are_met_exactly_and_long_texts_are_read_to_the_end(spark):
     twice = f"{numbered(15, 'again')} {numbered(15, 'again')}"
     long = prose(60_000, 1)
-    texts = [numbered(19), numbered(20), f"{numbered(70)} {twice}", f"{numbered(69)} {twice}", long, long + " ho" * 30_000]
-    documents = corpus(spark, texts)
-    assert by_id(assess_quality(documents), "failed_rule") == ["too_short", None, None, "repetitive", None, "repetitive"]
+    at_limits = [numbered(19), numbered(20), f"{numbered(70)} {twice}", f"{numbered(69)} {twice}"]
+    documents = corpus(spark, [*at_limits, long, long + " ho" * 30_000])
+    failures = by_id(assess_quality(documents), "failed_rule")
+    assert failures == ["too_short", None, None, "repetitive", None, "repetitive"]
     assert by_id(drop_low_quality(documents), "doc_id") == [1, 2, 4]
 
 

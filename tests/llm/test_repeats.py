@@ -60,8 +60,9 @@ def test_a_batch_of_passages_yields_exactly_its_repeated_windows(window, alphabe
 
 def test_200_shared_bytes_go_and_199_stay(spark):
     long, short = prose(99, 1).replace("é", "e")[:200], prose(99, 2).replace("é", "e")[:199]
-    cleaned = remove_repeats(corpus(spark, [f"<{long}>", f"[{long}]", f"<{short}>", f"[{short}]", long[:100], long[100:]]))
-    assert by_id(cleaned, "kept_text") == ["<>", "[]", f"<{short}>", f"[{short}]", long[:100], long[100:]]
+    staying = [f"<{short}>", f"[{short}]", long[:100], long[100:]]
+    cleaned = remove_repeats(corpus(spark, [f"<{long}>", f"[{long}]", *staying]))
+    assert by_id(cleaned, "kept_text") == ["<>", "[]", *staying]
 
 
 def test_a_cut_through_a_character_is_exact_in_bytes_and_clean_in_text(spark):
@@ -88,7 +89,8 @@ def test_the_sample_corpus_equals_brute_force(spark, sample_dir):
 
 
 def test_the_job_matches_its_statement(spark, odd_dir):
-    assert_matches_statement(jobs.repeat_removal(spark, odd_dir), jobs.read_table(spark, odd_dir, "documents"), REPEAT_REMOVAL)
+    documents = jobs.read_table(spark, odd_dir, "documents")
+    assert_matches_statement(jobs.repeat_removal(spark, odd_dir), documents, REPEAT_REMOVAL)
 
 
 def test_only_documents_that_lose_every_word_are_dropped(spark):

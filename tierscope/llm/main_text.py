@@ -40,7 +40,7 @@ def _label_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train_extractor(labelled_pages: DataFrame, max_pages: int = 2_000) -> ChainModel:
-    """Fit on at most `max_pages` rows with `html` and its `main_text`, a block per line. Rows with a null are unused."""
+    """Fit on at most `max_pages` rows with `html` and its `main_text`, a block per line. Nulls are left out."""
     sample = bounded_sample(labelled_pages.select("html", "main_text").dropna(), max_pages, ["html"])
     return fit_chain([Labelled(*row) for row in sample.mapInArrow(_label_pages, _SEQUENCE).collect()], RELATIONS)
 

@@ -1,4 +1,4 @@
-"""The training set of the default extractor: pages composed in the common layouts of the web, so their labels are known.
+"""The default extractor's training set: pages composed in the web's common layouts, so their labels are known.
 
 The extractor reads markup, lengths and links, never the words, so the pages carry placeholder text. A page
 marks its regions with semantic tags, with telling class names, or not at all, and the regions come in any order.

@@ -1,4 +1,4 @@
-"""What some of the jobs return, stated the plain way in DuckDB's SQL. The tests compare with these; no job runs them."""
+"""What some of the jobs return, stated the plain way in DuckDB's SQL. Only the tests run these."""
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 _FOLDED_WORDS = _WORDS.replace("text", "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')")
@@ -37,7 +37,8 @@ GROUP BY doc_id, n_bytes
 QUALITY_VERDICTS = rf"""
 WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS body, {_WORDS} AS words,
-           [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+           [line FOR line IN string_split(coalesce(text, ''), chr(10))
+            IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ),
 starts AS (SELECT doc_id, words, unnest(range(1, len(words) - 6)) AS start FROM texts),
@@ -65,7 +66,9 @@ FROM counts
 
 NEAR_DUPLICATES = f"""
 WITH RECURSIVE texts AS (SELECT doc_id, {_FOLDED_WORDS} AS words FROM documents),
-starts AS (SELECT doc_id, words, unnest(range(1, greatest(len(words) - 1, 2))) AS start FROM texts WHERE len(words) > 0),
+starts AS (
+    SELECT doc_id, words, unnest(range(1, greatest(len(words) - 1, 2))) AS start FROM texts WHERE len(words) > 0
+),
 shingles AS (SELECT DISTINCT doc_id, array_to_string(words[start:start + 2], ' ') AS shingle FROM starts),
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 shared AS (

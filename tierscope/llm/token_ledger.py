@@ -32,7 +32,7 @@ def _net(entries: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 class TokenLedger:
-    """The books in the folder `path`, to which this writer adds the counts of `tokenizers`. One job writes at a time."""
+    """The books in the folder `path`, to which this writer adds the counts of `tokenizers`. One writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str, tokenizers: Sequence[Tokenizer]):
         self.store = Store(spark, path)
