@@ -15,24 +15,29 @@ from pyspark.sql import DataFrame, SparkSession
 from tierscope.sources.files import Files
 from tierscope.sources.workspace import new_folder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WRITE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The JVM never compiles a longer method, so Spark should rather not fuse operators into one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 
 @contextmanager
-def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _write_settings(spark: SparkSession) -> Iterator[None]:
+    changed = {name: old for name, value in _WRITE_SETTINGS.items() if (old := spark.conf.get(name)) != value}
+    for name in changed:
+        spark.conf.set(name, _WRITE_SETTINGS[name])
     try:
         yield
     finally:
-        if before != "true":
-            spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, old in changed.items():
+            spark.conf.set(name, old)
 
 
 def _write(parts: Sequence[DataFrame], folder: str) -> DataFrame:
     spark = parts[0].sparkSession
     paths = [f"{folder}/{number}" for number in range(len(parts))]
-    with _dropping_shuffle_files(spark):
+    with _write_settings(spark):
         for part, path in zip(parts, paths):
             part.write.option("parquet.compression.codec.zstd.level", 1).parquet(path, compression="zstd")
     return spark.read.schema(parts[0].schema).parquet(*paths)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 STRIDE = 3
 WINDOW_SIZES = (3, 6, 9, 12, 18, 24, 36, 48, 72, 96)
 
+_PIECE_STRIDES = 4
 _LANES = range(8)
 _LOWEST_BITS = 0x0101010101010101
 _BLOCKS, _BLOCK_BITS = 4, 16
@@ -38,8 +39,17 @@ def _fingerprint(votes: Sequence[str], size: int) -> str:
     return f"({' | '.join(lanes)}) ^ {-(2**56)}L"
 
 
+def _pieces(size: int) -> list[tuple[int, int]]:
+    """The offset and length, in strides, of the pieces that make up a window. Windows of all sizes share them."""
+    strides = size // STRIDE
+    return [(offset, min(_PIECE_STRIDES, strides - offset)) for offset in range(0, strides, _PIECE_STRIDES)]
+
+
 def window_fingerprints(texts: DataFrame, by: Sequence[str], sizes: Sequence[int]) -> DataFrame:
-    """For texts with an array `words` and told apart `by` some columns: each window's `start`, `size`, `fingerprint`."""
+    """Each window's `start`, `size` and `fingerprint`, for texts with an array `words`, told apart `by` some columns.
+
+    A window that runs past the end of its text has a meaningless fingerprint.
+    """
     strides = F.expr(f"sequence(0, size(words) - {STRIDE}, {STRIDE})")
     started = texts.select(*by, "words", F.explode(F.when(F.size("words") >= STRIDE, strides)).alias("start"))
     hashes = [f"hash_{shift}" for shift in range(STRIDE)]
@@ -48,15 +58,28 @@ def window_fingerprints(texts: DataFrame, by: Sequence[str], sizes: Sequence[int
     voted = hashed.selectExpr(*by, "start", *[f"{votes} AS lane_{lane}" for lane, votes in enumerate(packed)])
 
     in_order = Window.partitionBy(*by).orderBy("start")
-    names = {size: [f"votes_{size}_{lane}" for lane in _LANES] for size in sizes}
+    pieces = sorted({piece for size in sizes for piece in _pieces(size)})
+    # Spark sums a sliding frame anew for every row. So only short ones are summed, and later pieces are looked up.
     sums = [
-        F.sum(f"lane_{lane}").over(in_order.rowsBetween(0, size // STRIDE - 1)).alias(names[size][lane])
-        for size in sizes
+        F.sum(f"lane_{lane}").over(in_order.rowsBetween(0, length - 1)).alias(f"votes_0_{length}_{lane}")
+        for length in sorted({length for _, length in pieces})
         for lane in _LANES
     ]
-    fingerprints = F.array(*[F.expr(_fingerprint(names[size], size)) for size in sizes])
-    summed = voted.select(*by, "start", *sums)
-    windows = summed.select(*by, "start", F.posexplode(fingerprints).alias("which", "fingerprint"))
+    later = [
+        F.lead(f"votes_0_{length}_{lane}", offset).over(in_order).alias(f"votes_{offset}_{length}_{lane}")
+        for offset, length in pieces
+        for lane in _LANES
+        if offset
+    ]
+    names = [f"votes_{offset}_{length}_{lane}" for offset, length in pieces for lane in _LANES]
+    summed = voted.select(*by, "start", *sums).select("*", *later)
+    filled = summed.selectExpr(*by, "start", *[f"coalesce({name}, 0) AS {name}" for name in names])
+
+    def fingerprint(size: int) -> Column:
+        votes = [" + ".join(f"votes_{offset}_{length}_{lane}" for offset, length in _pieces(size)) for lane in _LANES]
+        return F.expr(_fingerprint(votes, size))
+
+    windows = filled.select(*by, "start", F.posexplode(F.array(*map(fingerprint, sizes))).alias("which", "fingerprint"))
     return windows.select(*by, "start", F.lit(list(sizes))[F.col("which")].alias("size"), "fingerprint")
 
 
