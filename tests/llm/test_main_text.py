@@ -50,6 +50,7 @@ def model():
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>no -->a<div>b</div>c', ["a", "b", "c"]),
         ("<div hidden><div>no</div>no</div>a<span style='display: none'>no</span><svg><text>no</text></svg>", ["a"]),
         ("</div></p><ul><li>a<li>b</ul><p hidden>no<p>1 < 2<![odd]>", ["a", "b", "1 < 2"]),
+        ("<div>a<button>never closed</div><p>b", ["a", "b"]),
         pytest.param("<div>" * 20_000 + "deep", ["deep"], id="deep"),
         ("", []),
     ],

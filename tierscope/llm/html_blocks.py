@@ -106,18 +106,21 @@ class Page(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._in_link, self._linked = False, 0
-        self._unseen_tag, self._unseen_depth = "", 0
+        # The element whose content is being skipped, if any, and the tags that are open within it, its own too.
+        self._unseen_tag = ""
+        self._open_unseen: Counter[str] = Counter()
         # Browsers take "<![" for the start of a comment, where this parser would stop at an unknown keyword.
         self.feed(html.replace("<![", "<! ["))
         self.close()
         self._end_block()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._unseen_depth:
+        if self._unseen_tag:
             ends_it = tag in _BLOCK_TAGS if self._unseen_tag == "p" else self._unseen_tag in _ENDS_OPEN.get(tag, ())
-            self._unseen_depth = 0 if ends_it else self._unseen_depth + (tag == self._unseen_tag)
-            if self._unseen_depth:
+            if not ends_it:
+                self._open_unseen[tag] += 1
                 return
+            self._unseen_tag = ""
         if tag in _VOID_TAGS:
             if tag == "hr":
                 self._end_block()
@@ -130,7 +133,7 @@ class Page(HTMLParser):
             while self._current.tag == "p" or self._current.tag in _ENDS_OPEN.get(tag, ()):
                 self._end_element()
         if tag in _UNSEEN_TAGS or "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style") or ""):
-            self._unseen_tag, self._unseen_depth = tag, 1
+            self._unseen_tag, self._open_unseen = tag, Counter([tag])
         elif tag in _BLOCK_TAGS:
             self._current = Element(tag, self._current, len(self._elements), _region(tag, attributes))
             self._elements.append(self._current)
@@ -139,18 +142,22 @@ class Page(HTMLParser):
             self._in_link = "href" in attributes
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unseen_depth:
-            self._unseen_depth -= tag == self._unseen_tag
+        if self._unseen_tag and self._open_unseen[tag]:
+            self._open_unseen[tag] -= 1
+            if not self._open_unseen[self._unseen_tag]:
+                self._unseen_tag = ""
         elif tag == "a":
             self._in_link = False
         elif tag in _BLOCK_TAGS:
             self._end_block()
+            # An unseen element that was never closed ends with the element around it.
+            self._unseen_tag = "" if self._open_tags[tag] else self._unseen_tag
             still_open = max(self._open_tags[tag] - 1, 0)
             while self._open_tags[tag] > still_open:
                 self._end_element()
 
     def handle_data(self, data: str) -> None:
-        if not self._unseen_depth:
+        if not self._unseen_tag:
             self._pieces.append(data)
             self._linked += len(data.strip()) if self._in_link else 0
 
