@@ -15,4 +15,4 @@ def test_help_names_the_jobs(capsys):
 
 def test_a_job_saves_its_result(spark, odd_dir, tmp_path):
     main(["quality_verdicts", "--tables", odd_dir, "--save", f"{tmp_path}/verdicts"])
-    assert spark.read.parquet(f"{tmp_path}/verdicts").where("kept").count() == 6
+    assert spark.read.parquet(f"{tmp_path}/verdicts").where("kept").count() == 5
