@@ -65,8 +65,9 @@ def test_a_tiny_batch_after_a_large_one_shuffles_and_writes_little(spark, tmp_pa
     keys = [f"top/folder{number}/x" for number in range(20_000)]
     assert feed_and_measure(keys, 1)[1] >= len(keys)
     shuffled_bytes, written_rows = feed_and_measure(keys[:2], 2)
+    # The batch's own rows are at most two keys at two times, each in two sliding windows.
     # Shuffling the stored rows would take several bytes for each key.
-    assert 0 < written_rows <= 6 and shuffled_bytes < len(keys)
+    assert 0 < written_rows <= 2 * 2 * 2 and shuffled_bytes < len(keys)
 
 
 def test_a_late_read_withdraws_or_shortens_a_wakeup(feed, monkeypatch):
