@@ -33,6 +33,7 @@ from tierscope.operators.joins import broadcast_if_small
 
 _BLOCK_BYTES = 2**21
 _PAGE_SHINGLES = 2**19
+_SLIPS_PER_PAGE = 8
 _TASK_SHINGLES = 2**23
 # Common shingles are looked for in one document of so many, and marked in a table of so many bits.
 _SAMPLED_ONE_IN, _COMMON_TABLE_SIZE = 64, 2**24
@@ -164,8 +165,9 @@ class _Join:
         self._rule, self._scratch = rule, scratch
         schema = "key bigint, n_shingles bigint, digest binary, point binary, signatures array<bigint>"
         profiles = scratch.save(texts.mapInArrow(partial(_profile, rule, self._common_shingles(texts)), schema))
-        firsts = profiles.where("n_shingles > 0").groupBy("digest").agg(F.min("key").alias("first"), F.count("*"))
-        copied = broadcast_if_small(scratch.save(firsts.where(firsts[2] > 1).select("digest", "first")), row_bytes=96)
+        equal = profiles.where("n_shingles > 0").groupBy("digest")
+        copied = equal.agg(F.min("key").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+        copied = broadcast_if_small(scratch.save(copied), row_bytes=96)
         named = profiles.join(copied, "digest", "left").withColumn("representative", F.coalesce("first", "key"))
         self.members = scratch.save(named.select("key", "n_shingles", "representative"))
 
@@ -227,9 +229,10 @@ class _Join:
     def components(self) -> DataFrame:
         """The `component` of every representative, as `node`, that has a link."""
         paged = self._paged()
-        # A family of several pages is paged in two ways, which alone connects most groups of near copies.
+        # A family of several pages is cut small in two ways, which alone connects most groups of near copies.
         twice = paged.withColumn("way", F.explode(F.sequence(F.lit(1), F.least("pages", F.lit(2)))))
-        tile = F.xxhash64("family", "way", F.pmod(F.xxhash64("key", "way"), "pages"))
+        slips = F.when(F.col("pages") > 1, F.col("pages") * _SLIPS_PER_PAGE).otherwise(1)
+        tile = F.xxhash64("family", "way", F.pmod(F.xxhash64("key", "way"), slips))
         links = self._scratch.save(self._search(twice.withColumns({"tile": tile, "side": F.lit(0)}), spanning=True))
         components = connected_components(links)
         if paged.where("pages > 1").isEmpty():
