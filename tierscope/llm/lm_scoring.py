@@ -30,12 +30,14 @@ _START, _END, _ROOT = np.uint64(1), np.uint64(2), np.uint64(3)
 # How far the restaurants of a token are divided among shards.
 _WHOLE, _BY_DISH, _BY_POSITION = range(3)
 _PIECES_PER_SHARD = 4
+# A shard has several tokens for each node that it shares, so fewer tasks suffice to add those up.
+_SHARDS_PER_KEEPER = 4
 _SAMPLED_BYTES_PER_SHARD = 2**16
 _BLOCK_BYTES = 2**21
 # A large corpus is shuffled in up to this many parts, one after the other, which caps the disk in use.
 _MAX_WAVES, _LEAST_WAVE_BYTES = 3, 2**26
 
-_INDEX = np.dtype("i4")
+_TABLES = np.dtype([("count", "i4")])
 # A token to be scored: the step from the document key of the one before, and its cell among the deepest.
 _VISIT = np.dtype([("key_step", "i8"), ("cell", "i4")])
 # A shared node: the step from the index of the one before, and the shard that adds it up.
@@ -77,6 +79,10 @@ class _Layout:
     hot: np.ndarray
     pieces: np.ndarray
 
+    @property
+    def keepers(self) -> int:
+        return math.ceil(self.shards / _SHARDS_PER_KEEPER)
+
     def half_waves(self) -> list[range]:
         """Smaller parts for a step that shuffles twice. A corpus of a single wave is small enough as it is."""
         halves = [half for wave in self.waves for half in (wave[: len(wave) // 2], wave[len(wave) // 2 :]) if half]
@@ -168,8 +174,9 @@ def _build_cells(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     cells_before = restaurants_before = 0
     for depth in range(order):
         if depth:
-            longer = _extended(contexts[restaurant], tokens["context"][:, depth - 1])
-            contexts, restaurant = numbered(longer)
+            longer, restaurant = numbered(tokens["context"][:, depth - 1].astype(np.int64) * len(contexts) + restaurant)
+            older_word, shorter = np.divmod(longer, len(contexts))
+            contexts = _extended(contexts[shorter], older_word.view(np.uint64))
             pairs, cell = numbered(cell * len(contexts) + restaurant)
             parent, home = np.divmod(pairs, len(contexts))
             dishes, parent = dishes[parent], parent + cells_before - len(dishes)
@@ -205,17 +212,17 @@ def _seated(shard: int, cell_count: int, shared: np.ndarray, customers: np.ndarr
     counts["customers"], counts["tables"] = customers[nodes], tables[nodes]
     return {
         "shard": pa.array([shard], pa.int32()),
-        "tables": [packed(tables[:cell_count].astype(_INDEX))],
+        "tables": [packed(tables[:cell_count].astype(np.int32).view(_TABLES))],
         "counts": outbox(counts, shared["keeper"]),
     }
 
 
-def _open_shard(shards: int, order: int, shard: int, tokens: Inbox) -> pa.Table:
+def _open_shard(keepers: int, order: int, shard: int, tokens: Inbox) -> pa.Table:
     """Arrange a shard's tokens in cells, and seat the customers of each cell at one table."""
     records = tokens.records(_token_record(order))
     cells, leaf, nodes, census = _build_cells(records)
     shared, visits = np.empty(len(nodes), _SHARED), np.empty(len(leaf), _VISIT)
-    shared["step"], shared["keeper"] = np.diff(nodes, prepend=0), census["node"] % np.uint64(shards)
+    shared["step"], shared["keeper"] = np.diff(nodes, prepend=0), census["node"] % np.uint64(keepers)
     by_document = np.argsort(records["key"], kind="stable")
     visits["key_step"], visits["cell"] = np.diff(records["key"][by_document], prepend=0), leaf[by_document]
     seating = Seating(cells)
@@ -266,7 +273,7 @@ class _Chain:
 
     def _resume(self, cells: Inbox, shared: Inbox, tables: Inbox, totals: Inbox) -> tuple:
         """A shard's seating, its shared nodes, their totals, and the sampler that goes on from there."""
-        seating, nodes = Seating(cells.unpacked(CELL), tables.unpacked(_INDEX)), shared.unpacked(_SHARED)
+        seating, nodes = Seating(cells.unpacked(CELL), tables.unpacked(_TABLES)["count"]), shared.unpacked(_SHARED)
         known = np.empty(len(nodes), _TOTALS)
         known[np.argsort(nodes["keeper"], kind="stable")] = totals.records(_TOTALS)
         # All unseen words together take the place of one more dish.
@@ -310,46 +317,50 @@ class _Chain:
 
 
 class _ShardedModel:
-    """The model's tables, with one row per shard: what never changes, the present seating, and the shared totals."""
+    """The model's tables: per wave, what never changes and the present seating of each shard; and the shared totals."""
 
     def __init__(self, texts: DataFrame, layout: _Layout, prior: Prior, seed: int, scratch: Scratch):
         def open_wave(wave: range) -> DataFrame:
             dealt = texts.mapInArrow(partial(_deal_tokens, layout, wave, prior.order), PARCEL)
-            opening = partial(_open_shard, layout.shards, prior.order)
-            return per_shard(opening, _OPENED, wave, tokens=dealt.withColumn("sender", F.spark_partition_id()))
+            tokens = dealt.withColumns({"sender": F.spark_partition_id(), "name": F.lit("tokens")})
+            return per_shard(partial(_open_shard, layout.keepers, prior.order), _OPENED, wave, tokens)
 
         self._layout, self._scratch = layout, scratch
-        self._seated = self._opened = scratch.save(*map(open_wave, layout.waves))
+        self._opened = {wave: scratch.save(open_wave(wave)) for wave in layout.waves}
+        self._seated = dict(self._opened)
         self._summed = self._exchange()
         words, tokens = (count or 0 for count in self._summed.select(F.sum("words"), F.sum("tokens")).first())
         self.chain = _Chain(prior, words, tokens, seed)
 
     def _exchange(self) -> DataFrame:
-        waves, keepers = self._layout.waves, range(self._layout.shards)
+        waves, keepers = self._layout.waves, range(self._layout.keepers)
         schema = "shard int, words bigint, tokens bigint" + "".join(f", totals_{wave.start} {OUTBOX}" for wave in waves)
-        reports = {"census": posted(self._opened, "census"), "counts": posted(self._seated, "counts")}
-        return self._scratch.save(per_shard(partial(_add_up, waves), schema, keepers, **reports))
+        census = [posted(table, "census") for table in self._opened.values()]
+        counts = [posted(table, "counts") for table in self._seated.values()]
+        return self._scratch.save(per_shard(partial(_add_up, waves), schema, keepers, *census, *counts))
 
-    def _resume(self, step: Callable[..., pa.Table], schema: str, shards: range, **also: DataFrame) -> DataFrame:
+    def _resume(self, step: Callable[..., pa.Table], schema: str, shards: range, *also: str) -> DataFrame:
         wave = next(wave for wave in self._layout.waves if shards.start in wave)
-        fixed = {name: own(self._opened, name) for name in ("cells", "shared")}
-        current = {"tables": own(self._seated, "tables"), "totals": posted(self._summed, f"totals_{wave.start}")}
-        return per_shard(step, schema, shards, **fixed, **current, **also)
+        state = own(self._opened[wave], "cells", "shared", *also), own(self._seated[wave], "tables")
+        return per_shard(step, schema, shards, *state, posted(self._summed, f"totals_{wave.start}", "totals"))
 
     def burn_in(self, step: int, sweeps: int) -> None:
-        spent = [self._summed] if self._seated is self._opened else [self._summed, self._seated]
-        sweeping = partial(self.chain.burn_in, step, sweeps)
-        self._seated = self._scratch.save(*[self._resume(sweeping, _SEATED, wave) for wave in self._layout.waves])
-        self._scratch.release(*spent)
+        for wave, before in list(self._seated.items()):
+            swept = self._resume(partial(self.chain.burn_in, step, sweeps), _SEATED, wave)
+            self._seated[wave] = self._scratch.save(swept)
+            if before is not self._opened[wave]:
+                self._scratch.release(before)
+        self._scratch.release(self._summed)
         self._summed = self._exchange()
 
     def scores(self, samples: int) -> DataFrame:
         """A few rows per document, whose figures add up to its own."""
 
         def part(shards: range) -> DataFrame:
-            step, schema = partial(self.chain.score, samples, len(shards)), f"shard int, shares {OUTBOX}"
-            shares = posted(self._resume(step, schema, shards, visits=own(self._opened, "visits")), "shares")
-            return per_shard(_sum_shares, _SCORED, range(len(shards)), shares=shares)
+            summing = range(math.ceil(len(shards) / _SHARDS_PER_KEEPER))
+            step, schema = partial(self.chain.score, samples, len(summing)), f"shard int, shares {OUTBOX}"
+            shares = posted(self._resume(step, schema, shards, "visits"), "shares")
+            return per_shard(_sum_shares, _SCORED, summing, shares)
 
         return keep(*map(part, self._layout.half_waves()))
 

@@ -1,6 +1,6 @@
 """Shuffling numpy records in packed parcels, for data in which one Spark row per record would cost too much.
 
-A parcel is a row `shard, sender, payload` whose payload holds fixed-width records. Spark moves the
+A parcel is a row `shard, sender, name, payload` whose payload holds fixed-width records. Spark moves the
 parcels, and one task works on all that a shard receives.
 """
 
@@ -40,14 +40,21 @@ def outbox(records: np.ndarray, shards: np.ndarray) -> pa.Array:
 
 
 def packed(records: np.ndarray) -> bytes:
-    """Records compressed for storage: all their first bytes, then all second bytes, which suits small numbers."""
-    planes = records.view(np.uint8).reshape(-1, records.itemsize).T
-    return zstandard.compress(planes.tobytes(), 1)
+    """Records compressed for storage: all their first bytes, then all second bytes, which suits small numbers.
+
+    A byte that is zero in all records is only noted as such, at the start.
+    """
+    in_use = np.array([tuple(np.bitwise_or.reduce(records[name]) for name in records.dtype.names)], records.dtype)
+    in_use, planes = in_use.view(np.uint8), records.view(np.uint8).reshape(-1, records.itemsize).T
+    # The first plane always stays, because it tells the number of records.
+    in_use[0] = 1
+    content = b"".join(planes[byte].copy() for byte in np.flatnonzero(in_use))
+    return in_use.tobytes() + zstandard.compress(content, 1)
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """The parcels that a shard has received from one table, end to end in the order of their senders."""
+    """The parcels that a shard has received under one name, end to end in the order of their senders."""
 
     data: np.ndarray
     senders: np.ndarray
@@ -55,7 +62,7 @@ class Inbox:
 
     @classmethod
     def of(cls, received: pa.Table, name: str) -> Inbox:
-        rows = np.flatnonzero(pc.equal(received["input"], name).to_numpy())
+        rows = np.flatnonzero(pc.equal(received["name"], name).to_numpy())
         senders = received["sender"].to_numpy()[rows]
         order = np.argsort(senders, kind="stable")
         payloads = received["payload"].take(rows[order]).combine_chunks()
@@ -70,27 +77,30 @@ class Inbox:
 
     def unpacked(self, kind: np.dtype) -> np.ndarray:
         """The records of a single payload that `packed` made."""
-        planes = np.frombuffer(zstandard.decompress(self.data), np.uint8).reshape(kind.itemsize, -1)
-        return np.stack(planes, axis=1).ravel().view(kind)
+        in_use = np.flatnonzero(self.data[: kind.itemsize])
+        planes = np.frombuffer(zstandard.decompress(self.data[kind.itemsize :]), np.uint8).reshape(len(in_use), -1)
+        records = np.zeros((planes.shape[1], kind.itemsize), np.uint8)
+        for byte, plane in zip(in_use, planes):
+            records[:, byte] = plane
+        return records.ravel().view(kind)
 
 
-def own(table: DataFrame, column: str) -> DataFrame:
-    """A binary column of a table with one row per shard, as parcels from each shard to itself."""
-    return table.select("shard", F.col("shard").alias("sender"), F.col(column).alias("payload"))
+def own(table: DataFrame, *columns: str) -> DataFrame:
+    """Binary columns of a table with one row per shard, as parcels of those names from each shard to itself."""
+    return table.unpivot("shard", columns, "name", "payload").withColumn("sender", F.col("shard"))
 
 
-def posted(table: DataFrame, column: str) -> DataFrame:
-    """The parcels in an `OUTBOX` column of a table with one row per shard."""
-    return table.select(F.col("shard").alias("sender"), F.inline(column))
+def posted(table: DataFrame, column: str, name: str | None = None) -> DataFrame:
+    """The parcels in an `OUTBOX` column of a table with one row per shard, by default under that column's name."""
+    return table.select(F.col("shard").alias("sender"), F.lit(name or column).alias("name"), F.inline(column))
 
 
-def per_shard(function: Callable[..., pa.Table], schema: str, shards: range, **inputs: DataFrame) -> DataFrame:
+def per_shard(function: Callable[..., pa.Table], schema: str, shards: range, *mail: DataFrame) -> DataFrame:
     """Call `function(shard, name=inbox, ...)`, in a task of its own, for each of `shards` that gets any parcel."""
-    names = list(inputs)
 
     def run(key: tuple[pa.Scalar, ...], received: pa.Table) -> pa.Table:
+        names = received["name"].unique().to_pylist()
         return function(key[0].as_py(), **{name: Inbox.of(received, name) for name in names})
 
-    tagged = [rows.select("shard", "sender", "payload", F.lit(name).alias("input")) for name, rows in inputs.items()]
-    addressed = reduce(DataFrame.union, tagged).where(F.col("shard").between(shards[0], shards[-1]))
+    addressed = reduce(DataFrame.unionByName, mail).where(F.col("shard").between(shards[0], shards[-1]))
     return addressed.repartitionById(len(shards), "shard").groupBy("shard").applyInArrow(run, schema)
