@@ -87,7 +87,7 @@ def _suspect_passages(texts: DataFrame, window: int, anchor_bytes: int, scratch:
     passages = scratch.save(long_enough.mapInArrow(partial(_cut_passages, window, anchor_bytes), _PASSAGE))
     sightings = passages.groupBy("anchor").agg(F.sum(F.col("copies") + F.col("recurs").cast("int")).alias("count"))
     recurring = scratch.save(sightings.where("count > 1").select("anchor"))
-    suspects = scratch.save(passages.drop("recurs").join(broadcast_if_small(recurring, row_bytes=64), "anchor", "semi"))
+    suspects = scratch.save(passages.drop("recurs").join(recurring, "anchor", "semi"))
     scratch.release(passages, recurring)
     return suspects
 
@@ -108,7 +108,7 @@ def _distinct_passages(suspects: DataFrame, texts: DataFrame) -> DataFrame:
 def _find_spans(
     texts: DataFrame, window: int, anchor_sizes: Sequence[int], max_passages: int, scratch: Scratch
 ) -> DataFrame:
-    """`key`, `start` and `stop` of spans, which may overlap, that together cover all repeated windows of `texts`."""
+    """`key`, `start` and `stop` of the maximal spans that cover all repeated windows of `texts`."""
     suspects = _suspect_passages(texts, window, anchor_sizes[0], scratch)
     distinct = scratch.save(_distinct_passages(suspects, texts).withColumn("key", F.monotonically_increasing_id()))
     searched, found_deeper = distinct, []
@@ -124,17 +124,16 @@ def _find_spans(
     found = scratch.save(by_anchor.mapInArrow(partial(_search_passages, window), _FOUND), *found_deeper)
     scratch.release(distinct)
     placed = suspects.join(found, ["anchor", "digest"])
-    return placed.selectExpr("key", "start + span_start AS start", "start + span_stop AS stop")
+    return _merged(placed.selectExpr("key", "start + span_start AS start", "start + span_stop AS stop"))
 
 
 def _merged(spans: DataFrame) -> DataFrame:
-    """Per `key`, its `spans` in order, with those that touch or overlap made one."""
+    """Each `key`'s spans, with those that touch or overlap made one."""
     in_order = Window.partitionBy("key").orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opened = spans.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
     numbered = opened.withColumn("run", F.count_if("opens").over(in_order))
-    runs = numbered.groupBy("key", "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
-    return runs.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
+    return numbered.groupBy("key", "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("run")
 
 
 def _outside(texts: pa.Array, spans: pa.Array) -> Iterator[list[bytes]]:
@@ -159,7 +158,8 @@ def _with_spans(documents: DataFrame, min_bytes: int, max_passages: int) -> Data
     texts = rows.select("key", "data", F.lit(1).cast("bigint").alias("copies"))
     anchor_sizes = sorted({min_bytes * 8 // 25, min_bytes * 23 // 25, min_bytes})
     with Scratch() as scratch:
-        spans = keep(_merged(_find_spans(texts, min_bytes, anchor_sizes, max_passages, scratch)))
+        spans = _find_spans(texts, min_bytes, anchor_sizes, max_passages, scratch)
+        spans = keep(spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")))
     marked = rows.join(spans, "key", "left").withColumn("removed_spans", F.coalesce("spans", F.array()))
     return marked.withColumns(
         {
