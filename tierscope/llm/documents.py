@@ -59,6 +59,11 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, max_rows: int) -> Da
     return documents.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """A table that grows with the corpus, marked for a merge join. Spark would broadcast it for its small files."""
+    return table.hint("merge")
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierscope.llm.arrays import blocks, run_starts, sliding_minimum, spread, substring_hashes, whole_groups
-from tierscope.llm.documents import text_or_empty, unwrap, wrap_with_key
+from tierscope.llm.documents import shuffled, text_or_empty, unwrap, wrap_with_key
 from tierscope.llm.measures import WORD
 from tierscope.llm.scratch import Scratch, keep
 from tierscope.llm.suffix_array import repeated_spans
@@ -87,7 +87,7 @@ def _suspect_passages(texts: DataFrame, window: int, anchor_bytes: int, scratch:
     passages = scratch.save(long_enough.mapInArrow(partial(_cut_passages, window, anchor_bytes), _PASSAGE))
     sightings = passages.groupBy("anchor").agg(F.sum(F.col("copies") + F.col("recurs").cast("int")).alias("count"))
     recurring = scratch.save(sightings.where("count > 1").select("anchor"))
-    suspects = scratch.save(passages.drop("recurs").join(recurring, "anchor", "semi"))
+    suspects = scratch.save(passages.drop("recurs").join(shuffled(recurring), "anchor", "semi"))
     scratch.release(passages, recurring)
     return suspects
 
@@ -101,7 +101,7 @@ def _distinct_passages(suspects: DataFrame, texts: DataFrame) -> DataFrame:
     with_bytes = F.transform(
         "wanted", lambda passage: passage.withField("data", F.substring("data", passage.start + 1, passage.length))
     )
-    per_text = texts.select("key", "data").join(distinct.groupBy("key").agg(wanted), "key")
+    per_text = texts.select("key", "data").join(shuffled(distinct.groupBy("key").agg(wanted)), "key")
     return per_text.select(F.inline(with_bytes)).drop("start", "length")
 
 
@@ -123,7 +123,7 @@ def _find_spans(
     by_anchor = searched.drop("key").repartition("anchor").sortWithinPartitions("anchor")
     found = scratch.save(by_anchor.mapInArrow(partial(_search_passages, window), _FOUND), *found_deeper)
     scratch.release(distinct)
-    placed = suspects.join(found, ["anchor", "digest"])
+    placed = suspects.join(shuffled(found), ["anchor", "digest"])
     return _merged(placed.selectExpr("key", "start + span_start AS start", "start + span_stop AS stop"))
 
 
@@ -160,7 +160,7 @@ def _with_spans(documents: DataFrame, min_bytes: int, max_passages: int) -> Data
     with Scratch() as scratch:
         spans = _find_spans(texts, min_bytes, anchor_sizes, max_passages, scratch)
         spans = keep(spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")))
-    marked = rows.join(spans, "key", "left").withColumn("removed_spans", F.coalesce("spans", F.array()))
+    marked = rows.join(shuffled(spans), "key", "left").withColumn("removed_spans", F.coalesce("spans", F.array()))
     return marked.withColumns(
         {
             "kept_bytes": F.arrow_udf(_kept_bytes, "binary")("data", "removed_spans"),
