@@ -29,7 +29,7 @@ from tierscope.llm.suffix_array import repeated_spans
 from tierscope.operators.joins import broadcast_if_small
 
 MIN_BYTES = 200
-MAX_PASSAGES = 512
+MAX_PASSAGES = 128
 
 _BLOCK_BYTES = 2**22
 _BATCH_BYTES = 2**17
