@@ -69,6 +69,15 @@ def test_the_mix_holds_the_planned_words_as_the_starts_of_the_texts(spark):
     assert {row.epoch for row in mix} == {0, 1, 2} and len({(row.doc_id, row.epoch) for row in mix}) == len(mix)
 
 
+@pytest.mark.parametrize("texts", [[], [*ODD_TEXTS, *[prose(5 + number % 9, number % 9) for number in range(30)]]])
+def test_a_plan_without_texts_is_the_same_plan_and_does_not_carry_them(spark, texts):
+    documents = corpus(spark, texts, ids=[number % 3 or None for number in range(len(texts))])
+    full, lean = (plan_mix(documents, weights_of(spark, ("web", 1)), 1.5, 2, with_text=flag) for flag in (True, False))
+    assert lean.columns == full.drop("text").columns
+    assert Counter(lean.collect()) == Counter(full.drop("text").collect())
+    assert "regexp_extract_all" in physical_plan(full) and "regexp_extract_all" not in physical_plan(lean)
+
+
 def test_the_job_takes_half_as_much_again_as_the_corpus_without_python(spark, sample_dir):
     planned = jobs.source_mix(spark, sample_dir)
     taken, size = (sum(by_id(planned, name)) for name in ("taken", "size"))

@@ -85,7 +85,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from each document, in two epochs at most."""
     documents = read_table(spark, data_dir, "documents")
-    planned = mixing.plan_mix(documents, mixing.repeating_weights(documents, SOURCE_WEIGHTS), MIX_VOLUME, MAX_EPOCHS)
+    weights = mixing.repeating_weights(documents, SOURCE_WEIGHTS)
+    planned = mixing.plan_mix(documents, weights, MIX_VOLUME, MAX_EPOCHS, with_text=False)
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 

@@ -51,14 +51,17 @@ def _words_per_weight(sources: DataFrame, total: float, cap: Column) -> float:
         level, full_before = max(level, (total - (held or 0)) / open_weight), full
 
 
-def _planned(documents: DataFrame, weights: DataFrame, volume: float, max_epochs: float, seed: int) -> DataFrame:
-    if volume < 0 or max_epochs < 0:
-        raise ValueError("The volume and the number of epochs cannot be negative")
+def _drawn(documents: DataFrame, seed: int) -> DataFrame:
+    """Each document with its source as `group`, its `size`, its random `place` and the `range` that this lies in."""
     place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1)
     rows = wrap(documents, group=_source_key(), size=word_count(text_or_empty()), place=place)
     range_count = _RANGES_PER_TASK * shuffle_partitions(documents)
-    rows = rows.withColumn("range", F.shiftright(F.shiftright("place", 31) * range_count, 32))
+    return rows.withColumn("range", F.shiftright(F.shiftright("place", 31) * range_count, 32))
+
 
+def _planned(rows: DataFrame, weights: DataFrame, volume: float, max_epochs: float) -> DataFrame:
+    if volume < 0 or max_epochs < 0:
+        raise ValueError("The volume and the number of epochs cannot be negative")
     ranges = keep(rows.groupBy("group", "range").agg(F.sum("size").alias("size")))
     given = weights.groupBy(_source_key().alias("group")).agg(F.sum("weight").alias("weight"))
     sizes = ranges.groupBy("group").agg(F.sum("size").alias("source_size"))
@@ -80,7 +83,12 @@ def _planned(documents: DataFrame, weights: DataFrame, volume: float, max_epochs
 
 
 def plan_mix(
-    documents: DataFrame, weights: DataFrame, volume: float = 1.0, max_epochs: float = 1.0, seed: int = 0
+    documents: DataFrame,
+    weights: DataFrame,
+    volume: float = 1.0,
+    max_epochs: float = 1.0,
+    seed: int = 0,
+    with_text: bool = True,
 ) -> DataFrame:
     """Add `size` in words, `source_size`, the source's `target`, and the words `taken`, repeats counted.
 
@@ -89,8 +97,12 @@ def plan_mix(
     are its target rounded to a whole word, for which at most one of its documents is cut short.
     Null is a source like any other. A source with no, a null or a negative weight gives nothing, and
     the weights of a repeated source add up. The result depends on `seed`, but not on partitioning.
+    With `with_text` false the result lacks `text`, which is then read only once and never shuffled.
     """
-    return unwrap(_planned(documents, weights, volume, max_epochs, seed), "size", "source_size", "target", "taken")
+    rows = _drawn(documents, seed)
+    if not with_text:
+        rows = keep(rows.withColumn("document", F.col("document").dropFields("text")))
+    return unwrap(_planned(rows, weights, volume, max_epochs), "size", "source_size", "target", "taken")
 
 
 def mix_sources(
@@ -100,7 +112,7 @@ def mix_sources(
 
     `n_words` is its size in that epoch. The document at a source's cut has only that many in its `text`.
     """
-    used = _planned(documents, weights, volume, max_epochs, seed).where("taken > 0")
+    used = _planned(_drawn(documents, seed), weights, volume, max_epochs).where("taken > 0")
     epochs = used.withColumn("epoch", F.explode(F.expr("sequence(0, CAST((taken - 1) DIV size AS int))")))
     sized = epochs.withColumn("n_words", F.least("size", F.col("taken") - F.col("epoch") * F.col("size")))
     text = F.col("document")["text"]
