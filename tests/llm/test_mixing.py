@@ -70,8 +70,9 @@ def test_the_mix_holds_the_planned_words_as_the_starts_of_the_texts(spark):
 
 
 @pytest.mark.parametrize("texts", [[], [*ODD_TEXTS, *[prose(5 + number % 9, number % 9) for number in range(30)]]])
-def test_a_plan_without_texts_is_the_same_plan_and_does_not_carry_them(spark, texts):
-    documents = corpus(spark, texts, ids=[number % 3 or None for number in range(len(texts))])
+def test_a_plan_without_texts_is_the_same_plan_and_does_not_carry_them(spark, tmp_path, texts):
+    corpus(spark, texts, ids=[number % 3 or None for number in range(len(texts))]).write.parquet(f"{tmp_path}/corpus")
+    documents = spark.read.parquet(f"{tmp_path}/corpus")
     full, lean = (plan_mix(documents, weights_of(spark, ("web", 1)), 1.5, 2, with_text=flag) for flag in (True, False))
     assert lean.columns == full.drop("text").columns
     assert Counter(lean.collect()) == Counter(full.drop("text").collect())
