@@ -7,15 +7,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.rows import NOW, add_file, ago, listed, log_line, logged, table_rows
+from tests.rows import NOW, add_file, ago, listed, log_line, log_of, logged, table_rows
 from tests.stops import stopped_at_commit
 from tierscope.catalog import JOBS
-from tierscope.sources.store import Store
+from tierscope.operators.joins import ROWS_PER_TASK_SETTING
+from tierscope.sources.store import Change, Store
 from tierscope.sources.tables import Tables
 from tierscope.specifications import specifications
-from tierscope.streaming import error_bursts, jobs, log_ingest
+from tierscope.streaming import error_bursts, jobs, log_ingest, request_dedup
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 
@@ -70,6 +72,45 @@ def test_a_tiny_batch_after_a_large_one_shuffles_and_writes_little(spark, tmp_pa
     assert 0 < written_rows <= 2 * 2 * 2 and shuffled_bytes < len(keys)
 
 
+def test_a_task_compares_no_more_records_when_the_batch_grows(spark, tmp_path, monkeypatch):
+    session, append, most_records = spark.newSession(), Change.append, []
+    session.conf.set(ROWS_PER_TASK_SETTING, 100)
+
+    def measured_append(change, table, rows):
+        most_records.append(rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "Aggregate" not in plan[plan.index("Exchange hashpartitioning") :], "records pile up as they are read"
+        return append(change, table, rows)
+
+    monkeypatch.setattr(Change, "append", measured_append)
+    for per_core in (200, 1_000):
+        count = per_core * spark.sparkContext.defaultParallelism
+        records = [logged("k", requestid=str(number), bytessent=2) for number in range(count)]
+        add_file(tmp_path / "in", "access_log", records + records[::10])
+        result = jobs.stream_request_dedup(session, str(tmp_path / "in"), str(tmp_path / "out"))
+        assert_same_rows(result, [(ago(1).date(), count, count, 2 * count)])
+    assert len(most_records) == 2 and max(most_records) < 300
+
+
+def test_a_record_that_floods_a_batch_is_reduced_before_the_shuffle_and_stored_once(spark_at_scale, tmp_path):
+    rows = [logged("flood")] * 500 + [logged("flood", bytessent=1), logged("other"), logged("other")]
+    assert request_dedup._without_floods(log_of(spark_at_scale, *rows)).count() == 4
+    for _ in range(2):
+        add_file(tmp_path / "in", "access_log", rows)
+        result = jobs.stream_request_dedup(spark_at_scale, str(tmp_path / "in"), str(tmp_path / "out"))
+        assert_same_rows(result, [(ago(1).date(), 3, 3, 1)])
+
+
+@pytest.mark.parametrize("setting, split_bytes", [("128m", 2**24), ("1m", 2**20)])
+def test_splits_are_small_only_while_records_are_stored(spark, tmp_path, monkeypatch, setting, split_bytes):
+    session, name, in_force = spark.newSession(), "spark.sql.files.maxPartitionBytes", []
+    session.conf.set(name, setting)
+    monkeypatch.setattr(Change, "append", lambda *_: in_force.append(session.conf.get(name)))
+    add_file(tmp_path / "in", "access_log", [logged("k")])
+    jobs.stream_request_dedup(session, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert in_force == [str(split_bytes)] and session.conf.get(name) == setting
+
+
 def test_a_late_read_withdraws_or_shortens_a_wakeup(feed, monkeypatch):
     monkeypatch.setattr("tierscope.sources.store.APPENDS_BEFORE_COMPACTION", 2)
     job = jobs.stream_idle_key_wakeups

@@ -19,7 +19,8 @@ from tierscope.streaming import error_bursts, prefix_storage, read_totals, reads
 def stream_request_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each distinct log record stored once, summed up by day."""
     store = Store(spark, output_folder(spark, output_dir, "stream_request_dedup"))
-    request_dedup.start_dedup(Tables(spark, data_dir).stream("access_log"), store).awaitTermination()
+    with request_dedup.small_splits(spark):
+        request_dedup.start_dedup(Tables(spark, data_dir).stream("access_log"), store).awaitTermination()
     return request_dedup.daily_records(store)
 
 
