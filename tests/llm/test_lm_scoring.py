@@ -10,14 +10,16 @@ from fractions import Fraction
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_matches_statement, by_id, corpus, made_up_words
 from tierscope.llm import jobs, lm_scoring
 from tierscope.llm.lm_scoring import score_with_language_model
-from tierscope.llm.restaurants import CELL, Prior, Sampler, Seating, StirlingRatio
+from tierscope.llm.restaurants import CELL, Predictor, Prior, Sampler, Seating, StirlingRatio, cell_records, live_part
 from tierscope.llm.scratch import Scratch
+from tierscope.llm.shards import Inbox, per_shard
 from tierscope.llm.statements import UNIGRAM_SCORES
 
 
@@ -128,6 +130,58 @@ def test_a_pair_of_words_that_fills_a_third_of_the_corpus_is_spread_over_shards(
     assert layout.shards > 30 and max(loads.values()) < 2 * loads.total() / layout.shards
 
 
+def inbox(payload: pa.BinaryScalar) -> Inbox:
+    data = np.frombuffer(payload.as_py(), np.uint8)
+    return Inbox(data, np.array([0]), np.array([len(data)]))
+
+
+def one_shard(texts: list[str], held_out: int = 0) -> Inbox:
+    """The trigram tokens of `texts`, of which the first `held_out` are not learnt from."""
+    keys, none = np.arange(len(texts)), np.zeros(0, np.uint64)
+    rows = pa.record_batch({"key": keys, "data": [text.encode() for text in texts], "training": keys >= held_out})
+    [dealt] = lm_scoring._deal_tokens(lm_scoring._Layout(1, [range(1)], none, none), range(1), 3, [rows])
+    return inbox(dealt["payload"][0])
+
+
+def test_sampling_leaves_out_the_cells_that_have_only_one_seating():
+    opened = lm_scoring._open_shard(1, 3, 0, one_shard(["a b c d e", "a b f"]))
+    # The root keeps the six words and the end. Below it, only the first two words of the texts occur twice.
+    assert Counter(inbox(opened["cells"][0]).unpacked(CELL)["depth"].tolist()) == {0: 7, 1: 2, 2: 2}
+
+
+def test_sampling_the_live_cells_predicts_exactly_as_sampling_all_cells():
+    texts = [f"{trigram_text(seed)} {' '.join(made_up_words(400, seed))}" for seed in range(60)]
+    tokens = one_shard(texts, held_out=10).records(lm_scoring._token_record(3))
+    (depth, parent, restaurant, seen), _, shared, _ = lm_scoring._build_cells(tokens)
+    live, cells, lone = live_part(depth, parent, restaurant, seen, shared)
+    alone = np.zeros(0, [("customers", "i8"), ("tables", "i8"), ("first", "?")])
+
+    def predictions(seating: Seating, nodes: np.ndarray, sweeps: int) -> list[float]:
+        sampler, draws = Sampler(seating, np.zeros(0, int), alone, Prior(), 0.001), np.random.default_rng(0)
+        for _ in range(sweeps):
+            sampler.sweep(draws)
+        predictor = Predictor(cell_records(depth, parent, restaurant, seen > 0), nodes, Prior(), 0.001)
+        return predictor.predict(seating).tolist()
+
+    whole = Seating(cell_records(depth, parent, restaurant, seen * (depth == 2)))
+    expected = predictions(whole, np.ones_like(live), 5)
+    assert len(cells) < len(depth) / 2
+    assert predictions(Seating(cells, lone=lone), live, 0) != expected
+    assert predictions(Seating(cells, lone=lone), live, 5) == expected
+
+
+def test_many_shards_share_tasks_and_are_shuffled_once(spark):
+    def read(shard: int, note: Inbox) -> pa.Table:
+        return pa.table({"shard": [shard], "note": [note.data.tobytes().decode()]})
+
+    shards = range(5, 5 + 8 * spark.sparkContext.defaultParallelism)
+    columns = "int(id) AS shard", "0 AS sender", "'note' AS name", "binary(string(id)) AS payload"
+    answers = per_shard(read, "shard bigint, note string", shards, spark.range(shards.stop + 5).selectExpr(*columns))
+    by_task = [[tuple(row) for row in rows] for rows in answers.rdd.glom().collect()]
+    assert by_task == [[(shard, str(shard)) for shard in range(first, first + 4)] for first in shards[::4]]
+    assert "hashpartitioning" not in answers._jdf.queryExecution().executedPlan().toString()
+
+
 def test_with_nothing_to_learn_from_all_scores_are_zero(spark):
     scored = score_with_language_model(corpus(spark, ["a b", ""]), F.lit(False))
     assert scored.select("n_known", "train_tokens", "base_score", "score").distinct().collect() == [(0, 0, 0.0, 0.0)]
